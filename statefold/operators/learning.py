@@ -1,0 +1,196 @@
+"""Learn from traces what is likely to come next.
+
+Both models look at a history: the last few symbols of a run, as an array. A symbol is a marked label,
+the padding before a run's start, or its end. A context is a suffix of a history.
+"""
+
+from __future__ import annotations
+
+import math
+from dataclasses import dataclass
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from statefold.operators.runs import Traces
+from statefold.plans.checkpoints import materialize
+from statefold.plans.joins import skew_join
+from statefold.plans.ordering import number_rows
+
+_START, _END, _LABEL = "^", "$", ":"
+_LABEL_OF_SYMBOL = f"if(symbol = '{_END}', NULL, substring(symbol, 2))"
+
+# How many standard deviations a longer context's choice must lead by to overrule a shorter one's.
+_LEAD = 2
+
+
+def predict_next_actions(training: Traces, testing: Traces, memory: int = 2) -> DataFrame:
+    """``run_id, step_no, actual, predicted`` for every step of ``testing``, given the steps before it.
+
+    The prediction is the action that most often followed the previous one in ``training``, or the
+    most frequent action if none did. A longer context, of up to ``memory`` actions, overrules that
+    only where its own counts show a significantly better choice.
+    """
+    counts = materialize(_context_counts(_positions(training, memory).where(F.col("symbol") != _END))).frame
+    steps = _positions(testing, memory).where(F.col("symbol") != _END).withColumnRenamed("symbol", "actual")
+    steps = materialize(steps).frame
+    choices = steps.select("history").distinct().withColumn("symbol", F.lit(None).cast("string"))
+    for length in range(memory + 1):
+        known = counts.where(F.size("context") == length)
+        best = known.groupBy("context").agg(F.expr("min(struct(-n AS minus_n, symbol)) AS best"))
+        choices = choices.withColumn("context", F.slice("history", memory - length + 1, length))
+        choices = skew_join(skew_join(choices, best, ["context"], "left"), known, ["context", "symbol"], "left")
+        ahead, behind = -F.col("best.minus_n"), F.coalesce("n", F.lit(0))
+        overrules = ahead > 0 if length <= 1 else ahead - behind >= _LEAD * F.sqrt(ahead + behind)
+        choices = choices.select("history", F.when(overrules, F.col("best.symbol")).otherwise(F.col("symbol")).alias("symbol"))
+    return skew_join(steps, choices, ["history"]).selectExpr(
+        "run_id", "step_no", "substring(actual, 2) AS actual", f"{_LABEL_OF_SYMBOL} AS predicted"
+    )
+
+
+@dataclass(frozen=True)
+class StochasticAutomaton:
+    """A deterministic automaton with a probability for each action, and for ending, in each state.
+
+    Attributes:
+        contexts: ``context, state``. A history is in the state of the longest context it ends with.
+        counts: ``state, symbol, dst, n``: how often the training runs took each step. State 0 is the start.
+    """
+
+    contexts: DataFrame
+    counts: DataFrame
+    memory: int
+
+    @property
+    def transitions(self) -> DataFrame:
+        """``src, label, dst, n_steps, probability``. A null label and target stand for the end of the run."""
+        totals = self.counts.groupBy("state").agg(F.sum("n").alias("total"))
+        return skew_join(self.counts, totals, ["state"]).selectExpr(
+            "state AS src", f"{_LABEL_OF_SYMBOL} AS label", "dst", "n AS n_steps", "n / total AS probability"
+        )
+
+    def score(self, traces: Traces) -> DataFrame:
+        """``run_id, n_steps, log_likelihood, perplexity`` of each trace, its end included.
+
+        Witten-Bell smoothing towards the overall frequencies keeps unseen steps possible.
+        """
+        overall = materialize(self.counts.groupBy("symbol").agg(F.sum("n").alias("n_overall")), total=F.sum("n_overall"))
+        states = self.counts.groupBy("state").agg(F.sum("n").alias("total"), F.count("*").alias("n_kinds"))
+        steps = materialize(_positions(traces, self.memory)).frame
+        steps = skew_join(steps, _longest_suffix(steps, "history", self.contexts), ["history"], "left")
+        for table, key in ((self.counts, ["state", "symbol"]), (states, ["state"]), (overall.frame, ["symbol"])):
+            steps = skew_join(steps, table, key, "left")
+        steps = steps.fillna({"n": 0, "total": 0, "n_kinds": 1, "n_overall": 0})
+        background = (F.col("n_overall") + 1) / ((overall.metrics["total"] or 0) + overall.rows + 1)
+        probability = (F.col("n") + F.col("n_kinds") * background) / (F.col("total") + F.col("n_kinds"))
+        return steps.groupBy("run_id").agg(
+            (F.count("*") - 1).alias("n_steps"),
+            F.sum(F.log(probability)).alias("log_likelihood"),
+            F.exp(-F.avg(F.log(probability))).alias("perplexity"),
+        )
+
+
+def learn_stochastic_automaton(traces: Traces, memory: int = 2) -> StochasticAutomaton:
+    """Merge the histories whose futures are statistically alike, in two passes.
+
+    First a history forgets older symbols that do not change what comes next. Then each remaining
+    context joins the best attested one with the same likeliest action, if their next actions are alike.
+    Contexts only merge if they carry the same information forward, so that their later futures agree
+    too and the automaton stays deterministic.
+    """
+    steps = materialize(_positions(traces, memory).groupBy("history", "symbol").agg(F.count("*").alias("n")), n=F.sum("n"))
+    parameter_cost = math.log(steps.metrics["n"] or 1) / 2
+    counts = materialize(_context_counts(steps.frame, weight="n")).frame
+
+    seen = counts.select("context").distinct()
+    with_shorter = seen.selectExpr("context", "slice(context, 2, size(context)) AS other")
+    telling = seen.join(_alike(with_shorter, counts, parameter_cost).where("size(context) > 0"), "context", "left_anti")
+    kept = materialize(
+        telling.selectExpr(f"explode({_suffixes('context')}) AS suffix")
+        .selectExpr("explode(transform(sequence(0, size(suffix)), n -> slice(suffix, 1, n))) AS context")
+        .distinct()
+    ).frame
+
+    histories = materialize(_longest_suffix(steps.frame, "history", kept)).frame
+    own = skew_join(steps.frame, histories, ["history"]).groupBy("context", "symbol").agg(F.sum("n").alias("n"))
+    leaders = _merge_contexts(materialize(own).frame, kept, parameter_cost)
+    is_start = F.col("history") == F.array_repeat(F.lit(_START), memory)
+    located = materialize(skew_join(histories, leaders, ["context"])).frame
+    states = number_rows(located.groupBy("leader").agg(F.bool_or(is_start).alias("starts")), [F.desc("starts"), "leader"], "state")
+    located = materialize(skew_join(located, states, ["leader"])).frame
+
+    moved = skew_join(steps.frame, located, ["history"]).withColumn(
+        "history", F.array_append(F.slice("history", 2, memory), F.col("symbol"))
+    )
+    moved = skew_join(moved, located.selectExpr("history", "state AS dst"), ["history"], "left")
+    transitions = materialize(moved.groupBy("state", "symbol", "dst").agg(F.sum("n").alias("n"))).frame
+    return StochasticAutomaton(located.select("context", "state").distinct(), transitions, memory)
+
+
+def _merge_contexts(counts: DataFrame, kept: DataFrame, parameter_cost: float) -> DataFrame:
+    """``context, leader``. What a context carries forward is its longest suffix that begins a kept context."""
+    stems = kept.selectExpr("slice(context, 1, greatest(size(context) - 1, 0)) AS context").distinct()
+    carried = _longest_suffix(counts.selectExpr("context AS own"), "own", stems).toDF("context", "carried")
+    profiles = materialize(
+        counts.groupBy("context")
+        .agg(F.sum("n").alias("total"), F.expr("min(struct(-n, symbol)).symbol AS likeliest"))
+        .join(carried, "context")
+    ).frame
+    kind = ["carried", "likeliest"]
+    best_attested = profiles.groupBy(*kind).agg(F.expr("max(struct(total, context)).context AS other"))
+    merges = _alike(skew_join(profiles, best_attested, kind).select("context", "other"), counts, parameter_cost)
+    return profiles.join(merges, "context", "left").selectExpr("context", "coalesce(other, context) AS leader")
+
+
+def _alike(pairs: DataFrame, counts: DataFrame, parameter_cost: float) -> DataFrame:
+    """The ``context, other`` pairs whose pooling loses less log-likelihood than the saved parameters cost."""
+
+    def mixing(x: str, y: str) -> str:
+        return f"({x} * ln(1 + {y} / {x}) + {y} * ln(1 + {x} / {y}))"
+
+    totals = counts.groupBy("context").agg(F.sum("n").alias("total"))
+    weighed = skew_join(counts, totals, ["context"]).select("context", "symbol", "n", "total")
+    common = skew_join(skew_join(weighed, pairs, ["context"]), weighed.toDF("other", "symbol", "m", "rest"), ["other", "symbol"])
+    return (
+        common.groupBy("context", "other", "total", "rest")
+        .agg(F.expr(f"({mixing('total', 'rest')} - sum({mixing('n', 'm')})) / count(*) AS loss"))
+        .where(F.col("loss") <= parameter_cost)
+        .select("context", "other")
+    )
+
+
+def _positions(traces: Traces, memory: int) -> DataFrame:
+    """``run_id, step_no, history, symbol`` for every step and for the end of every run.
+
+    Each step is sent to the positions that remember it, so a long run needs no window.
+    """
+    if memory < 1:
+        raise ValueError(f"memory must be at least 1, got {memory}")
+    sent = traces.steps.selectExpr(
+        "run_id", "step_no", f"concat('{_LABEL}', label) AS symbol", f"explode(sequence(0, {memory})) AS age"
+    ).union(traces.runs.selectExpr("run_id", "n_steps + 1", f"'{_END}'", "0"))
+    aged = [F.max(F.when(F.col("age") == age, F.col("symbol"))) for age in range(memory + 1)]
+    history = F.array(*(F.coalesce(symbol, F.lit(_START)) for symbol in reversed(aged[1:])))
+    return (
+        sent.withColumn("step_no", F.col("step_no") + F.col("age"))
+        .groupBy("run_id", "step_no")
+        .agg(history.alias("history"), aged[0].alias("symbol"))
+        .where("symbol IS NOT NULL")
+    )
+
+
+def _context_counts(positions: DataFrame, weight: str = "1") -> DataFrame:
+    """``context, symbol, n`` over the contexts of every length, the empty one included."""
+    contexts = positions.withColumn("context", F.explode(F.expr(_suffixes("history"))))
+    return contexts.groupBy("context", "symbol").agg(F.expr(f"sum({weight}) AS n"))
+
+
+def _longest_suffix(rows: DataFrame, column: str, contexts: DataFrame) -> DataFrame:
+    """Each distinct value of ``column`` with the row of ``contexts`` that is its longest suffix."""
+    suffixes = rows.select(column).distinct().withColumn("context", F.explode(F.expr(_suffixes(column))))
+    longest = F.max_by(F.struct(*contexts.columns), F.size("context")).alias("longest")
+    return skew_join(suffixes, contexts, ["context"]).groupBy(column).agg(longest).select(column, "longest.*")
+
+
+def _suffixes(column: str) -> str:
+    return f"transform(sequence(0, size({column})), n -> slice({column}, size({column}) - n + 1, n))"
