@@ -15,7 +15,7 @@ from statefold.operators.labels import encode_labels, label_dictionary
 from statefold.operators.reduction import Reduction, renumber_states
 from statefold.plans.checkpoints import materialize
 from statefold.plans.concurrency import run_together
-from statefold.sources.sinks import aut_lines, write_aut, write_blocks, write_tables
+from statefold.sources.sinks import aut_lines, write_aut, write_blocks, write_reduced, write_tables
 from statefold.sources.tables import OK, audit_transitions, standard_states
 
 
@@ -78,6 +78,18 @@ def store_block_members(partition: DataFrame, output: str, *, single_file: bool
     return members
 
 
+def store_reduced_text(reduction: Reduction, output: str, *, single_file: bool = False) -> DataFrame:
+    """Write the numbered reduced edges, with the sink's loop, as text to ``reduced``, and return those written.
+
+    The edges whose label holds a line break go to the table ``quarantine`` instead.
+    """
+    edges = materialize(reduction.edges_with_sink(), bulk=True).frame
+    printable = edges.where(~has_line_break())
+    write_reduced(printable, f"{output}/reduced", single_file=single_file)
+    write_tables(output, quarantine=edges.where(has_line_break()))
+    return printable
+
+
 def _sort_out(audit: DataFrame) -> tuple[DataFrame, DataFrame]:
     """The edges among audited rows, and the other rows."""
     is_edge = F.col("status") == OK

@@ -65,14 +65,11 @@ class Lts:
         return Lts(states, transitions, self.scope)
 
     def side_by_side(self) -> Lts:
-        """A family as one system, whose states are ``struct(scope..., state)``."""
-
-        def tagged(column: str):
-            return F.struct(*self.scope, F.col(column).alias("state"))
-
+        """A family as one system. States get arbitrary new ids and keep their scope columns as attributes."""
+        numbered = materialize(self.states.withColumn("_id", F.monotonically_increasing_id())).frame
         return Lts(
-            self.states.withColumn("state", tagged("state")).drop(*self.scope),
-            self.transitions.select(tagged("src").alias("src"), "label", tagged("dst").alias("dst")),
+            numbered.drop("state").withColumnRenamed("_id", "state"),
+            rename_ends(self.transitions, numbered, "_id", self.scope).drop(*self.scope),
         )
 
 

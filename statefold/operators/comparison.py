@@ -35,8 +35,8 @@ class Behaviours:
     @property
     def starts(self) -> DataFrame:
         """``file_id, start``: the class of each model's initial state."""
-        initial = attach(self.pooled.initial_states, "state", self.partition, start="block")
-        return initial.select("state.file_id", "start")
+        initial = attach(self.pooled.states.where("is_initial"), "state", self.partition, start="block")
+        return initial.select("file_id", "start")
 
     def merged(self) -> Lts:
         """The system with one state per class."""

@@ -10,6 +10,7 @@ from statefold.operators.reduction import Reduction, minimize, renumber_states
 from statefold.plans.checkpoints import materialize
 from statefold.plans.frontier import explore
 from statefold.plans.joins import skew_join
+from statefold.plans.placement import Lookup
 
 COUPLE = ("left_file", "right_file")
 
@@ -25,15 +26,17 @@ def compose(models: Lts, requests: DataFrame, internal: str = TAU) -> Lts:
     for side in ("left", "right"):
         starts = skew_join(starts, models.initial_states.toDF(f"{side}_file", side), [f"{side}_file"])
     starts = materialize(starts.select(*COUPLE, "left", "right")).frame
-    moves = materialize(_moves(models, starts.select(*COUPLE), internal))
-    leads = moves.frame.where("on_left OR NOT shared")
-    answers = moves.frame.where("shared AND NOT on_left").selectExpr(*COUPLE, "src AS right", "label", "dst AS answer")
+    moves = materialize(_moves(models, starts.select(*COUPLE), internal)).frame
+    leads = Lookup(moves.where("on_left OR NOT shared"), [*COUPLE, "on_left", "src"])
+    answers = Lookup(
+        moves.where("shared AND NOT on_left").selectExpr(*COUPLE, "src AS right", "label", "dst AS answer"),
+        [*COUPLE, "label", "right"],
+    )
 
     def steps(pairs: DataFrame) -> DataFrame:
         movers = pairs.selectExpr("*", "stack(2, true, left, false, right) AS (on_left, src)")
-        led = skew_join(movers, leads, [*COUPLE, "on_left", "src"])
         return (
-            skew_join(led, answers, [*COUPLE, "label", "right"], "left")
+            answers.join(leads.join(movers), "left")
             .where("NOT shared OR answer IS NOT NULL")
             .selectExpr(
                 *COUPLE,
@@ -44,7 +47,7 @@ def compose(models: Lts, requests: DataFrame, internal: str = TAU) -> Lts:
             )
         )
 
-    reached = explore(starts, lambda pairs: steps(pairs).select(*COUPLE, "dst.*", "depth"), moves.rows)
+    reached = explore(starts, lambda pairs: steps(pairs).select(*COUPLE, "dst.*", "depth"), leads.rows)
     states = reached.selectExpr(*COUPLE, "struct(left, right) AS state", "depth = 0 AS is_initial")
     return Lts(states, steps(reached).drop("depth"), COUPLE)
 

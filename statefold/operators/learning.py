@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 
 from statefold.operators.runs import Traces
 from statefold.plans.checkpoints import materialize
+from statefold.plans.frontier import follow
 from statefold.plans.joins import skew_join
 from statefold.plans.ordering import number_rows
 
@@ -23,6 +24,9 @@ _LABEL_OF_SYMBOL = f"if(symbol = '{_END}', NULL, substring(symbol, 2))"
 # How many standard deviations a longer context's choice must lead by to overrule a shorter one's.
 _LEAD = 2
 
+# A context looks for its like among those that favour one of its actions of at least this share.
+_LIKELY_SHARE = 0.1
+
 
 def predict_next_actions(training: Traces, testing: Traces, memory: int = 2) -> DataFrame:
     """``run_id, step_no, actual, predicted`` for every step of ``testing``, given the steps before it.
@@ -94,7 +98,7 @@ def learn_stochastic_automaton(traces: Traces, memory: int = 2) -> StochasticAut
     """Merge the histories whose futures are statistically alike, in two passes.
 
     First a history forgets older symbols that do not change what comes next. Then each remaining
-    context joins the best attested one with the same likeliest action, if their next actions are alike.
+    context joins the best attested one that shares a likely action, if their next actions are alike.
     Contexts only merge if they carry the same information forward, so that their later futures agree
     too and the automaton stays deterministic.
     """
@@ -131,15 +135,18 @@ def _merge_contexts(counts: DataFrame, kept: DataFrame, parameter_cost: float) -
     """``context, leader``. What a context carries forward is its longest suffix that begins a kept context."""
     stems = kept.selectExpr("slice(context, 1, greatest(size(context) - 1, 0)) AS context").distinct()
     carried = _longest_suffix(counts.selectExpr("context AS own"), "own", stems).toDF("context", "carried")
-    profiles = materialize(
-        counts.groupBy("context")
-        .agg(F.sum("n").alias("total"), F.expr("min(struct(-n, symbol)).symbol AS likeliest"))
-        .join(carried, "context")
-    ).frame
-    kind = ["carried", "likeliest"]
-    best_attested = profiles.groupBy(*kind).agg(F.expr("max(struct(total, context)).context AS other"))
-    merges = _alike(skew_join(profiles, best_attested, kind).select("context", "other"), counts, parameter_cost)
-    return profiles.join(merges, "context", "left").selectExpr("context", "coalesce(other, context) AS leader")
+    totals = counts.groupBy("context").agg(F.sum("n").alias("total")).join(carried, "context")
+    likely = materialize(skew_join(counts, totals, ["context"]).where(f"n >= total * {_LIKELY_SHARE}")).frame
+
+    best_attested = likely.groupBy("carried", "symbol").agg(F.expr("max(struct(total, context)).context AS other"))
+    candidates = skew_join(likely, best_attested, ["carried", "symbol"]).select("context", "other").distinct()
+    pointers = (
+        _alike(candidates.where("context != other"), counts, parameter_cost)
+        .groupBy(F.col("context").alias("state"))
+        .agg(F.expr("max(struct(other_total, other)).other AS next"))
+    )
+    chains = follow(counts.selectExpr("context", "context AS state"), pointers)
+    return chains.groupBy("context").agg(F.max_by("state", "hops").alias("leader"))
 
 
 def _alike(pairs: DataFrame, counts: DataFrame, parameter_cost: float) -> DataFrame:
@@ -150,12 +157,12 @@ def _alike(pairs: DataFrame, counts: DataFrame, parameter_cost: float) -> DataFr
 
     totals = counts.groupBy("context").agg(F.sum("n").alias("total"))
     weighed = skew_join(counts, totals, ["context"]).select("context", "symbol", "n", "total")
-    common = skew_join(skew_join(weighed, pairs, ["context"]), weighed.toDF("other", "symbol", "m", "rest"), ["other", "symbol"])
+    others = weighed.toDF("other", "symbol", "other_n", "other_total")
     return (
-        common.groupBy("context", "other", "total", "rest")
-        .agg(F.expr(f"({mixing('total', 'rest')} - sum({mixing('n', 'm')})) / count(*) AS loss"))
+        skew_join(skew_join(weighed, pairs, ["context"]), others, ["other", "symbol"])
+        .groupBy("context", "other", "total", "other_total")
+        .agg(F.expr(f"({mixing('total', 'other_total')} - sum({mixing('n', 'other_n')})) / count(*) AS loss"))
         .where(F.col("loss") <= parameter_cost)
-        .select("context", "other")
     )
 
 

@@ -48,24 +48,13 @@ class Round:
         return self.history.drop("previous")
 
     @cached_property
-    def states_in_split_blocks(self) -> int:
-        """How many states lay in the blocks that this round split."""
-        split = materialize(
-            self.saved.frame.groupBy(*self.scope, "old_hi", "old_lo")
-            .agg(F.expr("min(hi) < max(hi) OR min(lo) < max(lo) AS split"), F.expr("count(*) AS n_states"))
-            .where("split")
-            .select("n_states"),
-            self.partitions,
-            bulk=True,
-            n_states=F.sum("n_states"),
-        )
-        split.discard()
-        return split.metrics["n_states"] or 0
-
-    @property
     def stable(self) -> bool:
         """Whether this round split no block, so that no later one will."""
-        return self.states_in_split_blocks == 0
+        blocks = self.saved.frame.groupBy(*self.scope, "old_hi", "old_lo")
+        verdicts = blocks.agg(F.expr("min(hi) < max(hi) OR min(lo) < max(lo) AS was_split"))
+        split = materialize(verdicts.where("was_split"), self.partitions, bulk=True)
+        split.discard()
+        return split.rows == 0
 
 
 def initial_signatures(lts: Lts, observe: Sequence[Column | str] = ()) -> DataFrame:
@@ -91,6 +80,8 @@ def refine(
         by_share: Make the share of a state's edges that give a move part of the move.
         keep: Keep every yielded round readable. Otherwise each is deleted when the next is ready.
     """
+    if stride < 1:
+        raise ValueError(f"stride must be at least 1, got {stride}")
     signatures = initial_signatures(lts) if start is None else start
     values = signatures.select(*lts.key("state"), "signature.*")
     with Routes(lts.states, _links(lts, by_share), lts.scope) as routes:

@@ -20,6 +20,7 @@ from statefold.plans.checkpoints import materialize, union_all
 from statefold.plans.frontier import unfold
 from statefold.plans.joins import skew_join
 from statefold.plans.ordering import number_rows, running_digest
+from statefold.plans.placement import Lookup
 
 
 @dataclass(frozen=True)
@@ -124,16 +125,16 @@ def replay(traces: Traces, lts: Lts) -> DataFrame:
     Returns ``run_id, n_steps, n_matched, conforms, n_end_states``: how many steps are possible, and in
     how many states they can end. A prefix is replayed once, however many runs share it.
     """
-    tree = materialize(traces.prefix_tree.transitions.toDF("prefix", "label", "longer"))
-    logged = skew_join(lts.transitions, tree.frame.select("label").distinct(), ["label"], "left_semi")
-    edges = materialize(logged.withColumnRenamed("src", "state").distinct())
+    steps = traces.walks.selectExpr("src AS prefix", "label", "dst AS longer").distinct()
+    logged = skew_join(lts.transitions, traces.steps.select("label").distinct(), ["label"], "left_semi")
+    tree, edges = Lookup(steps, ["prefix"]), Lookup(logged.withColumnRenamed("src", "state").distinct(), ["label", "state"])
 
-    def advance(positions: DataFrame) -> DataFrame:
-        moved = skew_join(skew_join(positions, tree.frame, ["prefix"]), edges.frame, ["label", "state"])
-        return moved.selectExpr("longer AS prefix", "dst AS state").distinct()
+    def advance(attempts: DataFrame) -> DataFrame:
+        return tree.join(edges.join(attempts).selectExpr("longer AS prefix", "dst AS state").distinct(), "left")
 
-    levels = unfold(lts.initial_states.select(empty_digest().alias("prefix"), "state"), advance, tree.rows + edges.rows)
-    possible = union_all([level.frame for level in levels]).groupBy("prefix").count()
+    start = tree.join(lts.initial_states.select(empty_digest().alias("prefix"), "state"), "left")
+    positions = union_all([level.frame for level in unfold(start, advance, tree.rows + edges.rows)])
+    possible = positions.groupBy("prefix").agg(F.count_distinct("state").alias("count"))
     visits = traces.walks.selectExpr("dst AS prefix", "run_id", "step_no", "n_steps").union(
         traces.runs.select(empty_digest(), "run_id", F.lit(0), "n_steps")
     )

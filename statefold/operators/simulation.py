@@ -12,6 +12,7 @@ from statefold.operators.reachability import attractor, backward_routes
 from statefold.plans.checkpoints import materialize
 from statefold.plans.frontier import explore
 from statefold.plans.joins import skew_join
+from statefold.plans.placement import Lookup
 
 
 def simulates(lts: Lts, questions: DataFrame) -> DataFrame:
@@ -21,25 +22,21 @@ def simulates(lts: Lts, questions: DataFrame) -> DataFrame:
     one. The follower loses a pair if some challenge has only answers that lose in turn. Only pairs
     that the questions lead to are built, and play stops where both are the same state.
     """
-    edges = materialize(lts.edges)
-    leads = edges.frame.toDF("leader", "label", "next_leader")
-    answers = edges.frame.toDF("follower", "label", "next_follower")
+    leads = Lookup(lts.edges.toDF("leader", "label", "next_leader"), ["leader"])
+    answers = Lookup(lts.edges.toDF("follower", "label", "next_follower"), ["label", "follower"])
 
     def successors(pairs: DataFrame) -> DataFrame:
-        played = skew_join(skew_join(pairs, leads, ["leader"]), answers, ["follower", "label"])
+        played = answers.join(leads.join(pairs))
         return played.selectExpr("next_leader AS leader", "next_follower AS follower", "depth").where("leader != follower")
 
     asked = questions.select("leader", "follower").distinct()
-    pairs = explore(asked.where("leader != follower"), successors, edges.rows)
+    pairs = explore(asked.where("leader != follower"), successors, leads.rows)
 
     pair, challenge = digest("leader", "follower"), digest("next_leader", "label", "follower")
-    led = skew_join(pairs, leads, ["leader"])
+    led = leads.join(pairs)
     challenges = materialize(led.select("next_leader", "label", "follower").distinct()).frame
-    replies = materialize(
-        skew_join(challenges, answers, ["follower", "label"]).select(
-            challenge.alias("src"), digest("next_leader", "next_follower").alias("dst")
-        )
-    ).frame
+    outcome = digest("next_leader", "next_follower")
+    replies = materialize(answers.join(challenges).select(challenge.alias("src"), outcome.alias("dst"))).frame
     needs = materialize(
         pairs.select(pair.alias("state"), F.lit(1).alias("need"))
         .union(challenges.select(challenge, F.lit(0)))

@@ -20,19 +20,20 @@ from statefold.operators.reduction import Reduction, minimize, renumber_states
 from statefold.plans.checkpoints import materialize
 from statefold.plans.frontier import explore
 from statefold.plans.joins import skew_join
+from statefold.plans.placement import Lookup
 from statefold.plans.sizing import partitions_if_small
 
 _QUESTION = ["left_start", "right_start"]
+_POSITION = [*_QUESTION, "left", "subset"]
 
 
 def determinize(lts: Lts) -> Lts:
     """The deterministic system with the same traces. Its states are the digests of the reachable sets."""
-    edges = materialize(lts.transitions.withColumnRenamed("src", "state"))
+    edges = Lookup(lts.transitions.withColumnRenamed("src", "state"), lts.key("state"))
     step = lts.key("subset", "label")
 
     def targets(members: DataFrame) -> DataFrame:
-        moved = skew_join(members, edges.frame, lts.key("state"))
-        return moved.selectExpr(*step, "depth", "dst AS state").distinct()
+        return edges.join(members).selectExpr(*step, "depth", "dst AS state").distinct()
 
     def successors(members: DataFrame) -> DataFrame:
         reached = targets(members)
@@ -85,45 +86,49 @@ def shortest_missing_traces(lts: Lts, questions: DataFrame) -> DataFrame:
     that it leads to on the right. A branch ends when that set holds the left state itself, and a
     question ends as soon as one set is empty, so most sets are never built.
     """
-    edges = materialize(lts.edges.withColumnRenamed("src", "state"))
+    leads = Lookup(lts.edges.toDF("left", "label", "next_left"), ["left"])
+    answers = Lookup(lts.edges.toDF("state", "label", "dst"), ["label", "state"])
     asked = questions.select(*_QUESTION).where("left_start != right_start").distinct()
-    members = materialize(asked.select(digest("right_start").alias("subset"), F.col("right_start").alias("state")).distinct())
-    start = asked.withColumn("subset", digest("right_start"))
-    node, fresh = [*_QUESTION, "state", "subset"], F.count_if("fresh")
-    seen = materialize(
-        start.selectExpr(*_QUESTION, "left_start AS state", "subset", "true AS fresh", "array()::array<string> AS trace"),
-        fresh=fresh,
+    start = asked.withColumn("subset", digest("right_start")).selectExpr(
+        *_QUESTION, "left_start AS left", "subset", "right_start AS state", "true AS fresh", "array()::array<string> AS trace"
     )
-    current = members.frame
+    fresh = F.count_if("fresh")
+    seen = materialize(start, fresh=fresh)
     while seen.metrics["fresh"]:
-        partitions = partitions_if_small(lts.spark, seen.rows + members.rows + edges.rows)
-        failed = seen.frame.where("subset IS NULL").select(*_QUESTION).distinct()
-        steps = skew_join(skew_join(seen.frame.where("fresh"), failed, _QUESTION, "left_anti"), edges.frame, ["state"])
-        moved = materialize(_advance(current, steps.select("subset", "label").distinct(), edges.frame), partitions)
-
-        unmatched = skew_join(steps, moved.frame.toDF("subset", "label", "dst", "name"), ["subset", "label", "dst"], "left_anti")
-        found = skew_join(unmatched, moved.frame.drop("state").distinct(), ["subset", "label"], "left")
-        known = seen.frame.withColumn("fresh", F.lit(False))
-        visits = known.union(found.selectExpr(*_QUESTION, "dst", "name", "true", "array_append(trace, label)"))
-        first_visits = visits.groupBy(*node).agg(F.min(F.struct("fresh", "trace")).alias("first")).select(*node, "first.*")
-        grown = materialize(first_visits, partitions, fresh=fresh)
-        seen.discard()
-        members.discard()
-        seen, members, current = grown, moved, moved.frame.selectExpr("name AS subset", "state").distinct()
+        failed = seen.frame.where("state IS NULL").select(*_QUESTION)
+        frontier = skew_join(seen.frame.where("fresh"), failed, _QUESTION, "left_anti")
+        first_visits = (
+            seen.frame.withColumn("fresh", F.lit(False))
+            .union(_next_positions(answers.join(leads.join(frontier), "left")))
+            .groupBy(*_POSITION, "state")
+            .agg(F.expr("min(struct(fresh, trace)) AS first"))
+            .select(*_POSITION, "state", "first.*")
+        )
+        superseded = seen
+        seen = materialize(first_visits, partitions_if_small(lts.spark, seen.rows + leads.rows), fresh=fresh)
+        superseded.discard()
     return (
-        seen.frame.where("subset IS NULL")
+        seen.frame.where("state IS NULL")
         .groupBy(*_QUESTION)
         .agg(F.min("trace").alias("trace"))
-        .select(*_QUESTION, F.size("trace").cast("long").alias("n_steps"), F.array_join("trace", "\n").alias("counterexample"))
+        .selectExpr(*_QUESTION, "bigint(size(trace)) AS n_steps", r"array_join(trace, '\n') AS counterexample")
     )
 
 
-def _advance(members: DataFrame, steps: DataFrame, edges: DataFrame) -> DataFrame:
-    """``subset, label, state, name``: the members and name of the set that each of ``steps`` leads to."""
-    step = ["subset", "label"]
-    moved = skew_join(skew_join(members, steps, ["subset"]), edges, ["state", "label"])
-    reached = moved.selectExpr(*step, "dst AS state").distinct()
-    return skew_join(reached, _name_sets(reached, step), step)
+def _next_positions(moved: DataFrame) -> DataFrame:
+    """The member rows after each step of the left state. An empty set is one row with a null ``state``."""
+    step = [*_POSITION, "label", "next_left"]
+    targets = moved.selectExpr(*step, "trace", "dst AS state").distinct()
+    sets = targets.groupBy(*step).agg(
+        set_digest(F.when(F.isnotnull("state"), digest("state"))).alias("name"),
+        F.expr("count(state) = 0 AS is_empty"),
+        F.expr("bool_or(state <=> next_left) AS holds_left"),
+    )
+    return (
+        skew_join(targets, sets.where("NOT holds_left"), step)
+        .where("state IS NOT NULL OR is_empty")
+        .selectExpr(*_QUESTION, "next_left", "name", "state", "true", "array_append(trace, label)")
+    )
 
 
 def _name_sets(members: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -114,7 +114,8 @@ def _fixed_plan_session(spark: SparkSession, partitions: int) -> SparkSession:
 def planned_by(session: SparkSession, frame: DataFrame) -> DataFrame:
     """The same query, planned by another session of the application."""
     view = f"statefold_{uuid.uuid4().hex}"
-    frame.createGlobalTempView(view)
+    # Dropping a view uncaches its plan; the filter makes that plan differ from any the caller has cached.
+    frame.where("true").createGlobalTempView(view)
     try:
         return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:

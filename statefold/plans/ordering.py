@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
@@ -24,20 +25,16 @@ def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str, with
     """Add the column ``name``: the row's rank from 0 by ``order``, restarting for each ``within`` group.
 
     Rows are range-partitioned, so a large group spreads over many tasks. Only one count per partition
-    passes through a single window, and only those counts are broadcast.
+    is collected, to tell where each partition's numbers begin.
     """
     keys = [*within, *order]
-    ranged = materialize(
-        frame.repartitionByRange(*keys).sortWithinPartitions(*keys).withColumn(name, F.monotonically_increasing_id())
-    ).frame.withColumn("_part", F.shiftright(name, _POSITION_BITS))
-    offsets = (
-        ranged.groupBy("_part")
-        .count()
-        .selectExpr("_part", f"sum(count) OVER (ORDER BY _part) - count - shiftleft(_part, {_POSITION_BITS}) AS _shift")
-    )
-    numbered = (
-        ranged.join(F.broadcast(offsets), "_part").withColumn(name, F.col(name) + F.col("_shift")).drop("_part", "_shift")
-    )
+    ranged = frame.repartitionByRange(*keys).sortWithinPartitions(*keys)
+    placed = materialize(ranged.withColumn(name, F.monotonically_increasing_id())).frame
+    part, position = F.shiftright(name, _POSITION_BITS), F.col(name) % 2**_POSITION_BITS
+    counts = dict(placed.groupBy(part).count().collect())
+    starts = accumulate((counts.get(number, 0) for number in range(max(counts, default=0))), initial=0)
+    start_of_part = F.split(F.lit(",".join(map(str, starts))), ",").cast("array<bigint>")
+    numbered = placed.withColumn(name, start_of_part[part] + position)
     if not within:
         return numbered
     firsts = numbered.groupBy(*within).agg(F.min(name).alias("_first"))

@@ -3,72 +3,55 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Sequence
+from functools import cached_property
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statefold.plans.checkpoints import Snapshot, materialize
-from statefold.plans.sizing import partitions_for, rows_per_task
+from statefold.plans.placement import Placed, hot_keys
+from statefold.plans.sizing import rows_per_task
 
 # Steps per Spark job. A checkpoint and a convergence test cost about as much as one step, so this
 # balances them against the steps that run needlessly after the fixpoint.
 STRIDE = 4
 
-_LANES_PER_TASK = 4
-
 
 class Routes:
-    """Links ``(scope..., sender, receiver, payload...)``, stored partitioned and sorted by sender.
+    """Links ``scope..., sender, receiver, payload...``, placed by sender.
 
     Every state also gets a link to itself, marked ``own`` and with a null payload. A step thus reads
     the previous values once, with no outer join, and several steps chain into one linear plan.
 
-    A sender with too many links for one task is a hub. Its links are salted into lanes and its value
-    is copied to each lane. A hub holds at least a fixed share of a partition, so the table of hubs
-    is bounded by the partition count, whatever the data, and is safe to broadcast.
-
     Use as a context manager; leaving it deletes the stored links.
     """
 
     def __init__(self, states: DataFrame, links: DataFrame, scope: Sequence[str] = ()):
-        spark = links.sparkSession
         self.scope = tuple(scope)
         own = states.selectExpr(*scope, "state AS sender", "state AS receiver", "true AS own")
-        loose = materialize(
-            links.withColumn("own", F.lit(False)).unionByName(own, allowMissingColumns=True), bulk=True
-        )
-        self.rows = loose.rows
-        self.partitions = partitions_for(spark, self.rows)
-        self.has_hot_receiver = False
-        self._hubs: DataFrame | None = None
-        self._address = [*scope, "sender"]
-
-        large = self.rows > rows_per_task(spark)
-        addressed = self._split_hubs(loose.frame) if large else loose.frame
-        self._placed = self.save(
-            addressed.repartition(self.partitions, *self._address).sortWithinPartitions(*self._address)
-        )
+        every_link = links.withColumn("own", F.lit(False)).unionByName(own, allowMissingColumns=True)
+        loose = materialize(every_link, bulk=True)
+        self._links = Placed(loose, [*scope, "sender"])
+        self.partitions = self._links.partitions
         loose.discard()
-        if large:
-            self._placed.frame.persist()
+        if loose.rows > rows_per_task(links.sparkSession):
+            self._links.stored.frame.persist()
 
     def __enter__(self) -> Routes:
         return self
 
     def __exit__(self, *_) -> None:
-        self._placed.frame.unpersist()
-        self._placed.discard()
+        self._links.stored.frame.unpersist()
+        self._links.stored.discard()
+
+    @cached_property
+    def has_hot_receiver(self) -> bool:
+        """Whether some state receives more than one task should combine."""
+        return hot_keys(self._links.stored, [*self.scope, "receiver"]) is not None
 
     def deliver(self, values: DataFrame) -> DataFrame:
         """One row per link whose sender is in ``values``; ``state`` now names the receiver."""
-        sent = values.withColumnRenamed("state", "sender")
-        if self._hubs is not None:
-            sent = (
-                sent.join(F.broadcast(self._hubs), [*self.scope, "sender"], "left")
-                .withColumn("lane", F.expr("explode(sequence(0L, coalesce(lanes, 1) - 1))"))
-                .drop("lanes")
-            )
-        return self._placed.frame.join(sent.hint("merge"), self._address).withColumnRenamed("receiver", "state")
+        return self._links.join(values.withColumnRenamed("state", "sender")).withColumnRenamed("receiver", "state")
 
     def save(self, values: DataFrame, **metrics: Column) -> Snapshot:
         """Checkpoint the result of some steps, partitioned like the links."""
@@ -90,27 +73,3 @@ class Routes:
             if not saved.metrics["fresh"]:
                 break
         return values.drop("fresh")
-
-    def _split_hubs(self, links: DataFrame) -> DataFrame:
-        """Find the hot ends of ``links`` and, if some sender is one, give every link a lane."""
-        task_rows = max(rows_per_task(links.sparkSession), self.rows // self.partitions)
-        lane_rows = max(1, task_rows // _LANES_PER_TASK)
-        hot = materialize(
-            links.selectExpr(*self.scope, "stack(2, true, sender, false, receiver) AS (sends, state)")
-            .groupBy(*self.scope, "sends", "state")
-            .agg(F.ceil(F.count("*") / lane_rows).alias("lanes"))
-            .where("lanes > 1"),
-            senders=F.count_if("sends"),
-        )
-        self.has_hot_receiver = hot.rows > hot.metrics["senders"]
-        if not hot.metrics["senders"]:
-            return links
-        self._hubs = hot.frame.where("sends").selectExpr(*self.scope, "state AS sender", "lanes")
-        self._address.append("lane")
-        # The position in the checkpoint is stable, and spreads even copies of one link.
-        return (
-            links.withColumn("lane", F.monotonically_increasing_id())
-            .join(F.broadcast(self._hubs), [*self.scope, "sender"], "left")
-            .withColumn("lane", F.expr("pmod(xxhash64(lane), coalesce(lanes, 1))"))
-            .drop("lanes")
-        )

@@ -5,12 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statefold.functions.aut_syntax import EDGE, HEADER, MALFORMED, edge_line
+from statefold.functions.aut_syntax import HEADER, MALFORMED, edge_line
 from statefold.jobs import aut as jobs
 from statefold.jobs.library import LibraryRun
 from statefold.model import ends_of
 from statefold.queries.inputs import LIBRARY_CTE, library, output_folder, table
-from statefold.sources.aut import FILE, count_faults, parse_lines
+from statefold.sources import aut
 
 
 def classify_aut(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
@@ -45,7 +45,7 @@ READ_AUT_SQL = f"WITH {LIBRARY_CTE} SELECT * FROM edge_lines SEMI JOIN valid_fil
 
 def validate_aut(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How often each file has each kind of fault."""
-    return count_faults(table(spark, sf_dir, "aut_lines"))
+    return aut.count_faults(table(spark, sf_dir, "aut_lines"))
 
 
 VALIDATE_AUT_SQL = f"""
@@ -67,16 +67,26 @@ FROM checks UNPIVOT INCLUDE NULLS (n_violations FOR check_name IN (COLUMNS(* EXC
 
 def aut_header(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The numbers that each header line declares, in valid and invalid files alike."""
-    parsed = parse_lines(table(spark, sf_dir, "aut_lines").where(F.col("line_text").contains("des")))
+    parsed = aut.parse_lines(table(spark, sf_dir, "aut_lines").where(F.col("line_text").contains("des")))
     return parsed.where(F.col("kind") == HEADER).select("file_id", "line_no", "initial", "n_transitions", "n_states")
 
 
 AUT_HEADER_SQL = f"WITH {LIBRARY_CTE} SELECT * FROM headers"
 
 
+def transition_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The raw lines that are neither blank nor a header."""
+    return aut.transition_lines(table(spark, sf_dir, "aut_lines")).select("file_id", "line_no", "line_text")
+
+
+TRANSITION_LINES_SQL = rf"""
+WITH {LIBRARY_CTE}
+SELECT * FROM aut_lines ANTI JOIN headers USING (file_id, line_no) WHERE regexp_matches(line_text, '\S')"""
+
+
 def parse_transitions(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each line that is neither blank nor a header, as an edge or marked as malformed."""
-    parsed = parse_lines(table(spark, sf_dir, "aut_lines")).where(F.col("kind").isin(EDGE, MALFORMED))
+    parsed = aut.transition_lines(table(spark, sf_dir, "aut_lines"))
     return parsed.select("file_id", "line_no", "src", "label", "dst", (F.col("kind") == MALFORMED).alias("malformed"))
 
 
@@ -88,7 +98,7 @@ SELECT *, false AS malformed FROM edge_lines UNION ALL BY NAME SELECT *, true AS
 def state_range(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every state that a valid file declares, and its sink, marked as isolated if no edge mentions it."""
     files = library(spark, sf_dir)
-    mentioned = ends_of(files.edge_lines, FILE).withColumn("is_isolated", F.lit(False))
+    mentioned = ends_of(files.edge_lines, aut.FILE).withColumn("is_isolated", F.lit(False))
     return files.declared_states(with_sink=True).join(mentioned, ["file_id", "state"], "left").fillna(True, "is_isolated")
 
 

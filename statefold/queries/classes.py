@@ -7,8 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from statefold.jobs import tables as jobs
 from statefold.jobs.resumable import classify_resumably
 from statefold.model import attach
-from statefold.operators import bisimulation, distinction, silent, statistics
-from statefold.operators.blocks import are_in_same_block
+from statefold.operators import bisimulation, blocks, distinction, silent, statistics
 from statefold.operators.labels import label_dictionary, rewrite_labels
 from statefold.operators.reachability import reachable_part
 from statefold.operators.reduction import minimize
@@ -32,6 +31,14 @@ merged AS (
     FROM edges JOIN classes s ON s.state = src JOIN classes d ON d.state = dst)"""
 
 
+def initial_partition(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Where every classification starts: all states in the block of the smallest."""
+    return blocks.initial_partition(system(spark, sf_dir))
+
+
+INITIAL_PARTITION_SQL = "SELECT state, min(state) OVER () AS block FROM states"
+
+
 def strong_bisimulation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each state's class of identically behaving states, named by its smallest."""
     return bisimulation.strong_bisimulation(system(spark, sf_dir))
@@ -76,7 +83,8 @@ FROM history GROUP BY state"""
 
 def are_bisimilar(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether the two states of each of ``state_pairs`` behave identically; null if one is unknown."""
-    return are_in_same_block(strong_bisimulation(spark, sf_dir), table(spark, sf_dir, "state_pairs"), "bisimilar")
+    pairs = table(spark, sf_dir, "state_pairs")
+    return blocks.are_in_same_block(strong_bisimulation(spark, sf_dir), pairs, "bisimilar")
 
 
 ARE_BISIMILAR_SQL = f"""
@@ -126,6 +134,35 @@ REDUCE_TABLES_SQL = f"""
 WITH {_CLASSES_CTE} SELECT src_block AS src, label, dst_block AS dst, count(*) AS n_merged FROM merged GROUP BY ALL"""
 
 
+def write_blocks(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """The members of each behaviour class, the sink included, also written as text."""
+    partition = minimize(system(spark, sf_dir)).partition_with_sink()
+    return jobs.store_block_members(partition, output_folder(spark, output)).drop("part")
+
+
+_WITH_SINK_CTE = f"""{_CLASSES_CTE},
+with_sink AS (
+    SELECT state, if(state IN (SELECT src FROM edges), block, -1) AS block FROM classes UNION ALL SELECT -1, -1)"""
+
+WRITE_BLOCKS_SQL = f"""
+WITH {_WITH_SINK_CTE}
+SELECT block, count(*) AS n_states, string_agg(state, ', ' ORDER BY state) AS members FROM with_sink GROUP BY block"""
+
+
+def write_reduced(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """The edges of the smallest equivalent system between block numbers, as they are written as text."""
+    return jobs.store_reduced_text(minimize(system(spark, sf_dir)), output_folder(spark, output))
+
+
+WRITE_REDUCED_SQL = rf"""
+WITH {_WITH_SINK_CTE},
+numbers AS (SELECT state, dense_rank() OVER (ORDER BY block) - 1 AS number FROM with_sink)
+SELECT s.number AS src, label, d.number AS dst
+FROM edges JOIN numbers s ON s.state = edges.src JOIN numbers d ON d.state = edges.dst
+WHERE NOT regexp_matches(label, '[\r\n]')
+UNION SELECT 0, 'dead', 0"""
+
+
 def reduction_report(spark: SparkSession, sf_dir: str) -> DataFrame:
     """One row on how large the system is and how much reducing it saves."""
     lts = system(spark, sf_dir)

@@ -73,6 +73,23 @@ WITH {_GROUPING_CTE}
 SELECT block, count(*) AS n_states, string_agg(state, ', ' ORDER BY state) AS members FROM given GROUP BY block"""
 
 
+def block_count(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The exact number of blocks."""
+    return blocks.block_count(_given_blocks(spark, sf_dir))
+
+
+BLOCK_COUNT_SQL = f"WITH {_GROUPING_CTE} SELECT count(DISTINCT block) AS n_blocks FROM given"
+
+
+def number_blocks(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The blocks numbered from 0 by ascending name."""
+    return blocks.number_blocks(_given_blocks(spark, sf_dir))
+
+
+NUMBER_BLOCKS_SQL = f"""
+WITH {_GROUPING_CTE} SELECT block, row_number() OVER (ORDER BY block) - 1 AS block_id FROM given GROUP BY block"""
+
+
 def assign_block_ids(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each state with its block and that block's number, counted from 0."""
     return blocks.assign_block_ids(_given_blocks(spark, sf_dir))

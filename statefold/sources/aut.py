@@ -101,6 +101,11 @@ def parse_lines(lines: DataFrame) -> DataFrame:
     )
 
 
+def transition_lines(lines: DataFrame) -> DataFrame:
+    """The parsed lines that ought to be edges: all but blank lines and headers. A label may well hold ``des``."""
+    return parse_lines(lines).where(F.col("kind").isin(EDGE, MALFORMED))
+
+
 def tally_files(parsed: DataFrame) -> DataFrame:
     """One row per file: its lines counted by kind, its largest state, its header's numbers and its ``status``."""
     return merge_tallies(parsed.selectExpr("file_id", *(f"{value} AS {name}" for name, (value, _) in _TALLIES.items())))

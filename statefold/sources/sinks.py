@@ -10,9 +10,10 @@ from pyspark.sql import functions as F
 
 from statefold.functions.aut_syntax import edge_line, has_line_break, header_line
 from statefold.model import Lts
+from statefold.plans.checkpoints import materialize
 from statefold.plans.concurrency import run_together
 from statefold.plans.joins import skew_join
-from statefold.plans.sizing import rows_per_task
+from statefold.plans.sizing import partitions_for, rows_per_task
 
 
 def write_table(frame: DataFrame, path: str) -> DataFrame:
@@ -75,17 +76,14 @@ def write_aut(lines: DataFrame, path: str, scope: Sequence[str] = (), single_fil
 
     A text too long for one task is cut into part files that read in name order, unless ``single_file``.
     """
-    piece = F.lit(0)
-    if not single_file:
-        sizes = lines.groupBy(*scope).agg(F.ceil(F.count("*") / rows_per_task(lines.sparkSession)).alias("n_pieces"))
-        if scope:
-            lines = skew_join(lines, sizes, scope)
-        else:
-            lines = lines.withColumn("n_pieces", F.lit(sizes.first().n_pieces))
-        piece = F.when(F.col("is_header"), 0).otherwise(F.pmod(F.xxhash64("line_text"), F.col("n_pieces")))
+    spark = lines.sparkSession
+    n_pieces = F.lit(1) if single_file else F.ceil(F.col("count") / rows_per_task(spark))
+    sizes = materialize(lines.groupBy(*scope).count(), n_lines=F.sum("count"))
+    n_lines = sizes.metrics["n_lines"] or 0
+    sized = skew_join(lines, sizes.frame, scope) if scope else lines.withColumn("count", F.lit(n_lines))
     (
-        lines.withColumn("piece", piece)
-        .repartitionByRange(*scope, "piece")
+        sized.withColumn("piece", F.when(F.col("is_header"), 0).otherwise(F.pmod(F.xxhash64("line_text"), n_pieces)))
+        .repartitionByRange(partitions_for(spark, n_lines), *scope, "piece")
         .sortWithinPartitions(*scope, "piece", F.desc("is_header"))
         .select(*scope, "line_text")
         .write.mode("overwrite")
