@@ -10,7 +10,7 @@ from statefold.operators.blocks import block_members
 from statefold.operators.reduction import minimize, renumber_states
 from statefold.plans.checkpoints import materialize
 from statefold.plans.concurrency import run_together
-from statefold.sources.aut import FILE, AutLibrary, InvalidAutError, read_aut, read_aut_text
+from statefold.sources.aut import FILE, AutLibrary, read_aut, read_aut_text
 from statefold.sources.sinks import aut_lines, write_aut, write_blocks, write_reduced, write_table, write_tables
 
 
@@ -39,17 +39,16 @@ def bisimulate_aut_file(
     ``path`` is a file, or a folder of part files. Raises ``InvalidAutError`` before writing anything
     if the text is not valid.
     """
-    library = read_aut(read_aut_text(spark, path, folder_per_model=True).lines)
-    library.require_valid()
-    if library.n_files > 1:
-        raise InvalidAutError(f"Expected one AUT text at {path}, found {library.n_files}")
+    text = read_aut_text(spark, path, folder_per_model=True)
+    library = read_aut(text.lines, text.names)
+    library.require_one_valid_file()
     return _bisimulate(library, output, reduce, single_file, tags=()).drop(*FILE)
 
 
 def reduce_to_aut(spark: SparkSession, source: str | DataFrame, output: str, *, single_file: bool = False) -> DataFrame:
     """Write each valid file's smallest equivalent as valid AUT, without a sink, to ``aut/file_id=n``."""
     library = _open(spark, source, output)
-    lines = materialize(aut_lines(renumber_states(minimize(library.lts).system))).frame
+    lines = materialize(aut_lines(renumber_states(minimize(library.models).system))).frame
     run_together(
         spark,
         partial(write_aut, lines, f"{output}/aut", FILE, single_file),
@@ -80,15 +79,14 @@ def _open(spark: SparkSession, source: str | DataFrame, output: str) -> AutLibra
         return read_aut(source)
     text = read_aut_text(spark, source)
     write_table(text.names, f"{output}/files")
-    return read_aut(text.lines)
+    return read_aut(text.lines, text.names)
 
 
 def _bisimulate(library: AutLibrary, output: str, reduce: bool, single_file: bool, tags: tuple[str, ...]) -> DataFrame:
-    reduction = minimize(library.lts)
     if reduce:
-        edges = materialize(reduction.edges_with_sink(), bulk=True).frame
+        edges = materialize(minimize(library.models).edges_with_sink(), bulk=True).frame
         write_reduced(edges, f"{output}/reduced", tags, single_file)
         return edges
-    members = materialize(block_members(reduction.partition_with_sink(), FILE), bulk=True).frame
+    members = materialize(block_members(minimize(library.lts).partition_with_sink(), FILE), bulk=True).frame
     write_blocks(members, f"{output}/blocks", tags, single_file)
     return members

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from statefold.operators.reduction import minimize
 from statefold.plans.checkpoints import materialize
 from statefold.plans.joins import skew_join
-from statefold.sources.aut import FILE, AutLibrary, read_aut
+from statefold.sources.aut import FILE, read_aut
 from statefold.sources.versioned import AppendTable, UpsertTable
 
 
@@ -47,8 +47,8 @@ class ModelCatalog:
         Only the winners are reduced.
         """
         uploads = materialize(uploads.select("file_id", "model_id", "uploaded_at")).frame
-        library = read_aut(skew_join(lines, uploads, FILE, "left_semi"))
-        self._report_rejected(uploads, library)
+        library = read_aut(skew_join(lines, uploads, FILE, "left_semi"), uploads)
+        self._report(library.rejected)
 
         revision = F.struct("uploaded_at", "file_id")
         winners = materialize(
@@ -62,18 +62,14 @@ class ModelCatalog:
         )
         if winners.rows:
             version = self._entries.log.next_version()
-            reduction = minimize(library.lts.only(winners.frame))
+            reduction = minimize(library.models.only(winners.frame))
             # One row without an edge per winner clears the earlier edges even of a model that now has none.
             edges = skew_join(reduction.edges, winners.frame, FILE).unionByName(winners.frame, allowMissingColumns=True)
+            entries = winners.frame.join(library.valid, "file_id").join(reduction.sizes(), "file_id")
             self._edges.upsert(version, edges)
-            self._entries.upsert(version, winners.frame.join(reduction.sizes(), "file_id"))
+            self._entries.upsert(version, entries)
 
-    def _report_rejected(self, uploads: DataFrame, library: AutLibrary) -> None:
-        news = materialize(
-            uploads.join(library.valid, "file_id", "left_anti")
-            .join(library.rejected, "file_id", "left")
-            .fillna({"reason": "empty"})
-            .join(self.rejected(), ["file_id", "reason"], "left_anti")
-        )
+    def _report(self, rejected: DataFrame) -> None:
+        news = materialize(rejected.join(self.rejected(), ["file_id", "reason"], "left_anti"))
         if news.rows:
             self._rejected.upsert(self._rejected.log.next_version(), news.frame)

@@ -25,13 +25,12 @@ class EdgeStore:
     """
 
     def __init__(self, spark: SparkSession, folder: str):
+        def table(name: str, key: tuple[str, ...], columns: str) -> UpsertTable:
+            return UpsertTable(AppendTable(spark, f"{folder}/{name}", f"{_CHANGE_COLUMNS}, {columns}"), key)
+
         self._spark = spark
-        self._edges = UpsertTable(
-            AppendTable(spark, f"{folder}/edges", f"{_CHANGE_COLUMNS}, was_present boolean, present boolean"), tuple(EDGE)
-        )
-        self._quarantine = UpsertTable(
-            AppendTable(spark, f"{folder}/quarantine", f"{_CHANGE_COLUMNS}, op string, status string"), ("change_id",)
-        )
+        self._edges = table("edges", tuple(EDGE), "was_present boolean, present boolean")
+        self._quarantine = table("quarantine", ("change_id",), "op string, status string")
 
     def records(self) -> DataFrame:
         """Every edge ever stored or edited: its deciding change, and whether it was and is present."""
@@ -59,9 +58,13 @@ class EdgeStore:
         version = self._edges.log.next_version() if version is None else version
         checked = materialize(check_changes(changes.distinct(), states))
         decided = deciding_changes(checked.frame)
-        stored = self._edges.read(before=version).join(decided, EDGE, "left_semi")
+        stored = (
+            self._edges.read(before=version)
+            .join(decided, EDGE, "left_semi")
+            .selectExpr(*EDGE, "was_present", "struct(changed_at, change_id) AS stored")
+        )
         newer = (
-            decided.join(stored.selectExpr(*EDGE, "was_present", "struct(changed_at, change_id) AS stored"), EDGE, "left")
+            decided.join(stored, EDGE, "left")
             .where("stored.change_id IS NULL OR struct(changed_at, change_id) > stored")
             .fillna({"was_present": False})
         )

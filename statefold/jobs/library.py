@@ -72,7 +72,7 @@ class LibraryRun:
 
     def _finish(self, files: DataFrame, lines: DataFrame) -> None:
         version = self._report.next_version()
-        library = read_aut(lines)
+        library = read_aut(lines, files)
         reduction = minimize(library.lts)
         run_together(
             self._spark,
@@ -80,12 +80,13 @@ class LibraryRun:
             partial(self._reduced_edges.append, version, reduction.edges),
             partial(self._quarantine.append, version, library.rejected_lines),
         )
+        is_ok = F.col("status") == OK
         report = (
-            files.join(library.files.select("file_id", "status"), "file_id", "left")
+            files.join(library.tallies.frame, "file_id")
             .join(reduction.sizes(), "file_id", "left")
             .join(library.lts.edges.groupBy("file_id").count(), "file_id", "left")
-            .fillna({"status": "empty", "count": 0})
-            .withColumn("n_edges", F.when(F.col("status") == OK, F.col("count")))
+            .withColumn("n_states", F.when(is_ok, F.col("n_states")))
+            .withColumn("n_edges", F.when(is_ok, F.coalesce("count", F.lit(0))))
         )
         self._report.append(version, report)
 

@@ -39,9 +39,10 @@ def reduce_tables(transitions: DataFrame, states: DataFrame, output: str) -> Dat
     partition = strong_bisimulation(lts)
     members = partition.join(lts.states.select("state", "is_initial"), "state")
     reduced = Reduction(members, quotient_edges(lts, partition), lts.scope)
-    return write_tables(output, states=reduced.system.states, edges=reduced.edges, blocks=partition, quarantine=quarantine)[
-        "edges"
-    ]
+    stored = write_tables(
+        output, states=reduced.system.states, edges=reduced.edges, blocks=partition, quarantine=quarantine
+    )
+    return stored["edges"]
 
 
 def export_aut(lts: Lts, output: str, *, single_file: bool = False) -> DataFrame:
@@ -50,7 +51,7 @@ def export_aut(lts: Lts, output: str, *, single_file: bool = False) -> DataFrame
     ``state_numbers`` maps the old states to the new, and ``quarantine`` has the edges whose label
     holds a line break, which the format cannot express.
     """
-    numbered = renumber_states(lts.with_transitions(lts.transitions.where(~has_line_break())))
+    numbered = renumber_states(lts.with_rows(lts.rows.where(~has_line_break())))
     lines = materialize(aut_lines(numbered), bulk=True).frame
     run_together(
         lts.spark,

@@ -25,20 +25,27 @@ class Lts:
 
     Attributes:
         states: One row per state: ``scope..., state, is_initial`` and any further attributes.
-        transitions: ``scope..., src, label, dst``, with no nulls and both ends in ``states``.
-            Rows may repeat.
+        rows: ``scope..., src, label, dst`` with no nulls. Rows may repeat.
         scope: The columns that tell the systems of a family apart, such as ``("file_id",)``.
             State ids are local to a scope, and operators treat each system alone.
+        may_dangle: Whether ``rows`` may have ends that are not in ``states``. An operator that joins
+            both ends to the states anyway reads ``rows``, and so saves the two joins of ``transitions``.
     """
 
     states: DataFrame
-    transitions: DataFrame
+    rows: DataFrame
     scope: tuple[str, ...] = ()
+    may_dangle: bool = False
 
     @property
     def spark(self) -> SparkSession:
         return self.states.sparkSession
 
+    @property
+    def transitions(self) -> DataFrame:
+        """The rows with both ends in ``states``."""
+        return between(self.rows, self.states, self.scope) if self.may_dangle else self.rows
+
     @property
     def edges(self) -> DataFrame:
         """The transitions without repeats."""
@@ -52,24 +59,33 @@ class Lts:
         """The scope columns followed by ``columns``."""
         return [*self.scope, *columns]
 
-    def with_transitions(self, transitions: DataFrame) -> Lts:
-        return replace(self, transitions=transitions.select(*self.key("src", "label", "dst")))
+    def with_rows(self, rows: DataFrame) -> Lts:
+        """The same states with other ``rows``, whose ends come from the present rows or states."""
+        return replace(self, rows=rows.select(*self.key("src", "label", "dst")))
 
     def materialized(self) -> Lts:
         """The same system with its transitions computed once, for plans that read them repeatedly."""
-        return replace(self, transitions=materialize(self.transitions, bulk=True).frame)
+        return Lts(self.states, materialize(self.transitions, bulk=True).frame, self.scope)
 
     def only(self, systems: DataFrame) -> Lts:
         """The members of a family whose scope values occur in ``systems``."""
-        states, transitions = (skew_join(rows, systems, self.scope, "left_semi") for rows in (self.states, self.transitions))
-        return Lts(states, transitions, self.scope)
+        return replace(
+            self,
+            states=skew_join(self.states, systems, self.scope, "left_semi"),
+            rows=skew_join(self.rows, systems, self.scope, "left_semi"),
+        )
+
+    def require_single(self) -> None:
+        """Guard an operator that would otherwise confuse the equal state ids of different systems."""
+        if self.scope:
+            raise ValueError("This operator takes one system; turn a family into one with side_by_side()")
 
     def side_by_side(self) -> Lts:
         """A family as one system. States get arbitrary new ids and keep their scope columns as attributes."""
         numbered = materialize(self.states.withColumn("_id", F.monotonically_increasing_id())).frame
         return Lts(
             numbered.drop("state").withColumnRenamed("_id", "state"),
-            rename_ends(self.transitions, numbered, "_id", self.scope).drop(*self.scope),
+            rename_ends(self.rows, numbered, "_id", self.scope).drop(*self.scope),
         )
 
 

@@ -32,10 +32,10 @@ def k_bisimulation(lts: Lts, k: int) -> DataFrame:
 
 def two_way_bisimulation(lts: Lts) -> DataFrame:
     """Group the states that agree in both their futures and their pasts."""
-    both_ways = lts.transitions.selectExpr(
+    both_ways = lts.rows.selectExpr(
         *lts.scope, "stack(2, src, concat('>', label), dst, dst, concat('<', label), src) AS (src, label, dst)"
     )
-    return strong_bisimulation(lts.with_transitions(both_ways))
+    return strong_bisimulation(lts.with_rows(both_ways))
 
 
 def markov_lumping(lts: Lts) -> DataFrame:

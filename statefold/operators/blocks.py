@@ -55,7 +55,8 @@ def number_blocks(partition: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 def assign_block_ids(partition: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     """Add each state's ``block_id``."""
-    return skew_join(partition, number_blocks(partition, scope), [*scope, "block"]).select(*partition.columns, "block_id")
+    numbered = skew_join(partition, number_blocks(partition, scope), [*scope, "block"])
+    return numbered.select(*partition.columns, "block_id")
 
 
 def are_in_same_block(partition: DataFrame, pairs: DataFrame, name: str) -> DataFrame:
@@ -67,12 +68,13 @@ def are_in_same_block(partition: DataFrame, pairs: DataFrame, name: str) -> Data
 
 def successor_blocks(lts: Lts, partition: DataFrame) -> DataFrame:
     """``scope..., src, label, dst_block`` for every transition row, repeats included."""
-    return attach(lts.transitions, "dst", partition, lts.scope, dst_block="block").select(*lts.key("src", "label", "dst_block"))
+    moves = _moves(lts, partition)
+    return attach(moves, "src", lts.states, lts.scope, "left_semi") if lts.may_dangle else moves
 
 
 def quotient_edges(lts: Lts, partition: DataFrame) -> DataFrame:
     """``scope..., src, label, dst, n_merged``: the edges between blocks, and how many edges each stands for."""
-    merged = rename_ends(lts.edges, partition, "block", lts.scope)
+    merged = rename_ends(lts.rows.distinct(), partition, "block", lts.scope)
     return merged.groupBy(*merged.columns).agg(F.count("*").alias("n_merged"))
 
 
@@ -103,7 +105,7 @@ def with_move_digest(states: DataFrame, moves: DataFrame, scope: Sequence[str] =
 
 def refine_step(lts: Lts, partition: DataFrame) -> DataFrame:
     """``scope..., state, old_block, block``: regroup the states by their moves into the given blocks alone."""
-    moves = with_move_digest(partition.withColumnRenamed("block", "old_block"), successor_blocks(lts, partition), lts.scope)
+    moves = with_move_digest(partition.withColumnRenamed("block", "old_block"), _moves(lts, partition), lts.scope)
     return blocks_by(moves, "moves", lts.scope).select(*lts.key("state", "old_block", "block"))
 
 
@@ -114,7 +116,7 @@ def check_stability(lts: Lts, partition: DataFrame) -> DataFrame:
     state whose moves differ from those of the state that names the block.
     """
     move_sets = (
-        with_move_digest(partition, successor_blocks(lts, partition), lts.scope)
+        with_move_digest(partition, _moves(lts, partition), lts.scope)
         .groupBy(*lts.key("block", "moves"))
         .agg(F.count("*").alias("n_states"), F.min("state").alias("smallest"))
     )
@@ -124,3 +126,9 @@ def check_stability(lts: Lts, partition: DataFrame) -> DataFrame:
         F.expr("count(*) = 1 AS stable"),
         F.expr("min(nullif(smallest, block)) AS witness"),
     )
+
+
+def _moves(lts: Lts, partition: DataFrame) -> DataFrame:
+    """Like ``successor_blocks``, but the sources are not checked."""
+    tagged = attach(lts.rows, "dst", partition, lts.scope, dst_block="block")
+    return tagged.select(*lts.key("src", "label", "dst_block"))

@@ -31,8 +31,8 @@ def deciding_changes(checked: DataFrame) -> DataFrame:
 def apply_changes(lts: Lts, changes: DataFrame) -> Lts:
     """The system after the usable ``changes``. Their order of arrival and any resends do not matter."""
     decided = materialize(deciding_changes(check_changes(changes, lts.states))).frame
-    untouched = skew_join(lts.transitions, decided, EDGE, "left_anti")
-    return lts.with_transitions(untouched.union(decided.where("present").select(*EDGE)))
+    untouched = skew_join(lts.rows, decided, EDGE, "left_anti")
+    return lts.with_rows(untouched.union(decided.where("present").select(*EDGE)))
 
 
 def compare_versions(old: Lts, new: Lts) -> DataFrame:

@@ -72,13 +72,15 @@ def revision_changes(models: Lts, uploads: DataFrame) -> DataFrame:
     revisions = uploads.where("model_id IS NOT NULL").join(models.initial_states, "file_id", "left_semi")
     order = ["model_id", "uploaded_at", "file_id"]
     ranked = number_rows(revisions.select(*order), order, "rank")
+    predecessors = ranked.selectExpr("model_id", "rank + 1 AS rank", "file_id AS previous_file")
     successions = materialize(
-        ranked.join(ranked.selectExpr("model_id", "rank + 1 AS rank", "file_id AS previous_file"), ["model_id", "rank"])
-        .select("file_id", "model_id", "previous_file")
+        ranked.join(predecessors, ["model_id", "rank"]).select("file_id", "model_id", "previous_file")
     ).frame
 
     # Each succession becomes one system, in which the older file's states are mirrored below zero.
-    roles = successions.selectExpr("file_id AS revision", "stack(2, file_id, 0L, previous_file, -1L) AS (file_id, mirror)")
+    roles = successions.selectExpr(
+        "file_id AS revision", "stack(2, file_id, 0L, previous_file, -1L) AS (file_id, mirror)"
+    )
     paired = Lts(
         skew_join(models.states, roles, ["file_id"]).selectExpr("revision", "state ^ mirror AS state", "is_initial"),
         skew_join(models.transitions, roles, ["file_id"]).selectExpr(

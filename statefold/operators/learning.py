@@ -46,7 +46,8 @@ def predict_next_actions(training: Traces, testing: Traces, memory: int = 2) ->
         choices = skew_join(skew_join(choices, best, ["context"], "left"), known, ["context", "symbol"], "left")
         ahead, behind = -F.col("best.minus_n"), F.coalesce("n", F.lit(0))
         overrules = ahead > 0 if length <= 1 else ahead - behind >= _LEAD * F.sqrt(ahead + behind)
-        choices = choices.select("history", F.when(overrules, F.col("best.symbol")).otherwise(F.col("symbol")).alias("symbol"))
+        choice = F.when(overrules, F.col("best.symbol")).otherwise(F.col("symbol"))
+        choices = choices.select("history", choice.alias("symbol"))
     return skew_join(steps, choices, ["history"]).selectExpr(
         "run_id", "step_no", "substring(actual, 2) AS actual", f"{_LABEL_OF_SYMBOL} AS predicted"
     )
@@ -78,7 +79,8 @@ class StochasticAutomaton:
 
         Witten-Bell smoothing towards the overall frequencies keeps unseen steps possible.
         """
-        overall = materialize(self.counts.groupBy("symbol").agg(F.sum("n").alias("n_overall")), total=F.sum("n_overall"))
+        per_symbol = self.counts.groupBy("symbol").agg(F.sum("n").alias("n_overall"))
+        overall = materialize(per_symbol, total=F.sum("n_overall"))
         states = self.counts.groupBy("state").agg(F.sum("n").alias("total"), F.count("*").alias("n_kinds"))
         steps = materialize(_positions(traces, self.memory)).frame
         steps = skew_join(steps, _longest_suffix(steps, "history", self.contexts), ["history"], "left")
@@ -102,7 +104,8 @@ def learn_stochastic_automaton(traces: Traces, memory: int = 2) -> StochasticAut
     Contexts only merge if they carry the same information forward, so that their later futures agree
     too and the automaton stays deterministic.
     """
-    steps = materialize(_positions(traces, memory).groupBy("history", "symbol").agg(F.count("*").alias("n")), n=F.sum("n"))
+    positions = _positions(traces, memory)
+    steps = materialize(positions.groupBy("history", "symbol").agg(F.count("*").alias("n")), n=F.sum("n"))
     parameter_cost = math.log(steps.metrics["n"] or 1) / 2
     counts = materialize(_context_counts(steps.frame, weight="n")).frame
 
@@ -120,7 +123,8 @@ def learn_stochastic_automaton(traces: Traces, memory: int = 2) -> StochasticAut
     leaders = _merge_contexts(materialize(own).frame, kept, parameter_cost)
     is_start = F.col("history") == F.array_repeat(F.lit(_START), memory)
     located = materialize(skew_join(histories, leaders, ["context"])).frame
-    states = number_rows(located.groupBy("leader").agg(F.bool_or(is_start).alias("starts")), [F.desc("starts"), "leader"], "state")
+    merged = located.groupBy("leader").agg(F.bool_or(is_start).alias("starts"))
+    states = number_rows(merged, [F.desc("starts"), "leader"], "state")
     located = materialize(skew_join(located, states, ["leader"])).frame
 
     moved = skew_join(steps.frame, located, ["history"]).withColumn(

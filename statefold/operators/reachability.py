@@ -78,8 +78,9 @@ def reachable_part(lts: Lts) -> Lts:
 
 def deadlock_traces(lts: Lts) -> DataFrame:
     """One shortest path into each reachable deadlock: ``deadlock, step_no, n_steps, src, label, dst``."""
+    lts.require_single()
     distances = materialize(initial_distances(lts)).frame
-    ranked = attach(attach(lts.transitions, "src", distances, before="distance"), "dst", distances, step_no="distance")
+    ranked = attach(attach(lts.rows, "src", distances, before="distance"), "dst", distances, step_no="distance")
     last_edges = materialize(
         ranked.where("step_no = before + 1")
         .groupBy(F.col("dst").alias("state"), "step_no")
@@ -94,8 +95,7 @@ def deadlock_traces(lts: Lts) -> DataFrame:
 
 def termination_check(lts: Lts, goals: DataFrame) -> DataFrame:
     """``scope..., state, can_finish, must_finish``: whether some, and every, maximal path meets one of ``goals``."""
-    key = lts.key("state")
-    goals = goals.select(*key)
+    lts, key = lts.materialized(), lts.key("state")
     needs = attach(out_degrees(lts.states, lts.transitions, lts.scope), "state", goals, lts.scope, "left", goal="true")
     with backward_routes(lts.states, lts.transitions, lts.scope) as routes:
         can, must = run_together(

@@ -45,13 +45,12 @@ class Reduction:
         return Lts(states, self.edges, self.scope)
 
     def sizes(self) -> DataFrame:
-        """``scope..., n_states, n_blocks, n_reduced_edges``."""
+        """``scope..., n_blocks, n_reduced_edges``."""
         states = self.members.selectExpr(*self.scope, "state = block AS names_block")
         return (
             states.union(self.edges.selectExpr(*self.scope, "NULL"))
             .groupBy(*self.scope)
             .agg(
-                F.expr("count(names_block) AS n_states"),
                 F.expr("count_if(names_block) AS n_blocks"),
                 F.expr("count_if(names_block IS NULL) AS n_reduced_edges"),
             )
@@ -68,7 +67,8 @@ class Reduction:
         """The reduced edges between block numbers. The sink's block is number 0 and has a ``dead`` loop."""
         scope, edges = self.scope, self.edges
         live = number_rows(edges.selectExpr(*scope, "src AS state").distinct(), ["state"], "rank", within=scope)
-        numbered = attach(attach(edges, "src", live, scope, _src="rank + 1"), "dst", live, scope, "left", _dst="rank + 1")
+        numbered = attach(edges, "src", live, scope, _src="rank + 1")
+        numbered = attach(numbered, "dst", live, scope, "left", _dst="rank + 1")
         loops = self._systems().select(*scope, F.lit(0), F.lit(SINK_LABEL), F.lit(0))
         return numbered.selectExpr(*scope, "_src AS src", "label", "coalesce(_dst, 0) AS dst").union(loops)
 
@@ -103,10 +103,10 @@ def minimize(lts: Lts, observe: Sequence[Column | str] = ()) -> Reduction:
 
 def reduce_by(lts: Lts, partition: DataFrame) -> Reduction:
     """Merge the blocks of a bisimulation. Their states move alike, so only the one that names each is read."""
-    leading = attach(lts.transitions, "src", partition.where("state = block"), lts.scope, "left_semi")
-    edges = successor_blocks(lts.with_transitions(leading), partition).withColumnRenamed("dst_block", "dst").distinct()
+    leading = attach(lts.rows, "src", partition.where("state = block"), lts.scope, "left_semi")
+    edges = successor_blocks(Lts(lts.states, leading, lts.scope), partition).withColumnRenamed("dst_block", "dst")
     members = partition.join(lts.states.select(*lts.key("state", "is_initial")), lts.key("state"))
-    return Reduction(members, materialize(edges).frame, lts.scope)
+    return Reduction(members, materialize(edges.distinct()).frame, lts.scope)
 
 
 def renumber_states(lts: Lts) -> Lts:
@@ -114,6 +114,6 @@ def renumber_states(lts: Lts) -> Lts:
     numbered = materialize(number_rows(lts.states, ["state"], "_number", within=lts.scope)).frame
     return Lts(
         numbered.withColumnsRenamed({"state": "old_state", "_number": "state"}),
-        rename_ends(lts.transitions, numbered, "_number", lts.scope),
+        rename_ends(lts.rows, numbered, "_number", lts.scope),
         lts.scope,
     )

@@ -123,10 +123,11 @@ def refine_by(lts: Lts, moves_under: Callable[[DataFrame], DataFrame], rows: int
 
 def _links(lts: Lts, by_share: bool) -> DataFrame:
     """The edges, reversed so that signatures flow from target to source, with digests for labels."""
-    edges, payload = lts.transitions, []
+    edges, payload = lts.rows, []
     if by_share:
-        degrees = lts.edges.groupBy(*lts.scope, F.col("src").alias("state")).count()
-        edges, payload = attach(lts.edges, "src", degrees, lts.scope, degree="count"), ["degree"]
+        edges = materialize(lts.edges, bulk=True).frame
+        degrees = edges.groupBy(*lts.scope, F.col("src").alias("state")).count()
+        edges, payload = attach(edges, "src", degrees, lts.scope, degree="count"), ["degree"]
     return edges.withColumn("label", digest("label")).selectExpr(
         *lts.scope, "dst AS sender", "src AS receiver", "label.hi AS label_hi", "label.lo AS label_lo", *payload
     )
@@ -136,7 +137,8 @@ def _regrouping(routes: Routes, by_share: bool) -> Callable[[DataFrame], DataFra
     """The second half of a round: from delivered signatures to each state's new one.
 
     Digests travel as two plain columns here, which hash and shuffle faster than a struct. The row
-    marked ``own`` carries the state's previous signature instead of a move.
+    marked ``own`` carries the state's previous signature instead of a move. An unknown end of an edge
+    has no such row, so it neither gets a signature nor sends one.
     """
     state = [F.col(name) for name in (*routes.scope, "state")]
     own = F.col("own")
@@ -156,6 +158,6 @@ def _regrouping(routes: Routes, by_share: bool) -> Callable[[DataFrame], DataFra
         if not routes.has_hot_receiver:
             moves = moves.repartition(routes.partitions, *state)
         distinct = moves.groupBy(*moves.columns).count() if by_share else moves.distinct()
-        return distinct.groupBy(*state).agg(*totals)
+        return distinct.groupBy(*state).agg(*totals).where("old_hi IS NOT NULL")
 
     return regroup

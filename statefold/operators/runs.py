@@ -13,7 +13,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statefold.functions.digests import digest, empty_digest, toggle
-from statefold.model import Lts, attach, rename_ends
+from statefold.model import Lts, rename_ends
 from statefold.operators.bisimulation import k_bisimulation
 from statefold.operators.blocks import with_move_digest
 from statefold.plans.checkpoints import materialize, union_all
@@ -38,10 +38,14 @@ class Traces:
     @classmethod
     def from_log(cls, log: DataFrame) -> Traces:
         """Cut each run of ``run_id, step_no, logged_at, label`` before its first lost step or null label."""
-        usable = log.where("label IS NOT NULL AND step_no >= 1").selectExpr("run_id", "bigint(step_no) AS step_no", "label")
+        usable = log.where("label IS NOT NULL AND step_no >= 1").selectExpr(
+            "run_id", "bigint(step_no) AS step_no", "label"
+        )
+        # A trace ends at the first of 0 and the usable step numbers that no usable step continues.
+        beginnings = log.selectExpr("run_id", "0L AS n_steps", "false AS continues", "logged_at")
         stretch_ends = (
             usable.selectExpr("run_id", "stack(2, step_no, false, step_no - 1, true) AS (n_steps, continues)")
-            .unionByName(log.selectExpr("run_id", "0L AS n_steps", "false AS continues", "logged_at"), allowMissingColumns=True)
+            .unionByName(beginnings, allowMissingColumns=True)
             .groupBy("run_id", "n_steps")
             .agg(F.bool_or("continues").alias("continues"), F.min("logged_at").alias("logged_at"))
         )
@@ -125,9 +129,11 @@ def replay(traces: Traces, lts: Lts) -> DataFrame:
     Returns ``run_id, n_steps, n_matched, conforms, n_end_states``: how many steps are possible, and in
     how many states they can end. A prefix is replayed once, however many runs share it.
     """
+    lts.require_single()
     steps = traces.walks.selectExpr("src AS prefix", "label", "dst AS longer").distinct()
     logged = skew_join(lts.transitions, traces.steps.select("label").distinct(), ["label"], "left_semi")
-    tree, edges = Lookup(steps, ["prefix"]), Lookup(logged.withColumnRenamed("src", "state").distinct(), ["label", "state"])
+    tree = Lookup(steps, ["prefix"])
+    edges = Lookup(logged.withColumnRenamed("src", "state").distinct(), ["label", "state"])
 
     def advance(attempts: DataFrame) -> DataFrame:
         return tree.join(edges.join(attempts).selectExpr("longer AS prefix", "dst AS state").distinct(), "left")

@@ -30,7 +30,9 @@ def similar_models(models: Lts, threshold: Fraction = Fraction(4, 5)) -> DataFra
     if not 0 < threshold <= 1:
         raise ValueError(f"threshold must lie in (0, 1], got {threshold}")
     tokens = materialize(consecutive_labels(models).select("file_id", digest("first", "second").alias("token"))).frame
-    files = materialize(tokens.groupBy("file_id").agg(set_digest("token").alias("profile"), F.count("*").alias("size"))).frame
+    files = materialize(
+        tokens.groupBy("file_id").agg(set_digest("token").alias("profile"), F.count("*").alias("size"))
+    ).frame
     examples = files.groupBy("profile", "size").agg(F.min("file_id").alias("file_id"))
     profiles = skew_join(tokens, examples, ["file_id"]).drop("file_id")
 
@@ -50,8 +52,11 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     """
     frequencies = sets.groupBy("token").agg(F.count("*").alias("frequency"))
     ranked = number_rows(skew_join(sets, frequencies, ["token"]), ["frequency", "token"], "rank", within=["profile"])
-    shared = materialize(ranked.where("frequency > 1").selectExpr("token", "profile", "size", "size - rank AS rest")).frame
+    shared = materialize(
+        ranked.where("frequency > 1").selectExpr("token", "profile", "size", "size - rank AS rest")
+    ).frame
 
+    # The overlap is at most the ``rest`` from the first common token on, and must reach t / (1 + t) of both sizes.
     top, bottom = threshold.numerator, threshold.denominator
     smaller = shared.where(f"rest * {top + bottom} >= size * {2 * top}").toDF("token", "a", "size_a", "rest_a")
     larger = shared.where(f"rest * {bottom} >= size * {top}").toDF("token", "b", "size_b", "rest_b")

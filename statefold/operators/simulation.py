@@ -26,8 +26,8 @@ def simulates(lts: Lts, questions: DataFrame) -> DataFrame:
     answers = Lookup(lts.edges.toDF("follower", "label", "next_follower"), ["label", "follower"])
 
     def successors(pairs: DataFrame) -> DataFrame:
-        played = answers.join(leads.join(pairs))
-        return played.selectExpr("next_leader AS leader", "next_follower AS follower", "depth").where("leader != follower")
+        played = answers.join(leads.join(pairs)).where("next_leader != next_follower")
+        return played.selectExpr("next_leader AS leader", "next_follower AS follower", "depth")
 
     asked = questions.select("leader", "follower").distinct()
     pairs = explore(asked.where("leader != follower"), successors, leads.rows)
@@ -46,7 +46,8 @@ def simulates(lts: Lts, questions: DataFrame) -> DataFrame:
     ).frame
     with backward_routes(needs, replies.union(led.select(pair, challenge))) as routes:
         lost = attractor(routes, needs).withColumn("lost", F.lit(True))
-    return asked.withColumn("state", pair).join(lost, "state", "left").select("leader", "follower", F.isnull("lost").alias("simulated"))
+    decided = asked.withColumn("state", pair).join(lost, "state", "left")
+    return decided.select("leader", "follower", F.isnull("lost").alias("simulated"))
 
 
 def simulation_check(models: Lts, requests: DataFrame) -> DataFrame:

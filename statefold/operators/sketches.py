@@ -57,7 +57,8 @@ def frequent_targets(transitions: DataFrame, one_in: int = 1000) -> DataFrame:
             summed = summed.sort_by([("n_sum", "descending")])
             cut = summed["n_sum"][n_counters].as_py() if len(summed) > n_counters else 0
             undercount += cut
-            counters = pa.table({"state": summed["state"], "n": pc.subtract(summed["n_sum"], cut)}).filter(pc.field("n") > 0)
+            lowered = pa.table({"state": summed["state"], "n": pc.subtract(summed["n_sum"], cut)})
+            counters = lowered.filter(pc.greater(lowered["n"], 0))
         totals = pa.table({"n_rows": [n_rows], "undercount": [undercount]})
         yield from pa.concat_tables([counters, totals], promote_options="default").to_batches()
 

@@ -15,6 +15,7 @@ def degree_profile(lts: Lts) -> DataFrame:
 
     A state is ambiguous if two of its edges in that direction have the same label.
     """
+    lts.require_single()
     fans = (
         lts.edges.selectExpr("stack(2, 'out', src, 'in', dst) AS (direction, state)", "label")
         .groupBy("direction", "state", "label")
@@ -41,7 +42,10 @@ def reduction_report(lts: Lts, reduction: Reduction) -> DataFrame:
     """One row with the sizes of the system and of its reduction, and their ratios."""
     parts = [
         describe_blocks(reduction).selectExpr(
-            "n_states", "if(is_deadlock, n_states, 0) AS n_deadlocks", "1 AS n_blocks", "int(n_states = 1) AS n_singletons"
+            "n_states",
+            "if(is_deadlock, n_states, 0) AS n_deadlocks",
+            "1 AS n_blocks",
+            "int(n_states = 1) AS n_singletons",
         ),
         lts.edges.groupBy("label").count().selectExpr("count AS n_edges", "1 AS n_labels"),
         reduction.system.transitions.selectExpr("1 AS n_reduced_edges"),

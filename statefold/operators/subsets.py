@@ -60,7 +60,8 @@ def smallest_deterministic(lts: Lts) -> Reduction:
 
 def is_deterministic(lts: Lts) -> DataFrame:
     """``scope..., deterministic``: whether no reachable state has two edges with the same label."""
-    choices = reachable_part(lts).transitions.groupBy(*lts.key("src", "label")).agg(F.expr("min(dst) = max(dst) AS unique"))
+    reachable = reachable_part(lts).transitions
+    choices = reachable.groupBy(*lts.key("src", "label")).agg(F.expr("min(dst) = max(dst) AS unique"))
     verdicts = choices.select(*lts.key("unique")).union(lts.initial_states.selectExpr(*lts.scope, "true"))
     return verdicts.groupBy(*lts.scope).agg(F.bool_and("unique").alias("deterministic"))
 
@@ -90,7 +91,12 @@ def shortest_missing_traces(lts: Lts, questions: DataFrame) -> DataFrame:
     answers = Lookup(lts.edges.toDF("state", "label", "dst"), ["label", "state"])
     asked = questions.select(*_QUESTION).where("left_start != right_start").distinct()
     start = asked.withColumn("subset", digest("right_start")).selectExpr(
-        *_QUESTION, "left_start AS left", "subset", "right_start AS state", "true AS fresh", "array()::array<string> AS trace"
+        *_QUESTION,
+        "left_start AS left",
+        "subset",
+        "right_start AS state",
+        "true AS fresh",
+        "array()::array<string> AS trace",
     )
     fresh = F.count_if("fresh")
     seen = materialize(start, fresh=fresh)

@@ -2,12 +2,12 @@
 
 from __future__ import annotations
 
-import threading
 import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
 from dataclasses import dataclass
+from functools import lru_cache
 from typing import Any
 
 from pyspark import StorageLevel
@@ -18,13 +18,13 @@ from statefold.plans.folders import hadoop_path, shared_folder
 
 _FIXED_PLAN_SETTINGS = {
     "spark.sql.adaptive.enabled": "false",
-    # Equal stages of a loop then share one compiled class.
+    # These two let equal stages share one compiled class, within a plan and across sessions.
+    "spark.sql.artifact.isolation.enabled": "false",
     "spark.sql.codegen.useIdInClassName": "false",
     # Loops group by state, and this first-level map only pays off for few distinct keys.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
 
-_per_thread = threading.local()
 _temporary: ContextVar[list[Snapshot]] = ContextVar("temporary_snapshots")
 
 
@@ -98,19 +98,6 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     return union_all(frames[:middle]).unionByName(union_all(frames[middle:])) if middle else frames[0]
 
 
-def _fixed_plan_session(spark: SparkSession, partitions: int) -> SparkSession:
-    """This thread's sibling of ``spark``, so that the caller's own settings are never touched."""
-    if getattr(_per_thread, "parent", None) is not spark:
-        sibling = spark.newSession()
-        inherited = sibling.conf.getAll
-        for key, value in (spark.conf.getAll | _FIXED_PLAN_SETTINGS).items():
-            if inherited.get(key) != value:
-                sibling.conf.set(key, value)
-        _per_thread.parent, _per_thread.sibling = spark, sibling
-    _per_thread.sibling.conf.set("spark.sql.shuffle.partitions", str(partitions))
-    return _per_thread.sibling
-
-
 def planned_by(session: SparkSession, frame: DataFrame) -> DataFrame:
     """The same query, planned by another session of the application."""
     view = f"statefold_{uuid.uuid4().hex}"
@@ -120,3 +107,17 @@ def planned_by(session: SparkSession, frame: DataFrame) -> DataFrame:
         return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
     finally:
         session.catalog.dropGlobalTempView(view)
+
+
+def _fixed_plan_session(spark: SparkSession, partitions: int) -> SparkSession:
+    """A sibling of ``spark`` with its current settings and ours, so that the caller's are never touched."""
+    settings = spark.conf.getAll | _FIXED_PLAN_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
+    return _sibling(spark, frozenset(settings.items()))
+
+
+@lru_cache(maxsize=32)
+def _sibling(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+    sibling = spark.newSession()
+    for key, value in settings - sibling.conf.getAll.items():
+        sibling.conf.set(key, value)
+    return sibling

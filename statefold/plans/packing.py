@@ -44,7 +44,9 @@ class SizeSplit:
         """The rows of the groups that fit one task."""
         return frame if self.large_groups is None else skew_join(frame, self.large_groups, self.keys, "left_anti")
 
-    def solve_small(self, frame: DataFrame, solve: Callable[[pa.Table], pa.Table], schema: StructType | str) -> DataFrame:
+    def solve_small(
+        self, frame: DataFrame, solve: Callable[[pa.Table], pa.Table], schema: StructType | str
+    ) -> DataFrame:
         """Apply ``solve`` to packs of whole small groups; a pack holds many groups, to vectorise well."""
         spark = frame.sparkSession
         partitions = partitions_for(spark, self.small_rows)

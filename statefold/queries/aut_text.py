@@ -99,7 +99,8 @@ def state_range(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Every state that a valid file declares, and its sink, marked as isolated if no edge mentions it."""
     files = library(spark, sf_dir)
     mentioned = ends_of(files.edge_lines, aut.FILE).withColumn("is_isolated", F.lit(False))
-    return files.declared_states(with_sink=True).join(mentioned, ["file_id", "state"], "left").fillna(True, "is_isolated")
+    states = files.declared_states(with_sink=True)
+    return states.join(mentioned, ["file_id", "state"], "left").fillna(True, "is_isolated")
 
 
 STATE_RANGE_SQL = f"""

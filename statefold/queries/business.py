@@ -26,7 +26,8 @@ SELECT min(event_id) AS block, count(*) AS n_states, coalesce(len(future), 0) AS
 
 def purchase_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each customer's class among the customers whose orders and returns have the same shape."""
-    return journeys.purchase_classes(*(table(spark, sf_dir, name) for name in ("customer", "orders", "lineitem", "part")))
+    tables = (table(spark, sf_dir, name) for name in ("customer", "orders", "lineitem", "part"))
+    return journeys.purchase_classes(*tables)
 
 
 PURCHASE_CLASSES_SQL = """

@@ -101,7 +101,8 @@ def distinguishing_depth(spark: SparkSession, sf_dir: str) -> DataFrame:
 DISTINGUISHING_DEPTH_SQL = f"""
 WITH {_CLASSES_CTE}
 SELECT pair_id,
-    CASE bool_and(x.block = y.block) WHEN true THEN 'bisimilar' WHEN false THEN 'different' ELSE 'unknown' END AS verdict,
+    CASE bool_and(x.block = y.block)
+        WHEN true THEN 'bisimilar' WHEN false THEN 'different' ELSE 'unknown' END AS verdict,
     min(x.round) FILTER (x.block <> y.block) AS depth
 FROM state_pairs LEFT JOIN history x ON x.state = a LEFT JOIN history y ON y.state = b AND y.round = x.round
 GROUP BY pair_id"""
@@ -121,13 +122,15 @@ def block_sizes(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 BLOCK_SIZES_SQL = f"""
 WITH {_CLASSES_CTE}
-SELECT block, count(*) AS n_states, block NOT IN (SELECT src FROM edges) AS is_deadlock, bool_or(is_initial) AS is_initial
+SELECT block, count(*) AS n_states, block NOT IN (SELECT src FROM edges) AS is_deadlock,
+    bool_or(is_initial) AS is_initial
 FROM classes JOIN states USING (state) GROUP BY block"""
 
 
 def reduce_tables(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The edges of the smallest equivalent system, which is also stored as tables."""
-    return jobs.reduce_tables(table(spark, sf_dir, "transitions"), table(spark, sf_dir, "states"), output_folder(spark, output))
+    transitions, states = table(spark, sf_dir, "transitions"), table(spark, sf_dir, "states")
+    return jobs.reduce_tables(transitions, states, output_folder(spark, output))
 
 
 REDUCE_TABLES_SQL = f"""
@@ -178,7 +181,8 @@ counts AS (
         (SELECT count(*) FROM (SELECT block FROM classes GROUP BY block HAVING count(*) = 1)) AS n_singletons,
         count(DISTINCT (src_block, label, dst_block)) AS n_reduced_edges
     FROM merged)
-SELECT *, n_blocks / nullif(n_states, 0) AS state_ratio, n_reduced_edges / nullif(n_edges, 0) AS edge_ratio FROM counts"""
+SELECT *, n_blocks / nullif(n_states, 0) AS state_ratio, n_reduced_edges / nullif(n_edges, 0) AS edge_ratio
+FROM counts"""
 
 
 def label_reduction(spark: SparkSession, sf_dir: str) -> DataFrame:

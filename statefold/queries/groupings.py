@@ -28,7 +28,8 @@ def successor_blocks(spark: SparkSession, sf_dir: str) -> DataFrame:
     return blocks.successor_blocks(system(spark, sf_dir), _given_blocks(spark, sf_dir))
 
 
-SUCCESSOR_BLOCKS_SQL = f"WITH {_GROUPING_CTE} SELECT src, label, block AS dst_block FROM usable JOIN given ON state = dst"
+SUCCESSOR_BLOCKS_SQL = f"""
+WITH {_GROUPING_CTE} SELECT src, label, block AS dst_block FROM usable JOIN given ON state = dst"""
 
 
 def state_signatures(spark: SparkSession, sf_dir: str) -> DataFrame:

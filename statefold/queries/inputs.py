@@ -39,8 +39,8 @@ matched AS (
             line_text, '(?s)^\s*\(\s*(\d+)\s*,\s*(?:"(.*)"|([^",]*?))\s*,\s*(\d+)\s*\)\s*$', ['s', 'q', 'u', 'd']) AS e
     FROM aut_lines),
 headers AS (
-    SELECT file_id, line_no,
-        try_cast(h.i AS BIGINT) AS initial, try_cast(h.m AS BIGINT) AS n_transitions, try_cast(h.n AS BIGINT) AS n_states
+    SELECT file_id, line_no, try_cast(h.i AS BIGINT) AS initial,
+        try_cast(h.m AS BIGINT) AS n_transitions, try_cast(h.n AS BIGINT) AS n_states
     FROM matched WHERE initial IS NOT NULL AND n_transitions IS NOT NULL AND n_states IS NOT NULL),
 edge_lines AS (
     SELECT file_id, line_no, try_cast(e.s AS BIGINT) AS src, concat(e.q, e.u) AS label, try_cast(e.d AS BIGINT) AS dst

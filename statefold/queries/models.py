@@ -22,7 +22,7 @@ def _requested(spark: SparkSession, sf_dir: str, task: str) -> tuple[Lts, DataFr
     """The valid models that the ``file_pairs`` rows of one task name, and those rows. No other file is parsed."""
     requests = table(spark, sf_dir, "file_pairs").where(F.col("task") == task).drop("task")
     named = requests.select(F.explode(F.array(*COUPLE)).alias("file_id")).distinct()
-    return read_aut(skew_join(table(spark, sf_dir, "aut_lines"), named, FILE, "left_semi")).lts, requests
+    return read_aut(skew_join(table(spark, sf_dir, "aut_lines"), named, FILE, "left_semi")).models, requests
 
 
 def compare_models(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -42,19 +42,24 @@ def trace_inclusion(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 def equivalent_model_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each valid file with the smallest file of the same behaviour, and the number of such files."""
-    return comparison.equivalent_model_groups(library(spark, sf_dir).lts)
+    return comparison.equivalent_model_groups(library(spark, sf_dir).models)
 
 
 def revision_changes(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each revision of a model changed its behaviour, and how many behaviours it gained and lost."""
-    return comparison.revision_changes(library(spark, sf_dir).lts, table(spark, sf_dir, "aut_files"))
+    return comparison.revision_changes(library(spark, sf_dir).models, table(spark, sf_dir, "aut_files"))
 
 
 def compose_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The reachable edges of the two files of each ``compose`` request running side by side."""
     models, requests = _requested(spark, sf_dir, "compose")
     return skew_join(compose(models, requests).edges, requests, COUPLE).selectExpr(
-        "pair_id", "src.left AS left_src", "src.right AS right_src", "label", "dst.left AS left_dst", "dst.right AS right_dst"
+        "pair_id",
+        "src.left AS left_src",
+        "src.right AS right_src",
+        "label",
+        "dst.left AS left_dst",
+        "dst.right AS right_dst",
     )
 
 
@@ -72,26 +77,23 @@ def compositional_reduction(spark: SparkSession, sf_dir: str, output: str | None
         edges=per_request(reduction.edges),
     )
     stuck = deadlocks(reduction.system).selectExpr(*COUPLE, "true AS has_deadlock")
-    return per_request(reduction.sizes().drop("n_states").join(stuck, list(COUPLE), "left").fillna(False))
+    return per_request(reduction.sizes().join(stuck, list(COUPLE), "left").fillna(False))
 
 
 def determinize_models(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The size of each valid file's smallest deterministic form, which is stored as ``states`` and ``edges``."""
-    models = library(spark, sf_dir).lts
+    models = library(spark, sf_dir).models
     smallest, verdicts = run_together(
         spark, partial(subsets.smallest_deterministic, models), partial(subsets.is_deterministic, models)
     )
     write_tables(output_folder(spark, output), states=smallest.system.states.drop("n_states"), edges=smallest.edges)
-    return (
-        smallest.sizes()
-        .join(verdicts, "file_id")
-        .selectExpr("file_id", "n_blocks AS n_states", "n_reduced_edges AS n_edges", "deterministic AS was_deterministic")
-    )
+    names = {"n_blocks": "n_states", "n_reduced_edges": "n_edges", "deterministic": "was_deterministic"}
+    return smallest.sizes().join(verdicts, "file_id").withColumnsRenamed(names)
 
 
 def similar_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The pairs of files that share at least four fifths of their pairs of consecutive actions."""
-    return similarity.similar_models(library(spark, sf_dir).lts)
+    return similarity.similar_models(library(spark, sf_dir).models)
 
 
 SIMILAR_MODELS_SQL = f"""

@@ -12,7 +12,8 @@ from statefold.queries.inputs import SYSTEM_CTE, output_folder, system, table
 
 def from_tables(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The fate of every distinct row of ``transitions``, after storing the checked system."""
-    return store_system(table(spark, sf_dir, "transitions"), table(spark, sf_dir, "states"), output_folder(spark, output))
+    transitions, states = table(spark, sf_dir, "transitions"), table(spark, sf_dir, "states")
+    return store_system(transitions, states, output_folder(spark, output))
 
 
 FROM_TABLES_SQL = """
@@ -55,8 +56,9 @@ WHERE state NOT IN (SELECT src FROM edges) GROUP BY state, phase"""
 def complete_deadlocks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All edges, coded and decoded, plus an edge to the sink from every deadlock and from the sink."""
     lts = system(spark, sf_dir)
-    dictionary = labels.label_dictionary(lts.edges)
-    return labels.decode_labels(stuck.complete_deadlocks(lts, dictionary), dictionary).select("src", "label_id", "label", "dst")
+    dictionary = labels.label_dictionary(lts.transitions)
+    completed = stuck.complete_deadlocks(lts, dictionary)
+    return labels.decode_labels(completed, dictionary).select("src", "label_id", "label", "dst")
 
 
 COMPLETE_DEADLOCKS_SQL = f"""
@@ -94,6 +96,7 @@ printable AS (SELECT * FROM edges WHERE NOT regexp_matches(label, '[\r\n]'))
 SELECT concat('(', s.number, ',"', label, '",', d.number, ')') AS line_text, false AS is_header
 FROM printable JOIN numbers s ON s.state = src JOIN numbers d ON d.state = dst
 UNION ALL
-SELECT printf('des (%d,%d,%d)', coalesce(min(number) FILTER (is_initial), 0), (SELECT count(*) FROM printable), count(*)),
+SELECT
+    printf('des (%d,%d,%d)', coalesce(min(number) FILTER (is_initial), 0), (SELECT count(*) FROM printable), count(*)),
     true
 FROM numbers"""

@@ -74,7 +74,8 @@ STREAM_RUN_MONITOR_SQL = f"""
 WITH {SYSTEM_CTE},
 possible AS (SELECT DISTINCT a.label AS one, b.label AS two FROM edges a JOIN edges b ON a.dst = b.src),
 steps AS (SELECT DISTINCT * FROM run_steps WHERE label IS NOT NULL)
-SELECT date_trunc('hour', b.logged_at) AS hour_start, count(*) AS n_pairs, count(*) FILTER (one IS NULL) AS n_violations,
+SELECT date_trunc('hour', b.logged_at) AS hour_start, count(*) AS n_pairs,
+    count(*) FILTER (one IS NULL) AS n_violations,
     count(DISTINCT b.run_id) FILTER (one IS NULL) AS n_violating_runs
 FROM steps a JOIN steps b ON a.run_id = b.run_id AND a.step_no + 1 = b.step_no
 LEFT JOIN possible ON one = a.label AND two = b.label GROUP BY hour_start"""

@@ -4,12 +4,13 @@ from __future__ import annotations
 
 from dataclasses import dataclass
 
+import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from statefold.functions.aut_syntax import EDGE, HEADER, MALFORMED, line_fields, line_shape, unquote
-from statefold.model import SINK, Lts
-from statefold.plans.checkpoints import materialize
+from statefold.model import SINK, Lts, ends_of
+from statefold.plans.checkpoints import Snapshot, materialize
 from statefold.plans.joins import skew_join
 from statefold.plans.ordering import number_rows
 from statefold.plans.sizing import partitions_for, rows_per_task
@@ -17,12 +18,14 @@ from statefold.sources.tables import OK
 
 FILE = ("file_id",)
 
+_IS_VALID = f"status = '{OK}'"
+
 # What is tallied for a file: the value of one parsed line, and the aggregate that merges such values.
 _TALLIES = {
-    "n_lines": ("1L", F.sum),
-    "n_headers": (f"bigint(kind = '{HEADER}')", F.sum),
-    "n_edge_lines": (f"bigint(kind = '{EDGE}')", F.sum),
-    "n_malformed": (f"bigint(kind = '{MALFORMED}')", F.sum),
+    "n_lines": ("bigint(kind IS NOT NULL)", F.sum),
+    "n_headers": (f"bigint(kind <=> '{HEADER}')", F.sum),
+    "n_edge_lines": (f"bigint(kind <=> '{EDGE}')", F.sum),
+    "n_malformed": (f"bigint(kind <=> '{MALFORMED}')", F.sum),
     "max_state": ("greatest(src, dst)", F.max),
     "initial": ("initial", F.max),
     "n_transitions": ("n_transitions", F.max),
@@ -51,22 +54,32 @@ def read_aut_text(spark: SparkSession, path: str, folder_per_model: bool = False
     Args:
         folder_per_model: Treat the part files of each folder, in name order, as one AUT text.
     """
-    part = F.col("_metadata.file_path")
-    raw = materialize(
-        spark.read.text(path, recursiveFileLookup=True).select(
-            (F.regexp_replace(part, "/[^/]*$", "") if folder_per_model else part).alias("file_name"),
-            F.col("_metadata.file_name").alias("part"),
-            F.col("_metadata.file_block_start").alias("offset"),
-            F.monotonically_increasing_id().alias("position"),
-            F.col("value").alias("line_text"),
-        ),
-        bulk=True,
-    ).frame
+
+    def name_of(path_column: str) -> Column:
+        uri = F.regexp_replace(path_column, ":///", ":/")
+        return (F.regexp_replace(uri, "/[^/]*$", "") if folder_per_model else uri).alias("file_name")
+
+    text = spark.read.text(path, recursiveFileLookup=True)
+    listed = spark.createDataFrame(pa.table({"path": pa.array(text.inputFiles(), pa.string())}))
+    names = number_rows(listed.select(name_of("path")).distinct(), ["file_name"], "file_id")
+    located = text.select(
+        name_of("_metadata.file_path"),
+        F.col("_metadata.file_name").alias("part"),
+        F.col("_metadata.file_block_start").alias("offset"),
+        F.monotonically_increasing_id().alias("position"),
+        F.col("value").alias("line_text"),
+    )
+    raw = materialize(located, bulk=True).frame
+
+    # Positions are consecutive within a file split, so one shift per split turns them into line numbers.
     split = ["file_name", "part", "offset"]
-    splits = materialize(raw.groupBy(*split).agg(F.count("*").alias("n_lines"), F.max("position").alias("last"))).frame
-    names = number_rows(splits.select("file_name").distinct(), ["file_name"], "file_id")
     lines_so_far = F.sum("n_lines").over(Window.partitionBy("file_name").orderBy("part", "offset"))
-    shifts = splits.select(*split, (lines_so_far - F.col("last")).alias("shift")).join(names, "file_name")
+    shifts = materialize(
+        raw.groupBy(*split)
+        .agg(F.count("*").alias("n_lines"), F.max("position").alias("last"))
+        .select(*split, (lines_so_far - F.col("last")).alias("shift"))
+        .join(names, "file_name")
+    ).frame
     lines = raw.join(shifts, split).selectExpr("file_id", "position + shift AS line_no", "line_text")
     return AutText(lines, names.select("file_id", "file_name"))
 
@@ -119,7 +132,8 @@ def merge_tallies(tallies: DataFrame) -> DataFrame:
 
 def _file_status() -> Column:
     return (
-        F.when(F.col("n_headers") != 1, "bad_header")
+        F.when(F.col("n_lines") == 0, "empty")
+        .when(F.col("n_headers") != 1, "bad_header")
         .when(F.col("n_malformed") > 0, "malformed")
         .when(F.greatest("initial", "max_state") >= F.col("n_states"), "out_of_range")
         .otherwise(OK)
@@ -135,27 +149,30 @@ class AutLibrary:
 
     Attributes:
         lines: The input.
-        files: The result of ``tally_files``.
+        tallies: The result of ``tally_files``.
         edge_lines: ``file_id, line_no, src, label, dst`` of the valid files.
-        n_files: The rows of ``files``.
-        total_states: The states that the valid files declare together.
     """
 
     lines: DataFrame
-    files: DataFrame
+    tallies: Snapshot
     edge_lines: DataFrame
-    n_files: int
-    total_states: int
+
+    @property
+    def statuses(self) -> DataFrame:
+        """``file_id, status``: ``ok``, or the first of ``empty``, ``bad_header``, ``malformed``, ``out_of_range``."""
+        return self.tallies.frame.select("file_id", "status")
 
     @property
     def valid(self) -> DataFrame:
-        """``file_id, initial, n_transitions, n_states``: the headers of the valid files."""
-        return self.files.where(F.col("status") == OK).select("file_id", "initial", "n_transitions", "n_states")
+        """``file_id, initial, n_transitions, n_states, n_edge_lines``: the valid files and their headers."""
+        return self.tallies.frame.where(_IS_VALID).select(
+            "file_id", "initial", "n_transitions", "n_states", "n_edge_lines"
+        )
 
     @property
     def rejected(self) -> DataFrame:
         """``file_id, reason`` of the other files."""
-        return self.files.where(F.col("status") != OK).selectExpr("file_id", "status AS reason")
+        return self.statuses.where(F.col("status") != OK).withColumnRenamed("status", "reason")
 
     @property
     def rejected_lines(self) -> DataFrame:
@@ -163,41 +180,67 @@ class AutLibrary:
 
     @property
     def lts(self) -> Lts:
-        """The valid files as a family of systems."""
+        """The valid files as a family of systems, with every declared state."""
         return Lts(self.declared_states(), self.edge_lines.drop("line_no"), FILE)
 
+    @property
+    def models(self) -> Lts:
+        """The same behaviours and block names as ``lts``, for operators that do not list states.
+
+        One header can declare billions of isolated states. They are all bisimilar to the first, so
+        where there are very many, that and a few more stand for the rest.
+        """
+        if not self.tallies.metrics["n_sparse"]:
+            return self.lts
+        # So few edges cannot mention this many states, hence the first isolated one is among them.
+        limits = self.valid.selectExpr("file_id", "initial", "least(n_states, 2 * n_edge_lines + 1) AS n_states")
+        named = ends_of(self.edge_lines, FILE).union(self.valid.select("file_id", "initial")).distinct()
+        beyond = skew_join(named, limits, FILE).where("state >= n_states")
+        states = _list_states(limits, 0, 2 * self.tallies.metrics["n_lines"]).union(_flag_initial(beyond))
+        return Lts(states, self.edge_lines.drop("line_no"), FILE)
+
     def declared_states(self, with_sink: bool = False) -> DataFrame:
-        """``file_id, state, is_initial`` for all states of the valid files, generated in task-sized ranges."""
-        spark = self.files.sparkSession
-        step = rows_per_task(spark)
-        return (
-            self.valid.withColumn("start", F.expr(f"explode(sequence({SINK if with_sink else 0}L, n_states - 1, {step}))"))
-            .repartition(partitions_for(spark, self.total_states), "file_id", "start")
-            .withColumn("state", F.expr(f"explode(sequence(start, least(start + {step}, n_states) - 1))"))
-            .selectExpr("file_id", "state", "state = initial AS is_initial")
-        )
+        """``file_id, state, is_initial`` for all states of the valid files."""
+        return _list_states(self.valid, SINK if with_sink else 0, int(self.tallies.metrics["n_states"] or 0))
+
+    def require_one_valid_file(self) -> None:
+        """Raise ``InvalidAutError`` unless the library is a single valid file."""
+        if self.tallies.rows != 1:
+            raise InvalidAutError(f"Expected one AUT text, found {self.tallies.rows}")
+        if (status := self.statuses.first().status) != OK:
+            raise InvalidAutError(f"The input is not valid AUT: {status}")
 
-    def require_valid(self) -> None:
-        """Raise ``InvalidAutError`` if a file is faulty or there is none."""
-        fault = self.rejected.orderBy("file_id").first()
-        if fault:
-            raise InvalidAutError(f"File {fault.file_id} is not valid AUT: {fault.reason}")
-        if not self.n_files:
-            raise InvalidAutError("The input holds no AUT text")
 
+def read_aut(lines: DataFrame, expected: DataFrame | None = None) -> AutLibrary:
+    """Parse and check a table of ``file_id, line_no, line_text``.
 
-def read_aut(lines: DataFrame) -> AutLibrary:
-    """Parse and check a table of ``file_id, line_no, line_text``."""
+    Args:
+        expected: A table with the ``file_id`` of files that count as ``empty`` if they have no line.
+    """
     parsed = materialize(parse_lines(lines).drop("line_text"), bulk=True).frame
-    is_valid = F.col("status") == OK
-    files = materialize(tally_files(parsed), total_states=F.sum(F.when(is_valid, F.col("n_states").cast("decimal(20)"))))
-    edge_lines = skew_join(
-        parsed.where(F.col("kind") == EDGE).select("file_id", "line_no", "src", "label", "dst"),
-        files.frame.where(is_valid).select("file_id"),
-        FILE,
-        "left_semi",
+    tallied = parsed if expected is None else parsed.unionByName(expected.select("file_id"), allowMissingColumns=True)
+    tallies = materialize(
+        tally_files(tallied),
+        n_lines=F.sum("n_lines"),
+        n_states=F.expr(f"sum(double(n_states) * int({_IS_VALID}))"),
+        n_sparse=F.expr(f"count_if({_IS_VALID} AND n_states - 2 * n_edge_lines > {rows_per_task(lines.sparkSession)})"),
     )
-    return AutLibrary(lines, files.frame, edge_lines, files.rows, int(files.metrics["total_states"] or 0))
+    edge_lines = parsed.where(F.col("kind") == EDGE).select("file_id", "line_no", "src", "label", "dst")
+    return AutLibrary(lines, tallies, skew_join(edge_lines, tallies.frame.where(_IS_VALID), FILE, "left_semi"))
+
+
+def _list_states(headers: DataFrame, first: int, total: int) -> DataFrame:
+    """Each file's states from ``first`` to below ``n_states``, about ``total`` in all, in task-sized ranges."""
+    step = rows_per_task(headers.sparkSession)
+    return _flag_initial(
+        headers.withColumn("start", F.expr(f"explode(sequence({first}L, n_states - 1, {step}))"))
+        .repartition(partitions_for(headers.sparkSession, total), "file_id", "start")
+        .withColumn("state", F.expr(f"explode(sequence(start, least(start + {step}, n_states) - 1))"))
+    )
+
+
+def _flag_initial(states: DataFrame) -> DataFrame:
+    return states.selectExpr("file_id", "state", "state = initial AS is_initial")
 
 
 def count_faults(lines: DataFrame) -> DataFrame:

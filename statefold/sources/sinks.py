@@ -57,9 +57,10 @@ def aut_lines(lts: Lts) -> DataFrame:
 
     The header names the smallest initial state, or 0 if there is none.
     """
+    edges = materialize(lts.edges, bulk=True).frame
     states = lts.states.selectExpr(*lts.scope, "if(is_initial, state, NULL) AS initial", "true AS is_state")
     headers = (
-        states.union(lts.edges.selectExpr(*lts.scope, "NULL", "false"))
+        states.union(edges.selectExpr(*lts.scope, "NULL", "false"))
         .groupBy(*lts.scope)
         .agg(
             F.expr("coalesce(min(initial), 0) AS initial"),
@@ -68,7 +69,7 @@ def aut_lines(lts: Lts) -> DataFrame:
         )
         .select(*lts.scope, header_line().alias("line_text"), F.lit(True).alias("is_header"))
     )
-    return headers.union(lts.edges.select(*lts.scope, _checked(edge_line()), F.lit(False)))
+    return headers.union(edges.select(*lts.scope, _checked(edge_line()), F.lit(False)))
 
 
 def write_aut(lines: DataFrame, path: str, scope: Sequence[str] = (), single_file: bool = False) -> None:
@@ -94,4 +95,5 @@ def write_aut(lines: DataFrame, path: str, scope: Sequence[str] = (), single_fil
 
 
 def _checked(line: Column) -> Column:
-    return F.when(has_line_break(), F.raise_error("A label with a line break cannot be written as text")).otherwise(line)
+    failure = F.raise_error("A label with a line break cannot be written as text")
+    return F.when(has_line_break(), failure).otherwise(line)

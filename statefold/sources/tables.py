@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statefold.model import Lts, attach, between, ends_of
+from statefold.model import Lts, attach, ends_of
 
 OK = "ok"
 
@@ -23,8 +23,7 @@ def from_tables(
     rows = _standard_columns(transitions, src, label, dst).dropna()
     if states is None:
         return Lts(standard_states(ends_of(rows)), rows)
-    states = standard_states(states)
-    return Lts(states, between(rows, states))
+    return Lts(standard_states(states), rows, may_dangle=True)
 
 
 def audit_transitions(
@@ -57,6 +56,5 @@ def standard_states(states: DataFrame) -> DataFrame:
 
 
 def _standard_columns(rows: DataFrame, src: str, label: str, dst: str) -> DataFrame:
-    return rows.select(
-        rows[src].cast("long").alias("src"), rows[label].cast("string").alias("label"), rows[dst].cast("long").alias("dst")
-    )
+    typed = rows.select(rows[src].cast("long"), rows[label].cast("string"), rows[dst].cast("long"))
+    return typed.toDF("src", "label", "dst")

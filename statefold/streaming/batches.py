@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql.streaming import StreamingQuery
 
-from statefold.plans.checkpoints import temporary_snapshots
+from statefold.plans.checkpoints import materialize, planned_by, temporary_snapshots
 
 
 def start_batches(
@@ -21,11 +21,14 @@ def start_batches(
 
     After a failure Spark repeats the last batch under the same number. ``write_batch`` uses that number
     as the version it writes, so nothing is lost or stored twice.
+
+    A batch is computed once and handed over in the stream's original session, because a running
+    stream's own copy of it may have adaptive execution, and with that skew handling, turned off.
     """
 
     def write_and_tidy(batch: DataFrame, number: int) -> None:
         with temporary_snapshots():
-            write_batch(batch, number)
+            write_batch(planned_by(stream.sparkSession, materialize(batch).frame), number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

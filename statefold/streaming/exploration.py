@@ -42,7 +42,7 @@ class DeadlockTracker:
         return self._states.read().where("n_outgoing = 0").select("state", "n_incoming")
 
     def _write(self, batch: DataFrame, version: int) -> None:
-        self._states.upsert(version, materialize(batch).frame)
+        self._states.upsert(version, batch)
 
 
 class OfferTracker:
@@ -61,7 +61,11 @@ class OfferTracker:
 
     def classes(self) -> DataFrame:
         """``block, n_states, n_labels``: the states grouped by their current offer, the empty one included."""
-        offers = self.offers.read().groupBy("state").agg(set_digest(digest("label")).alias("offer"), F.count("*").alias("n_labels"))
+        offers = (
+            self.offers.read()
+            .groupBy("state")
+            .agg(set_digest(digest("label")).alias("offer"), F.count("*").alias("n_labels"))
+        )
         return (
             self._states.join(offers, "state", "left")
             .groupBy("offer", "n_labels")

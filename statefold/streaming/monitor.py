@@ -10,7 +10,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from statefold.model import Lts
 from statefold.operators.similarity import consecutive_labels
-from statefold.plans.checkpoints import materialize, planned_by
+from statefold.plans.checkpoints import materialize
 from statefold.plans.concurrency import run_together
 from statefold.plans.joins import skew_join
 from statefold.sources.versioned import AppendTable
@@ -31,7 +31,9 @@ class RunMonitor:
         self._folder = folder
         self._pair_counts = AppendTable(spark, f"{folder}/pair_counts", "hour_start timestamp_ntz, n_pairs bigint")
         self.violations = AppendTable(
-            spark, f"{folder}/violations", "run_id bigint, step_no bigint, hour_start timestamp_ntz, first string, second string"
+            spark,
+            f"{folder}/violations",
+            "run_id bigint, step_no bigint, hour_start timestamp_ntz, first string, second string",
         )
 
     def start(self, log: DataFrame, lts: Lts, interval: str | None = None) -> StreamingQuery:
@@ -54,9 +56,7 @@ class RunMonitor:
         )
         return pairs.join(violations, "hour_start", "left").fillna(0)
 
-    def _write(self, possible: DataFrame, batch: DataFrame, version: int) -> None:
-        # A stateful stream's own session has adaptive execution, and with it skew handling, turned off.
-        pairs = planned_by(possible.sparkSession, materialize(batch).frame)
+    def _write(self, possible: DataFrame, pairs: DataFrame, version: int) -> None:
         run_together(
             pairs.sparkSession,
             partial(self.violations.append, version, skew_join(pairs, possible, ["first", "second"], "left_anti")),

@@ -10,7 +10,6 @@ from pyspark.sql.streaming import StreamingQuery
 
 from statefold.functions.aut_syntax import EDGE, MALFORMED
 from statefold.operators.reduction import minimize
-from statefold.plans.checkpoints import materialize
 from statefold.plans.concurrency import run_together
 from statefold.plans.joins import skew_join
 from statefold.sources.aut import FILE, TALLY_SCHEMA, merge_tallies, parse_lines, read_aut, tally_files
@@ -37,12 +36,11 @@ class AutIngest:
     def start(self, lines: DataFrame, interval: str | None = None) -> StreamingQuery:
         return start_batches(parse_lines(lines), self._folder, self._write, interval)
 
-    def _write(self, batch: DataFrame, version: int) -> None:
-        parsed = materialize(batch).frame
+    def _write(self, parsed: DataFrame, version: int) -> None:
         arrived = tally_files(parsed)
         earlier = self.verdicts.read(before=version).join(arrived, "file_id", "left_semi")
         run_together(
-            batch.sparkSession,
+            parsed.sparkSession,
             partial(self.edges.append, version, parsed.where(F.col("kind") == EDGE)),
             partial(self.quarantine.append, version, parsed.where(F.col("kind") == MALFORMED)),
             partial(self.verdicts.upsert, version, merge_tallies(earlier.unionByName(arrived))),
@@ -70,12 +68,11 @@ class UploadReducer:
         """Follow the stream ``uploads``; the table ``lines`` must already hold the text of each."""
         return start_batches(uploads.select("file_id"), self._folder, partial(self._write, lines), interval)
 
-    def _write(self, lines: DataFrame, batch: DataFrame, version: int) -> None:
-        files = materialize(batch).frame
-        reduction = minimize(read_aut(skew_join(lines, files, FILE, "left_semi")).lts)
+    def _write(self, lines: DataFrame, files: DataFrame, version: int) -> None:
+        reduction = minimize(read_aut(skew_join(lines, files, FILE, "left_semi")).models)
         outcomes = files.join(reduction.sizes(), "file_id", "left").withColumn("valid", F.isnotnull("n_blocks"))
         run_together(
-            batch.sparkSession,
+            files.sparkSession,
             partial(self.reduced_edges.append, version, reduction.edges),
             partial(self.outcomes.append, version, outcomes),
         )

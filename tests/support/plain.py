@@ -194,7 +194,7 @@ def read_formula(text, at=0):
     if text[at] == "<":
         close = text.index(">", at)
         wanted, (inner, depth, end) = int(text[at + 1 : close]), read_formula(text, close + 1)
-        return (lambda state, out: any(label == wanted and inner(dst, out) for label, dst in out[state])), depth + 1, end
+        return (lambda state, out: any(n == wanted and inner(dst, out) for n, dst in out[state])), depth + 1, end
     left, left_depth, middle = read_formula(text, at + 1)
     right, right_depth, end = read_formula(text, middle + 1)
     assert text[at] + text[middle] + text[end] == "(&)"

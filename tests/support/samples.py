@@ -28,7 +28,7 @@ _ARROW_TYPES = {
     "timestamp_ntz": pa.timestamp("us"),
 }
 
-ODD_LABELS = ["", " a", "A", "dead", "destroy", 'f("x","y")', "a,", "é", "é", "～", "\U0001f600", "Tau"]
+ODD_LABELS = ["", " a", "A", "dead", "destroy", 'f("x","y")', "a,", "\xe9", "e\u0301", "\uff5e", "\U0001f600", "Tau"]
 
 ODD_FILES = [
     ["des (0,0,3)"],
@@ -70,7 +70,8 @@ def random_graphs(seed, count, labels, size=6):
     """``(states, edges)`` of many small graphs that share no state, so that one Spark run covers them all."""
     rng = random.Random(seed)
     for base in range(0, count * size, size):
-        yield range(base, base + size), [(base + s, label, base + d) for s, label, d in random_edges(rng, size, labels, 1)]
+        edges = random_edges(rng, size, labels, density=1)
+        yield range(base, base + size), [(base + src, label, base + dst) for src, label, dst in edges]
 
 
 def numbered_lines(files):
@@ -120,29 +121,36 @@ def _system_tables(rng):
     ids = rng.sample([0, 2**63 - 1, *range(5, 20), *range(2**40, 2**40 + 2 * half - 15)], 2 * half + 2)
     base = [(rng.randrange(half - 3), rng.choice(["a", "a", "b", "tau"]), rng.randrange(half)) for _ in range(2 * half)]
     base += [(0, label, rng.randrange(half)) for label in (*ODD_LABELS, "two\nlines", "cr\r")]
-    edges = [(ids[src + copy], label, ids[dst + rng.choice([0, half])]) for src, label, dst in base for copy in (0, half)][1:]
+    # Two interwoven copies that differ in one edge, so that some states are alike and some part late.
+    edges = [(ids[s + copy], label, ids[d + rng.choice([0, half])]) for s, label, d in base for copy in (0, half)][1:]
     unusable = [(None, "a", ids[0]), (ids[-1], None, ids[0]), (ids[-1], "a", None), (1, "x", ids[0]), (ids[-1], "y", 1)]
     phases = ["active", "active", "waiting", "waiting", "idle", None, "done"] * 3
     phases[half - 1] = "failed"
     anyone = [*ids, None, 1]
 
     edited = rng.sample(edges, 5) + [(rng.choice(ids), "b", rng.choice(ids)) for _ in range(3)] + unusable
-    changes = [(n, _moment(rng), rng.choice(["add", "remove"] * 3 + ["ADD", None]), *rng.choice(edited)) for n in range(40)]
+    ops = ["add", "remove"] * 3 + ["ADD", None]
+    changes = [(n, _moment(rng), rng.choice(ops), *rng.choice(edited)) for n in range(40)]
 
     out, steps = plain.outgoing(edges), []
     for run_id in range(60):
         state, start = ids[rng.choice([1, 2])], _moment(rng)
         for step_no in range(1, rng.randint(2, 7)):
             label, state = rng.choice(sorted(out[state]) or [("stray", state)])
-            row = (run_id, step_no, start + timedelta(minutes=25 * step_no - 25), label if rng.random() > 0.05 else None)
+            logged_at = start + timedelta(minutes=25 * step_no - 25)
+            row = (run_id, step_no, logged_at, label if rng.random() > 0.05 else None)
             steps += [row] * rng.choice([0, 2] + [1] * 12)
+    rules = [(5, "a", "b"), (6, "a", None), (1, "b", "tau"), (2, "dead", None), (3, "dead", "x"), (4, None, "z")]
     return {
-        "states": [(s, at in (1, 2), phases[at % half], rng.choice([None, "", f"p{at % half}"])) for at, s in enumerate(ids)],
+        "states": [
+            (state, at in (1, 2), phases[at % half], rng.choice([None, "", f"p{at % half}"]))
+            for at, state in enumerate(ids)
+        ],
         "transitions": rng.sample(rows := edges + edges[:9] + unusable * 2 + [(None, None, None)], len(rows)),
         "state_pairs": [(n, a, b) for n, (a, b) in enumerate((a, b) for a in anyone for b in anyone)],
         "transition_changes": changes + changes[:6],
         "run_steps": rng.sample(steps, len(steps)),
-        "action_rules": [(5, "a", "b"), (6, "a", None), (1, "b", "tau"), (2, "dead", None), (3, "dead", "x"), (4, None, "z")],
+        "action_rules": rules,
     }
 
 
@@ -151,7 +159,10 @@ def _business_tables(rng):
         return value if rng.random() > 0.08 else None
 
     return {
-        "events": [(rng.randrange(70), maybe(_moment(rng)), maybe(rng.randrange(4)), maybe(rng.choice("xxX"))) for _ in range(90)],
+        "events": [
+            (rng.randrange(70), maybe(_moment(rng)), maybe(rng.randrange(4)), maybe(rng.choice("xxX")))
+            for _ in range(90)
+        ],
         "customer": [(key,) for key in (-1, 2**63 - 1, *range(12))],
         "orders": [(key, maybe(rng.randrange(14)), maybe(rng.choice("OOF"))) for key in range(20)],
         "lineitem": [(rng.randrange(22), maybe(rng.randrange(5)), maybe(rng.choice("NNR"))) for _ in range(30)],

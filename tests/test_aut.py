@@ -41,7 +41,7 @@ def test_parser_agrees_with_the_grammar_on_damaged_lines(spark):
     def damaged(line):
         for _ in range(rng.randint(0, 2)):
             at = rng.randint(0, len(line))
-            line = line[:at] + rng.choice(["", *'",() \t\x0b\f \u0085 ٣-+9d']) + line[at + rng.randint(0, 1) :]
+            line = line[:at] + rng.choice(["", *'",() \t\x0b\f\xa0\u0085\u2028\u0663-+9d']) + line[at + rng.randint(0, 1) :]
         return line
 
     lines = [damaged(line) for line in LINES for _ in range(1500)]
@@ -53,12 +53,20 @@ def test_parser_agrees_with_the_grammar_on_damaged_lines(spark):
 
 def test_long_padding_is_rejected_quickly(spark):
     lines = ["(0," + " " * 200_000 + "x", '(0,"' + '" ' * 100_000]
-    assert {row.kind for row in parse_lines(frame(spark, numbered_lines([lines]), "aut_lines")).collect()} == {"malformed"}
+    parsed = parse_lines(frame(spark, numbered_lines([lines]), "aut_lines"))
+    assert {row.kind for row in parsed.collect()} == {"malformed"}
+
+
+def test_reducing_does_not_list_a_vast_number_of_isolated_states(spark, tmp_path):
+    far = 2**62
+    lines = aut_text(2**63 - 1, [(0, "a", 1), (1, "a", 0), (far, "b", 5)], initial=far + 1)
+    result = reduce_to_aut(spark, frame(spark, numbered_lines([lines]), "aut_lines"), str(tmp_path))
+    assert {row.line_text for row in result.collect()} == {"des (1,2,3)", '(0,"a",0)', '(2,"b",1)'}
 
 
 def test_line_numbers_hold_when_files_are_split_between_tasks(spark, tmp_path):
     files = [aut_text(500, [(state, "a", 0) for state in range(500)]), DIAMOND]
-    for name, lines in zip(("a b.aut", "nested/c.aut"), files):
+    for name, lines in zip(("a b%20+.aut", "nested/c.aut"), files):
         write_file(tmp_path / name, lines)
     with settings(spark, {"spark.sql.files.maxPartitionBytes": "700", "spark.sql.files.openCostInBytes": "0"}):
         assert_same_rows(read_aut_text(spark, str(tmp_path)).lines.collect(), numbered_lines(files))
@@ -67,11 +75,12 @@ def test_line_numbers_hold_when_files_are_split_between_tasks(spark, tmp_path):
 def test_library_job_traces_lines_to_files_and_a_rerun_replaces_them(spark, tmp_path):
     write_file(tmp_path / "in/a.aut", DIAMOND[1:])
     write_file(tmp_path / "in/b.aut", DIAMOND)
+    write_file(tmp_path / "in/c.aut", [])
     out = tmp_path / "out"
     write_file(out / "notes.txt", ["not ours"])
     bisimulate_aut(spark, str(tmp_path / "in"), str(out))
     assert sorted(text_in(out / "blocks")) == ["1\t-1, 3", "1\t0", "1\t1, 2"]
-    assert spark.read.parquet(str(out / "rejected")).collect() == [(0, "bad_header")]
+    assert dict(spark.read.parquet(str(out / "rejected")).collect()) == {0: "bad_header", 2: "empty"}
     assert dict(spark.read.parquet(str(out / "files")).collect())[1].endswith("b.aut")
 
     bisimulate_aut(spark, frame(spark, numbered_lines([["des (0,1,1)", "(0,a,0)"]]), "aut_lines"), str(out))
@@ -110,7 +119,7 @@ def test_an_exported_system_reads_back_the_same(spark, odd, tmp_path, single_fil
 def test_reduced_aut_files_are_valid_and_cannot_be_reduced_further(spark, odd, tmp_path):
     reduce_to_aut(spark, table(spark, odd.folder, "aut_lines"), str(tmp_path / "once"))
     reduce_to_aut(spark, str(tmp_path / "once/aut"), str(tmp_path / "twice"))
-    once, twice = ([text_in(folder) for folder in (tmp_path / name / "aut").glob("file_id=*")] for name in ("once", "twice"))
+    once, twice = (list(map(text_in, tmp_path.glob(f"{name}/aut/file_id=*"))) for name in ("once", "twice"))
     assert len(once) == len(odd.models) and all(lines[0].startswith("des (") for lines in once)
     assert_same_rows(map(sorted, twice), map(sorted, once))
 

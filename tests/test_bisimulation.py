@@ -4,9 +4,10 @@ import random
 
 import pytest
 
-from statefold import branching_bisimulation, from_tables, k_bisimulation, minimize, strong_bisimulation, weak_bisimulation
+from statefold import from_tables, k_bisimulation, minimize, strong_bisimulation
 from statefold.operators.bisimulation import markov_lumping, refinement_trace
 from statefold.operators.components import strong_components
+from statefold.operators.silent import branching_bisimulation, weak_bisimulation
 from statefold.plans.routing import Routes
 from tests.support import plain
 from tests.support.answers import assert_same_rows
@@ -52,7 +53,8 @@ def test_random_graphs_against_the_definition(spark, kind, classify, options):
     states, edges = ([item for graph in graphs for item in graph[part]] for part in (0, 1))
     blocks = dict(classify(make_lts(spark, states, edges), **options).collect())
     for states, edges in graphs:
-        assert plain.name_by_smallest({s: blocks[s] for s in states}) == plain.classes_by_definition(states, edges, kind)
+        within_graph = plain.name_by_smallest({state: blocks[state] for state in states})
+        assert within_graph == plain.classes_by_definition(states, edges, kind)
 
 
 def test_a_long_internal_chain_collapses_without_pairing_all_its_states(spark):
@@ -68,7 +70,7 @@ def test_a_deep_difference_is_found(spark):
 
 
 def test_a_split_hub_still_matches_its_plain_twin(spark):
-    edges = [(0, "a", leaf) for leaf in range(3, 400)] + [(leaf, "b", 0) for leaf in range(3, 400)] + edges_of("1 a 2; 2 b 1")
+    edges = [edge for leaf in range(3, 400) for edge in ((0, "a", leaf), (leaf, "b", 0))] + edges_of("1 a 2; 2 b 1")
     with task_size(spark, 160):
         blocks = dict(strong_bisimulation(make_lts(spark, range(400), edges)).collect())
     assert blocks == dict.fromkeys(range(400), 2) | {0: 0, 1: 0}
@@ -97,7 +99,7 @@ def test_lumping_compares_shares_and_not_counts(spark):
 def test_reducing_twice_changes_nothing(spark):
     rows = frame(spark, edges_of(KNOWN["choice"][1]), "origin int, action string, target int")
     once = minimize(from_tables(rows, src="origin", label="action", dst="target"))
-    assert once.sizes().first() == (9, 6, 7)
+    assert once.sizes().first() == (6, 7) and once.partition.count() == 9
     assert_same_rows(minimize(once.system).edges.collect(), once.edges.collect())
 
 

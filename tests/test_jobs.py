@@ -40,14 +40,16 @@ def test_store_system_takes_the_callers_column_names(spark, odd, tmp_path):
     store_system(rows, table(spark, odd.folder, "states"), str(tmp_path), src="from", label="action", dst="to")
     assert_same_rows(stored(spark, tmp_path / "edges"), odd.edges)
     assert len(stored(spark, tmp_path / "states")) == len(odd.phases)
-    assert {row.status for row in stored(spark, tmp_path / "quarantine")} == {"null_field", "unknown_src", "unknown_dst"}
+    reasons = {row.status for row in stored(spark, tmp_path / "quarantine")}
+    assert reasons == {"null_field", "unknown_src", "unknown_dst"}
 
 
 def test_reduce_tables_stores_the_states_and_the_map(spark, odd, tmp_path):
     reduce_tables(table(spark, odd.folder, "transitions"), table(spark, odd.folder, "states"), str(tmp_path))
     members = plain.grouped((block, state) for state, block in odd.history[-1].items())
     assert_same_rows(stored(spark, tmp_path / "blocks"), odd.history[-1].items())
-    assert_same_rows(stored(spark, tmp_path / "states"), [(b, bool(m & odd.initial), len(m)) for b, m in members.items()])
+    states = [(block, bool(group & odd.initial), len(group)) for block, group in members.items()]
+    assert_same_rows(stored(spark, tmp_path / "states"), states)
 
 
 def test_classification_resumes_after_the_last_whole_round(spark, tmp_path):
@@ -83,8 +85,9 @@ def test_a_library_run_restarts_where_it_stopped(spark, odd, tmp_path, monkeypat
     assert 0 < run.report().count() < len(odd.files)
     odd.check("aut_batch_report", run.run(*inputs).collect())
     assert file_times(tmp_path, "*/version=0/part-*") == first_wave
-    assert_same_rows(run.blocks().collect(), [(f, *pair) for f, model in odd.models.items() for pair in model.blocks.items()])
-    assert_same_rows(run.reduced_edges().collect(), [(f, *edge) for f, model in odd.models.items() for edge in model.reduced])
+    models = odd.models.items()
+    assert_same_rows(run.blocks().collect(), [(f, *pair) for f, model in models for pair in model.blocks.items()])
+    assert_same_rows(run.reduced_edges().collect(), [(f, *edge) for f, model in models for edge in model.reduced])
     assert run.quarantine().count() == sum(line[0] not in odd.models for line in odd.sql("FROM aut_lines"))
 
 

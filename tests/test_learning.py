@@ -22,7 +22,8 @@ PROCESS = {
 
 
 def traces_of(spark, runs):
-    rows = [(run_id, n, datetime(2025, 1, 1), label) for run_id, run in enumerate(runs) for n, label in enumerate(run, 1)]
+    now = datetime(2025, 1, 1)
+    rows = [(run_id, n, now, label) for run_id, run in enumerate(runs) for n, label in enumerate(run, 1)]
     return Traces.from_log(frame(spark, rows, "run_steps"))
 
 
@@ -57,7 +58,8 @@ def test_the_automaton_has_the_states_of_the_process_and_is_deterministic(automa
 
 def test_held_out_likelihood_is_close_to_the_true_one(spark, automaton):
     runs, true_value = simulate(2, 500)
-    assert automaton.score(traces_of(spark, runs)).agg(F.sum("log_likelihood")).first()[0] == pytest.approx(true_value, rel=0.02)
+    scores = automaton.score(traces_of(spark, runs))
+    assert scores.agg(F.sum("log_likelihood")).first()[0] == pytest.approx(true_value, rel=0.02)
 
 
 def test_odd_runs_get_a_high_but_finite_perplexity(spark, automaton):

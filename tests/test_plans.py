@@ -85,7 +85,8 @@ def test_placement_spreads_a_hot_key_and_joins_every_row_once(spark):
 def test_lookup_equals_a_join(spark, rows_per_task):
     table, frontier = skewed(spark, 400), frame(spark, [(0, 1), (0, 2), (7, 3), (8, 4)], "key bigint, tag bigint")
     with task_size(spark, rows_per_task):
-        assert_same_rows(Lookup(table, ["key"]).join(frontier, "left").collect(), frontier.join(table, "key", "left").collect())
+        joined = Lookup(table, ["key"]).join(frontier, "left")
+    assert_same_rows(joined.collect(), frontier.join(table, "key", "left").collect())
 
 
 def test_numbering_runs_across_partitions(spark):
@@ -98,7 +99,8 @@ def test_numbering_runs_across_partitions(spark):
 def test_running_digest_carries_over_between_stretches(spark):
     rows = spark.range(100).selectExpr("id % 2 AS key", "id DIV 2 AS position").withColumn("item", digest("position"))
     with task_size(spark, 7):
-        result = running_digest(rows, ["key"], "position", F.col("item"), "total").where("key = 1").sort("position").collect()
+        totals = running_digest(rows, ["key"], "position", F.col("item"), "total")
+    result = totals.where("key = 1").sort("position").collect()
     assert [row.total.lo for row in result] == list(accumulate((row.item.lo for row in result), xor))
 
 
