@@ -9,6 +9,7 @@ from statefold.jobs.aut import bisimulate_aut, bisimulate_aut_file, reduce_to_au
 from statefold.plans.checkpoints import temporary_snapshots
 from statefold.session import session_builder
 from statefold.sources.aut import InvalidAutError
+from statefold.sources.sinks import REPLACE
 
 
 def main(argv: Sequence[str] | None = None) -> None:
@@ -22,7 +23,7 @@ def main(argv: Sequence[str] | None = None) -> None:
     try:
         with temporary_snapshots():
             if args.to_aut:
-                reduce_to_aut(spark, source, args.output, single_file=args.single_file)
+                reduce_to_aut(spark, source, args.output, single_file=args.single_file, mode=REPLACE)
             else:
                 job = bisimulate_aut_file if args.source == "file" else bisimulate_aut
                 job(spark, source, args.output, reduce=args.reduce, single_file=args.single_file)

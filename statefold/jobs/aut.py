@@ -1,4 +1,8 @@
-"""Jobs on AUT text. A ``source`` is a path to text files or a table of ``file_id, line_no, line_text``."""
+"""Jobs on AUT text.
+
+A ``source`` is a path to text files or a table of ``file_id, line_no, line_text``. ``mode`` is Spark's
+save mode for the subfolders that a job writes under ``output``.
+"""
 
 from __future__ import annotations
 
@@ -6,33 +10,41 @@ from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 
-from statefold.operators.blocks import block_members
+from statefold.jobs.tables import store_block_members
+from statefold.model import Lts
 from statefold.operators.reduction import minimize, renumber_states
 from statefold.plans.checkpoints import materialize
 from statefold.plans.concurrency import run_together
 from statefold.sources.aut import FILE, AutLibrary, read_aut, read_aut_text
-from statefold.sources.sinks import aut_lines, write_aut, write_blocks, write_reduced, write_table, write_tables
+from statefold.sources.sinks import KEEP, REPLACE, OutputFolder, aut_lines
 
 
 def bisimulate_aut(
-    spark: SparkSession, source: str | DataFrame, output: str, *, reduce: bool = False, single_file: bool = False
+    spark: SparkSession,
+    source: str | DataFrame,
+    output: str,
+    *,
+    reduce: bool = False,
+    single_file: bool = False,
+    mode: str = REPLACE,
 ) -> DataFrame:
     """Classify the states of every valid file or, with ``reduce``, replace it by its smallest equivalent.
 
     Writes the text folder ``blocks`` or ``reduced``, in which each line starts with its file id and a
     tab, and the table ``rejected``. The sink takes part: as state -1, and as block 0 with a ``dead`` loop.
     """
-    library = _open(spark, source, output)
+    folder = OutputFolder(output, mode, single_file)
+    library = _open(spark, source, folder)
     result, _ = run_together(
         spark,
-        partial(_bisimulate, library, output, reduce, single_file, tags=FILE),
-        partial(write_table, library.rejected, f"{output}/rejected"),
+        partial(_bisimulate, library.models if reduce else library.lts, folder, reduce),
+        partial(folder.write_table, "rejected", library.rejected),
     )
     return result
 
 
 def bisimulate_aut_file(
-    spark: SparkSession, path: str, output: str, *, reduce: bool = False, single_file: bool = False
+    spark: SparkSession, path: str, output: str, *, reduce: bool = False, single_file: bool = False, mode: str = REPLACE
 ) -> DataFrame:
     """Like ``bisimulate_aut`` for one AUT text of any size, so the lines carry no file id.
 
@@ -42,51 +54,54 @@ def bisimulate_aut_file(
     text = read_aut_text(spark, path, folder_per_model=True)
     library = read_aut(text.lines, text.names)
     library.require_one_valid_file()
-    return _bisimulate(library, output, reduce, single_file, tags=()).drop(*FILE)
+    family = library.models if reduce else library.lts
+    lts = Lts(family.states.drop(*FILE), family.transitions.drop(*FILE))
+    return _bisimulate(lts, OutputFolder(output, mode, single_file), reduce)
 
 
-def reduce_to_aut(spark: SparkSession, source: str | DataFrame, output: str, *, single_file: bool = False) -> DataFrame:
+def reduce_to_aut(
+    spark: SparkSession, source: str | DataFrame, output: str, *, single_file: bool = False, mode: str = KEEP
+) -> DataFrame:
     """Write each valid file's smallest equivalent as valid AUT, without a sink, to ``aut/file_id=n``."""
-    library = _open(spark, source, output)
+    folder = OutputFolder(output, mode, single_file)
+    library = _open(spark, source, folder)
     lines = materialize(aut_lines(renumber_states(minimize(library.models).system))).frame
     run_together(
-        spark,
-        partial(write_aut, lines, f"{output}/aut", FILE, single_file),
-        partial(write_table, library.rejected, f"{output}/rejected"),
+        spark, partial(folder.write_aut, lines, FILE), partial(folder.write_table, "rejected", library.rejected)
     )
     return lines
 
 
-def load_aut(spark: SparkSession, source: str | DataFrame, output: str) -> DataFrame:
+def load_aut(spark: SparkSession, source: str | DataFrame, output: str, *, mode: str = KEEP) -> DataFrame:
     """Store the valid files as the tables ``headers``, ``states`` and ``edges``, and return the last.
 
     The other files are listed in ``rejected``, and their lines kept in ``quarantine``.
     """
-    library = _open(spark, source, output)
-    return write_tables(
-        output,
+    folder = OutputFolder(output, mode)
+    library = _open(spark, source, folder)
+    stored = folder.write_tables(
         headers=library.valid,
         states=library.declared_states(),
         edges=library.edge_lines,
         rejected=library.rejected,
         quarantine=library.rejected_lines,
-    )["edges"]
+    )
+    return stored["edges"]
 
 
-def _open(spark: SparkSession, source: str | DataFrame, output: str) -> AutLibrary:
+def _open(spark: SparkSession, source: str | DataFrame, folder: OutputFolder) -> AutLibrary:
     """Read ``source``. For text files, the table ``files`` records which path got which id."""
     if isinstance(source, DataFrame):
         return read_aut(source)
     text = read_aut_text(spark, source)
-    write_table(text.names, f"{output}/files")
+    folder.write_table("files", text.names)
     return read_aut(text.lines, text.names)
 
 
-def _bisimulate(library: AutLibrary, output: str, reduce: bool, single_file: bool, tags: tuple[str, ...]) -> DataFrame:
-    if reduce:
-        edges = materialize(minimize(library.models).edges_with_sink(), bulk=True).frame
-        write_reduced(edges, f"{output}/reduced", tags, single_file)
-        return edges
-    members = materialize(block_members(minimize(library.lts).partition_with_sink(), FILE), bulk=True).frame
-    write_blocks(members, f"{output}/blocks", tags, single_file)
-    return members
+def _bisimulate(lts: Lts, folder: OutputFolder, reduce: bool) -> DataFrame:
+    reduction = minimize(lts)
+    if not reduce:
+        return store_block_members(reduction.partition_with_sink(), folder, lts.scope)
+    edges = materialize(reduction.edges_with_sink(), bulk=True).frame
+    folder.write_reduced(edges, lts.scope)
+    return edges

@@ -11,7 +11,7 @@ from statefold.functions.digests import digest, set_digest
 from statefold.model import Lts
 from statefold.operators.blocks import blocks_by
 from statefold.operators.refinement import initial_signatures, refine
-from statefold.sources.sinks import write_table
+from statefold.sources.sinks import REPLACE, OutputFolder
 from statefold.sources.versioned import AppendTable
 
 _DIGEST = "struct<hi: bigint, lo: bigint>"
@@ -50,7 +50,9 @@ def classify_resumably(lts: Lts, output: str, *, stop_after: int | None = None,
         last, finished = resumed_from + latest.number, latest.stable
         rounds.append(last, latest.signatures)
     partition = blocks_by(saved(last), "signature").drop("signature")
-    return Progress(write_table(partition, f"{output}/blocks") if finished else partition, resumed_from, last, finished)
+    if finished:
+        partition = OutputFolder(output, REPLACE).write_table("blocks", partition)
+    return Progress(partition, resumed_from, last, finished)
 
 
 def _claim(lts: Lts, output: str) -> None:

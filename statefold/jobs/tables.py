@@ -15,21 +15,27 @@ from statefold.operators.labels import encode_labels, label_dictionary
 from statefold.operators.reduction import Reduction, renumber_states
 from statefold.plans.checkpoints import materialize
 from statefold.plans.concurrency import run_together
-from statefold.sources.sinks import aut_lines, write_aut, write_blocks, write_reduced, write_tables
+from statefold.sources.sinks import OutputFolder, aut_lines
 from statefold.sources.tables import OK, audit_transitions, standard_states
 
 
 def store_system(
-    transitions: DataFrame, states: DataFrame, output: str, *, src: str = "src", label: str = "label", dst: str = "dst"
+    transitions: DataFrame,
+    states: DataFrame,
+    output: OutputFolder,
+    *,
+    src: str = "src",
+    label: str = "label",
+    dst: str = "dst",
 ) -> DataFrame:
     """Check raw tables, store ``states``, ``edges`` and ``quarantine``, and return the account of all rows."""
     audit = materialize(audit_transitions(transitions, states, src=src, label=label, dst=dst), bulk=True).frame
     edges, quarantine = _sort_out(audit)
-    write_tables(output, states=standard_states(states), edges=edges, quarantine=quarantine)
+    output.write_tables(states=standard_states(states), edges=edges, quarantine=quarantine)
     return audit
 
 
-def reduce_tables(transitions: DataFrame, states: DataFrame, output: str) -> DataFrame:
+def reduce_tables(transitions: DataFrame, states: DataFrame, output: OutputFolder) -> DataFrame:
     """Store the smallest equivalent system as ``states`` and ``edges``, and return the edges.
 
     ``blocks`` maps each original state to its reduced one, and ``quarantine`` has the unusable rows.
@@ -39,13 +45,13 @@ def reduce_tables(transitions: DataFrame, states: DataFrame, output: str) -> Dat
     partition = strong_bisimulation(lts)
     members = partition.join(lts.states.select("state", "is_initial"), "state")
     reduced = Reduction(members, quotient_edges(lts, partition), lts.scope)
-    stored = write_tables(
-        output, states=reduced.system.states, edges=reduced.edges, blocks=partition, quarantine=quarantine
+    stored = output.write_tables(
+        states=reduced.system.states, edges=reduced.edges, blocks=partition, quarantine=quarantine
     )
     return stored["edges"]
 
 
-def export_aut(lts: Lts, output: str, *, single_file: bool = False) -> DataFrame:
+def export_aut(lts: Lts, output: OutputFolder) -> DataFrame:
     """Write the system as AUT text to ``aut`` and return its lines.
 
     ``state_numbers`` maps the old states to the new, and ``quarantine`` has the edges whose label
@@ -55,39 +61,39 @@ def export_aut(lts: Lts, output: str, *, single_file: bool = False) -> DataFrame
     lines = materialize(aut_lines(numbered), bulk=True).frame
     run_together(
         lts.spark,
-        partial(write_aut, lines, f"{output}/aut", single_file=single_file),
-        partial(
-            write_tables,
-            output,
-            state_numbers=numbered.states.selectExpr("old_state", "state AS new_state"),
-            quarantine=lts.edges.where(has_line_break()),
-        ),
+        partial(output.write_aut, lines),
+        partial(output.write_table, "state_numbers", numbered.states.selectExpr("old_state", "state AS new_state")),
+        partial(output.write_table, "quarantine", lts.edges.where(has_line_break())),
     )
     return lines
 
 
-def store_encoded(lts: Lts, output: str) -> DataFrame:
+def store_encoded(lts: Lts, output: OutputFolder) -> DataFrame:
     """Store the transitions with label ids as ``edges``, and the dictionary as ``labels``. Returns the edges."""
-    dictionary = label_dictionary(lts.transitions).drop("n_edges")
-    return write_tables(output, edges=encode_labels(lts.transitions, dictionary), labels=dictionary)["edges"]
+    rows = lts.materialized().transitions
+    dictionary = label_dictionary(rows).drop("n_edges")
+    return output.write_tables(edges=encode_labels(rows, dictionary), labels=dictionary)["edges"]
 
 
-def store_block_members(partition: DataFrame, output: str, *, single_file: bool = False) -> DataFrame:
-    """Write one line of member states per block to ``blocks``, and return the lists."""
-    members = materialize(block_members(partition), bulk=True).frame
-    write_blocks(members, f"{output}/blocks", single_file=single_file)
+def store_block_members(partition: DataFrame, output: OutputFolder, scope: tuple[str, ...] = ()) -> DataFrame:
+    """Write one line of member states per block to ``blocks``, after its ``scope``, and return the lists."""
+    members = materialize(block_members(partition, scope), bulk=True).frame
+    output.write_blocks(members, scope)
     return members
 
 
-def store_reduced_text(reduction: Reduction, output: str, *, single_file: bool = False) -> DataFrame:
+def store_reduced_text(reduction: Reduction, output: OutputFolder) -> DataFrame:
     """Write the numbered reduced edges, with the sink's loop, as text to ``reduced``, and return those written.
 
     The edges whose label holds a line break go to the table ``quarantine`` instead.
     """
     edges = materialize(reduction.edges_with_sink(), bulk=True).frame
     printable = edges.where(~has_line_break())
-    write_reduced(printable, f"{output}/reduced", single_file=single_file)
-    write_tables(output, quarantine=edges.where(has_line_break()))
+    run_together(
+        edges.sparkSession,
+        partial(output.write_reduced, printable, reduction.scope),
+        partial(output.write_table, "quarantine", edges.where(has_line_break())),
+    )
     return printable
 
 

@@ -9,18 +9,12 @@ from pyspark.sql import functions as F
 
 from statefold.functions.digests import digest, set_digest
 from statefold.model import Lts
+from statefold.operators.successions import consecutive_labels
 from statefold.plans.checkpoints import materialize
-from statefold.plans.joins import skew_join
+from statefold.plans.joins import many_to_many_join, skew_join
 from statefold.plans.ordering import number_rows
 
 
-def consecutive_labels(lts: Lts) -> DataFrame:
-    """The distinct ``scope..., first, second`` such that an edge ``first`` ends where an edge ``second`` starts."""
-    arrivals = lts.transitions.selectExpr(*lts.scope, "dst AS state", "label AS first").distinct()
-    departures = lts.transitions.selectExpr(*lts.scope, "src AS state", "label AS second").distinct()
-    return skew_join(arrivals, departures, lts.key("state")).drop("state").distinct()
-
-
 def similar_models(models: Lts, threshold: Fraction = Fraction(4, 5)) -> DataFrame:
     """``left_file, right_file, similarity`` for every two models whose profiles reach ``threshold``.
 
@@ -36,9 +30,9 @@ def similar_models(models: Lts, threshold: Fraction = Fraction(4, 5)) -> DataFra
     examples = files.groupBy("profile", "size").agg(F.min("file_id").alias("file_id"))
     profiles = skew_join(tokens, examples, ["file_id"]).drop("file_id")
 
-    matches = _similar_sets(profiles, threshold).union(examples.selectExpr("profile", "profile", "1d"))
-    for side in ("a", "b"):
-        matches = skew_join(matches, files.selectExpr(f"profile AS {side}", f"file_id AS file_{side}"), [side])
+    similar = _similar_sets(profiles, threshold).union(examples.selectExpr("profile", "profile", "1d"))
+    with_a = materialize(skew_join(files.selectExpr("profile AS a", "file_id AS file_a"), similar, ["a"])).frame
+    matches = many_to_many_join(with_a, files.selectExpr("profile AS b", "file_id AS file_b"), ["b"])
     return matches.where("a != b OR file_a < file_b").selectExpr(
         "least(file_a, file_b) AS left_file", "greatest(file_a, file_b) AS right_file", "similarity"
     )
@@ -61,7 +55,7 @@ def _similar_sets(sets: DataFrame, threshold: Fraction) -> DataFrame:
     smaller = shared.where(f"rest * {top + bottom} >= size * {2 * top}").toDF("token", "a", "size_a", "rest_a")
     larger = shared.where(f"rest * {bottom} >= size * {top}").toDF("token", "b", "size_b", "rest_b")
     candidates = (
-        skew_join(larger, smaller, ["token"])
+        many_to_many_join(larger, smaller, ["token"])
         .where("size_a < size_b OR (size_a = size_b AND a < b)")
         .where(f"least(rest_a, rest_b) * {top + bottom} >= (size_a + size_b) * {top}")
         .selectExpr("a", "b", "size_a + size_b AS sizes")

@@ -2,7 +2,6 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 from contextvars import ContextVar
@@ -10,17 +9,20 @@ from dataclasses import dataclass
 from functools import lru_cache
 from typing import Any
 
-from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
 from statefold.plans.folders import hadoop_path, shared_folder
 
-_FIXED_PLAN_SETTINGS = {
+# Equal stages share one compiled class, within a plan and across sessions.
+_SHARED_CLASSES = {"spark.sql.artifact.isolation.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
+
+_ADAPTIVE_PLAN_SETTINGS = _SHARED_CLASSES | {
+    # Otherwise the last stage of a cached plan is not coalesced, and a small snapshot gets many files.
+    "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
+}
+_FIXED_PLAN_SETTINGS = _SHARED_CLASSES | {
     "spark.sql.adaptive.enabled": "false",
-    # These two let equal stages share one compiled class, within a plan and across sessions.
-    "spark.sql.artifact.isolation.enabled": "false",
-    "spark.sql.codegen.useIdInClassName": "false",
     # Loops group by state, and this first-level map only pays off for few distinct keys.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
@@ -58,23 +60,20 @@ def materialize(
     """
     spark = frame.sparkSession
     shared_folder(spark)
-    if partitions is not None:
-        frame = planned_by(_fixed_plan_session(spark, partitions), frame)
-    cache = not bulk and frame.storageLevel == StorageLevel.NONE
-    if cache:
-        frame.persist()
+    frame = planned_by(_session_for(spark, partitions), frame)
+    if not bulk:
+        # The filter makes this a cache entry of its own, even if the caller has cached ``frame``.
+        frame = frame.where("true").persist()
     try:
         observation = Observation()
         figures = [column.alias(name) for name, column in metrics.items()]
         saved = frame.observe(observation, F.expr("count(*) AS rows"), *figures).checkpoint()
     finally:
-        if cache:
+        if not bulk:
             frame.unpersist()
     observed = observation.get
     files = saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
-    if partitions is not None:
-        saved = planned_by(spark, saved)
-    snapshot = Snapshot(saved, observed.pop("rows"), observed, files)
+    snapshot = Snapshot(planned_by(spark, saved), observed.pop("rows"), observed, files)
     _temporary.get([]).append(snapshot)
     return snapshot
 
@@ -99,19 +98,15 @@ def union_all(frames: Sequence[DataFrame]) -> DataFrame:
 
 
 def planned_by(session: SparkSession, frame: DataFrame) -> DataFrame:
-    """The same query, planned by another session of the application."""
-    view = f"statefold_{uuid.uuid4().hex}"
-    # Dropping a view uncaches its plan; the filter makes that plan differ from any the caller has cached.
-    frame.where("true").createGlobalTempView(view)
-    try:
-        return session.table(f"{session.conf.get('spark.sql.globalTempDatabase')}.{view}")
-    finally:
-        session.catalog.dropGlobalTempView(view)
+    """The same query, planned by another session. A shared view could do it, but needs a writable catalog."""
+    datasets = getattr(session._jvm, "org.apache.spark.sql.classic.Dataset")
+    return DataFrame(datasets.ofRows(session._jsparkSession, frame._jdf.logicalPlan()), session)
 
 
-def _fixed_plan_session(spark: SparkSession, partitions: int) -> SparkSession:
+def _session_for(spark: SparkSession, partitions: int | None) -> SparkSession:
     """A sibling of ``spark`` with its current settings and ours, so that the caller's are never touched."""
-    settings = spark.conf.getAll | _FIXED_PLAN_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
+    fixed = _FIXED_PLAN_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
+    settings = spark.conf.getAll | (_ADAPTIVE_PLAN_SETTINGS if partitions is None else fixed)
     return _sibling(spark, frozenset(settings.items()))
 
 

@@ -1,12 +1,15 @@
-"""An equi-join whose hot keys adaptive execution is always free to split."""
+"""Equi-joins that stay balanced when one key dominates."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statefold.plans.checkpoints import materialize
+from statefold.plans.sizing import partitions_for, rows_per_task
+
 _ECHO = "_key_echo"
 
 
@@ -21,3 +24,26 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
     key_type = left.schema[on[-1]].dataType.simpleString()
     echo = F.expr(f"hash(try_cast(`{on[-1]}` AS {key_type}))")
     return left.withColumn(_ECHO, echo).join(right.withColumn(_ECHO, echo), [*on, _ECHO], how).drop(_ECHO)
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
+    """An inner join that is balanced by the size of its output.
+
+    Adaptive execution only sees the inputs, so a key with few rows on each side but a large product
+    stays in one task. Here the products are counted first. A large one is salted into lanes, each with
+    a share of the key's left rows and a copy of its right rows. Both inputs are read twice.
+    """
+    spark = left.sparkSession
+    counts = left.groupBy(*on).count().toDF(*on, "n_left").join(right.groupBy(*on).count(), list(on))
+    product = F.col("n_left").cast("double") * F.col("count")
+    n_lanes = F.least("n_left", F.ceil(product / rows_per_task(spark)))
+    sizes = materialize(counts.withColumn("_lanes", n_lanes), output=F.sum(product))
+    lanes, address = sizes.frame.select(*on, "_lanes"), [*on, "_lane"]
+    partitions = partitions_for(spark, int(sizes.metrics["output"] or 0))
+
+    def salted(side: DataFrame, lane: Column) -> DataFrame:
+        return skew_join(side, lanes, on).withColumn("_lane", lane).drop("_lanes").repartition(partitions, *address)
+
+    shares = salted(left, F.pmod(F.xxhash64(*left.columns), F.col("_lanes")))
+    copies = salted(right, F.expr("explode(sequence(0L, _lanes - 1))"))
+    return shares.join(copies.hint("merge"), address).drop("_lane")

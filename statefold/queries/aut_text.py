@@ -9,35 +9,35 @@ from statefold.functions.aut_syntax import HEADER, MALFORMED, edge_line
 from statefold.jobs import aut as jobs
 from statefold.jobs.library import LibraryRun
 from statefold.model import ends_of
-from statefold.queries.inputs import LIBRARY_CTE, library, output_folder, table
+from statefold.queries.inputs import LIBRARY_CTE, library, output_path, table
 from statefold.sources import aut
 
 
 def classify_aut(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Each valid file's groups of identically behaving states, the sink included, also written as text."""
-    return jobs.bisimulate_aut(spark, table(spark, sf_dir, "aut_lines"), output_folder(spark, output)).drop("part")
+    return jobs.bisimulate_aut(spark, table(spark, sf_dir, "aut_lines"), output_path(spark, output)).drop("part")
 
 
 def reduce_aut(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The edges of each valid file's smallest equivalent system, with the text line written for each."""
-    edges = jobs.bisimulate_aut(spark, table(spark, sf_dir, "aut_lines"), output_folder(spark, output), reduce=True)
+    edges = jobs.bisimulate_aut(spark, table(spark, sf_dir, "aut_lines"), output_path(spark, output), reduce=True)
     return edges.withColumn("line_text", edge_line(quoted=False))
 
 
 def reduce_to_aut(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Each valid file's smallest equivalent system, written as AUT that other tools can read."""
-    return jobs.reduce_to_aut(spark, table(spark, sf_dir, "aut_lines"), output_folder(spark, output))
+    return jobs.reduce_to_aut(spark, table(spark, sf_dir, "aut_lines"), output_path(spark, output))
 
 
 def aut_batch_report(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Every file's outcome and sizes, from a run that can be restarted with the same ``output``."""
-    run = LibraryRun(spark, output_folder(spark, output))
+    run = LibraryRun(spark, output_path(spark, output))
     return run.run(table(spark, sf_dir, "aut_lines"), table(spark, sf_dir, "aut_files"))
 
 
 def read_aut(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The edge lines of the valid files, after storing those files as typed tables."""
-    return jobs.load_aut(spark, table(spark, sf_dir, "aut_lines"), output_folder(spark, output))
+    return jobs.load_aut(spark, table(spark, sf_dir, "aut_lines"), output_path(spark, output))
 
 
 READ_AUT_SQL = f"WITH {LIBRARY_CTE} SELECT * FROM edge_lines SEMI JOIN valid_files USING (file_id)"

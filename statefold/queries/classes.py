@@ -11,7 +11,7 @@ from statefold.operators import bisimulation, blocks, distinction, silent, stati
 from statefold.operators.labels import label_dictionary, rewrite_labels
 from statefold.operators.reachability import reachable_part
 from statefold.operators.reduction import minimize
-from statefold.queries.inputs import SYSTEM_CTE, output_folder, system, table
+from statefold.queries.inputs import SYSTEM_CTE, output_folder, output_path, system, table
 
 # Every round of the refinement, comparing sets of moves directly, and the final classes.
 _CLASSES_CTE = f"""RECURSIVE {SYSTEM_CTE},
@@ -69,7 +69,7 @@ FROM (SELECT round, count(*) AS n_states FROM history GROUP BY round, block) GRO
 
 def resume_refinement(spark: SparkSession, sf_dir: str, output: str | None = None, stop_after: int = 3) -> DataFrame:
     """Each state's block when a classification stops early, and after a second run has finished it."""
-    output = output_folder(spark, output)
+    output = output_path(spark, output)
     stopped = classify_resumably(system(spark, sf_dir), output, stop_after=stop_after)
     resumed = classify_resumably(system(spark, sf_dir), output)
     return stopped.partition.withColumnRenamed("block", "block_at_stop").join(resumed.partition, "state")

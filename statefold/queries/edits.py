@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from statefold.jobs.edge_store import EdgeStore
 from statefold.operators.changes import apply_changes, compare_versions
-from statefold.queries.inputs import SYSTEM_CTE, output_folder, stream, system, table
+from statefold.queries.inputs import SYSTEM_CTE, output_path, stream, system, table
 from statefold.streaming.edits import ChangeFollower
 
 _DECIDING_CTE = f"""{SYSTEM_CTE},
@@ -19,7 +19,7 @@ deciding AS (
 
 def merge_transition_changes(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The stored edge table after merging the feed into it, with the change that decided each edge."""
-    lts, store = system(spark, sf_dir), EdgeStore(spark, output_folder(spark, output))
+    lts, store = system(spark, sf_dir), EdgeStore(spark, output_path(spark, output))
     store.create(lts)
     store.merge(table(spark, sf_dir, "transition_changes"), lts.states)
     return store.edges()
@@ -33,7 +33,7 @@ WHERE op IS DISTINCT FROM 'remove'"""
 
 def stream_apply_changes(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Each edited edge's deciding change and its presence before and after, with the feed read as a stream."""
-    follower = ChangeFollower(system(spark, sf_dir), output_folder(spark, output))
+    follower = ChangeFollower(system(spark, sf_dir), output_path(spark, output))
     follower.start(stream(spark, sf_dir, "transition_changes")).awaitTermination()
     return follower.store.records().where("change_id IS NOT NULL")
 

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from statefold.model import Lts
 from statefold.plans.folders import fresh_folder
 from statefold.sources.aut import AutLibrary, read_aut
+from statefold.sources.sinks import OutputFolder
 from statefold.sources.tables import from_tables
 
 SCHEMAS = {
@@ -77,5 +78,10 @@ def library(spark: SparkSession, sf_dir: str) -> AutLibrary:
     return read_aut(table(spark, sf_dir, "aut_lines"))
 
 
-def output_folder(spark: SparkSession, output: str | None) -> str:
+def output_path(spark: SparkSession, output: str | None) -> str:
+    """``output``, or else a new folder inside the shared one."""
     return output or fresh_folder(spark, "output")
+
+
+def output_folder(spark: SparkSession, output: str | None, single_file: bool = False) -> OutputFolder:
+    return OutputFolder(output_path(spark, output), single_file=single_file)

@@ -10,7 +10,6 @@ from pyspark.sql import functions as F
 from statefold.operators import learning
 from statefold.operators.runs import Traces, exact_automaton, infer_by_tails, replay
 from statefold.queries.inputs import output_folder, system, table
-from statefold.sources.sinks import write_tables
 
 
 def _traces(spark: SparkSession, sf_dir: str) -> Traces:
@@ -46,5 +45,5 @@ def learn_stochastic_automaton(spark: SparkSession, sf_dir: str, output: str | N
     """
     traces = _traces(spark, sf_dir)
     automaton = learning.learn_stochastic_automaton(traces)
-    write_tables(output_folder(spark, output), transitions=automaton.transitions, contexts=automaton.contexts)
+    output_folder(spark, output).write_tables(transitions=automaton.transitions, contexts=automaton.contexts)
     return automaton.score(traces)

@@ -15,7 +15,6 @@ from statefold.plans.concurrency import run_together
 from statefold.plans.joins import skew_join
 from statefold.queries.inputs import LIBRARY_CTE, library, output_folder, table
 from statefold.sources.aut import FILE, read_aut
-from statefold.sources.sinks import write_tables
 
 
 def _requested(spark: SparkSession, sf_dir: str, task: str) -> tuple[Lts, DataFrame]:
@@ -71,11 +70,8 @@ def compositional_reduction(spark: SparkSession, sf_dir: str, output: str | None
     def per_request(rows: DataFrame) -> DataFrame:
         return skew_join(requests, rows, COUPLE).drop(*COUPLE)
 
-    write_tables(
-        output_folder(spark, output),
-        states=per_request(reduction.system.states.drop("n_states")),
-        edges=per_request(reduction.edges),
-    )
+    states = reduction.system.states.drop("n_states")
+    output_folder(spark, output).write_tables(states=per_request(states), edges=per_request(reduction.edges))
     stuck = deadlocks(reduction.system).selectExpr(*COUPLE, "true AS has_deadlock")
     return per_request(reduction.sizes().join(stuck, list(COUPLE), "left").fillna(False))
 
@@ -86,7 +82,7 @@ def determinize_models(spark: SparkSession, sf_dir: str, output: str | None = No
     smallest, verdicts = run_together(
         spark, partial(subsets.smallest_deterministic, models), partial(subsets.is_deterministic, models)
     )
-    write_tables(output_folder(spark, output), states=smallest.system.states.drop("n_states"), edges=smallest.edges)
+    output_folder(spark, output).write_tables(states=smallest.system.states.drop("n_states"), edges=smallest.edges)
     names = {"n_blocks": "n_states", "n_reduced_edges": "n_edges", "deterministic": "was_deterministic"}
     return smallest.sizes().join(verdicts, "file_id").withColumnsRenamed(names)
 

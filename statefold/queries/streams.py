@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statefold.queries.inputs import LIBRARY_CTE, SYSTEM_CTE, output_folder, stream, system, table
+from statefold.queries.inputs import LIBRARY_CTE, SYSTEM_CTE, output_path, stream, system, table
 from statefold.sources.tables import OK
 from statefold.streaming.exploration import DeadlockTracker, OfferTracker
 from statefold.streaming.monitor import RunMonitor
@@ -14,7 +14,7 @@ from statefold.streaming.uploads import AutIngest, UploadReducer
 
 def stream_aut_ingest(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Each file's line counts and validity, kept up while ``aut_lines`` is parsed into an edge table."""
-    ingest = AutIngest(spark, output_folder(spark, output))
+    ingest = AutIngest(spark, output_path(spark, output))
     ingest.start(stream(spark, sf_dir, "aut_lines")).awaitTermination()
     counts = ["n_lines", "n_headers", "n_edge_lines", "n_malformed", "max_state"]
     return ingest.verdicts.read().select("file_id", *counts, (F.col("status") == OK).alias("valid"))
@@ -31,14 +31,14 @@ LEFT JOIN malformed m USING (file_id, line_no) GROUP BY l.file_id"""
 
 def stream_reduce_uploads(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The reduced size of each file, worked out as its row of ``aut_files`` arrives."""
-    reducer = UploadReducer(spark, output_folder(spark, output))
+    reducer = UploadReducer(spark, output_path(spark, output))
     reducer.start(stream(spark, sf_dir, "aut_files"), table(spark, sf_dir, "aut_lines")).awaitTermination()
     return reducer.outcomes.read().drop("version")
 
 
 def stream_deadlocks(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The states that the arriving ``transitions`` enter but never leave."""
-    tracker = DeadlockTracker(spark, output_folder(spark, output))
+    tracker = DeadlockTracker(spark, output_path(spark, output))
     tracker.start(stream(spark, sf_dir, "transitions")).awaitTermination()
     return tracker.deadlocks()
 
@@ -50,7 +50,7 @@ SELECT dst AS state, count(*) AS n_incoming FROM arrived WHERE dst NOT IN (SELEC
 
 def stream_one_step_classes(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The states grouped by the actions they offer, kept up while ``transitions`` arrive."""
-    tracker = OfferTracker(table(spark, sf_dir, "states"), output_folder(spark, output))
+    tracker = OfferTracker(table(spark, sf_dir, "states"), output_path(spark, output))
     tracker.start(stream(spark, sf_dir, "transitions")).awaitTermination()
     return tracker.classes()
 
@@ -65,7 +65,7 @@ SELECT min(state) AS block, count(*) AS n_states, n_labels FROM offers GROUP BY
 
 def stream_run_monitor(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Per hour, how many consecutive actions of the arriving ``run_steps`` the system cannot perform in a row."""
-    monitor = RunMonitor(spark, output_folder(spark, output))
+    monitor = RunMonitor(spark, output_path(spark, output))
     monitor.start(stream(spark, sf_dir, "run_steps"), system(spark, sf_dir)).awaitTermination()
     return monitor.hourly()
 

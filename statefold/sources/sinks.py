@@ -1,8 +1,9 @@
-"""Write results as Parquet tables and as text. Writing to the same path again replaces the result."""
+"""Write results as Parquet tables and as text."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
@@ -15,41 +16,72 @@ from statefold.plans.concurrency import run_together
 from statefold.plans.joins import skew_join
 from statefold.plans.sizing import partitions_for, rows_per_task
 
+# Spark's save modes: refuse to touch an existing result, or replace it.
+KEEP, REPLACE = "errorifexists", "overwrite"
 
-def write_table(frame: DataFrame, path: str) -> DataFrame:
-    """Store ``frame`` as Parquet and return the stored table, so that later steps do not recompute it."""
-    frame.write.mode("overwrite").parquet(path)
-    return frame.sparkSession.read.schema(frame.schema).parquet(path)
 
+@dataclass(frozen=True)
+class OutputFolder:
+    """Where a job puts its results, each in a subfolder of its own.
 
-def write_tables(folder: str, **frames: DataFrame) -> dict[str, DataFrame]:
-    """Store each frame in the subfolder of its name, all at once, and return the stored tables."""
-    spark = next(iter(frames.values())).sparkSession
-    writes = (partial(write_table, frame, f"{folder}/{name}") for name, frame in frames.items())
-    return dict(zip(frames, run_together(spark, *writes)))
-
-
-def write_lines(frame: DataFrame, text: Column, path: str, tags: Sequence[str] = (), single_file: bool = False) -> None:
-    """Write one line of ``text`` per row, after the row's ``tags`` columns and a tab each.
-
-    ``single_file`` streams the finished lines through one task; all work before that stays parallel.
-    """
-    lines = frame.select(F.concat_ws("\t", *tags, text))
-    (lines.repartition(1) if single_file else lines).write.mode("overwrite").text(path)
-
-
-def write_blocks(members: DataFrame, path: str, tags: Sequence[str] = (), single_file: bool = False) -> None:
-    """Write the result of ``block_members``, one line per block.
-
-    A list too long for one value continues on further lines that start with ``+block:``.
+    Attributes:
+        mode: The save mode for those subfolders. Nothing else under ``path`` is ever touched.
+        single_file: Stream finished text through one task into one file. All work before stays parallel.
     """
-    marker = F.when(F.col("part") > 0, F.format_string("+%d:", "block"))
-    write_lines(members, F.concat_ws(" ", marker, "members"), path, tags, single_file)
 
+    path: str
+    mode: str = KEEP
+    single_file: bool = False
+
+    def write_table(self, name: str, frame: DataFrame) -> DataFrame:
+        """Store ``frame`` as Parquet and return the stored table, so that later steps do not recompute it."""
+        frame.write.mode(self.mode).parquet(f"{self.path}/{name}")
+        return frame.sparkSession.read.schema(frame.schema).parquet(f"{self.path}/{name}")
+
+    def write_tables(self, **frames: DataFrame) -> dict[str, DataFrame]:
+        """Write several tables at once."""
+        spark = next(iter(frames.values())).sparkSession
+        writes = (partial(self.write_table, name, frame) for name, frame in frames.items())
+        return dict(zip(frames, run_together(spark, *writes)))
+
+    def write_blocks(self, members: DataFrame, tags: Sequence[str] = ()) -> None:
+        """Write the result of ``block_members`` to ``blocks``, one line per block.
+
+        A list too long for one value continues on further lines that start with ``+block:``.
+        """
+        marker = F.when(F.col("part") > 0, F.format_string("+%d:", "block"))
+        self._write_lines("blocks", members, F.concat_ws(" ", marker, "members"), tags)
+
+    def write_reduced(self, edges: DataFrame, tags: Sequence[str] = ()) -> None:
+        """Write edges to ``reduced`` as ``(src,label,dst)`` lines, with no header and no quotes."""
+        self._write_lines("reduced", edges, _checked(edge_line(quoted=False)), tags)
+
+    def write_aut(self, lines: DataFrame, scope: Sequence[str] = ()) -> None:
+        """Write the result of ``aut_lines`` to ``aut``: one folder per system, with the header first.
+
+        A text too long for one task is cut into part files that read in name order.
+        """
+        spark = lines.sparkSession
+        sizes = materialize(lines.groupBy(*scope).count(), n_lines=F.sum("count"))
+        n_lines = sizes.metrics["n_lines"] or 0
+        sized = skew_join(lines, sizes.frame, scope) if scope else lines.withColumn("count", F.lit(n_lines))
+        n_pieces = F.lit(1) if self.single_file else F.ceil(F.col("count") / rows_per_task(spark))
+        piece = F.when(F.col("is_header"), 0).otherwise(F.pmod(F.xxhash64("line_text"), n_pieces))
+        (
+            sized.withColumn("piece", piece)
+            .repartitionByRange(partitions_for(spark, n_lines), *scope, "piece")
+            .sortWithinPartitions(*scope, "piece", F.desc("is_header"))
+            .select(*scope, "line_text")
+            .write.mode(self.mode)
+            .option("partitionOverwriteMode", "static")
+            .partitionBy(*scope)
+            .text(f"{self.path}/aut")
+        )
 
-def write_reduced(edges: DataFrame, path: str, tags: Sequence[str] = (), single_file: bool = False) -> None:
-    """Write edges as ``(src,label,dst)`` lines, with no header and no quotes."""
-    write_lines(edges, _checked(edge_line(quoted=False)), path, tags, single_file)
+    def _write_lines(self, name: str, frame: DataFrame, text: Column, tags: Sequence[str]) -> None:
+        """One line of ``text`` per row, after the row's ``tags`` columns and a tab each."""
+        lines = frame.select(F.concat_ws("\t", *tags, text))
+        (lines.repartition(1) if self.single_file else lines).write.mode(self.mode).text(f"{self.path}/{name}")
 
 
 def aut_lines(lts: Lts) -> DataFrame:
@@ -72,28 +104,6 @@ def aut_lines(lts: Lts) -> DataFrame:
     return headers.union(edges.select(*lts.scope, _checked(edge_line()), F.lit(False)))
 
 
-def write_aut(lines: DataFrame, path: str, scope: Sequence[str] = (), single_file: bool = False) -> None:
-    """Write the result of ``aut_lines``: one folder per system, holding its text with the header first.
-
-    A text too long for one task is cut into part files that read in name order, unless ``single_file``.
-    """
-    spark = lines.sparkSession
-    n_pieces = F.lit(1) if single_file else F.ceil(F.col("count") / rows_per_task(spark))
-    sizes = materialize(lines.groupBy(*scope).count(), n_lines=F.sum("count"))
-    n_lines = sizes.metrics["n_lines"] or 0
-    sized = skew_join(lines, sizes.frame, scope) if scope else lines.withColumn("count", F.lit(n_lines))
-    (
-        sized.withColumn("piece", F.when(F.col("is_header"), 0).otherwise(F.pmod(F.xxhash64("line_text"), n_pieces)))
-        .repartitionByRange(partitions_for(spark, n_lines), *scope, "piece")
-        .sortWithinPartitions(*scope, "piece", F.desc("is_header"))
-        .select(*scope, "line_text")
-        .write.mode("overwrite")
-        .option("partitionOverwriteMode", "static")
-        .partitionBy(*scope)
-        .text(path)
-    )
-
-
 def _checked(line: Column) -> Column:
     failure = F.raise_error("A label with a line break cannot be written as text")
     return F.when(has_line_break(), failure).otherwise(line)

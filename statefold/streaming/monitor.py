@@ -9,10 +9,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from statefold.model import Lts
-from statefold.operators.similarity import consecutive_labels
-from statefold.plans.checkpoints import materialize
+from statefold.operators.successions import SuccessionIndex
 from statefold.plans.concurrency import run_together
-from statefold.plans.joins import skew_join
 from statefold.sources.versioned import AppendTable
 from statefold.streaming.batches import start_batches
 
@@ -43,8 +41,8 @@ class RunMonitor:
         # Built from parts because date_trunc would pass through the session's time zone.
         hour = "make_timestamp_ntz(year(logged_at), month(logged_at), day(logged_at), hour(logged_at), 0, 0)"
         seconds = steps.selectExpr(*position, "label AS second", f"{hour} AS hour_start").dropDuplicates(position)
-        possible = materialize(consecutive_labels(lts)).frame
-        return start_batches(firsts.join(seconds, position), self._folder, partial(self._write, possible), interval)
+        write = partial(self._write, SuccessionIndex(lts))
+        return start_batches(firsts.join(seconds, position), self._folder, write, interval)
 
     def hourly(self) -> DataFrame:
         """``hour_start, n_pairs, n_violations, n_violating_runs`` for every hour with a pair."""
@@ -56,9 +54,9 @@ class RunMonitor:
         )
         return pairs.join(violations, "hour_start", "left").fillna(0)
 
-    def _write(self, possible: DataFrame, pairs: DataFrame, version: int) -> None:
+    def _write(self, index: SuccessionIndex, pairs: DataFrame, version: int) -> None:
         run_together(
             pairs.sparkSession,
-            partial(self.violations.append, version, skew_join(pairs, possible, ["first", "second"], "left_anti")),
+            partial(self.violations.append, version, index.impossible(pairs)),
             partial(self._pair_counts.append, version, pairs.groupBy("hour_start").agg(F.count("*").alias("n_pairs"))),
         )

@@ -10,6 +10,7 @@ from statefold.jobs.aut import load_aut
 from statefold.jobs.tables import export_aut
 from statefold.queries.inputs import system, table
 from statefold.sources.aut import parse_lines
+from statefold.sources.sinks import OutputFolder
 from tests.support import plain
 from tests.support.answers import assert_same_rows
 from tests.support.samples import aut_text, frame, numbered_lines
@@ -37,11 +38,12 @@ def write_file(path, lines):
 
 def test_parser_agrees_with_the_grammar_on_damaged_lines(spark):
     rng = random.Random(5)
+    noise = ["", *'",() \t\x0b\f\xa0\u0085\u2028\u0663-+9d']
 
     def damaged(line):
         for _ in range(rng.randint(0, 2)):
             at = rng.randint(0, len(line))
-            line = line[:at] + rng.choice(["", *'",() \t\x0b\f\xa0\u0085\u2028\u0663-+9d']) + line[at + rng.randint(0, 1) :]
+            line = line[:at] + rng.choice(noise) + line[at + rng.randint(0, 1) :]
         return line
 
     lines = [damaged(line) for line in LINES for _ in range(1500)]
@@ -105,7 +107,7 @@ def test_an_invalid_file_fails_the_single_file_job(spark, tmp_path, lines):
 @pytest.mark.parametrize("single_file", [False, True])
 def test_an_exported_system_reads_back_the_same(spark, odd, tmp_path, single_file):
     with task_size(spark, 30):
-        export_aut(system(spark, odd.folder), str(tmp_path), single_file=single_file)
+        export_aut(system(spark, odd.folder), OutputFolder(str(tmp_path), single_file=single_file))
     assert text_in(tmp_path / "aut")[0].startswith("des (") and (len(part_files(tmp_path / "aut")) == 1) == single_file
 
     old = {row.new_state: row.old_state for row in spark.read.parquet(str(tmp_path / "state_numbers")).collect()}

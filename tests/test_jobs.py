@@ -1,6 +1,7 @@
 """Jobs that store tables: what they leave behind, and how they take stops and repeats."""
 
 import pytest
+from pyspark.errors import AnalysisException
 
 from statefold.jobs.catalog import ModelCatalog
 from statefold.jobs.edge_store import EdgeStore
@@ -9,6 +10,7 @@ from statefold.jobs.resumable import classify_resumably
 from statefold.jobs.tables import reduce_tables, store_system
 from statefold.queries.edits import MERGE_TRANSITION_CHANGES_SQL
 from statefold.queries.inputs import system, table
+from statefold.sources.sinks import OutputFolder
 from statefold.sources.versioned import AppendTable, UpsertTable
 from tests.support import plain
 from tests.support.answers import assert_same_rows
@@ -35,9 +37,16 @@ def test_upserts_survive_compaction_and_ignore_unfinished_versions(spark, tmp_pa
     assert upserts.read().where("key = 1").collect() == [(1, 0)]
 
 
+def test_an_existing_table_is_not_replaced_unasked(spark, tmp_path):
+    OutputFolder(str(tmp_path)).write_table("states", spark.range(1))
+    with pytest.raises(AnalysisException, match="PATH_ALREADY_EXISTS"):
+        OutputFolder(str(tmp_path)).write_table("states", spark.range(2))
+
+
 def test_store_system_takes_the_callers_column_names(spark, odd, tmp_path):
     rows = table(spark, odd.folder, "transitions").toDF("from", "action", "to")
-    store_system(rows, table(spark, odd.folder, "states"), str(tmp_path), src="from", label="action", dst="to")
+    states = table(spark, odd.folder, "states")
+    store_system(rows, states, OutputFolder(str(tmp_path)), src="from", label="action", dst="to")
     assert_same_rows(stored(spark, tmp_path / "edges"), odd.edges)
     assert len(stored(spark, tmp_path / "states")) == len(odd.phases)
     reasons = {row.status for row in stored(spark, tmp_path / "quarantine")}
@@ -45,7 +54,8 @@ def test_store_system_takes_the_callers_column_names(spark, odd, tmp_path):
 
 
 def test_reduce_tables_stores_the_states_and_the_map(spark, odd, tmp_path):
-    reduce_tables(table(spark, odd.folder, "transitions"), table(spark, odd.folder, "states"), str(tmp_path))
+    inputs = table(spark, odd.folder, "transitions"), table(spark, odd.folder, "states")
+    reduce_tables(*inputs, OutputFolder(str(tmp_path)))
     members = plain.grouped((block, state) for state, block in odd.history[-1].items())
     assert_same_rows(stored(spark, tmp_path / "blocks"), odd.history[-1].items())
     states = [(block, bool(group & odd.initial), len(group)) for block, group in members.items()]

@@ -15,7 +15,7 @@ from statefold.plans.checkpoints import materialize, temporary_snapshots
 from statefold.plans.concurrency import run_together
 from statefold.plans.folders import shared_folder
 from statefold.plans.frontier import follow
-from statefold.plans.joins import skew_join
+from statefold.plans.joins import many_to_many_join, skew_join
 from statefold.plans.ordering import number_rows, ordered_list, running_digest
 from statefold.plans.placement import Lookup, Placed
 from tests.support.answers import assert_same_rows
@@ -73,6 +73,14 @@ def test_skew_join_is_split_even_between_aggregates_on_its_key(spark):
         assert len(result.collect()) == 501 and "skew=true" in plan_of(result)
 
 
+def test_a_large_product_is_shared_between_tasks(spark):
+    left, right = skewed(spark, 1000), skewed(spark, 1000).withColumnRenamed("id", "other")
+    with task_size(spark, 10_000):
+        joined = many_to_many_join(left, right, ["key"])
+    assert joined.groupBy(F.spark_partition_id()).count().agg(F.max("count")).first()[0] < 60_000
+    assert joined.count() == joined.distinct().count() == 500 * 500 + 500
+
+
 def test_placement_spreads_a_hot_key_and_joins_every_row_once(spark):
     with task_size(spark, 5_000):
         placed = Placed(materialize(skewed(spark, 40_000)), ["key"])

@@ -5,6 +5,7 @@ import random
 import pyarrow.parquet as pq
 import pytest
 
+from statefold.operators.successions import SuccessionIndex
 from statefold.queries import edits, streams
 from statefold.queries.inputs import SCHEMAS, system, table
 from statefold.streaming.edits import ChangeFollower
@@ -13,7 +14,7 @@ from statefold.streaming.monitor import RunMonitor
 from statefold.streaming.uploads import AutIngest, UploadReducer
 from tests.support import plain
 from tests.support.answers import assert_same_rows
-from tests.support.samples import arrow_table
+from tests.support.samples import arrow_table, frame, make_lts
 from tests.support.sessions import settings
 
 
@@ -83,6 +84,13 @@ def test_changes(spark, odd, folder, feed):
     assert_same_rows(job.store.edges().collect(), odd.sql(edits.MERGE_TRANSITION_CHANGES_SQL))
 
 
+def test_pairs_through_a_busy_state_are_judged_on_demand(spark):
+    edges = [edge for n in range(50) for edge in ((0, f"in{n}", 1), (1, f"out{n}", 2))] + [(2, "last", 3)]
+    possible, impossible = [("in3", "out7"), ("out7", "last")], [("out7", "in3"), ("in3", "last"), ("in3", "last")]
+    asked = frame(spark, possible + impossible, "first string, second string")
+    assert_same_rows(SuccessionIndex(make_lts(spark, range(4), edges)).impossible(asked).collect(), impossible)
+
+
 def test_monitor(spark, odd, folder, feed):
     job = RunMonitor(spark, folder)
     feed("run_steps", lambda log: job.start(log, system(spark, odd.folder)))
