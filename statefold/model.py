@@ -59,6 +59,10 @@ class Lts:
         """The scope columns followed by ``columns``."""
         return [*self.scope, *columns]
 
+    def rows_with_known(self, end: str) -> DataFrame:
+        """The rows whose ``end`` is a state, for an operator that settles the other end itself."""
+        return attach(self.rows, end, self.states, self.scope, "left_semi") if self.may_dangle else self.rows
+
     def with_rows(self, rows: DataFrame) -> Lts:
         """The same states with other ``rows``, whose ends come from the present rows or states."""
         return replace(self, rows=rows.select(*self.key("src", "label", "dst")))

@@ -68,8 +68,7 @@ def are_in_same_block(partition: DataFrame, pairs: DataFrame, name: str) -> Data
 
 def successor_blocks(lts: Lts, partition: DataFrame) -> DataFrame:
     """``scope..., src, label, dst_block`` for every transition row, repeats included."""
-    moves = _moves(lts, partition)
-    return attach(moves, "src", lts.states, lts.scope, "left_semi") if lts.may_dangle else moves
+    return _moves(lts.with_rows(lts.rows_with_known("src")), partition)
 
 
 def quotient_edges(lts: Lts, partition: DataFrame) -> DataFrame:

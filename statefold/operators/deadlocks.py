@@ -11,13 +11,13 @@ from statefold.operators.labels import encode_labels
 
 def deadlocks(lts: Lts) -> DataFrame:
     """The rows of ``lts.states`` that are the source of no edge."""
-    sources = lts.transitions.selectExpr(*lts.scope, "src AS state").distinct()
+    sources = lts.rows_with_known("dst").selectExpr(*lts.scope, "src AS state").distinct()
     return lts.states.join(sources, lts.key("state"), "left_anti")
 
 
 def with_incoming_count(states: DataFrame, lts: Lts) -> DataFrame:
     """Add ``n_incoming``, the number of edges that end in each of ``states``."""
-    incoming = attach(lts.transitions, "dst", states, lts.scope, "left_semi").distinct()
+    incoming = lts.with_rows(attach(lts.rows, "dst", states, lts.scope, "left_semi")).rows_with_known("src").distinct()
     counts = incoming.groupBy(*lts.scope, F.col("dst").alias("state")).agg(F.count("*").alias("n_incoming"))
     return states.join(counts, lts.key("state"), "left").fillna({"n_incoming": 0})
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -65,15 +66,14 @@ def attractor(routes: Routes, needs: DataFrame) -> DataFrame:
 
 def initial_distances(lts: Lts) -> DataFrame:
     """``scope..., state, distance`` for the states that can be reached from an initial state."""
-    with forward_routes(lts.states, lts.transitions, lts.scope) as routes:
+    with forward_routes(lts.states, lts.rows_with_known("dst"), lts.scope) as routes:
         return distances_from(routes, lts.initial_states)
 
 
 def reachable_part(lts: Lts) -> Lts:
     """The system without the states that no initial state leads to."""
-    reached = materialize(initial_distances(lts).drop("distance")).frame
-    states = lts.states.join(reached, lts.key("state"), "left_semi")
-    return Lts(states, attach(lts.transitions, "src", reached, lts.scope, "left_semi"), lts.scope)
+    reached = materialize(lts.states.join(initial_distances(lts), lts.key("state"), "left_semi")).frame
+    return replace(lts, states=reached).with_rows(attach(lts.rows, "src", reached, lts.scope, "left_semi"))
 
 
 def deadlock_traces(lts: Lts) -> DataFrame:

@@ -5,8 +5,9 @@ moves, where a move is a label together with the signature of the edge's target.
 signatures form a block. Rounds only ever split blocks, and once a round splits none, the blocks are
 the coarsest bisimulation inside the starting partition.
 
-The edges are placed by target once. A round then costs one shuffle of fixed-width moves, and one more
-of each kind if some state has too many incoming or outgoing edges for a task.
+The edges are placed by target once. A round then costs one shuffle of fixed-width moves. A state with
+too many incoming edges for one task adds a shuffle of the signatures, and one with too many outgoing
+edges adds a second, pre-aggregated shuffle of the moves.
 """
 
 from __future__ import annotations

@@ -45,9 +45,7 @@ class Snapshot:
         file_system.delete(files, True)
 
 
-def materialize(
-    frame: DataFrame, partitions: int | None = None, *, bulk: bool = False, **metrics: Column
-) -> Snapshot:
+def materialize(frame: DataFrame, partitions: int | None = None, *, bulk: bool = False, **metrics: Column) -> Snapshot:
     """Compute ``frame`` once and cut its lineage, so that losing an executor loses nothing.
 
     Args:

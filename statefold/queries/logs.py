@@ -7,7 +7,8 @@ from datetime import datetime
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statefold.operators import learning
+from statefold.operators import stochastic
+from statefold.operators.prediction import predict_next_actions
 from statefold.operators.runs import Traces, exact_automaton, infer_by_tails, replay
 from statefold.queries.inputs import output_folder, system, table
 
@@ -35,7 +36,7 @@ def next_action_model(spark: SparkSession, sf_dir: str, train_before: datetime =
     """The actual and predicted action, from step 2 on, of the runs that start at or after ``train_before``."""
     traces = _traces(spark, sf_dir)
     is_early = F.col("started_at") < F.lit(train_before.isoformat()).cast("timestamp_ntz")
-    return learning.predict_next_actions(traces.where(is_early), traces.where(~is_early)).where("step_no >= 2")
+    return predict_next_actions(traces.where(is_early), traces.where(~is_early)).where("step_no >= 2")
 
 
 def learn_stochastic_automaton(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
@@ -44,6 +45,6 @@ def learn_stochastic_automaton(spark: SparkSession, sf_dir: str, output: str | N
     The automaton is stored as the tables ``transitions`` and ``contexts``.
     """
     traces = _traces(spark, sf_dir)
-    automaton = learning.learn_stochastic_automaton(traces)
+    automaton = stochastic.learn_stochastic_automaton(traces)
     output_folder(spark, output).write_tables(transitions=automaton.transitions, contexts=automaton.contexts)
     return automaton.score(traces)

@@ -7,6 +7,7 @@ from pyspark.sql import DataFrame, SparkSession
 from statefold.jobs.tables import export_aut, store_encoded, store_system
 from statefold.operators import deadlocks as stuck
 from statefold.operators import labels, statistics
+from statefold.plans.checkpoints import materialize
 from statefold.queries.inputs import SYSTEM_CTE, output_folder, system, table
 
 
@@ -44,7 +45,7 @@ ENCODE_LABELS_SQL = f"WITH {SYSTEM_CTE} SELECT src, label_id, dst FROM usable JO
 def deadlocks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The states that can do nothing more, with their phase and the number of edges into them."""
     lts = system(spark, sf_dir)
-    return stuck.with_incoming_count(stuck.deadlocks(lts).select("state", "phase"), lts)
+    return stuck.with_incoming_count(materialize(stuck.deadlocks(lts).select("state", "phase")).frame, lts)
 
 
 DEADLOCKS_SQL = f"""
@@ -55,7 +56,7 @@ WHERE state NOT IN (SELECT src FROM edges) GROUP BY state, phase"""
 
 def complete_deadlocks(spark: SparkSession, sf_dir: str) -> DataFrame:
     """All edges, coded and decoded, plus an edge to the sink from every deadlock and from the sink."""
-    lts = system(spark, sf_dir)
+    lts = system(spark, sf_dir).materialized()
     dictionary = labels.label_dictionary(lts.transitions)
     completed = stuck.complete_deadlocks(lts, dictionary)
     return labels.decode_labels(completed, dictionary).select("src", "label_id", "label", "dst")

@@ -7,8 +7,9 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
-from statefold.operators.learning import learn_stochastic_automaton, predict_next_actions
+from statefold.operators.prediction import predict_next_actions
 from statefold.operators.runs import Traces
+from statefold.operators.stochastic import learn_stochastic_automaton
 from tests.support.samples import frame
 
 # Per state: label, probability and next state. What follows "wait" depends on the action before it.
