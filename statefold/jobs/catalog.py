@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statefold.operators.reduction import minimize
-from statefold.plans.checkpoints import materialize
+from statefold.plans.checkpoints import materialize, temporary_snapshots
 from statefold.plans.joins import skew_join
 from statefold.sources.aut import FILE, read_aut
 from statefold.sources.versioned import AppendTable, UpsertTable
@@ -40,6 +40,7 @@ class ModelCatalog:
     def rejected(self) -> DataFrame:
         return self._rejected.read()
 
+    @temporary_snapshots()
     def merge(self, uploads: DataFrame, lines: DataFrame) -> None:
         """Take in a load of ``file_id, model_id, uploaded_at`` rows, whose text is in ``lines``.
 

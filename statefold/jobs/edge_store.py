@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from statefold.model import Lts
 from statefold.operators.changes import EDGE, check_changes, deciding_changes
-from statefold.plans.checkpoints import materialize
+from statefold.plans.checkpoints import materialize, temporary_snapshots
 from statefold.plans.concurrency import run_together
 from statefold.sources.tables import OK
 from statefold.sources.versioned import AppendTable, UpsertTable
@@ -49,6 +49,7 @@ class EdgeStore:
             untouched = ["NULL AS change_id", "NULL AS changed_at", "true AS was_present", "true AS present"]
             self._edges.upsert(0, lts.edges.selectExpr("*", *untouched))
 
+    @temporary_snapshots()
     def merge(self, changes: DataFrame, states: DataFrame, version: int | None = None) -> None:
         """Apply the usable ``changes`` and quarantine the others. Only the edges that change are written.
 
@@ -56,8 +57,8 @@ class EdgeStore:
             version: The version to write, by default the next one. Writing a version again is harmless.
         """
         version = self._edges.log.next_version() if version is None else version
-        checked = materialize(check_changes(changes.distinct(), states))
-        decided = deciding_changes(checked.frame)
+        checked = materialize(check_changes(changes.distinct(), states)).frame
+        decided = deciding_changes(checked)
         stored = (
             self._edges.read(before=version)
             .join(decided, EDGE, "left_semi")
@@ -70,7 +71,6 @@ class EdgeStore:
         )
         run_together(
             self._spark,
-            partial(self._quarantine.upsert, version, checked.frame.where(F.col("status") != OK)),
+            partial(self._quarantine.upsert, version, checked.where(F.col("status") != OK)),
             partial(self._edges.upsert, version, newer),
         )
-        checked.discard()

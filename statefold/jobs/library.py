@@ -9,7 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statefold.operators.reduction import minimize
-from statefold.plans.checkpoints import materialize
+from statefold.plans.checkpoints import materialize, temporary_snapshots
 from statefold.plans.concurrency import run_together
 from statefold.plans.joins import skew_join
 from statefold.sources.aut import FILE, read_aut
@@ -70,6 +70,7 @@ class LibraryRun:
                 self._finish(files, skew_join(lines.where(in_wave), files, FILE, "left_semi"))
         return self.report()
 
+    @temporary_snapshots()
     def _finish(self, files: DataFrame, lines: DataFrame) -> None:
         version = self._report.next_version()
         library = read_aut(lines, files)

@@ -47,8 +47,9 @@ def classify_resumably(lts: Lts, output: str, *, stop_after: int | None = None,
     remaining = None if stop_after is None else max(0, stop_after - resumed_from)
     finished = False
     for latest in refine(lts, saved(resumed_from), stride=save_every, max_rounds=remaining):
-        last, finished = resumed_from + latest.number, latest.stable
+        last = resumed_from + latest.number
         rounds.append(last, latest.signatures)
+        finished = latest.stable
     partition = blocks_by(saved(last), "signature").drop("signature")
     if finished:
         partition = OutputFolder(output, REPLACE).write_table("blocks", partition)

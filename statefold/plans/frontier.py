@@ -7,7 +7,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statefold.plans.checkpoints import Snapshot, materialize
+from statefold.plans.checkpoints import Snapshot, materialize, union_all
 from statefold.plans.joins import skew_join
 from statefold.plans.sizing import partitions_if_small
 
@@ -63,7 +63,19 @@ def follow(starts: DataFrame, pointers: DataFrame) -> DataFrame:
         if walked.rows == before.rows:
             jumps.discard()
             return walked.frame
-        doubled = skew_join(jumps.frame.toDF("origin", "state"), jumps.frame, ["state"])
-        halves, jumps = jumps, materialize(doubled.selectExpr("origin AS state", "next"), partitions)
+        halves, jumps = jumps, materialize(_doubled(jumps.frame), partitions)
         halves.discard()
         span *= 2
+
+
+def with_shortcuts(arcs: DataFrame) -> DataFrame:
+    """Acyclic ``src, dst`` arcs, plus jumps of 2, 4, 8 and more of them along one way out of each state.
+
+    What reaches what stays the same, but a chain of n arcs can now be crossed in about log n steps.
+    """
+    one_way_out = arcs.groupBy(F.col("src").alias("state")).agg(F.min("dst").alias("next"))
+    return union_all([arcs, *(level.frame.toDF("src", "dst") for level in unfold(one_way_out, _doubled, 0)[1:])])
+
+
+def _doubled(pointers: DataFrame) -> DataFrame:
+    return skew_join(pointers.toDF("origin", "state"), pointers, ["state"]).selectExpr("origin AS state", "next")

@@ -59,7 +59,8 @@ def test_random_graphs_against_the_definition(spark, kind, classify, options):
 
 def test_a_long_internal_chain_collapses_without_pairing_all_its_states(spark):
     edges = [(state, "tau", state + 1) for state in range(40)] + [(40, "a", 41), (42, "a", 41)]
-    blocks = dict(branching_bisimulation(make_lts(spark, range(43), edges)).collect())
+    with task_size(spark, 100):
+        blocks = dict(branching_bisimulation(make_lts(spark, range(43), edges)).collect())
     assert blocks == dict.fromkeys(range(43), 0) | {41: 41}
 
 

@@ -14,10 +14,11 @@ from statefold.functions.digests import digest, fraction_digits, nullable_digest
 from statefold.plans.checkpoints import materialize, temporary_snapshots
 from statefold.plans.concurrency import run_together
 from statefold.plans.folders import shared_folder
-from statefold.plans.frontier import follow
+from statefold.plans.frontier import follow, with_shortcuts
 from statefold.plans.joins import many_to_many_join, skew_join
 from statefold.plans.ordering import number_rows, ordered_list, running_digest
 from statefold.plans.placement import Lookup, Placed
+from tests.support import plain
 from tests.support.answers import assert_same_rows
 from tests.support.samples import frame
 from tests.support.sessions import plan_of, settings, task_size
@@ -125,6 +126,12 @@ def test_follow_walks_a_long_chain_into_its_cycle(spark):
     assert_same_rows(visits.collect(), [(state, state - 20) for state in range(20, 300)])
 
 
+def test_shortcuts_keep_reachability_and_shorten_a_chain(spark):
+    arcs = with_shortcuts(spark.range(200).selectExpr("id AS src", "id + 1 AS dst")).collect()
+    steps = plain.distances([50], plain.grouped(arcs).__getitem__)
+    assert set(steps) == set(range(50, 201)) and max(steps.values()) <= 8
+
+
 def test_fractions_compare_exactly_where_doubles_cannot(spark):
     big = 2**40
     assert (big - 1) / big == big / (big + 1)
