@@ -37,6 +37,10 @@ class Lts:
     scope: tuple[str, ...] = ()
     may_dangle: bool = False
 
+    def __post_init__(self) -> None:
+        # Operators rely on these columns in this order.
+        object.__setattr__(self, "rows", self.rows.select(*self.key("src", "label", "dst")))
+
     @property
     def spark(self) -> SparkSession:
         return self.states.sparkSession
@@ -65,7 +69,7 @@ class Lts:
 
     def with_rows(self, rows: DataFrame) -> Lts:
         """The same states with other ``rows``, whose ends come from the present rows or states."""
-        return replace(self, rows=rows.select(*self.key("src", "label", "dst")))
+        return replace(self, rows=rows)
 
     def materialized(self) -> Lts:
         """The same system with its transitions computed once, for plans that read them repeatedly."""
@@ -104,7 +108,11 @@ def between(rows: DataFrame, states: DataFrame, scope: tuple[str, ...] = ()) ->
 def attach(
     rows: DataFrame, end: str, per_state: DataFrame, scope: tuple[str, ...] = (), how: str = "inner", **names: str
 ) -> DataFrame:
-    """Add columns of the state in column ``end``: ``attach(edges, "dst", blocks, dst_block="block")``."""
+    """Join ``rows`` to the row of ``per_state`` for the state in their column ``end``.
+
+    Each keyword adds a column, computed by a SQL expression over ``per_state``. For example,
+    ``attach(edges, "dst", partition, dst_block="block")`` tags each edge with its target's block.
+    """
     values = [f"{column} AS {name}" for name, column in names.items()]
     return skew_join(rows, per_state.selectExpr(*scope, f"state AS {end}", *values), [*scope, end], how)
 

@@ -84,8 +84,8 @@ def refine(
     if stride < 1:
         raise ValueError(f"stride must be at least 1, got {stride}")
     signatures = initial_signatures(lts) if start is None else start
-    values = signatures.select(*lts.key("state"), "signature.*")
     with Routes(lts.states, _links(lts, by_share), lts.scope) as routes:
+        values = routes.prepare(signatures.select(*lts.key("state"), "signature.*"))
         regroup = _regrouping(routes, by_share)
         number, latest = 0, None
         while number != max_rounds and not (latest and stop_when_stable and latest.stable):

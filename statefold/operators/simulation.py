@@ -37,6 +37,7 @@ def simulates(lts: Lts, questions: DataFrame) -> DataFrame:
     challenges = materialize(led.select("next_leader", "label", "follower").distinct()).frame
     outcome = digest("next_leader", "next_follower")
     replies = materialize(answers.join(challenges).select(challenge.alias("src"), outcome.alias("dst"))).frame
+    # A pair is lost with one lost challenge, and a challenge once all its replies are lost.
     needs = materialize(
         pairs.select(pair.alias("state"), F.lit(1).alias("need"))
         .union(challenges.select(challenge, F.lit(0)))

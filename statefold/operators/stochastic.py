@@ -76,7 +76,7 @@ def learn_stochastic_automaton(traces: Traces, memory: int = 2) -> StochasticAut
 
     First a history forgets older symbols that do not change what comes next. Then each remaining
     context joins the best attested one that shares a likely action, if their next actions are alike.
-    Both passes judge by the Bayesian information criterion, and neither compares all pairs.
+    Both passes decide by the Bayesian information criterion, and neither compares all pairs.
     """
     steps = materialize(histories.history_counts(histories.positions(traces, memory)), n=F.sum("n"))
     parameter_cost = math.log(steps.metrics["n"] or 1) / 2

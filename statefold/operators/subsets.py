@@ -40,8 +40,8 @@ def determinize(lts: Lts) -> Lts:
         named = skew_join(reached, _name_sets(reached, step), step)
         return named.selectExpr(*lts.scope, "name AS subset", "state", "depth")
 
-    initial = lts.initial_states.withColumn("is_state", F.isnotnull("state"))
-    start = skew_join(initial, _name_sets(initial, lts.key("is_state")), lts.key("is_state"))
+    initial = lts.states.where("is_initial").select(*lts.key("state", "is_initial"))
+    start = skew_join(initial, _name_sets(initial, lts.key("is_initial")), lts.key("is_initial"))
     members = explore(start.selectExpr(*lts.scope, "name AS subset", "state"), successors, edges.rows)
     return Lts(
         members.selectExpr(*lts.scope, "subset AS state", "depth = 0 AS is_initial").distinct(),

@@ -34,7 +34,8 @@ class Routes:
         self._links = Placed(loose, [*scope, "sender"])
         self.partitions = self._links.partitions
         loose.discard()
-        if loose.rows > rows_per_task(links.sparkSession):
+        self._is_large = loose.rows > rows_per_task(links.sparkSession)
+        if self._is_large:
             self._links.stored.frame.persist()
 
     def __enter__(self) -> Routes:
@@ -49,6 +50,10 @@ class Routes:
         """Whether some state receives more than one task should combine."""
         return hot_keys(self._links.stored, [*self.scope, "receiver"]) is not None
 
+    def prepare(self, values: DataFrame) -> DataFrame:
+        """Compute a large system's starting values apart, since steps are planned without adaptive execution."""
+        return materialize(values, bulk=True).frame if self._is_large else values
+
     def deliver(self, values: DataFrame) -> DataFrame:
         """One row per link whose sender is in ``values``; ``state`` now names the receiver."""
         return self._links.join(values.withColumnRenamed("state", "sender")).withColumnRenamed("receiver", "state")
@@ -61,7 +66,7 @@ class Routes:
         self, values: DataFrame, combine: Callable[[DataFrame], DataFrame], max_steps: int | None = None
     ) -> DataFrame:
         """Deliver and ``combine`` until no row is marked ``fresh``, or for ``max_steps`` steps."""
-        done, saved = 0, None
+        values, done, saved = self.prepare(values), 0, None
         while done != max_steps:
             stride = STRIDE if max_steps is None else min(STRIDE, max_steps - done)
             for _ in range(stride):

@@ -14,7 +14,7 @@ def approx_label_profile(spark: SparkSession, sf_dir: str) -> DataFrame:
 
 
 def approx_block_counts(spark: SparkSession, sf_dir: str, n_rounds: int = 4) -> DataFrame:
-    """About how many blocks each of the first ``n_rounds`` leaves, to judge whether reducing will pay."""
+    """About how many blocks each of the first ``n_rounds`` leaves, to see whether reducing will pay."""
     return sketches.approx_block_counts(system(spark, sf_dir), n_rounds)
 
 

@@ -91,18 +91,19 @@ def write_folder(folder, tables):
 
 
 def odd_tables(seed=1):
-    """All tables, small and full of nulls, repeats, ties, dangling references and awkward labels."""
+    """All tables, small and full of nulls, repeats, ties, unknown ids and awkward labels."""
     rng = random.Random(seed)
-    return _library_tables(rng) | _system_tables(rng) | _business_tables(rng)
+    return library_tables(rng) | _system_tables(rng) | _business_tables(rng)
 
 
 def _moment(rng):
     return datetime(2025, 3, 9) + timedelta(days=rng.choice([0, 7, 16, 21]), minutes=rng.choice([0, 0, 59, 150]))
 
 
-def _library_tables(rng):
+def library_tables(rng, n_families=8):
+    """The odd files, then per family a random model, an unfolded copy of it, and a copy that lacks an edge."""
     files = list(ODD_FILES)
-    for _ in range(8):
+    for _ in range(n_families):
         edges = random_edges(rng, 4, ["a", "a", "b", "tau", rng.choice(ODD_LABELS)])
         unfolded = [(src + copy, label, dst + rng.choice([0, 4])) for src, label, dst in edges for copy in (0, 4)]
         files += [aut_text(4, edges), aut_text(9, unfolded, initial=4), aut_text(4, edges[1:])]

@@ -1,4 +1,4 @@
-"""The learners recover a known process from made-up runs, judged on held-out runs."""
+"""The learners recover a known process from made-up runs, measured on held-out runs."""
 
 import math
 import random

@@ -84,7 +84,7 @@ def test_changes(spark, odd, folder, feed):
     assert_same_rows(job.store.edges().collect(), odd.sql(edits.MERGE_TRANSITION_CHANGES_SQL))
 
 
-def test_pairs_through_a_busy_state_are_judged_on_demand(spark):
+def test_pairs_through_a_busy_state_are_checked_on_demand(spark):
     edges = [edge for n in range(50) for edge in ((0, f"in{n}", 1), (1, f"out{n}", 2))] + [(2, "last", 3)]
     possible, impossible = [("in3", "out7"), ("out7", "last")], [("out7", "in3"), ("in3", "last"), ("in3", "last")]
     asked = frame(spark, possible + impossible, "first string, second string")
