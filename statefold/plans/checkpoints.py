@@ -12,7 +12,7 @@ from typing import Any
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from statefold.plans.folders import hadoop_path, shared_folder
+from statefold.plans.folders import fresh_folder, hadoop_path, shared_folder
 
 # Equal stages share one compiled class, within a plan and across sessions.
 _SHARED_CLASSES = {"spark.sql.artifact.isolation.enabled": "false", "spark.sql.codegen.useIdInClassName": "false"}
@@ -26,6 +26,8 @@ _FIXED_PLAN_SETTINGS = _SHARED_CLASSES | {
     # Loops group by state, and this first-level map only pays off for few distinct keys.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
 }
+# Without this, shuffle files stay on the executors until the application happens to collect its garbage.
+_FINAL_WRITE_SETTINGS = _SHARED_CLASSES | {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}
 
 _temporary: ContextVar[list[Snapshot]] = ContextVar("temporary_snapshots")
 
@@ -40,7 +42,7 @@ class Snapshot:
     _files: str
 
     def discard(self) -> None:
-        """Delete the files that ``materialize`` wrote. Nothing may read ``frame`` afterwards."""
+        """Delete the files that ``materialize`` or ``store`` wrote. Nothing may read ``frame`` afterwards."""
         file_system, files = hadoop_path(self.frame.sparkSession, self._files)
         file_system.delete(files, True)
 
@@ -63,15 +65,39 @@ def materialize(frame: DataFrame, partitions: int | None = None, *, bulk: bool =
         # The filter makes this a cache entry of its own, even if the caller has cached ``frame``.
         frame = frame.where("true").persist()
     try:
-        observation = Observation()
-        figures = [column.alias(name) for name, column in metrics.items()]
-        saved = frame.observe(observation, F.expr("count(*) AS rows"), *figures).checkpoint()
+        observed, observation = _observed(frame, metrics)
+        saved = observed.checkpoint()
     finally:
         if not bulk:
             frame.unpersist()
-    observed = observation.get
     files = saved._jdf.logicalPlan().rdd().getCheckpointFile().get()
-    snapshot = Snapshot(planned_by(spark, saved), observed.pop("rows"), observed, files)
+    return _snapshot(planned_by(spark, saved), observation, files)
+
+
+def store(frame: DataFrame, **metrics: Column) -> Snapshot:
+    """Like ``materialize``, but as compressed Parquet: for wide tables whose readers want only some columns."""
+    spark = frame.sparkSession
+    folder = fresh_folder(spark, "snapshot")
+    observed, observation = _observed(for_final_write(frame), metrics)
+    observed.write.parquet(folder, compression="zstd")
+    return _snapshot(spark.read.schema(frame.schema).parquet(folder), observation, folder)
+
+
+def for_final_write(frame: DataFrame) -> DataFrame:
+    """The same query, planned so that its shuffle files are freed as soon as it has been written."""
+    spark = frame.sparkSession
+    return planned_by(_sibling(spark, frozenset((spark.conf.getAll | _FINAL_WRITE_SETTINGS).items())), frame)
+
+
+def _observed(frame: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, Observation]:
+    observation = Observation()
+    figures = [column.alias(name) for name, column in metrics.items()]
+    return frame.observe(observation, F.expr("count(*) AS rows"), *figures), observation
+
+
+def _snapshot(saved: DataFrame, observation: Observation, files: str) -> Snapshot:
+    figures = observation.get
+    snapshot = Snapshot(saved, figures.pop("rows"), figures, files)
     _temporary.get([]).append(snapshot)
     return snapshot
 

@@ -11,7 +11,6 @@ DEFAULT_ROWS_PER_TASK = 1_000_000
 
 # Below this many rows, starting a task costs more than the task saves.
 _ROWS_WORTH_A_TASK = 10_000
-_MAX_TASKS_PER_CORE = 32
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -21,10 +20,8 @@ def rows_per_task(spark: SparkSession) -> int:
 
 def partitions_for(spark: SparkSession, rows: int) -> int:
     """A partition count that first occupies the cores and then keeps tasks near their size limit."""
-    cores = spark.sparkContext.defaultParallelism
-    ceiling = max(cores * _MAX_TASKS_PER_CORE, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    busy = min(cores, math.ceil(rows / _ROWS_WORTH_A_TASK))
-    return max(1, busy, min(ceiling, math.ceil(rows / rows_per_task(spark))))
+    busy = min(spark.sparkContext.defaultParallelism, math.ceil(rows / _ROWS_WORTH_A_TASK))
+    return max(1, busy, math.ceil(rows / rows_per_task(spark)))
 
 
 def partitions_if_small(spark: SparkSession, rows: int) -> int | None:
