@@ -32,7 +32,7 @@ _FINAL_WRITE_SETTINGS = _SHARED_CLASSES | {"spark.sql.classic.shuffleDependency.
 _temporary: ContextVar[list[Snapshot]] = ContextVar("temporary_snapshots")
 
 
-@dataclass(frozen=True)
+@dataclass(frozen=True, eq=False)
 class Snapshot:
     """A table saved in the shared folder, with the figures gathered while it was written."""
 
@@ -102,16 +102,30 @@ def _snapshot(saved: DataFrame, observation: Observation, files: str) -> Snapsho
     return snapshot
 
 
+@dataclass(frozen=True)
+class Scratch:
+    """The snapshots made in one ``temporary_snapshots`` block."""
+
+    made: list[Snapshot]
+    outer: list[Snapshot]
+
+    def keep(self, snapshot: Snapshot) -> Snapshot:
+        """Let ``snapshot`` outlive the block, as if it had been made outside."""
+        self.made.remove(snapshot)
+        self.outer.append(snapshot)
+        return snapshot
+
+
 @contextmanager
-def temporary_snapshots() -> Iterator[None]:
-    """Discard every snapshot made inside the block when it ends. Its results must be stored by then."""
-    made: list[Snapshot] = []
-    token = _temporary.set(made)
+def temporary_snapshots() -> Iterator[Scratch]:
+    """Discard every snapshot made inside the block when it ends. Its results must be stored or kept by then."""
+    scratch = Scratch([], _temporary.get([]))
+    token = _temporary.set(scratch.made)
     try:
-        yield
+        yield scratch
     finally:
         _temporary.reset(token)
-        for snapshot in made:
+        for snapshot in scratch.made:
             snapshot.discard()
 
 
