@@ -20,7 +20,11 @@ def buffers(values: pa.Array) -> tuple[np.ndarray, np.ndarray]:
 
 
 def chunks(values: pa.Array, size: int) -> Iterator[slice]:
-    """Slices of a string, binary or list array with about ``size`` bytes or items each. No value is cut."""
+    """Slices of a string, binary or list array with about ``size`` bytes or items each. No value is cut.
+
+    An array of structs is measured by its first field.
+    """
+    values = values.field(0) if pa.types.is_struct(values.type) else values
     offsets = values.offsets.to_numpy() if pa.types.is_list(values.type) else buffers(values)[0]
     return slices(run_bounds(offsets[:-1] // size))
 
@@ -42,10 +46,10 @@ def bounds_of(lengths: np.ndarray) -> np.ndarray:
     return np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)])
 
 
-def has_twin(*columns: np.ndarray) -> np.ndarray:
-    """For each row, whether another row is equal to it."""
-    order = np.argsort(columns[0]) if len(columns) == 1 else np.lexsort(columns)
-    sizes = np.diff(run_bounds(*(column[order] for column in columns)))
+def has_twin(keys: np.ndarray, *checks: np.ndarray) -> np.ndarray:
+    """For each row, whether another has the same key. Where keys are hashes, the ``checks`` must agree too."""
+    order = np.argsort(keys)
+    sizes = np.diff(run_bounds(*(column[order] for column in (keys, *checks))))
     found = np.empty(len(order), bool)
     found[order] = np.repeat(sizes > 1, sizes)
     return found

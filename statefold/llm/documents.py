@@ -14,9 +14,10 @@ _SMALLEST_LONG = -(2**63)
 _INPUT_BYTES_PER_PARTITION = 128 << 20
 
 
-def text_of(column: str = "text") -> Column:
+def text_of(column: Column | str = "text") -> Column:
     """The text, empty if null. Bytes that are not UTF-8 become U+FFFD."""
-    return F.make_valid_utf8(F.coalesce(F.col(column).cast("string"), F.lit("")))
+    text = F.col(column) if isinstance(column, str) else column
+    return F.make_valid_utf8(F.coalesce(text.cast("string"), F.lit("")))
 
 
 def address() -> dict[str, Column]:

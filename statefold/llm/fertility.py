@@ -40,8 +40,9 @@ class Rule(NamedTuple):
 
 
 RULES = {
-    "chars_per_piece": Rule(True, True, 0.4),
-    "chars_per_word_token": Rule(True, True, 0.4),
+    "chars_per_piece": Rule(True, True, 0.2),
+    "chars_per_word_token": Rule(True, True, 0.2),
+    "pieces_per_word": Rule(False, True, 0.5),
     "fallback_share": Rule(False, True, 0.1),
     "token_entropy": Rule(True, False, 0.15),
 }
@@ -52,11 +53,13 @@ _MEASURES = (
 )
 # Entropy is given as a share of that of so many different tokens, or of all of a shorter text's being different.
 _ENTROPY_TOKENS = 128
+# The measures of a shorter text vary more by chance, so its band is wider by the root of the ratio.
+_STEADY_WORDS = 400
 _CHECK_EVERY = 256
 
 
 def apply_quality_rules(
-    docs: DataFrame, piece_model_path: str, word_tokenizer_path: str, spread: float = 4.0
+    docs: DataFrame, piece_model_path: str, word_tokenizer_path: str, spread: float = 3.0
 ) -> DataFrame:
     """``doc_id, lang``, the columns of ``measure``, ``reasons`` and ``kept``, with bands fitted to all of ``docs``.
 
@@ -95,6 +98,7 @@ def measure(
             "script": [_prevailing_script(text) for text in to_list(texts)],
             "chars_per_piece": pc.utf8_length(texts).to_numpy() / n_pieces,
             "chars_per_word_token": word_chars / np.maximum(word_tokens.lengths, 1),
+            "pieces_per_word": pieces.lengths / np.maximum(words.codes.lengths, 1),
             "fallback_share": pieces.totals(is_fallback) / n_pieces,
             "token_entropy": _entropies(pieces),
         }
@@ -103,19 +107,19 @@ def measure(
     return with_computed(docs, text_of(), measured, _MEASURES).withColumn("base_failed", failed)
 
 
-def fit_bands(measured: DataFrame, spread: float = 4.0) -> DataFrame:
-    """``lang, script`` and a struct ``low, high`` per measure, from all texts that pass the base rules.
+def fit_bands(measured: DataFrame, spread: float = 3.0) -> DataFrame:
+    """``lang, script`` and a struct ``low, high, margin`` per measure, from all texts that pass the base rules.
 
-    A band reaches ``spread`` interquartile ranges beyond the quartiles. These are exact for values rounded to two
-    decimals, so a task sends on a few hundred counts per language however many texts it has read.
+    A band reaches a margin of ``spread`` interquartile ranges beyond the quartiles. These are exact for values
+    rounded to two decimals, so a task sends on a few hundred counts per language however many texts it has read.
     """
 
     def band(name: str, rule: Rule):
         quartiles = F.percentile(F.round(name, 2), [0.25, 0.75])
         margin = F.greatest(spread * (quartiles[1] - quartiles[0]), F.lit(rule.least_margin))
-        low = quartiles[0] - margin if rule.rejects_low else F.lit(-np.inf)
-        high = quartiles[1] + margin if rule.rejects_high else F.lit(np.inf)
-        return F.struct(low.alias("low"), high.alias("high")).alias(name)
+        low = quartiles[0] if rule.rejects_low else F.lit(-np.inf)
+        high = quartiles[1] if rule.rejects_high else F.lit(np.inf)
+        return F.struct(low.alias("low"), high.alias("high"), margin.alias("margin")).alias(name)
 
     bands = measured.where("NOT base_failed").groupBy("lang", "script").agg(*map(band, RULES, RULES.values()))
     return store(bands).frame
@@ -126,8 +130,9 @@ def judge(measured: DataFrame, bands: DataFrame) -> DataFrame:
     group = F.xxhash64(F.struct(F.col("lang").cast("string"), "script"))
 
     def verdict(row):
-        outside = [F.when(~row[name].between(F.col(name).low, F.col(name).high), name) for name in RULES]
-        reasons = F.array_compact(F.array(*outside))
+        slack = F.sqrt(_STEADY_WORDS / F.least(F.greatest(row["n_words"], F.lit(1)), F.lit(_STEADY_WORDS)))
+        excess = {name: F.greatest(F.col(name).low - row[name], row[name] - F.col(name).high) for name in RULES}
+        reasons = F.array_compact(F.array(*(F.when(excess[name] > slack * F.col(name).margin, name) for name in RULES)))
         return {"reasons": reasons, "kept": ~row["base_failed"] & (F.size(reasons) == 0)}
 
     return with_joined(measured, {"group": group}, bands.select(group.alias("group"), *RULES), verdict)

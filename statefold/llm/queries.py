@@ -10,7 +10,20 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from statefold.llm import fertility, packing, quality, secret_scan, sentence_pieces
+from statefold.llm import (
+    capture_index,
+    embedding_dedup,
+    fertility,
+    jaccard_join,
+    line_dedup,
+    packing,
+    quality,
+    secret_scan,
+    sentence_pieces,
+    suffix_dedup,
+    warc,
+)
+from statefold.plans.folders import fresh_folder
 from statefold.queries.inputs import table
 
 PIECE_MODEL = "piece_bpe_32k.model"
@@ -24,6 +37,67 @@ def vocabulary_path(name: str, tokenizer_dir: str | None = None) -> str:
     return os.path.join(tokenizer_dir or os.environ["TOKENIZER_DIR"], name)
 
 
+def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many bytes each document loses with all 400-byte strings that occur twice, and a digest of the rest."""
+    cleaned = suffix_dedup.remove_repeats(table(spark, sf_dir, "documents").select("doc_id", "text"), min_length=400)
+    n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
+    return cleaned.select(
+        "doc_id",
+        n_bytes.alias("n_bytes"),
+        (n_bytes - F.length("kept_bytes")).alias("n_removed"),
+        F.size("removed").cast("long").alias("n_spans"),
+        F.sha2("kept_bytes", 256).alias("kept_sha256"),
+    )
+
+
+def similar_embeddings(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each vector's number of others with a cosine of 0.95 or more, its component, and whether it stands for that."""
+    return embedding_dedup.near_duplicate_vectors(table(spark, sf_dir, "embeddings"), min_cosine=0.95)
+
+
+def similar_documents(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each document's component, where two are linked if their four-word shingles are 85% alike."""
+    groups = jaccard_join.near_duplicate_groups(table(spark, sf_dir, "documents"), shingle_words=4, percent=85)
+    return groups.select("doc_id", "n_shingles", "component_id", "kept")
+
+
+def archived_pages(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
+    """Write ``pages`` as indexed WARC files, look every URL up in the index, and describe the records read back."""
+    pages, folder = table(spark, sf_dir, "pages"), output or fresh_folder(spark, "archive")
+    capture_index.write_index(warc.write_archives(pages, folder, min_revisit_bytes=1000), folder)
+    records = warc.read_records(capture_index.find_urls(pages.select("url"), folder), folder)
+    return records.select(
+        "page_id",
+        F.length("payload").cast("long").alias("payload_bytes"),
+        F.sha1("payload").alias("payload_digest"),
+        "record_type",
+        "refers_to",
+    )
+
+
+def repeated_lines(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many long lines each document loses because five or more hold them, and a digest of the rest."""
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    cleaned = line_dedup.drop_repeated_lines(docs, min_chars=40, min_docs=5)
+    return cleaned.select("doc_id", "n_lines", "n_dropped", F.sha2("kept_text", 256).alias("kept_sha256"))
+
+
+REPEATED_LINES_SQL = r"""
+WITH split AS (SELECT doc_id, string_split(coalesce(text, ''), chr(10)) AS parts FROM documents),
+lines AS (SELECT doc_id, unnest(parts) AS line, unnest(range(len(parts))) AS line_no FROM split),
+keyed AS (
+    SELECT *, translate(regexp_replace(line, '^[ \t-\r]+|[ \t-\r]+$', '', 'g'),
+                        'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz') AS line_key
+    FROM lines),
+frequent AS (
+    SELECT line_key, max(doc_id) AS keeper FROM keyed
+    WHERE length(line_key) >= 40 GROUP BY line_key HAVING count(DISTINCT doc_id) >= 5),
+judged AS (SELECT *, coalesce(keeper <> doc_id, false) AS dropped FROM keyed LEFT JOIN frequent USING (line_key))
+SELECT doc_id, count(*) AS n_lines, count(*) FILTER (dropped) AS n_dropped,
+    sha256(coalesce(string_agg(line, chr(10) ORDER BY line_no) FILTER (NOT dropped), '')) AS kept_sha256
+FROM judged GROUP BY doc_id"""
+
+
 def is_held_out() -> Column:
     """The quarter of the documents whose labels the classifier never sees."""
     return F.coalesce(F.crc32(F.col("doc_id").cast("string")) % 4 == 2, F.lit(False))
