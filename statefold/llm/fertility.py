@@ -22,7 +22,7 @@ from statefold.llm.arrays import has_twin, to_list
 from statefold.llm.documents import text_of, with_joined
 from statefold.llm.sentence_pieces import codec_for, read_model
 from statefold.llm.tasks import Columns, with_computed
-from statefold.llm.tokenizer import tokenizer_for
+from statefold.llm.tokenizer import rank_tokenizer_for
 from statefold.llm.words import Ragged, Words
 from statefold.plans.checkpoints import store
 
@@ -41,7 +41,7 @@ class Rule(NamedTuple):
 
 RULES = {
     "chars_per_piece": Rule(True, True, 0.2),
-    "chars_per_word_token": Rule(True, True, 0.2),
+    "chars_per_byte_token": Rule(True, True, 0.2),
     "pieces_per_word": Rule(False, True, 0.5),
     "fallback_share": Rule(False, True, 0.1),
     "token_entropy": Rule(True, False, 0.15),
@@ -58,20 +58,18 @@ _STEADY_WORDS = 400
 _CHECK_EVERY = 256
 
 
-def apply_quality_rules(
-    docs: DataFrame, piece_model_path: str, word_tokenizer_path: str, spread: float = 3.0
-) -> DataFrame:
+def apply_quality_rules(docs: DataFrame, piece_model_path: str, rank_file_path: str, spread: float = 3.0) -> DataFrame:
     """``doc_id, lang``, the columns of ``measure``, ``reasons`` and ``kept``, with bands fitted to all of ``docs``.
 
     The texts are read once and never shuffled; other columns are dropped. A null ``lang`` is a language of its own.
     """
-    measured = measure(docs.select("doc_id", "lang", "text"), piece_model_path, word_tokenizer_path)
+    measured = measure(docs.select("doc_id", "lang", "text"), piece_model_path, rank_file_path)
     stored = store(measured.drop("text")).frame
     return judge(stored, fit_bands(stored, spread))
 
 
 def measure(
-    docs: DataFrame, piece_model_path: str, word_tokenizer_path: str, min_words: int = 50, max_repeat_percent: int = 50
+    docs: DataFrame, piece_model_path: str, rank_file_path: str, min_words: int = 50, max_repeat_percent: int = 50
 ) -> DataFrame:
     """Add counts of words and repeats, the prevailing ``script``, the measures of ``RULES`` and ``base_failed``.
 
@@ -79,25 +77,25 @@ def measure(
     three-word windows that occur twice or more. A text fails the base rules if it has too few words, as a null or
     empty one has, or too many repeated ones. The measures of a text without tokens are 0.
     """
-    model, definition = read_model(piece_model_path), Path(word_tokenizer_path).read_text(encoding="utf-8")
+    model, ranks = read_model(piece_model_path), Path(rank_file_path).read_bytes()
 
     def measured(texts: pa.Array) -> Columns:
         codec, words = codec_for(model), Words.between_white_space(texts)
-        pieces, word_tokens = codec.encode(texts, _CHECK_EVERY), tokenizer_for(definition).encode(texts)
-        word_chars = words.codes.totals(pc.utf8_length(words.vocabulary).to_numpy())
+        pieces, byte_tokens = codec.encode(texts, _CHECK_EVERY), rank_tokenizer_for(ranks).encode(texts)
+        n_chars = pc.utf8_length(texts).to_numpy()
         # Line breaks and tabs have no piece either, but say nothing about how well the vocabulary knows a text.
         is_fallback = codec.is_byte.copy()
         is_fallback[codec.encode(pa.array(["\n\t"]), 1).values] = False
         n_pieces = np.maximum(pieces.lengths, 1)
         return {
             "n_words": words.codes.lengths,
-            "word_chars": word_chars,
+            "word_chars": words.codes.totals(pc.utf8_length(words.vocabulary).to_numpy()),
             "n_symbols": words.codes.totals(pc.count_substring_regex(words.vocabulary, "[#*$%&|<>]").to_numpy()),
             "n_dup_lines": [_duplicate_lines(text) for text in to_list(texts.cast(pa.large_binary()))],
             "n_repeat_words": [_repeated_words(codes) for codes in words.codes],
             "script": [_prevailing_script(text) for text in to_list(texts)],
-            "chars_per_piece": pc.utf8_length(texts).to_numpy() / n_pieces,
-            "chars_per_word_token": word_chars / np.maximum(word_tokens.lengths, 1),
+            "chars_per_piece": n_chars / n_pieces,
+            "chars_per_byte_token": n_chars / np.maximum(byte_tokens.lengths, 1),
             "pieces_per_word": pieces.lengths / np.maximum(words.codes.lengths, 1),
             "fallback_share": pieces.totals(is_fallback) / n_pieces,
             "token_entropy": _entropies(pieces),

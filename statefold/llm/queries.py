@@ -29,6 +29,7 @@ from statefold.queries.inputs import table
 PIECE_MODEL = "piece_bpe_32k.model"
 WORD_TOKENIZER = "word_bpe_49k.json"
 BYTE_TOKENIZER = "byte_bpe_50k.json"
+MULTILINGUAL_RANKS = "byte_bpe_multi_50k.tiktoken"
 END_OF_DOCUMENT = 2
 QUALITY_THRESHOLD = 0.7
 
@@ -155,7 +156,7 @@ def packed_pieces(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None =
 
 def quality_rule_verdicts(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's counts of words and repeats, its tokeniser fertility, and whether the rules keep it."""
-    vocabularies = (vocabulary_path(name, tokenizer_dir) for name in (PIECE_MODEL, WORD_TOKENIZER))
+    vocabularies = (vocabulary_path(name, tokenizer_dir) for name in (PIECE_MODEL, MULTILINGUAL_RANKS))
     judged = fertility.apply_quality_rules(table(spark, sf_dir, "documents"), *vocabularies)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "reasons", "script", *fertility.RULES)

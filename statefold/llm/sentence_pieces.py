@@ -12,7 +12,6 @@ from __future__ import annotations
 
 import heapq
 import re
-import struct
 from functools import lru_cache
 from itertools import islice, pairwise
 from pathlib import Path
@@ -27,7 +26,7 @@ from pyspark.sql import functions as F
 from statefold.llm.arrays import buffers, slices
 from statefold.llm.documents import text_of
 from statefold.llm.tasks import Columns, with_computed
-from statefold.llm.words import Ragged, WordCache, Words
+from statefold.llm.words import Ragged, WordCache, Words, packed_ids
 
 _SPACE_MARK = "▁"
 # A character that merges with nothing. It keeps a word apart from the space that the library puts in front.
@@ -95,8 +94,8 @@ class PieceCodec:
         self.is_byte, self._is_control = np.array(library.is_byte(ids)), np.array(library.is_control(ids))
         ordinary = [i for i in ids if not (self.is_byte[i] or self._is_control[i] or i == library.unk_id())]
         self._costs = {pieces[i]: -library.get_score(i) for i in ordinary}
-        self._ids = {pieces[i]: _packed([i]) for i in ordinary}
-        self._byte_ids = [_packed([library.piece_to_id(f"<0x{byte:02X}>")]) for byte in range(256)]
+        self._ids = {pieces[i]: packed_ids([i]) for i in ordinary}
+        self._byte_ids = [packed_ids([library.piece_to_id(f"<0x{byte:02X}>")]) for byte in range(256)]
         self._require_supported()
 
         self._cuts = np.ones((256, 256), bool)
@@ -157,9 +156,9 @@ class PieceCodec:
     def _encode_words(self, words: list[str]) -> list[bytes]:
         encoded = [b"".join([self._ids.get(s) or self._fallback(s) for s in self.merge(word)]) for word in words]
         checks = self._library.encode([_BARRIER + word for word in words], num_threads=1)
-        lead = _packed(self._library.encode(_BARRIER))
+        lead = packed_ids(self._library.encode(_BARRIER))
         for word, own, expected in zip(words, encoded, checks, strict=True):
-            if lead + own != _packed(expected):
+            if lead + own != packed_ids(expected):
                 raise LibraryMismatchError(f"A word of {len(word)} characters is encoded differently")
         return encoded
 
@@ -174,10 +173,6 @@ class PieceCodec:
             raise ValueError("The model must have byte fallback")
 
 
-def _packed(ids: list[int]) -> bytes:
-    return struct.pack(f"<{len(ids)}i", *ids)
-
-
 def _text_of_bytes(data: bytes) -> str:
     """UTF-8 in which each byte outside a valid character becomes U+FFFD."""
     try:

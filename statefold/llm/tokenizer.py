@@ -1,20 +1,26 @@
-"""Token ids by a vocabulary file of the ``tokenizers`` library."""
+"""Token ids by the vocabulary files of the ``tokenizers`` and ``tiktoken`` libraries."""
 
 from __future__ import annotations
 
+import base64
 import json
 import string
-import struct
 from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import tiktoken
 from tokenizers import Tokenizer
 
 from statefold.llm.arrays import bounds_of, slices, to_list
-from statefold.llm.words import Ragged, WordCache, Words
+from statefold.llm.words import Ragged, WordCache, Words, packed_ids
+
+# How byte-level rank files expect text to be split before merging.
+SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _WORDS_PER_CALL = 2048
+# The pattern matcher of tiktoken overflows its stack on much longer runs without a break, so those are halved.
+_LONGEST_RUN = 10_000
 _PROBE = " It's  a\ttest, isn't it?\n\n(Of 12\r\x0b\x0cwords: e.g. these; no!) "
 
 # Texts are cut before white space, and between a letter and a sentence mark.
@@ -29,6 +35,29 @@ def tokenizer_for(definition: str) -> BatchTokenizer:
     return BatchTokenizer(definition)
 
 
+@lru_cache(maxsize=2)
+def rank_tokenizer_for(rank_file: bytes) -> RankTokenizer:
+    """The same for the content of a rank file."""
+    return RankTokenizer(rank_file)
+
+
+class RankTokenizer:
+    """Encodes whole texts by a byte-level rank file, each distinct word once."""
+
+    def __init__(self, rank_file: bytes):
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
+        self._library = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._cache = WordCache(lambda words: [packed_ids(self._encode_word(word)) for word in words])
+
+    def encode(self, texts: pa.Array) -> Ragged:
+        return self._cache.tokens(Words.cut(texts, _CUTS))
+
+    def _encode_word(self, word: str) -> list[int]:
+        if len(word) <= _LONGEST_RUN:
+            return self._library.encode_ordinary(word)
+        return self._encode_word(word[: len(word) // 2]) + self._encode_word(word[len(word) // 2 :])
+
+
 class BatchTokenizer:
     """Encodes whole texts, with no added special tokens, padding or truncation.
 
@@ -52,8 +81,7 @@ class BatchTokenizer:
         return Ragged(np.frombuffer(b"".join(encoded), "<i4"), bounds_of([len(ids) // 4 for ids in encoded]))
 
     def _encode_text(self, text: str) -> bytes:
-        ids = self._library.encode(text, add_special_tokens=False).ids
-        return struct.pack(f"<{len(ids)}i", *ids)
+        return packed_ids(self._library.encode(text, add_special_tokens=False).ids)
 
     def _encode_words(self, words: list[str]) -> list[bytes]:
         encoded: list[bytes] = []

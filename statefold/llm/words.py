@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import struct
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
@@ -70,7 +71,7 @@ class Words:
 class WordCache:
     """Token ids by word, in flat arrays of bounded size. A full cache starts again from empty.
 
-    ``encode`` turns a list of unseen words into their ids, as little-endian 32-bit bytes.
+    ``encode`` turns a list of unseen words into their ``packed_ids``.
     """
 
     def __init__(self, encode: Callable[[list[str]], list[bytes]], max_bytes: int = 40 << 20):
@@ -96,6 +97,11 @@ class WordCache:
         self._row_in_slot = np.zeros(self._max_bytes // 8, np.int32)
 
 
+def packed_ids(ids: list[int]) -> bytes:
+    """Ids as little-endian 32-bit numbers."""
+    return struct.pack(f"<{len(ids)}i", *ids)
+
+
 def split_at_white_space(texts: pa.Array) -> tuple[pa.Array, np.ndarray]:
     """All words of ``texts``, and where each text's words begin. White space is U+0009 to U+000D and U+0020."""
     offsets, data = buffers(texts)
