@@ -61,7 +61,7 @@ def with_joined(
     joined = skew_join(frame.select(F.struct("*").alias("_row"), *named(keys)), findings, list(keys), "left")
     added = results(row)
     own = {name.lower() if name.lower() in added else name: row[name] for name in frame.columns}
-    return joined.select(*named(own | dict(added)))
+    return joined.select(row, *named(added)).select(*named(own | {name: F.col(name) for name in added}))
 
 
 def partitions_for_input(frame: DataFrame) -> int:

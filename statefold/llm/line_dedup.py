@@ -18,6 +18,7 @@ from statefold.plans.checkpoints import store
 from statefold.plans.joins import skew_join
 
 _HASH = ["hash_a", "hash_b"]
+_ENTRY = "hash_a long, hash_b long, n_docs long, keeper long"
 
 
 class LineIndex:
@@ -28,7 +29,7 @@ class LineIndex:
 
     def __init__(self, spark: SparkSession, buckets: int, min_docs: int = 5, folder: str | None = None):
         combine = [F.sum("n_docs").alias("n_docs"), F.max("keeper").alias("keeper")]
-        self.runs = SortedRuns(spark, _HASH, combine, buckets, folder)
+        self.runs = SortedRuns(spark, _ENTRY, _HASH, combine, buckets, folder)
         self._is_frequent = F.col("n_docs") >= min_docs
 
     def add(self, lines: DataFrame) -> None:

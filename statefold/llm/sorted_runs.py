@@ -13,7 +13,7 @@ from statefold.plans.folders import finished_parts, fresh_folder, hadoop_path
 
 
 class SortedRuns:
-    """Runs with one row per key. The levels hold 1, 2, 4 and more batches, and equal ones merge, as in a binary counter.
+    """Runs with one row per key. Levels hold 1, 2, 4 and more batches, and equal ones merge as in a binary counter.
 
     All runs have the same buckets, so Spark joins and merges them bucket by bucket: only a new batch is shuffled.
     The folder ``run=n`` holds the level that ends with batch ``n``. It counts only once it is complete, so an
@@ -27,9 +27,16 @@ class SortedRuns:
     """
 
     def __init__(
-        self, spark: SparkSession, keys: Sequence[str], combine: Sequence[Column], buckets: int, folder: str | None
+        self,
+        spark: SparkSession,
+        schema: str,
+        keys: Sequence[str],
+        combine: Sequence[Column],
+        buckets: int,
+        folder: str | None,
     ):
-        self._spark, self._keys, self._combine, self._buckets = spark, list(keys), list(combine), buckets
+        self._spark, self._schema, self._buckets = spark, schema, buckets
+        self._keys, self._combine = list(keys), list(combine)
         self._is_temporary, self._folder = folder is None, folder or fresh_folder(spark, "runs")
         self.batches = last = max(finished_parts(spark, self._folder, "run"), default=0)
         self._runs: dict[int, DataFrame] = {}
@@ -88,7 +95,7 @@ class SortedRuns:
             return self._spark.table(name)
 
     def _open(self, path: str) -> DataFrame:
-        columns, keys = self._spark.read.parquet(path).schema.toDDL(), ", ".join(self._keys)
+        columns, keys = self._schema, ", ".join(self._keys)
         with self._table_name() as name:
             layout = f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self._buckets} BUCKETS"
             self._spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {{path}}", path=path)

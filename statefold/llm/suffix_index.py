@@ -26,6 +26,7 @@ from statefold.plans.checkpoints import Snapshot, store, union_all
 # Scratch arrays of this many items stay in the processor's cache.
 _BLOCK = 1 << 15
 _ANCHORS = "doc_key long, text_hash long, offset int, head binary, start int, windows int, copies int, context_hash long"
+_ENTRY = "head binary, n_suffixes long, doc_key long, offset int"
 
 
 class SuffixIndex:
@@ -42,7 +43,7 @@ class SuffixIndex:
             F.min("doc_key").alias("doc_key"),
             F.min_by("offset", "doc_key").alias("offset"),
         ]
-        self.runs = SortedRuns(spark, ["head"], self._combine, buckets, folder)
+        self.runs = SortedRuns(spark, _ENTRY, ["head"], self._combine, buckets, folder)
 
     def add(self, docs: DataFrame) -> Snapshot:
         """Index a batch, and return the ``head_hash`` of its suffixes that match another, in it or in an earlier one."""
