@@ -83,7 +83,9 @@ class SortedRuns:
             self._delete(self._folder)
 
     def _merged(self, runs: list[DataFrame]) -> DataFrame:
-        return union_all(runs).groupBy(*self._keys).agg(*self._combine)
+        # Spark 4.1 plans a union of bare scans as bucket by bucket, but runs it so only if it reads rows and not
+        # column batches. The filter removes nothing and sees to that.
+        return union_all([run.dropna(subset=self._keys) for run in runs]).groupBy(*self._keys).agg(*self._combine)
 
     def _path(self, last_batch: int) -> str:
         return f"{self._folder}/run={last_batch}"
