@@ -21,8 +21,9 @@ from statefold.plans.folders import fresh_folder, hadoop_path
 
 Columns = Mapping[str, Any]
 
-# The text that a task works on at a time. Its scratch arrays are some ten times as large.
-CHUNK_BYTES = 4 << 20
+# The text that a task works on at a time. Its scratch arrays are some thirty times as large.
+CHUNK_BYTES = 2 << 20
+_GROUPED_ROWS_PER_CALL = 512
 
 _shipping = threading.Lock()
 _shipped_to: set[str] = set()
@@ -64,7 +65,7 @@ def map_groups(
 
     def whole_groups(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         pending: list[pa.RecordBatch] = []
-        for batch in batches:
+        for batch in _sliced(batches, _GROUPED_ROWS_PER_CALL):
             if last_start := int(_group_bounds(batch, keys)[-2]):
                 yield transform(pa.Table.from_batches([*pending, batch[:last_start]]).combine_chunks())
                 pending = []
@@ -82,9 +83,8 @@ def groups_of(table: pa.Table, keys: Sequence[str]) -> Iterator[slice]:
 
 def rows_of(batches: Iterable[pa.RecordBatch]) -> Iterator[dict[str, Any]]:
     """The rows as dictionaries, converted a few at a time."""
-    for batch in batches:
-        for start in range(0, batch.num_rows, 256):
-            yield from batch.slice(start, 256).to_pylist()
+    for batch in _sliced(batches, 256):
+        yield from batch.to_pylist()
 
 
 def in_batches(rows: Iterable[dict[str, Any]], size: int = 1024) -> Iterator[Columns]:
@@ -99,6 +99,10 @@ def in_batches(rows: Iterable[dict[str, Any]], size: int = 1024) -> Iterator[Col
         yield {name: [row[name] for row in pending] for name in pending[0]}
 
 
+def _sliced(batches: Iterable[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    return (batch.slice(start, rows) for batch in batches for start in range(0, batch.num_rows, rows))
+
+
 def _group_bounds(rows: pa.Table | pa.RecordBatch, keys: Sequence[str]):
     return run_bounds(*(rows[key].to_numpy(zero_copy_only=False) for key in keys))
 
