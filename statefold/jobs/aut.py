@@ -15,7 +15,7 @@ from statefold.model import Lts
 from statefold.operators.reduction import minimize, renumber_states
 from statefold.plans.checkpoints import materialize
 from statefold.plans.concurrency import run_together
-from statefold.sources.aut import FILE, AutLibrary, read_aut, read_aut_text
+from statefold.sources.aut import FILE, AutLibrary, read_aut, read_aut_file, read_aut_text
 from statefold.sources.sinks import KEEP, REPLACE, OutputFolder, aut_lines
 
 
@@ -51,11 +51,7 @@ def bisimulate_aut_file(
     ``path`` is a file, or a folder of part files. Raises ``InvalidAutError`` before writing anything
     if the text is not valid.
     """
-    text = read_aut_text(spark, path, folder_per_model=True)
-    library = read_aut(text.lines, text.names)
-    library.require_one_valid_file()
-    family = library.models if reduce else library.lts
-    lts = Lts(family.states.drop(*FILE), family.transitions.drop(*FILE))
+    lts = read_aut_file(spark, path, every_state=not reduce)
     return _bisimulate(lts, OutputFolder(output, mode, single_file), reduce)
 
 
@@ -78,7 +74,7 @@ def load_aut(spark: SparkSession, source: str | DataFrame, output: str, *, mode:
     The other files are listed in ``rejected``, and their lines kept in ``quarantine``.
     """
     folder = OutputFolder(output, mode)
-    library = _open(spark, source, folder)
+    library = _open(spark, source, folder, numbered=True)
     stored = folder.write_tables(
         headers=library.valid,
         states=library.declared_states(),
@@ -89,12 +85,12 @@ def load_aut(spark: SparkSession, source: str | DataFrame, output: str, *, mode:
     return stored["edges"]
 
 
-def _open(spark: SparkSession, source: str | DataFrame, folder: OutputFolder) -> AutLibrary:
-    """Read ``source``. For text files, the table ``files`` records which path got which id."""
+def _open(spark: SparkSession, source: str | DataFrame, folder: OutputFolder, numbered: bool = False) -> AutLibrary:
+    """Read ``source``. For text files, ``files`` records which path got which id, and ``skipped`` what was not read."""
     if isinstance(source, DataFrame):
         return read_aut(source)
-    text = read_aut_text(spark, source)
-    folder.write_table("files", text.names)
+    text = read_aut_text(spark, source, numbered=numbered)
+    folder.write_tables(files=text.names, skipped=text.skipped)
     return read_aut(text.lines, text.names)
 
 

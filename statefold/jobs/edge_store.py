@@ -11,6 +11,7 @@ from statefold.model import Lts
 from statefold.operators.changes import EDGE, check_changes, deciding_changes
 from statefold.plans.checkpoints import materialize, temporary_snapshots
 from statefold.plans.concurrency import run_together
+from statefold.plans.joins import narrowed
 from statefold.sources.tables import OK
 from statefold.sources.versioned import AppendTable, UpsertTable
 
@@ -60,7 +61,7 @@ class EdgeStore:
         checked = materialize(check_changes(changes.distinct(), states)).frame
         decided = deciding_changes(checked)
         stored = (
-            self._edges.read(before=version)
+            narrowed(self._edges.read(before=version), checked, "src")
             .join(decided, EDGE, "left_semi")
             .selectExpr(*EDGE, "was_present", "struct(changed_at, change_id) AS stored")
         )

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from statefold.functions.aut_syntax import has_line_break
 from statefold.model import Lts
 from statefold.operators.bisimulation import strong_bisimulation
-from statefold.operators.blocks import block_members, quotient_edges
+from statefold.operators.blocks import block_members, merge_edges
 from statefold.operators.labels import encode_labels, label_dictionary
 from statefold.operators.reduction import Reduction, renumber_states
 from statefold.plans.checkpoints import materialize
@@ -43,8 +43,7 @@ def reduce_tables(transitions: DataFrame, states: DataFrame, output: OutputFolde
     edges, quarantine = _sort_out(materialize(audit_transitions(transitions, states), bulk=True).frame)
     lts = Lts(standard_states(states), edges)
     partition = strong_bisimulation(lts)
-    members = partition.join(lts.states.select("state", "is_initial"), "state")
-    reduced = Reduction(members, quotient_edges(lts, partition), lts.scope)
+    reduced = Reduction(lts, partition, merge_edges(edges, partition))
     stored = output.write_tables(
         states=reduced.system.states, edges=reduced.edges, blocks=partition, quarantine=quarantine
     )
@@ -58,7 +57,7 @@ def export_aut(lts: Lts, output: OutputFolder) -> DataFrame:
     holds a line break, which the format cannot express.
     """
     numbered = renumber_states(lts.with_rows(lts.rows.where(~has_line_break())))
-    lines = materialize(aut_lines(numbered), bulk=True).frame
+    lines = aut_lines(numbered)
     run_together(
         lts.spark,
         partial(output.write_aut, lines),

@@ -30,12 +30,17 @@ class Lts:
             State ids are local to a scope, and operators treat each system alone.
         may_dangle: Whether ``rows`` may have ends that are not in ``states``. An operator that joins
             both ends to the states anyway reads ``rows``, and so saves the two joins of ``transitions``.
+        starts: ``scope..., state``, if each system has one initial state that is known without reading ``states``.
+        stand_ins: ``scope..., state, n_unlisted`` for isolated states that stand for so many more, which
+            ``states`` leaves out.
     """
 
     states: DataFrame
     rows: DataFrame
     scope: tuple[str, ...] = ()
     may_dangle: bool = False
+    starts: DataFrame | None = None
+    stand_ins: DataFrame | None = None
 
     def __post_init__(self) -> None:
         # Operators rely on these columns in this order.
@@ -57,7 +62,7 @@ class Lts:
 
     @property
     def initial_states(self) -> DataFrame:
-        return self.states.where("is_initial").select(*self.key("state"))
+        return self.states.where("is_initial").select(*self.key("state")) if self.starts is None else self.starts
 
     def key(self, *columns: str) -> list[str]:
         """The scope columns followed by ``columns``."""
@@ -73,15 +78,12 @@ class Lts:
 
     def materialized(self) -> Lts:
         """The same system with its transitions computed once, for plans that read them repeatedly."""
-        return Lts(self.states, materialize(self.transitions, bulk=True).frame, self.scope)
+        return replace(self, rows=materialize(self.transitions, bulk=True).frame, may_dangle=False)
 
     def only(self, systems: DataFrame) -> Lts:
         """The members of a family whose scope values occur in ``systems``."""
-        return replace(
-            self,
-            states=skew_join(self.states, systems, self.scope, "left_semi"),
-            rows=skew_join(self.rows, systems, self.scope, "left_semi"),
-        )
+        tables = {name: frame for name, frame in vars(self).items() if isinstance(frame, DataFrame)}
+        return replace(self, **{name: skew_join(rows, systems, self.scope, "left_semi") for name, rows in tables.items()})
 
     def require_single(self) -> None:
         """Guard an operator that would otherwise confuse the equal state ids of different systems."""

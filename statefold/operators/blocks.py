@@ -26,7 +26,9 @@ def blocks_by(states: DataFrame, value: Column | str, scope: Sequence[str] = (),
 
 def initial_partition(lts: Lts) -> DataFrame:
     """All states of each system in one block."""
-    return blocks_by(lts.states.select(*lts.key("state")), F.isnull("state"), lts.scope)
+    states = lts.states.select(*lts.key("state"))
+    names = states.groupBy(*lts.scope).agg(F.min("state").alias("block"))
+    return skew_join(states, names, lts.scope) if lts.scope else states.withColumn("block", names.scalar())
 
 
 def block_sizes(partition: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -40,10 +42,7 @@ def block_count(partition: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
 
 
 def block_members(partition: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """``scope..., block, part, n_states, members``: the states in ascending order, joined by commas.
-
-    ``part`` is 0 unless a block has more members than one text value can hold.
-    """
+    """``scope..., block, n_states, members``: the states in ascending order, joined by commas."""
     lists = ordered_list(partition, [*scope, "block"], ["state"], F.col("state"), ", ")
     return lists.withColumnsRenamed({"n_items": "n_states", "items": "members"})
 
@@ -73,7 +72,12 @@ def successor_blocks(lts: Lts, partition: DataFrame) -> DataFrame:
 
 def quotient_edges(lts: Lts, partition: DataFrame) -> DataFrame:
     """``scope..., src, label, dst, n_merged``: the edges between blocks, and how many edges each stands for."""
-    merged = rename_ends(lts.rows.distinct(), partition, "block", lts.scope)
+    return merge_edges(lts.rows.distinct(), partition, lts.scope)
+
+
+def merge_edges(edges: DataFrame, partition: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+    """``quotient_edges`` for edges that are known to be distinct."""
+    merged = rename_ends(edges, partition, "block", scope)
     return merged.groupBy(*merged.columns).agg(F.count("*").alias("n_merged"))
 
 

@@ -7,9 +7,10 @@ from dataclasses import dataclass
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statefold.model import Lts, attach
+from statefold.model import TAU, Lts, attach
 from statefold.operators.bisimulation import strong_bisimulation
 from statefold.operators.reduction import minimize, reduce_by
+from statefold.operators.silent import SilentSteps
 from statefold.plans.checkpoints import materialize
 from statefold.plans.joins import skew_join
 from statefold.plans.ordering import number_rows
@@ -56,6 +57,16 @@ def compare_models(models: Lts, requests: DataFrame) -> DataFrame:
     return compared.select(*requests.columns, F.expr("left_start = right_start AS equivalent"))
 
 
+def compare_models_weakly(models: Lts, requests: DataFrame, internal: str = TAU) -> DataFrame:
+    """Add ``weak`` and ``branching``: whether the two files are so bisimilar, null unless both are ``models``."""
+    pooled = minimize(models).system.side_by_side().materialized()
+    silent = SilentSteps(pooled, internal)
+    for name, classes in (("weak", silent.weak_classes()), ("branching", silent.branching_classes())):
+        compared = Behaviours(pooled, classes).with_starts(requests)
+        requests = compared.select(*requests.columns, F.expr(f"left_start = right_start AS {name}"))
+    return requests
+
+
 def equivalent_model_groups(models: Lts) -> DataFrame:
     """``file_id, representative, n_files``: the smallest model that behaves the same, and how many do."""
     starts = materialize(Behaviours.of(models).starts).frame

@@ -10,7 +10,7 @@ from statefold.operators.reduction import Reduction, minimize, renumber_states
 from statefold.plans.checkpoints import materialize
 from statefold.plans.frontier import explore
 from statefold.plans.joins import skew_join
-from statefold.plans.placement import Lookup
+from statefold.plans.placement import Frontier, Lookup
 
 COUPLE = ("left_file", "right_file")
 
@@ -33,23 +33,21 @@ def compose(models: Lts, requests: DataFrame, internal: str = TAU) -> Lts:
         [*COUPLE, "label", "right"],
     )
 
-    def steps(pairs: DataFrame) -> DataFrame:
-        movers = pairs.selectExpr("*", "stack(2, true, left, false, right) AS (on_left, src)")
-        return (
-            answers.join(leads.join(movers), "left")
-            .where("NOT shared OR answer IS NOT NULL")
-            .selectExpr(
-                *COUPLE,
-                "depth",
-                "struct(left, right) AS src",
-                "label",
-                "struct(if(on_left, dst, left) AS left, if(on_left, coalesce(answer, right), dst) AS right) AS dst",
-            )
+    def steps(pairs: Frontier) -> Frontier:
+        movers = pairs.then(lambda rows: rows.selectExpr("*", "stack(2, true, left, false, right) AS (on_left, src)"), 2)
+        answered = movers.join(leads).join(answers, "left")
+        return answered.select(
+            *COUPLE,
+            "depth",
+            "struct(left, right) AS src",
+            "label",
+            "struct(if(on_left, dst, left) AS left, if(on_left, coalesce(answer, right), dst) AS right) AS dst",
+            where="NOT shared OR answer IS NOT NULL",
         )
 
-    reached = explore(starts, lambda pairs: steps(pairs).select(*COUPLE, "dst.*", "depth"), leads.rows)
-    states = reached.selectExpr(*COUPLE, "struct(left, right) AS state", "depth = 0 AS is_initial")
-    return Lts(states, steps(reached).drop("depth"), COUPLE)
+    reached = explore(starts, lambda pairs: steps(pairs).select(*COUPLE, "dst.*", "depth"))
+    states = reached.frame.selectExpr(*COUPLE, "struct(left, right) AS state", "depth = 0 AS is_initial")
+    return Lts(states, steps(reached).frame, COUPLE)
 
 
 def compose_reduced(models: Lts, requests: DataFrame, internal: str = TAU) -> Reduction:

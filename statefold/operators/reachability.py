@@ -73,24 +73,33 @@ def initial_distances(lts: Lts) -> DataFrame:
 def reachable_part(lts: Lts) -> Lts:
     """The system without the states that no initial state leads to."""
     reached = materialize(lts.states.join(initial_distances(lts), lts.key("state"), "left_semi")).frame
-    return replace(lts, states=reached).with_rows(attach(lts.rows, "src", reached, lts.scope, "left_semi"))
+    return replace(lts, states=reached, stand_ins=None).with_rows(attach(lts.rows, "src", reached, lts.scope, "left_semi"))
 
 
 def deadlock_traces(lts: Lts) -> DataFrame:
     """One shortest path into each reachable deadlock: ``deadlock, step_no, n_steps, src, label, dst``."""
     lts.require_single()
     distances = materialize(initial_distances(lts)).frame
+    ends = deadlocks(lts).join(distances, "state").selectExpr("state AS deadlock", "distance AS n_steps", "state")
+    steps = shortest_paths(ends, shortest_path_tree(lts, distances))
+    return steps.select("deadlock", "step_no", "n_steps", "src", "label", "dst")
+
+
+def shortest_path_tree(lts: Lts, distances: DataFrame) -> DataFrame:
+    """``state, step_no, src, label``: the last edge of one shortest path into each state at a positive distance."""
     ranked = attach(attach(lts.rows, "src", distances, before="distance"), "dst", distances, step_no="distance")
-    last_edges = materialize(
+    return materialize(
         ranked.where("step_no = before + 1")
         .groupBy(F.col("dst").alias("state"), "step_no")
         .agg(F.min(F.struct("src", "label")).alias("edge"))
         .select("state", "step_no", "edge.*")
     ).frame
-    ends = deadlocks(lts).join(distances, "state").selectExpr("state AS deadlock", "distance AS n_steps", "state")
-    visited = follow(ends, last_edges.selectExpr("state", "src AS next"))
-    steps = attach(visited, "state", last_edges, step_no="step_no", src="src", label="label")
-    return steps.selectExpr("deadlock", "step_no", "n_steps", "src", "label", "state AS dst")
+
+
+def shortest_paths(ends: DataFrame, tree: DataFrame) -> DataFrame:
+    """Replace each row's ``state`` by the ``step_no, src, label, dst`` of all steps of the ``tree`` that lead to it."""
+    visited = follow(ends, tree.selectExpr("state", "src AS next")).drop("hops")
+    return attach(visited, "state", tree, step_no="step_no", src="src", label="label").withColumnRenamed("state", "dst")
 
 
 def termination_check(lts: Lts, goals: DataFrame) -> DataFrame:

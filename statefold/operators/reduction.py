@@ -14,7 +14,7 @@ from statefold.model import SINK, SINK_LABEL, Lts, attach, rename_ends
 from statefold.operators.bisimulation import strong_bisimulation
 from statefold.operators.blocks import successor_blocks
 from statefold.operators.deadlocks import deadlocks
-from statefold.plans.checkpoints import materialize
+from statefold.plans.checkpoints import materialize, temporary_snapshots
 from statefold.plans.ordering import number_rows
 from statefold.plans.packing import SizeSplit
 
@@ -24,29 +24,40 @@ class Reduction:
     """The bisimilarity classes of a system and the edges between them.
 
     Attributes:
-        members: ``scope..., state, block, is_initial`` for every original state.
+        original: The system that was reduced.
+        partition: ``scope..., state, block`` for each of its states.
         edges: The distinct ``scope..., src, label, dst`` with blocks for ends.
     """
 
-    members: DataFrame
+    original: Lts
+    partition: DataFrame
     edges: DataFrame
-    scope: tuple[str, ...]
 
     @property
-    def partition(self) -> DataFrame:
-        return self.members.drop("is_initial")
+    def scope(self) -> tuple[str, ...]:
+        return self.original.scope
+
+    @property
+    def members(self) -> DataFrame:
+        """The partition with each state's ``is_initial``."""
+        marked = attach(self.partition, "state", self.original.initial_states, self.scope, "left", is_initial="true")
+        return marked.fillna({"is_initial": False})
 
     @property
     def system(self) -> Lts:
         """One state per block, initial if any member is, with the block's size as ``n_states``."""
-        states = self.members.groupBy(*self.scope, F.col("block").alias("state")).agg(
-            F.bool_or("is_initial").alias("is_initial"), F.count("*").alias("n_states")
+        members, size = self.members, F.count("*")
+        if (stand_ins := self.original.stand_ins) is not None:
+            members = attach(members, "state", stand_ins, self.scope, "left", n_unlisted="n_unlisted")
+            size += F.coalesce(F.sum("n_unlisted"), F.lit(0))
+        states = members.groupBy(*self.scope, F.col("block").alias("state")).agg(
+            F.bool_or("is_initial").alias("is_initial"), size.alias("n_states")
         )
         return Lts(states, self.edges, self.scope)
 
     def sizes(self) -> DataFrame:
         """``scope..., n_blocks, n_reduced_edges``."""
-        states = self.members.selectExpr(*self.scope, "state = block AS names_block")
+        states = self.partition.selectExpr(*self.scope, "state = block AS names_block")
         return (
             states.union(self.edges.selectExpr(*self.scope, "NULL"))
             .groupBy(*self.scope)
@@ -59,7 +70,8 @@ class Reduction:
     def partition_with_sink(self) -> DataFrame:
         """The partition plus each system's sink, which joins and names the block of the deadlocks."""
         scope = self.scope
-        marked = attach(self.partition, "block", deadlocks(self.system), scope, "left", sink=f"{SINK}L")
+        stuck = deadlocks(Lts(self.partition.where("state = block").drop("block"), self.edges, scope))
+        marked = attach(self.partition, "block", stuck, scope, "left", sink=f"{SINK}L")
         sinks = self._systems().select(*scope, F.lit(SINK), F.lit(SINK))
         return marked.selectExpr(*scope, "state", "coalesce(sink, block) AS block").union(sinks)
 
@@ -73,7 +85,8 @@ class Reduction:
         return numbered.selectExpr(*scope, "_src AS src", "label", "coalesce(_dst, 0) AS dst").union(loops)
 
     def _systems(self) -> DataFrame:
-        return self.members.groupBy(*self.scope).count()
+        starts = self.original.starts
+        return self.partition.groupBy(*self.scope).count() if starts is None else starts
 
 
 def minimize(lts: Lts, observe: Sequence[Column | str] = ()) -> Reduction:
@@ -87,31 +100,32 @@ def minimize(lts: Lts, observe: Sequence[Column | str] = ()) -> Reduction:
     """
     if observe or not lts.scope:
         return reduce_by(lts, strong_bisimulation(lts, observe))
-    rows = lts.states.selectExpr(*lts.scope, "state AS src", "is_initial").unionByName(
-        lts.transitions, allowMissingColumns=True
-    )
+    rows = lts.states.selectExpr(*lts.scope, "state AS src").unionByName(lts.transitions, allowMissingColumns=True)
     split = SizeSplit.of(rows, lts.scope)
     solved = materialize(split.solve_small(rows, partial(minimize_pack, scope=lts.scope), rows.schema)).frame
-    members = solved.where("label IS NULL").selectExpr(*lts.scope, "src AS state", "dst AS block", "is_initial")
+    partition = solved.where("label IS NULL").selectExpr(*lts.scope, "src AS state", "dst AS block")
     edges = solved.where("label IS NOT NULL").select(*lts.key("src", "label", "dst"))
     if split.large_groups is not None:
         large = lts.only(split.large_groups)
         reduced = reduce_by(large, strong_bisimulation(large))
-        members, edges = members.unionByName(reduced.members), edges.unionByName(reduced.edges)
-    return Reduction(members, edges, lts.scope)
+        partition, edges = partition.unionByName(reduced.partition), edges.unionByName(reduced.edges)
+    return Reduction(lts, partition, edges)
 
 
 def reduce_by(lts: Lts, partition: DataFrame) -> Reduction:
     """Merge the blocks of a bisimulation. Their states move alike, so only the one that names each is read."""
     leading = attach(lts.rows, "src", partition.where("state = block"), lts.scope, "left_semi")
     edges = successor_blocks(Lts(lts.states, leading, lts.scope), partition).withColumnRenamed("dst_block", "dst")
-    members = partition.join(lts.states.select(*lts.key("state", "is_initial")), lts.key("state"))
-    return Reduction(members, materialize(edges.distinct()).frame, lts.scope)
+    return Reduction(lts, partition, materialize(edges.distinct()).frame)
 
 
 def renumber_states(lts: Lts) -> Lts:
     """Number each system's states from 0 by ascending id. The old id stays as ``old_state``."""
-    numbered = materialize(number_rows(lts.states, ["state"], "_number", within=lts.scope)).frame
+    if lts.scope:
+        with temporary_snapshots() as scratch:
+            numbered = scratch.keep(materialize(number_rows(lts.states, ["state"], "_number", lts.scope))).frame
+    else:
+        numbered = number_rows(lts.states, ["state"], "_number")
     return Lts(
         numbered.withColumnsRenamed({"state": "old_state", "_number": "state"}),
         rename_ends(lts.rows, numbered, "_number", lts.scope),

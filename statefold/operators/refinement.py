@@ -22,8 +22,8 @@ from pyspark.sql import functions as F
 from statefold.functions.digests import digest, empty_digest, fraction_digits, nullable_digest
 from statefold.model import Lts, attach
 from statefold.operators.blocks import with_move_digest
-from statefold.plans.checkpoints import Snapshot, materialize
-from statefold.plans.routing import STRIDE, Routes
+from statefold.plans.checkpoints import Snapshot, materialize, temporary_snapshots
+from statefold.plans.routing import Routes
 from statefold.plans.sizing import partitions_for, partitions_if_small
 
 
@@ -68,7 +68,7 @@ def refine(
     lts: Lts,
     start: DataFrame | None = None,
     *,
-    stride: int = STRIDE,
+    stride: int | None = None,
     max_rounds: int | None = None,
     stop_when_stable: bool = True,
     by_share: bool = False,
@@ -78,16 +78,17 @@ def refine(
 
     Args:
         start: The signatures to refine, by default one block.
+        stride: By default as ``Routes`` advises for a system of this size.
         by_share: Make the share of a state's edges that give a move part of the move.
         keep: Keep every yielded round readable. Otherwise each is deleted when the next is ready.
     """
-    if stride < 1:
+    if stride is not None and stride < 1:
         raise ValueError(f"stride must be at least 1, got {stride}")
     signatures = initial_signatures(lts) if start is None else start
     with Routes(lts.states, _links(lts, by_share), lts.scope) as routes:
         values = routes.prepare(signatures.select(*lts.key("state"), "signature.*"))
         regroup = _regrouping(routes, by_share)
-        number, latest = 0, None
+        number, latest, stride = 0, None, stride or routes.stride
         while number != max_rounds and not (latest and stop_when_stable and latest.stable):
             rounds = stride if max_rounds is None else min(stride, max_rounds - number)
             for _ in range(rounds):
@@ -100,21 +101,22 @@ def refine(
             yield latest
 
 
-def refine_by(lts: Lts, moves_under: Callable[[DataFrame], DataFrame], rows: int) -> Iterator[Round]:
+def refine_by(lts: Lts, moves_under: Callable[[DataFrame], DataFrame], rows: int | None) -> Iterator[Round]:
     """Like ``refine``, for moves that depend on more than the signature of each edge's target.
 
     Args:
         moves_under: Maps signatures to rows of ``scope..., src`` and the columns that describe a move.
-        rows: About how many rows a round reads.
+        rows: About how many rows a round reads, if that is known.
     """
     signatures, latest = initial_signatures(lts), None
     while not (latest and latest.stable):
-        values = (
-            with_move_digest(signatures, moves_under(signatures), lts.scope)
-            .withColumn("refined", digest("signature", "moves"))
-            .selectExpr(*lts.key("state"), "signature.hi AS old_hi", "signature.lo AS old_lo", "refined.*")
-        )
-        saved = materialize(values, partitions_if_small(lts.spark, rows))
+        with temporary_snapshots() as scratch:
+            values = (
+                with_move_digest(signatures, moves_under(signatures), lts.scope)
+                .withColumn("refined", digest("signature", "moves"))
+                .selectExpr(*lts.key("state"), "signature.hi AS old_hi", "signature.lo AS old_lo", "refined.*")
+            )
+            saved = scratch.keep(materialize(values, None if rows is None else partitions_if_small(lts.spark, rows)))
         if latest:
             latest.saved.discard()
         latest = Round(latest.number + 1 if latest else 1, lts.scope, saved, partitions_for(lts.spark, saved.rows))

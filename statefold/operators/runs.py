@@ -13,14 +13,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statefold.functions.digests import digest, empty_digest, toggle
-from statefold.model import Lts, rename_ends
+from statefold.model import Lts, attach, rename_ends
 from statefold.operators.bisimulation import k_bisimulation
 from statefold.operators.blocks import with_move_digest
 from statefold.plans.checkpoints import materialize, union_all
 from statefold.plans.frontier import unfold
 from statefold.plans.joins import skew_join
 from statefold.plans.ordering import number_rows, running_digest
-from statefold.plans.placement import Lookup
+from statefold.plans.placement import Frontier, Lookup
 
 
 @dataclass(frozen=True)
@@ -123,23 +123,31 @@ def _merge_prefixes(traces: Traces, prefixes: DataFrame) -> DataFrame:
     )
 
 
+def possible_steps(traces: Traces, lts: Lts) -> DataFrame:
+    """``prefix, longer, src, label, dst``: each edge by which a path that spells ``prefix`` can spell ``longer``."""
+    lts.require_single()
+    steps = traces.walks.selectExpr("src AS prefix", "label", "dst AS longer").distinct()
+    logged = skew_join(lts.transitions, traces.steps.select("label").distinct(), ["label"], "left_semi").distinct()
+    tree, edges = Lookup(steps, ["prefix"]), Lookup(logged, ["label", "src"])
+    columns = ["prefix", "longer", "src", "label", "dst"]
+
+    def advance(taken: Frontier) -> Frontier:
+        positions = taken.select("longer AS prefix", "dst AS src").then(lambda rows: rows.distinct())
+        return positions.join(tree).join(edges).select(*columns)
+
+    first_edges = attach(edges.frame, "src", lts.initial_states, how="left_semi")
+    first_steps = skew_join(first_edges, steps.where(F.col("prefix") == empty_digest()), ["label"])
+    return union_all([level.frame for level in unfold(first_steps.select(*columns), advance)])
+
+
 def replay(traces: Traces, lts: Lts) -> DataFrame:
     """Follow every trace through one system, along all branches, from its initial states.
 
     Returns ``run_id, n_steps, n_matched, conforms, n_end_states``: how many steps are possible, and in
     how many states they can end. A prefix is replayed once, however many runs share it.
     """
-    lts.require_single()
-    steps = traces.walks.selectExpr("src AS prefix", "label", "dst AS longer").distinct()
-    logged = skew_join(lts.transitions, traces.steps.select("label").distinct(), ["label"], "left_semi")
-    tree = Lookup(steps, ["prefix"])
-    edges = Lookup(logged.withColumnRenamed("src", "state").distinct(), ["label", "state"])
-
-    def advance(attempts: DataFrame) -> DataFrame:
-        return tree.join(edges.join(attempts).selectExpr("longer AS prefix", "dst AS state").distinct(), "left")
-
-    start = tree.join(lts.initial_states.select(empty_digest().alias("prefix"), "state"), "left")
-    positions = union_all([level.frame for level in unfold(start, advance, tree.rows + edges.rows)])
+    ends = possible_steps(traces, lts).selectExpr("longer AS prefix", "dst AS state")
+    positions = ends.union(lts.initial_states.select(empty_digest(), "state"))
     possible = positions.groupBy("prefix").agg(F.count_distinct("state").alias("count"))
     visits = traces.walks.selectExpr("dst AS prefix", "run_id", "step_no", "n_steps").union(
         traces.runs.select(empty_digest(), "run_id", F.lit(0), "n_steps")

@@ -12,7 +12,7 @@ from statefold.operators.reachability import attractor, backward_routes
 from statefold.plans.checkpoints import materialize
 from statefold.plans.frontier import explore
 from statefold.plans.joins import skew_join
-from statefold.plans.placement import Lookup
+from statefold.plans.placement import Frontier, Lookup
 
 
 def simulates(lts: Lts, questions: DataFrame) -> DataFrame:
@@ -25,22 +25,23 @@ def simulates(lts: Lts, questions: DataFrame) -> DataFrame:
     leads = Lookup(lts.edges.toDF("leader", "label", "next_leader"), ["leader"])
     answers = Lookup(lts.edges.toDF("follower", "label", "next_follower"), ["label", "follower"])
 
-    def successors(pairs: DataFrame) -> DataFrame:
-        played = answers.join(leads.join(pairs)).where("next_leader != next_follower")
-        return played.selectExpr("next_leader AS leader", "next_follower AS follower", "depth")
+    def successors(pairs: Frontier) -> Frontier:
+        played = pairs.join(leads).join(answers).select("next_leader AS leader", "next_follower AS follower", "depth")
+        return played.select("*", where="leader != follower")
 
     asked = questions.select("leader", "follower").distinct()
-    pairs = explore(asked.where("leader != follower"), successors, leads.rows)
+    pairs = explore(asked.where("leader != follower"), successors)
 
     pair, challenge = digest("leader", "follower"), digest("next_leader", "label", "follower")
-    led = leads.join(pairs)
-    challenges = materialize(led.select("next_leader", "label", "follower").distinct()).frame
+    led = pairs.join(leads).save().frame
+    challenges = materialize(led.select("next_leader", "label", "follower").distinct())
     outcome = digest("next_leader", "next_follower")
-    replies = materialize(answers.join(challenges).select(challenge.alias("src"), outcome.alias("dst"))).frame
+    answered = Frontier.of(challenges).join(answers).frame
+    replies = materialize(answered.select(challenge.alias("src"), outcome.alias("dst"))).frame
     # A pair is lost with one lost challenge, and a challenge once all its replies are lost.
     needs = materialize(
-        pairs.select(pair.alias("state"), F.lit(1).alias("need"))
-        .union(challenges.select(challenge, F.lit(0)))
+        pairs.frame.select(pair.alias("state"), F.lit(1).alias("need"))
+        .union(challenges.frame.select(challenge, F.lit(0)))
         .union(replies.select("src", F.lit(1)))
         .groupBy("state")
         .agg(F.sum("need").alias("need"))

@@ -2,20 +2,14 @@
 
 from __future__ import annotations
 
-from collections.abc import Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statefold.model import Lts
 from statefold.operators.bisimulation import signature_history
-from statefold.plans.checkpoints import materialize
 
 # A sketch keeps the 2^14 smallest hashes: exact below that, and with a standard error of 0.8% above.
 _SKETCH_BITS = 14
-_COUNTERS_PER_SHARE = 4
 
 
 def approx_label_profile(transitions: DataFrame) -> DataFrame:
@@ -41,39 +35,11 @@ def approx_block_counts(lts: Lts, n_rounds: int) -> DataFrame:
 def frequent_targets(transitions: DataFrame, one_in: int = 1000) -> DataFrame:
     """``state, est_rows, total_rows`` for the targets of at least one in ``one_in`` rows.
 
-    Each task keeps a Misra-Gries summary of a fixed number of counters. An estimate is never too high,
-    and too low by at most a quarter of the reporting limit. No frequent state is missed, and none
-    below three quarters of the limit is reported.
+    The counts are exact. Each task adds up its own rows first, so a frequent target is shuffled once per task.
     """
-    n_counters = _COUNTERS_PER_SHARE * one_in
-
-    def summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        counters = pa.table({"state": pa.array([], pa.int64()), "n": pa.array([], pa.int64())})
-        n_rows = undercount = 0
-        for batch in batches:
-            n_rows += batch.num_rows
-            seen = pa.table(pc.value_counts(batch["dst"]).flatten(), names=["state", "n"])
-            summed = pa.concat_tables([counters, seen]).group_by("state", use_threads=False).aggregate([("n", "sum")])
-            summed = summed.sort_by([("n_sum", "descending")])
-            cut = summed["n_sum"][n_counters].as_py() if len(summed) > n_counters else 0
-            undercount += cut
-            lowered = pa.table({"state": summed["state"], "n": pc.subtract(summed["n_sum"], cut)})
-            counters = lowered.filter(pc.greater(lowered["n"], 0))
-        totals = pa.table({"n_rows": [n_rows], "undercount": [undercount]})
-        yield from pa.concat_tables([counters, totals], promote_options="default").to_batches()
-
-    summaries = materialize(
-        transitions.select("dst").mapInArrow(summarise, "state bigint, n bigint, n_rows bigint, undercount bigint"),
-        bulk=True,
-        n_rows=F.sum("n_rows"),
-        undercount=F.sum("undercount"),
-    )
-    total, undercount = (F.lit(summaries.metrics[name]).cast("long") for name in ("n_rows", "undercount"))
-    return (
-        summaries.frame.groupBy("state")
-        .agg(F.sum("n").alias("est_rows"), total.alias("total_rows"))
-        .where((F.col("est_rows") + undercount) * one_in >= total)
-    )
+    total = transitions.agg(F.count("*")).scalar()
+    counts = transitions.groupBy(F.col("dst").alias("state")).agg(F.count("*").alias("est_rows"))
+    return counts.withColumn("total_rows", total).where(F.col("est_rows") * one_in >= F.col("total_rows"))
 
 
 def _distinct_estimate(column: str) -> Column:

@@ -18,10 +18,9 @@ from statefold.operators.comparison import Behaviours
 from statefold.operators.reachability import reachable_part
 from statefold.operators.reduction import Reduction, minimize, renumber_states
 from statefold.plans.checkpoints import materialize
-from statefold.plans.frontier import explore
+from statefold.plans.frontier import Visited, explore
 from statefold.plans.joins import skew_join
-from statefold.plans.placement import Lookup
-from statefold.plans.sizing import partitions_if_small
+from statefold.plans.placement import Frontier, Lookup
 
 _QUESTION = ["left_start", "right_start"]
 _POSITION = [*_QUESTION, "left", "subset"]
@@ -32,20 +31,19 @@ def determinize(lts: Lts) -> Lts:
     edges = Lookup(lts.transitions.withColumnRenamed("src", "state"), lts.key("state"))
     step = lts.key("subset", "label")
 
-    def targets(members: DataFrame) -> DataFrame:
-        return edges.join(members).selectExpr(*step, "depth", "dst AS state").distinct()
+    def targets(members: Frontier) -> Frontier:
+        return members.join(edges).select(*step, "depth", "dst AS state").then(lambda rows: rows.distinct())
 
-    def successors(members: DataFrame) -> DataFrame:
-        reached = targets(members)
+    def as_members(reached: DataFrame) -> DataFrame:
         named = skew_join(reached, _name_sets(reached, step), step)
         return named.selectExpr(*lts.scope, "name AS subset", "state", "depth")
 
     initial = lts.states.where("is_initial").select(*lts.key("state", "is_initial"))
     start = skew_join(initial, _name_sets(initial, lts.key("is_initial")), lts.key("is_initial"))
-    members = explore(start.selectExpr(*lts.scope, "name AS subset", "state"), successors, edges.rows)
+    members = explore(start.selectExpr(*lts.scope, "name AS subset", "state"), lambda rows: targets(rows).then(as_members))
     return Lts(
-        members.selectExpr(*lts.scope, "subset AS state", "depth = 0 AS is_initial").distinct(),
-        _name_sets(targets(members), step).selectExpr(*lts.scope, "subset AS src", "label", "name AS dst"),
+        members.frame.selectExpr(*lts.scope, "subset AS state", "depth = 0 AS is_initial").distinct(),
+        _name_sets(targets(members).frame, step).selectExpr(*lts.scope, "subset AS src", "label", "name AS dst"),
         lts.scope,
     )
 
@@ -95,26 +93,21 @@ def shortest_missing_traces(lts: Lts, questions: DataFrame) -> DataFrame:
         "left_start AS left",
         "subset",
         "right_start AS state",
-        "true AS fresh",
         "array()::array<string> AS trace",
     )
-    fresh = F.count_if("fresh")
-    seen = materialize(start, fresh=fresh)
-    while seen.metrics["fresh"]:
-        failed = seen.frame.where("state IS NULL").select(*_QUESTION)
-        frontier = skew_join(seen.frame.where("fresh"), failed, _QUESTION, "left_anti")
-        first_visits = (
-            seen.frame.withColumn("fresh", F.lit(False))
-            .union(_next_positions(answers.join(leads.join(frontier), "left")))
-            .groupBy(*_POSITION, "state")
-            .agg(F.expr("min(struct(fresh, trace)) AS first"))
-            .select(*_POSITION, "state", "first.*")
-        )
-        superseded = seen
-        seen = materialize(first_visits, partitions_if_small(lts.spark, seen.rows + leads.rows), fresh=fresh)
-        superseded.discard()
+
+    def undecided(rows: DataFrame) -> DataFrame:
+        return skew_join(rows, rows.where("state IS NULL").select(*_QUESTION), _QUESTION, "left_anti")
+
+    def step(positions: Frontier) -> Frontier:
+        return positions.then(undecided).join(leads).join(answers, "left").then(_next_positions)
+
+    level = materialize(start)
+    visited = Visited(level, [*_POSITION, "state"])
+    while level.rows:
+        level = visited.advance(level, step)
     return (
-        seen.frame.where("state IS NULL")
+        visited.everything.frame.where("state IS NULL")
         .groupBy(*_QUESTION)
         .agg(F.min("trace").alias("trace"))
         .selectExpr(*_QUESTION, "bigint(size(trace)) AS n_steps", r"array_join(trace, '\n') AS counterexample")
@@ -133,7 +126,8 @@ def _next_positions(moved: DataFrame) -> DataFrame:
     return (
         skew_join(targets, sets.where("NOT holds_left"), step)
         .where("state IS NOT NULL OR is_empty")
-        .selectExpr(*_QUESTION, "next_left", "name", "state", "true", "array_append(trace, label)")
+        .groupBy(*_QUESTION, F.col("next_left").alias("left"), F.col("name").alias("subset"), "state")
+        .agg(F.expr("min(array_append(trace, label)) AS trace"))
     )
 
 

@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
+import re
 import tempfile
 import uuid
+from collections.abc import Iterable
 
 from pyspark.sql import SparkSession
 
@@ -38,6 +40,15 @@ def hadoop_path(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
+def hidden_files(spark: SparkSession, folders: Iterable[str], suffix: str) -> list[str]:
+    """The files in ``folders`` that end with ``suffix`` and that Spark's readers pass over because of their name."""
+    found = set()
+    for folder in folders:
+        file_system, pattern = hadoop_path(spark, re.sub(r"[][{}*?\\]", r"\\\g<0>", folder) + f"/[_.]*{suffix}")
+        found |= {status.getPath().toString() for status in file_system.globStatus(pattern) or []}
+    return sorted(found)
+
+
 def finished_parts(spark: SparkSession, folder: str, name: str) -> list[int]:
     """The ascending numbers ``n`` for which a Spark write to ``folder/name=n`` ran to its end."""
     file_system, pattern = hadoop_path(spark, f"{folder}/{name}=*/_SUCCESS")

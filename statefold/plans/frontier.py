@@ -2,44 +2,86 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statefold.plans.checkpoints import Snapshot, materialize, union_all
+from statefold.plans.checkpoints import Snapshot, materialize, temporary_snapshots, union_all
 from statefold.plans.joins import skew_join
-from statefold.plans.sizing import partitions_if_small
+from statefold.plans.placement import Frontier
+from statefold.plans.sizing import partitions_for, partitions_if_small, rows_per_task
 
+Step = Callable[[Frontier], Frontier]
 
-def explore(seeds: DataFrame, successors: Callable[[DataFrame], DataFrame], fixed_rows: int) -> DataFrame:
-    """All distinct rows that ``successors`` leads to from ``seeds``, each with its least ``depth``.
+_RUNS_PER_TIER = 8
+
+
+class Visited:
+    """The rows that a search has found. A level writes only its new rows.
+
+    Several levels are merged into one run, and several runs again. However deep the search, a row is thus
+    rewritten only a logarithmic number of times, and a plan reads a logarithmic number of checkpoints.
+    """
 
-    Each row is expanded once.
+    def __init__(self, first: Snapshot, keys: Sequence[str]):
+        self._keys, self._tiers = list(keys), [[first]]
+
+    @property
+    def everything(self) -> Frontier:
+        runs = [run for tier in self._tiers for run in tier]
+        return Frontier(union_all([run.frame for run in runs]), sum(run.rows for run in runs))
+
+    def advance(self, level: Snapshot, step: Step, **metrics: Column) -> Snapshot:
+        """Take a ``step``, which gives one row per key, and save those with new keys. ``level`` may then be gone."""
+        with temporary_snapshots() as scratch:
+            found, known = step(Frontier.of(level)), self.everything
+            old = known.frame.select(*self._keys)
+            if known.bound > rows_per_task(old.sparkSession):
+                # Once the size of a small level is known, Spark checks the old rows against it without shuffling them.
+                found = Frontier.of(found.save())
+                old = old.join(found.frame, self._keys, "left_semi")
+            new = Frontier(found.frame.join(old, self._keys, "left_anti"), found.bound, found.read + known.bound)
+            saved = scratch.keep(new.save(**metrics))
+        self._merge_full_tiers()
+        self._tiers[0].append(saved)
+        return saved
+
+    def _merge_full_tiers(self) -> None:
+        for number, tier in enumerate(self._tiers):
+            if len(tier) == _RUNS_PER_TIER:
+                if tier is self._tiers[-1]:
+                    self._tiers.append([])
+                rows = union_all([run.frame for run in tier])
+                partitions = partitions_for(rows.sparkSession, sum(run.rows for run in tier))
+                self._tiers[number + 1].append(materialize(rows.repartition(partitions), partitions))
+                while tier:
+                    tier.pop().discard()
+
+
+def explore(seeds: DataFrame, successors: Step) -> Frontier:
+    """All distinct rows that ``successors`` leads to from ``seeds``, each with its least ``depth``.
 
-    Args:
-        successors: Maps rows to rows with the same columns. It passes ``depth`` through unchanged.
-        fixed_rows: The size of the other tables that ``successors`` reads, to size each step.
+    Each row is expanded once. ``successors`` keeps the columns, none of which may be null, and ``depth``.
     """
-    spark, keys = seeds.sparkSession, seeds.columns
-    merged = [F.expr("min(depth) AS depth"), F.expr("min(fresh) AS fresh")]
-    fresh = F.count_if("fresh")
-    seen = materialize(seeds.distinct().selectExpr("*", "0L AS depth", "true AS fresh"), fresh=fresh)
-    while seen.metrics["fresh"]:
-        found = successors(seen.frame.where("fresh").drop("fresh")).selectExpr(*keys, "depth + 1", "true")
-        known = seen.frame.selectExpr(*keys, "depth", "false AS fresh")
-        partitions = partitions_if_small(spark, seen.rows + fixed_rows)
-        superseded, seen = seen, materialize(known.union(found).groupBy(*keys).agg(*merged), partitions, fresh=fresh)
-        superseded.discard()
-    return seen.frame.drop("fresh")
-
-
-def unfold(seeds: DataFrame, successors: Callable[[DataFrame], DataFrame], fixed_rows: int) -> list[Snapshot]:
+    keys = seeds.columns
+
+    def step(rows: Frontier) -> Frontier:
+        return successors(rows).select(*keys, "depth + 1 AS depth").then(lambda found: found.distinct())
+
+    level = materialize(seeds.distinct().selectExpr("*", "0L AS depth"))
+    visited = Visited(level, keys)
+    while level.rows:
+        level = visited.advance(level, step)
+    return visited.everything
+
+
+def unfold(seeds: DataFrame, successors: Step) -> list[Snapshot]:
     """``seeds``, their successors and so on, level by level, until a level is empty. For acyclic graphs."""
     levels = [materialize(seeds)]
     while levels[-1].rows:
-        partitions = partitions_if_small(seeds.sparkSession, levels[-1].rows + fixed_rows)
-        levels.append(materialize(successors(levels[-1].frame), partitions))
+        with temporary_snapshots() as scratch:
+            levels.append(scratch.keep(successors(Frontier.of(levels[-1])).save()))
     return levels
 
 
@@ -69,12 +111,19 @@ def follow(starts: DataFrame, pointers: DataFrame) -> DataFrame:
 
 
 def with_shortcuts(arcs: DataFrame) -> DataFrame:
-    """Acyclic ``src, dst`` arcs, plus jumps of 2, 4, 8 and more of them along one way out of each state.
+    """``src, dst`` arcs, plus jumps of 2, 4, 8 and more of them along one way out of each state.
 
     What reaches what stays the same, but a chain of n arcs can now be crossed in about log n steps.
     """
     one_way_out = arcs.groupBy(F.col("src").alias("state")).agg(F.min("dst").alias("next"))
-    return union_all([arcs, *(level.frame.toDF("src", "dst") for level in unfold(one_way_out, _doubled, 0)[1:])])
+    n_targets = F.approx_count_distinct("next")
+    levels = [materialize(one_way_out, n_targets=n_targets)]
+    # Jumps stop losing targets once all that are left end on cycles.
+    while levels[-1].rows and (len(levels) < 2 or levels[-1].metrics != levels[-2].metrics):
+        partitions = partitions_if_small(arcs.sparkSession, levels[-1].rows)
+        levels.append(materialize(_doubled(levels[-1].frame), partitions, n_targets=n_targets))
+    levels[0].discard()
+    return union_all([arcs, *(level.frame.toDF("src", "dst") for level in levels[1:])])
 
 
 def _doubled(pointers: DataFrame) -> DataFrame:

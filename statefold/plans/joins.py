@@ -11,6 +11,9 @@ from statefold.plans.checkpoints import materialize
 from statefold.plans.sizing import partitions_for, rows_per_task
 
 _ECHO = "_key_echo"
+# Several cells per task even out the chance imbalance of hashing cells to tasks.
+_CELLS_PER_TASK = 4
+_MOST_LISTED_KEYS = 500
 
 
 def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
@@ -26,24 +29,44 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
     return left.withColumn(_ECHO, echo).join(right.withColumn(_ECHO, echo), [*on, _ECHO], how).drop(_ECHO)
 
 
-def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str]) -> DataFrame:
-    """An inner join that is balanced by the size of its output.
+def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
+    """``table`` with a filter that keeps at least the ``key`` values of ``batch``, and that a scan can skip files by."""
+    values = [value for (value,) in batch.select(key).distinct().limit(_MOST_LISTED_KEYS + 1).collect()]
+    if len(values) <= _MOST_LISTED_KEYS:
+        return table.where(F.col(key).isin(values))
+    return table.where(F.col(key).between(*batch.agg(F.min(key), F.max(key)).first()))
+
+
+def many_to_many_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> DataFrame:
+    """An inner or left join that is balanced by the size of its output.
 
     Adaptive execution only sees the inputs, so a key with few rows on each side but a large product
-    stays in one task. Here the products are counted first. A large one is salted into lanes, each with
-    a share of the key's left rows and a copy of its right rows. Both inputs are read twice.
+    stays in one task. Here the products are counted first. A large one is cut into a grid of cells, each
+    with a share of the key's left rows and a share of its right rows. Both inputs are read twice.
     """
+    return counted_join(left, right, on, how)[0]
+
+
+def counted_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "inner") -> tuple[DataFrame, int]:
+    """``many_to_many_join`` and the number of its rows."""
     spark = left.sparkSession
-    counts = left.groupBy(*on).count().toDF(*on, "n_left").join(right.groupBy(*on).count(), list(on))
-    product = F.col("n_left").cast("double") * F.col("count")
-    n_lanes = F.least("n_left", F.ceil(product / rows_per_task(spark)))
-    sizes = materialize(counts.withColumn("_lanes", n_lanes), output=F.sum(product))
-    lanes, address = sizes.frame.select(*on, "_lanes"), [*on, "_lane"]
-    partitions = partitions_for(spark, int(sizes.metrics["output"] or 0))
-
-    def salted(side: DataFrame, lane: Column) -> DataFrame:
-        return skew_join(side, lanes, on).withColumn("_lane", lane).drop("_lanes").repartition(partitions, *address)
-
-    shares = salted(left, F.pmod(F.xxhash64(*left.columns), F.col("_lanes")))
-    copies = salted(right, F.expr("explode(sequence(0L, _lanes - 1))"))
-    return shares.join(copies.hint("merge"), address).drop("_lane")
+    counts = left.groupBy(*on).count().toDF(*on, "n_left").join(right.groupBy(*on).count(), list(on), how)
+    product = F.expr("double(n_left) * coalesce(count, 1)")
+    n_cells = product * _CELLS_PER_TASK / rows_per_task(spark)
+    n_across = F.ceil(F.least(n_cells, F.sqrt(n_cells * product / F.pow("n_left", 2))))
+    grid = {"_across": n_across, "_down": F.ceil(n_cells / n_across)}
+    sizes = materialize(counts.withColumns(grid), output=F.sum(product))
+    n_rows = int(sizes.metrics["output"] or 0)
+    if n_rows <= rows_per_task(spark):
+        sizes.discard()
+        return skew_join(left, right, on, how), n_rows
+    grids, address = sizes.frame.select(*on, *grid), [*on, "_cell"]
+    partitions = partitions_for(spark, n_rows)
+
+    def dealt(side: DataFrame, cells: str) -> DataFrame:
+        drawn = skew_join(side, grids, on).withColumn("_draw", F.xxhash64(*side.columns))
+        return drawn.select(*side.columns, F.expr(f"explode({cells}) AS _cell")).repartition(partitions, *address)
+
+    rows = dealt(left, "sequence(pmod(_draw, _down) * _across, pmod(_draw, _down) * _across + _across - 1)")
+    columns = dealt(right, "sequence(pmod(_draw, _across), _down * _across - 1, _across)")
+    return rows.join(columns.hint("merge"), address, how).drop("_cell"), n_rows

@@ -17,8 +17,8 @@ from statefold.plans.sizing import rows_per_task
 # monotonically_increasing_id keeps the row's position in its partition in the low 33 bits.
 _POSITION_BITS = 33
 
-# Keeps a list of items of up to 50 bytes well below Spark's limit of 2 GiB for one value.
-MAX_ITEMS_PER_LIST = 20_000_000
+# Spark's limit for one value, less some room for the row around it.
+MAX_VALUE_BYTES = 2**31 - 2**20
 
 
 def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str] = ()) -> DataFrame:
@@ -67,34 +67,29 @@ def running_digest(frame: DataFrame, keys: Sequence[str], position: str, item: C
     )
 
 
-def ordered_list(
-    frame: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    item: Column,
-    separator: str,
-    max_items: int = MAX_ITEMS_PER_LIST,
-) -> DataFrame:
-    """``keys..., part, n_items, items``: each group's ``item`` texts, sorted by ``order`` and joined.
+def ordered_list(frame: DataFrame, keys: Sequence[str], order: Sequence[str], item: Column, separator: str) -> DataFrame:
+    """``keys..., n_items, items``: each group's ``item`` texts, sorted by ``order`` and joined.
 
     A group too large for one task is sorted and printed in pieces by many; only the finished pieces
-    meet. ``part`` is 0, unless a list exceeds ``max_items`` and has to continue in further rows.
+    meet. Raises ValueError, naming the group, if they are more than Spark can hold in one value.
     """
 
     def joined(rows: DataFrame, by: Sequence[str], sort: Sequence[str]) -> DataFrame:
         texts = F.sort_array(F.collect_list(F.struct(*sort, "items")))["items"]
         return rows.groupBy(*by).agg(F.sum("n_items").alias("n_items"), F.array_join(texts, separator).alias("items"))
 
+    limit = rows_per_task(frame.sparkSession)
     entries = materialize(frame.select(*keys, *order, item.cast("string").alias("items")), bulk=True)
-    rows = entries.frame.withColumns({"n_items": F.lit(1), "part": F.lit(0).cast("long")})
-    by_part = [*keys, "part"]
-    if entries.rows <= rows_per_task(frame.sparkSession):
-        return joined(rows, by_part, order)
+    rows = entries.frame.withColumn("n_items", F.lit(1))
+    if entries.rows <= limit:
+        return joined(rows, keys, order)
     split = SizeSplit.of(rows, keys)
-    lists = joined(split.small(rows), by_part, order)
+    lists = joined(split.small(rows), keys, order)
     if split.large_groups is None:
         return lists
-    ranked = number_rows(split.large(rows), order, "_rank", within=keys).withColumns(
-        {"part": F.expr(f"_rank DIV {max_items}"), "_piece": F.expr(f"_rank DIV {rows_per_task(frame.sparkSession)}")}
-    )
-    return lists.union(joined(joined(ranked, [*by_part, "_piece"], ["_rank"]), by_part, ["_piece"]))
+    ranked = number_rows(split.large(rows), order, "_rank", within=keys).withColumn("_piece", F.expr(f"_rank DIV {limit}"))
+    pieces = materialize(joined(ranked, [*keys, "_piece"], ["_rank"]), bulk=True).frame
+    sizes = pieces.groupBy(*keys).agg(F.sum(F.octet_length("items") + len(separator.encode())).alias("n_bytes"))
+    if too_long := sizes.where(F.col("n_bytes") > MAX_VALUE_BYTES).first():
+        raise ValueError(f"This list does not fit one text value; keep one row per item instead: {too_long.asDict()}")
+    return lists.union(joined(pieces, keys, ["_piece"]))

@@ -2,15 +2,15 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-from functools import cached_property
+from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statefold.plans.checkpoints import Snapshot, materialize
-from statefold.plans.joins import skew_join
-from statefold.plans.sizing import partitions_for, rows_per_task
+from statefold.plans.joins import counted_join, skew_join
+from statefold.plans.sizing import partitions_for, partitions_if_small, rows_per_task
 
 _LANES_PER_TASK = 8
 _PROBES_PER_LANE = 500
@@ -68,20 +68,59 @@ class Lookup:
     """A table that each step of a search joins with its frontier, where either side may be skewed.
 
     A large table is placed once. A step then shuffles only the rows that its frontier asks for.
+
+    Attributes:
+        fan_out: The most rows that one key has.
     """
 
     def __init__(self, frame: DataFrame, keys: Sequence[str]):
-        self._table, self._keys = materialize(frame), list(keys)
-        self.rows = self._table.rows
-
-    def join(self, frontier: DataFrame, how: str = "inner") -> DataFrame:
-        matches = self._table
-        if self.rows > rows_per_task(frontier.sparkSession):
-            wanted = materialize(frontier.select(*self._keys).distinct(), bulk=True)
-            matches = materialize(self._placed.join(wanted.frame), self._placed.partitions)
-            wanted.discard()
-        return skew_join(frontier, matches.frame, self._keys, how)
-
-    @cached_property
-    def _placed(self) -> Placed:
-        return Placed(self._table, self._keys)
+        table = materialize(frame)
+        self.frame, self.rows, self.keys = table.frame, table.rows, list(keys)
+        self.fan_out = self.frame.groupBy(*keys).count().agg(F.max("count")).first()[0] or 1
+        self._placed = Placed(table, keys) if self.rows > rows_per_task(frame.sparkSession) else None
+
+    def matches(self, frontier: DataFrame) -> DataFrame:
+        """At least the rows whose key occurs in ``frontier``."""
+        if self._placed is None:
+            return self.frame
+        wanted = materialize(frontier.select(*self.keys).distinct(), bulk=True)
+        found = materialize(self._placed.join(wanted.frame), self._placed.partitions)
+        wanted.discard()
+        return found.frame
+
+
+@dataclass(frozen=True)
+class Frontier:
+    """The rows that a step of a search has made so far, with a proven bound on their number.
+
+    Attributes:
+        read: The rows of the tables that were joined on the way.
+    """
+
+    frame: DataFrame
+    bound: int
+    read: int = 0
+
+    @classmethod
+    def of(cls, snapshot: Snapshot) -> Frontier:
+        return cls(snapshot.frame, snapshot.rows)
+
+    def join(self, table: Lookup, how: str = "inner") -> Frontier:
+        """Join with ``table``. If the output might be too much for one task, it is counted and dealt out evenly."""
+        bound, read = self.bound * table.fan_out, self.read + table.rows
+        if table.fan_out == 1 or bound <= rows_per_task(self.frame.sparkSession):
+            return Frontier(skew_join(self.frame, table.matches(self.frame), table.keys, how), bound, read)
+        if self.read:
+            return Frontier.of(self.save()).join(table, how)
+        return Frontier(*counted_join(self.frame, table.matches(self.frame), table.keys, how), read + self.bound)
+
+    def then(self, step: Callable[[DataFrame], DataFrame], growth: int = 1) -> Frontier:
+        """Apply a ``step`` that makes at most ``growth`` rows of one."""
+        return Frontier(step(self.frame), self.bound * growth, self.read)
+
+    def select(self, *expressions: str, where: str = "true") -> Frontier:
+        return self.then(lambda rows: rows.where(where).selectExpr(*expressions))
+
+    def save(self, **metrics: Column) -> Snapshot:
+        """Compute the rows, in as many tasks as their number calls for."""
+        return materialize(self.frame, partitions_if_small(self.frame.sparkSession, self.bound + self.read), **metrics)

@@ -45,6 +45,12 @@ class Routes:
         self._links.stored.frame.unpersist()
         self._links.stored.discard()
 
+    @property
+    def stride(self) -> int:
+        """Steps per job for a loop that sends along every link. Once a step takes several waves of tasks, it is one."""
+        cores = self._links.stored.frame.sparkSession.sparkContext.defaultParallelism
+        return 1 if self.partitions > cores else STRIDE
+
     @cached_property
     def has_hot_receiver(self) -> bool:
         """Whether some state receives more than one task should combine."""

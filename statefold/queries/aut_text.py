@@ -15,7 +15,7 @@ from statefold.sources import aut
 
 def classify_aut(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """Each valid file's groups of identically behaving states, the sink included, also written as text."""
-    return jobs.bisimulate_aut(spark, table(spark, sf_dir, "aut_lines"), output_path(spark, output)).drop("part")
+    return jobs.bisimulate_aut(spark, table(spark, sf_dir, "aut_lines"), output_path(spark, output))
 
 
 def reduce_aut(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:

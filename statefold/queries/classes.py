@@ -11,7 +11,7 @@ from statefold.operators import bisimulation, blocks, distinction, silent, stati
 from statefold.operators.labels import label_dictionary, rewrite_labels
 from statefold.operators.reachability import reachable_part
 from statefold.operators.reduction import minimize
-from statefold.queries.inputs import SYSTEM_CTE, output_folder, output_path, system, table
+from statefold.queries.inputs import SYSTEM_CTE, output_folder, output_path, protocol, system, table
 
 # Every round of the refinement, comparing sets of moves directly, and the final classes.
 _CLASSES_CTE = f"""RECURSIVE {SYSTEM_CTE},
@@ -140,7 +140,7 @@ WITH {_CLASSES_CTE} SELECT src_block AS src, label, dst_block AS dst, count(*) A
 def write_blocks(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
     """The members of each behaviour class, the sink included, also written as text."""
     partition = minimize(system(spark, sf_dir)).partition_with_sink()
-    return jobs.store_block_members(partition, output_folder(spark, output)).drop("part")
+    return jobs.store_block_members(partition, output_folder(spark, output))
 
 
 _WITH_SINK_CTE = f"""{_CLASSES_CTE},
@@ -230,6 +230,11 @@ def branching_bisimulation(spark: SparkSession, sf_dir: str) -> DataFrame:
     return silent.branching_bisimulation(system(spark, sf_dir))
 
 
+def divergence_preserving_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same for the protocol system, but keeping apart the states that can idle in their class for ever."""
+    return silent.divergence_preserving_bisimulation(protocol(spark, sf_dir))
+
+
 def weak_bisimulation(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each state's class as seen by an observer who sees no ``tau`` steps."""
     return silent.weak_bisimulation(system(spark, sf_dir))

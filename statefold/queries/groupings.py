@@ -65,7 +65,7 @@ FROM move_sets m JOIN move_sets leader ON leader.state = m.block GROUP BY m.bloc
 
 def block_members(spark: SparkSession, sf_dir: str, output: str | None = None, single_file: bool = False) -> DataFrame:
     """The states of each block, also written as text."""
-    return store_block_members(_given_blocks(spark, sf_dir), output_folder(spark, output, single_file)).drop("part")
+    return store_block_members(_given_blocks(spark, sf_dir), output_folder(spark, output, single_file))
 
 
 BLOCK_MEMBERS_SQL = f"""

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import logging
+
 from pyspark.sql import DataFrame, SparkSession
 
 from statefold.model import Lts
@@ -20,6 +22,8 @@ SCHEMAS = {
     "transition_changes": "change_id bigint, changed_at timestamp_ntz, op string, src bigint, label string, dst bigint",
     "run_steps": "run_id bigint, step_no int, logged_at timestamp_ntz, label string",
     "action_rules": "rule_id bigint, label string, new_label string",
+    "protocol_states": "state bigint, is_initial boolean",
+    "protocol_transitions": "src bigint, label string, dst bigint",
 }
 
 # Common table expressions that the SQL forms of the queries share.
@@ -73,14 +77,22 @@ def system(spark: SparkSession, sf_dir: str) -> Lts:
     return from_tables(table(spark, sf_dir, "transitions"), table(spark, sf_dir, "states"))
 
 
+def protocol(spark: SparkSession, sf_dir: str) -> Lts:
+    """The protocol system, in which most steps are internal."""
+    return from_tables(table(spark, sf_dir, "protocol_transitions"), table(spark, sf_dir, "protocol_states"))
+
+
 def library(spark: SparkSession, sf_dir: str) -> AutLibrary:
     """The AUT files of ``aut_lines``."""
     return read_aut(table(spark, sf_dir, "aut_lines"))
 
 
 def output_path(spark: SparkSession, output: str | None) -> str:
-    """``output``, or else a new folder inside the shared one."""
-    return output or fresh_folder(spark, "output")
+    """``output``, or else a new folder inside the shared one, whose path is logged."""
+    if not output:
+        output = fresh_folder(spark, "output")
+        logging.getLogger(__name__).warning("No output folder was given; writing to %s", output)
+    return output
 
 
 def output_folder(spark: SparkSession, output: str | None, single_file: bool = False) -> OutputFolder:

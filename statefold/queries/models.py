@@ -29,6 +29,11 @@ def compare_models(spark: SparkSession, sf_dir: str) -> DataFrame:
     return comparison.compare_models(*_requested(spark, sf_dir, "compare"))
 
 
+def compare_models_weakly(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether the two files of each ``compare`` request are weakly, and whether they are branching, bisimilar."""
+    return comparison.compare_models_weakly(*_requested(spark, sf_dir, "compare")).drop(*COUPLE)
+
+
 def simulation_check(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether each file of a ``compare`` request can be mimicked step by step by the other."""
     return simulation.simulation_check(*_requested(spark, sf_dir, "compare")).drop(*COUPLE)

@@ -7,6 +7,7 @@ from pyspark.sql import SparkSession
 RECOMMENDED_SETTINGS = {
     # Delete a checkpoint once no DataFrame refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
+    "spark.checkpoint.compress": "true",
     # Streams without a watermark keep more state than a heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
+from functools import cached_property
+from urllib import parse
 
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession, Window
@@ -11,6 +13,7 @@ from pyspark.sql import functions as F
 from statefold.functions.aut_syntax import EDGE, HEADER, MALFORMED, line_fields, line_shape, unquote
 from statefold.model import SINK, Lts, ends_of
 from statefold.plans.checkpoints import Snapshot, materialize
+from statefold.plans.folders import hidden_files
 from statefold.plans.joins import skew_join
 from statefold.plans.ordering import number_rows
 from statefold.plans.sizing import partitions_for, rows_per_task
@@ -33,6 +36,9 @@ _TALLIES = {
 }
 TALLY_SCHEMA = ", ".join(f"{name} bigint" for name in ("file_id", *_TALLIES)) + ", status string"
 
+# Edge lines name at most two states each, so a file's first isolated state is always below this number.
+_LISTED_STATES = "2 * n_edge_lines + 1024"
+
 
 class InvalidAutError(ValueError):
     """The input of a job that needs valid AUT is not valid."""
@@ -40,28 +46,44 @@ class InvalidAutError(ValueError):
 
 @dataclass(frozen=True)
 class AutText:
-    """Text files as tables: ``lines`` has ``file_id, line_no, line_text`` and ``names`` has ``file_id, file_name``."""
+    """Text files as tables.
+
+    Attributes:
+        lines: ``file_id, line_no, line_text``.
+        names: ``file_id, file_name``.
+        skipped: The ``file_name`` of ``.aut`` files that Spark cannot read, as their names start with ``_`` or ``.``.
+    """
 
     lines: DataFrame
     names: DataFrame
+    skipped: DataFrame
 
 
-def read_aut_text(spark: SparkSession, path: str, folder_per_model: bool = False) -> AutText:
+def read_aut_text(spark: SparkSession, path: str, folder_per_model: bool = False, numbered: bool = True) -> AutText:
     """Read a file, a folder tree or a glob, with large files split between tasks.
 
     Files are numbered from 0 in the order of their paths.
 
     Args:
         folder_per_model: Treat the part files of each folder, in name order, as one AUT text.
+        numbered: Work out ``line_no``, which takes a stored copy of the text. Otherwise it is null.
     """
 
     def name_of(path_column: str) -> Column:
-        uri = F.regexp_replace(path_column, ":///", ":/")
+        uri = F.url_decode(F.replace(F.regexp_replace(path_column, ":///", ":/"), F.lit("+"), F.lit("%2B")))
         return (F.regexp_replace(uri, "/[^/]*$", "") if folder_per_model else uri).alias("file_name")
 
+    def listed(paths: list[str]) -> DataFrame:
+        return spark.createDataFrame(pa.table({"file_name": pa.array(paths, pa.string())}))
+
     text = spark.read.text(path, recursiveFileLookup=True)
-    listed = spark.createDataFrame(pa.table({"path": pa.array(text.inputFiles(), pa.string())}))
-    names = number_rows(listed.select(name_of("path")).distinct(), ["file_name"], "file_id")
+    files = text.inputFiles()
+    skipped = listed(hidden_files(spark, {path, *(parse.unquote(file.rpartition("/")[0]) for file in files)}, ".aut"))
+    names = number_rows(listed(files).select(name_of("file_name")).distinct(), ["file_name"], "file_id")
+    names = names.select("file_id", "file_name")
+    if not numbered:
+        lines = skew_join(text.select(name_of("_metadata.file_path"), "value"), names, ["file_name"])
+        return AutText(lines.selectExpr("file_id", "bigint(NULL) AS line_no", "value AS line_text"), names, skipped)
     located = text.select(
         name_of("_metadata.file_path"),
         F.col("_metadata.file_name").alias("part"),
@@ -81,7 +103,7 @@ def read_aut_text(spark: SparkSession, path: str, folder_per_model: bool = False
         .join(names, "file_name")
     ).frame
     lines = raw.join(shifts, split).selectExpr("file_id", "position + shift AS line_no", "line_text")
-    return AutText(lines, names.select("file_id", "file_name"))
+    return AutText(lines, names, skipped)
 
 
 def parse_lines(lines: DataFrame) -> DataFrame:
@@ -132,7 +154,7 @@ def merge_tallies(tallies: DataFrame) -> DataFrame:
 
 def _file_status() -> Column:
     return (
-        F.when(F.col("n_lines") == 0, "empty")
+        F.when(F.coalesce("n_lines", F.lit(0)) == 0, "empty")
         .when(F.col("n_headers") != 1, "bad_header")
         .when(F.col("n_malformed") > 0, "malformed")
         .when(F.greatest("initial", "max_state") >= F.col("n_states"), "out_of_range")
@@ -178,37 +200,70 @@ class AutLibrary:
     def rejected_lines(self) -> DataFrame:
         return skew_join(self.lines, self.rejected, FILE)
 
-    @property
+    @cached_property
     def lts(self) -> Lts:
         """The valid files as a family of systems, with every declared state."""
-        return Lts(self.declared_states(), self.edge_lines.drop("line_no"), FILE)
+        return self._family(self.declared_states())
 
-    @property
+    @cached_property
     def models(self) -> Lts:
-        """The same behaviours and block names as ``lts``, for operators that do not list states.
+        """The same behaviours, block names and block sizes as ``lts``, for operators that do not list states.
 
-        One header can declare billions of isolated states. They are all bisimilar to the first, so
-        where there are very many, that and a few more stand for the rest.
+        One header can declare billions of isolated states, which are all bisimilar. Those far beyond what
+        the file's edge lines could name are left out, but for the first, which carries their count.
         """
         if not self.tallies.metrics["n_sparse"]:
             return self.lts
-        # So few edges cannot mention this many states, hence the first isolated one is among them.
-        limits = self.valid.selectExpr("file_id", "initial", "least(n_states, 2 * n_edge_lines + 1) AS n_states")
+        limits = self.valid.withColumn("limit", F.expr(f"least(n_states, {_LISTED_STATES})"))
+        sparse = limits.where("limit < n_states")
         named = ends_of(self.edge_lines, FILE).union(self.valid.select("file_id", "initial")).distinct()
-        beyond = skew_join(named, limits, FILE).where("state >= n_states")
-        states = _list_states(limits, 0, 2 * self.tallies.metrics["n_lines"]).union(_flag_initial(beyond))
-        return Lts(states, self.edge_lines.drop("line_no"), FILE)
+        beyond = materialize(skew_join(named, sparse, FILE).where("state >= limit")).frame
+        # The first unnamed state is the limit itself or follows a named one.
+        stand_ins = materialize(
+            beyond.selectExpr("file_id", "state + 1 AS state", "-1 AS n_unlisted")
+            .union(sparse.selectExpr("file_id", "limit", "n_states - limit - 1"))
+            .join(beyond.selectExpr("file_id", "state", "true AS is_named"), ["file_id", "state"], "left")
+            .groupBy("file_id")
+            .agg(F.expr("min(if(is_named, NULL, state)) AS state"), F.sum("n_unlisted").alias("n_unlisted"))
+            .where("n_unlisted >= 0")
+        ).frame
+        near = _list_states(limits.withColumn("n_states", F.col("limit")), 0, self.tallies.metrics["n_listed"])
+        states = near.union(_flag_initial(beyond)).union(stand_ins.selectExpr("file_id", "state", "false"))
+        return self._family(states, stand_ins)
 
     def declared_states(self, with_sink: bool = False) -> DataFrame:
         """``file_id, state, is_initial`` for all states of the valid files."""
         return _list_states(self.valid, SINK if with_sink else 0, int(self.tallies.metrics["n_states"] or 0))
 
-    def require_one_valid_file(self) -> None:
-        """Raise ``InvalidAutError`` unless the library is a single valid file."""
-        if self.tallies.rows != 1:
-            raise InvalidAutError(f"Expected one AUT text, found {self.tallies.rows}")
-        if (status := self.statuses.first().status) != OK:
-            raise InvalidAutError(f"The input is not valid AUT: {status}")
+    def _family(self, states: DataFrame, stand_ins: DataFrame | None = None) -> Lts:
+        starts = self.valid.selectExpr("file_id", "initial AS state")
+        return Lts(states, self.edge_lines, FILE, starts=starts, stand_ins=stand_ins)
+
+
+def read_aut_file(spark: SparkSession, path: str, every_state: bool = True) -> Lts:
+    """The system in one AUT text, a file or a folder of part files. Raises ``InvalidAutError`` if it is not valid.
+
+    One pass parses the text, checks it and stores its edges.
+
+    Args:
+        every_state: Otherwise a vast number of isolated states is cut short, as by ``AutLibrary.models``.
+    """
+    lines = spark.read.text(path, recursiveFileLookup=True).toDF("line_text")
+    totals = {name: merge(F.expr(value)) for name, (value, merge) in _TALLIES.items()}
+    parsed = materialize(parse_lines(lines).drop("line_text"), bulk=True, **totals)
+    figures = [F.lit(value).cast("long").alias(name) for name, value in parsed.metrics.items()]
+    tally = spark.sql("VALUES (0)").select(*figures)
+    status, is_sparse = tally.select(_file_status(), F.expr(f"n_states > {_LISTED_STATES}")).first()
+    if status != OK:
+        raise InvalidAutError(f"The input is not valid AUT: {status}")
+    edges, starts = parsed.frame.where(F.col("kind") == EDGE), tally.selectExpr("initial AS state")
+    if is_sparse and not every_state:
+        as_file = {"file_id": F.lit(0), "status": F.lit(OK)}
+        family = AutLibrary(lines, _measured(tally.withColumns(as_file)), edges.withColumns(as_file)).models
+        return Lts(family.states.drop(*FILE), edges, starts=starts, stand_ins=family.stand_ins.drop(*FILE))
+    n_states, initial = parsed.metrics["n_states"], parsed.metrics["initial"]
+    states = spark.range(n_states, numPartitions=partitions_for(spark, n_states))
+    return Lts(states.selectExpr("id AS state", f"id = {initial} AS is_initial"), edges, starts=starts)
 
 
 def read_aut(lines: DataFrame, expected: DataFrame | None = None) -> AutLibrary:
@@ -219,24 +274,33 @@ def read_aut(lines: DataFrame, expected: DataFrame | None = None) -> AutLibrary:
     """
     parsed = materialize(parse_lines(lines).drop("line_text"), bulk=True).frame
     tallied = parsed if expected is None else parsed.unionByName(expected.select("file_id"), allowMissingColumns=True)
-    tallies = materialize(
-        tally_files(tallied),
-        n_lines=F.sum("n_lines"),
-        n_states=F.expr(f"sum(double(n_states) * int({_IS_VALID}))"),
-        n_sparse=F.expr(f"count_if({_IS_VALID} AND n_states - 2 * n_edge_lines > {rows_per_task(lines.sparkSession)})"),
-    )
+    tallies = _measured(tally_files(tallied))
     edge_lines = parsed.where(F.col("kind") == EDGE).select("file_id", "line_no", "src", "label", "dst")
     return AutLibrary(lines, tallies, skew_join(edge_lines, tallies.frame.where(_IS_VALID), FILE, "left_semi"))
 
 
+def _measured(tallies: DataFrame) -> Snapshot:
+    return materialize(
+        tallies,
+        n_states=F.expr(f"sum(double(n_states) * int({_IS_VALID}))"),
+        n_listed=F.expr(f"sum(least(n_states, {_LISTED_STATES}) * int({_IS_VALID}))"),
+        n_sparse=F.expr(f"count_if({_IS_VALID} AND n_states > {_LISTED_STATES})"),
+    )
+
+
 def _list_states(headers: DataFrame, first: int, total: int) -> DataFrame:
-    """Each file's states from ``first`` to below ``n_states``, about ``total`` in all, in task-sized ranges."""
+    """Each file's states from ``first`` to below ``n_states``, about ``total`` in all, in task-sized ranges.
+
+    The planner takes generated rows to be as few as the headers, and would broadcast any number of them.
+    So unless they are counted to be few, they are stored, which gives them their true size.
+    """
     step = rows_per_task(headers.sparkSession)
-    return _flag_initial(
+    states = _flag_initial(
         headers.withColumn("start", F.expr(f"explode(sequence({first}L, n_states - 1, {step}))"))
         .repartition(partitions_for(headers.sparkSession, total), "file_id", "start")
         .withColumn("state", F.expr(f"explode(sequence(start, least(start + {step}, n_states) - 1))"))
     )
+    return states if total <= step else materialize(states).frame
 
 
 def _flag_initial(states: DataFrame) -> DataFrame:

@@ -45,12 +45,8 @@ class OutputFolder:
         return dict(zip(frames, run_together(spark, *writes)))
 
     def write_blocks(self, members: DataFrame, tags: Sequence[str] = ()) -> None:
-        """Write the result of ``block_members`` to ``blocks``, one line per block.
-
-        A list too long for one value continues on further lines that start with ``+block:``.
-        """
-        marker = F.when(F.col("part") > 0, F.format_string("+%d:", "block"))
-        self._write_lines("blocks", members, F.concat_ws(" ", marker, "members"), tags)
+        """Write the result of ``block_members`` to ``blocks``, one line per block."""
+        self._write_lines("blocks", members, F.col("members"), tags)
 
     def write_reduced(self, edges: DataFrame, tags: Sequence[str] = ()) -> None:
         """Write edges to ``reduced`` as ``(src,label,dst)`` lines, with no header and no quotes."""
@@ -61,23 +57,27 @@ class OutputFolder:
 
         A text too long for one task is cut into part files that read in name order.
         """
-        spark = lines.sparkSession
-        sizes = materialize(lines.groupBy(*scope).count(), n_lines=F.sum("count"))
-        n_lines = sizes.metrics["n_lines"] or 0
-        sized = skew_join(lines, sizes.frame, scope) if scope else lines.withColumn("count", F.lit(n_lines))
-        n_pieces = F.lit(1) if self.single_file else F.ceil(F.col("count") / rows_per_task(spark))
-        piece = F.when(F.col("is_header"), 0).otherwise(F.pmod(F.xxhash64("line_text"), n_pieces))
+        if self.single_file and not scope:
+            ordered = lines.repartition(1).sortWithinPartitions(F.desc("is_header"))
+        else:
+            ordered = self._in_pieces(lines, scope).sortWithinPartitions(*scope, "piece", F.desc("is_header"))
         (
-            sized.withColumn("piece", piece)
-            .repartitionByRange(partitions_for(spark, n_lines), *scope, "piece")
-            .sortWithinPartitions(*scope, "piece", F.desc("is_header"))
-            .select(*scope, "line_text")
+            ordered.select(*scope, "line_text")
             .write.mode(self.mode)
             .option("partitionOverwriteMode", "static")
             .partitionBy(*scope)
             .text(f"{self.path}/aut")
         )
 
+    def _in_pieces(self, lines: DataFrame, scope: Sequence[str]) -> DataFrame:
+        spark = lines.sparkSession
+        sizes = materialize(lines.groupBy(*scope).count(), n_lines=F.sum("count"))
+        n_lines = sizes.metrics["n_lines"] or 0
+        sized = skew_join(lines, sizes.frame, scope) if scope else lines.withColumn("count", F.lit(n_lines))
+        n_pieces = F.lit(1) if self.single_file else F.ceil(F.col("count") / rows_per_task(spark))
+        piece = F.when(F.col("is_header"), 0).otherwise(F.pmod(F.xxhash64("line_text"), n_pieces))
+        return sized.withColumn("piece", piece).repartitionByRange(partitions_for(spark, n_lines), *scope, "piece")
+
     def _write_lines(self, name: str, frame: DataFrame, text: Column, tags: Sequence[str]) -> None:
         """One line of ``text`` per row, after the row's ``tags`` columns and a tab each."""
         lines = frame.select(F.concat_ws("\t", *tags, text))

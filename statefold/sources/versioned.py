@@ -56,6 +56,7 @@ class UpsertTable:
 
     Versions count from 0 without gaps. A version stores only its own rows, except that every
     ``compact_every``-th stores the whole table, so a read never merges more versions than that.
+    A whole version is sorted by key, so a read of a few keys skips most of it.
     Versions before the latest whole one are no longer read, and their owner may expire them.
     """
 
@@ -64,8 +65,9 @@ class UpsertTable:
     compact_every: int = 16
 
     def upsert(self, version: int, rows: DataFrame) -> None:
-        if version and version % self.compact_every == 0:
-            rows = self._overlay(self.read(before=version), rows)
+        if version % self.compact_every == 0:
+            rows = self._overlay(self.read(before=version), rows) if version else rows
+            rows = rows.repartitionByRange(*self.key).sortWithinPartitions(*self.key)
         self.log.append(version, rows)
 
     def read(self, before: int | None = None) -> DataFrame:

@@ -80,6 +80,22 @@ def branching_classes(states, edges):
     return refinements(states, moves)[-1]
 
 
+def divergence_classes(states, edges):
+    """Each state's block, and whether it can take inert steps for ever, straight from the definition."""
+    out, reach_under = outgoing(edges), {}
+
+    def moves(state, blocks):
+        if id(blocks) not in reach_under:
+            reach_under[id(blocks)] = internal_reach(states, [e for e in edges if blocks[e[0]] == blocks[e[2]]])
+        reach = reach_under[id(blocks)]
+        steps = [(via, label, dst) for via in reach[state] for label, dst in out[via]]
+        loops = {None for via, label, dst in steps if label == "tau" and via in reach[dst]}
+        return {(label, blocks[dst]) for _, label, dst in steps} - {("tau", blocks[state])} | loops
+
+    history = refinements(states, moves)
+    return {state: (block, None in moves(state, history[-1])) for state, block in history[-1].items()}
+
+
 def weak_steps(states, edges):
     out, reach = outgoing(edges), internal_reach(states, edges)
     silent = {(state, "tau", other) for state in states for other in reach[state]}

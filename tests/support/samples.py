@@ -152,6 +152,9 @@ def _system_tables(rng):
         "transition_changes": changes + changes[:6],
         "run_steps": rng.sample(steps, len(steps)),
         "action_rules": rules,
+        "protocol_states": [(state, False) for state in ids],
+        "protocol_transitions": [(src, "tau" if label == "b" else label, dst) for src, label, dst in rows]
+        + [(ids[-1], "tau", ids[-1]), (ids[-2], "diverges", ids[-2]), (1, "tau", 1)],
     }
 
 

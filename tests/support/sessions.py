@@ -2,10 +2,13 @@
 
 from __future__ import annotations
 
+import re
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from unittest.mock import patch
 
+from statefold.plans import checkpoints
 from statefold.plans.sizing import ROWS_PER_TASK_SETTING
 
 
@@ -35,6 +38,39 @@ def plan_of(frame):
     return printed.getvalue()
 
 
+@contextmanager
+def inspecting_snapshots(inspect):
+    """Call ``inspect(plan, snapshot)`` for every snapshot made inside the block, with the plan as it was executed."""
+    observed, snapshot, frames = checkpoints._observed, checkpoints._snapshot, {}
+
+    def remember(*arguments):
+        frame, observation = observed(*arguments)
+        frames[observation] = frame
+        return frame, observation
+
+    def report(saved, observation, files):
+        made = snapshot(saved, observation, files)
+        inspect(frames.pop(observation)._jdf.queryExecution().executedPlan().toString(), made)
+        return made
+
+    with patch.multiple(checkpoints, _observed=remember, _snapshot=report):
+        yield
+
+
+def assert_scalable(plan, _=None):
+    assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), plan
+
+
+def assert_generated_states_stay_put(plan, _=None):
+    """The planner cannot know how many states a header generates, so it must not broadcast them unmeasured."""
+    above = []
+    for indent, node in re.findall(r"^([ :+-]*)(.*)$", plan, re.MULTILINE):
+        above = [*(entry for entry in above if entry[0] < len(indent)), (len(indent), node)]
+        if "Generate explode(sequence(start" in node:
+            exchanges = [name for _, name in above if "Exchange" in name]
+            assert not exchanges or "Broadcast" not in exchanges[-1], plan
+
+
 def part_files(folder):
     return sorted(Path(folder).glob("part-*"))
 

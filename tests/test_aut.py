@@ -8,13 +8,21 @@ from statefold import InvalidAutError, bisimulate_aut, bisimulate_aut_file, read
 from statefold.cli import main
 from statefold.jobs.aut import load_aut
 from statefold.jobs.tables import export_aut
+from statefold.operators.reduction import minimize
 from statefold.queries.inputs import system, table
-from statefold.sources.aut import parse_lines
+from statefold.sources.aut import parse_lines, read_aut_file
 from statefold.sources.sinks import OutputFolder
 from tests.support import plain
 from tests.support.answers import assert_same_rows
 from tests.support.samples import aut_text, frame, numbered_lines
-from tests.support.sessions import part_files, settings, task_size, text_in
+from tests.support.sessions import (
+    assert_generated_states_stay_put,
+    inspecting_snapshots,
+    part_files,
+    settings,
+    task_size,
+    text_in,
+)
 
 DIAMOND = ["des (0,4,4)", '(0,"a",1)', '(0,"a",2)', '(1,"destroy",3)', '(2,"destroy",3)']
 LINES = [
@@ -66,6 +74,32 @@ def test_reducing_does_not_list_a_vast_number_of_isolated_states(spark, tmp_path
     assert {row.line_text for row in result.collect()} == {"des (1,2,3)", '(0,"a",0)', '(2,"b",1)'}
 
 
+def test_block_sizes_count_the_states_that_are_not_listed(spark, tmp_path):
+    edges, sizes = [(1028, "a", 0), (1029, "a", 0)], [1030, 1031, 2**63 - 1]
+    models = read_aut(frame(spark, numbered_lines([*(aut_text(n, edges) for n in sizes), DIAMOND]), "aut_lines")).models
+    expected = [row for file_id, n in enumerate(sizes) for row in ((file_id, 0, n - 2), (file_id, 1028, 2))]
+    blocks = minimize(models).system.states.drop("is_initial").collect()
+    assert_same_rows(blocks, [*expected, (3, 0, 1), (3, 1, 2), (3, 3, 1)])
+
+    alone = read_aut_file(spark, write_file(tmp_path / "vast.aut", aut_text(sizes[2], edges)), every_state=False)
+    assert_same_rows(minimize(alone).system.states.collect(), [(0, True, sizes[2] - 2), (1028, False, 2)])
+
+
+@pytest.mark.parametrize("reduce", [False, True])
+@pytest.mark.parametrize("job", [bisimulate_aut, bisimulate_aut_file])
+def test_a_large_file_is_neither_broadcast_nor_stored_as_raw_text(spark, tmp_path, job, reduce):
+    def inspect(plan, snapshot):
+        assert_generated_states_stay_put(plan)
+        assert "line_text" not in snapshot.frame.columns
+
+    path = write_file(tmp_path / "star.aut", aut_text(300, [(state, "a", 0) for state in range(1, 300)]))
+    with task_size(spark, 200), inspecting_snapshots(inspect):
+        job(spark, path, str(tmp_path / "out"), reduce=reduce)
+    expected = ["(0,dead,0)", "(1,a,0)"] if reduce else ["-1, 0", ", ".join(map(str, range(1, 300)))]
+    lines = text_in(tmp_path / "out" / ("reduced" if reduce else "blocks"))
+    assert sorted(line.removeprefix("0\t") for line in lines) == expected
+
+
 def test_line_numbers_hold_when_files_are_split_between_tasks(spark, tmp_path):
     files = [aut_text(500, [(state, "a", 0) for state in range(500)]), DIAMOND]
     for name, lines in zip(("a b%20+.aut", "nested/c.aut"), files):
@@ -76,14 +110,16 @@ def test_line_numbers_hold_when_files_are_split_between_tasks(spark, tmp_path):
 
 def test_library_job_traces_lines_to_files_and_a_rerun_replaces_them(spark, tmp_path):
     write_file(tmp_path / "in/a.aut", DIAMOND[1:])
-    write_file(tmp_path / "in/b.aut", DIAMOND)
+    write_file(tmp_path / "in/b +%41.aut", DIAMOND)
+    write_file(tmp_path / "in/_hidden.aut", DIAMOND)
     write_file(tmp_path / "in/c.aut", [])
     out = tmp_path / "out"
     write_file(out / "notes.txt", ["not ours"])
     bisimulate_aut(spark, str(tmp_path / "in"), str(out))
     assert sorted(text_in(out / "blocks")) == ["1\t-1, 3", "1\t0", "1\t1, 2"]
     assert dict(spark.read.parquet(str(out / "rejected")).collect()) == {0: "bad_header", 2: "empty"}
-    assert dict(spark.read.parquet(str(out / "files")).collect())[1].endswith("b.aut")
+    assert dict(spark.read.parquet(str(out / "files")).collect())[1].endswith("/b +%41.aut")
+    assert [row.file_name[-11:] for row in spark.read.parquet(str(out / "skipped")).collect()] == ["_hidden.aut"]
 
     bisimulate_aut(spark, frame(spark, numbered_lines([["des (0,1,1)", "(0,a,0)"]]), "aut_lines"), str(out))
     assert sorted(text_in(out / "blocks")) == ["0\t-1", "0\t0"]

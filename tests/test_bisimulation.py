@@ -7,7 +7,7 @@ import pytest
 from statefold import from_tables, k_bisimulation, minimize, strong_bisimulation
 from statefold.operators.bisimulation import markov_lumping, refinement_trace
 from statefold.operators.components import strong_components
-from statefold.operators.silent import branching_bisimulation, weak_bisimulation
+from statefold.operators.silent import branching_bisimulation, divergence_preserving_bisimulation, weak_bisimulation
 from statefold.plans.routing import Routes
 from tests.support import plain
 from tests.support.answers import assert_same_rows
@@ -57,6 +57,14 @@ def test_random_graphs_against_the_definition(spark, kind, classify, options):
         assert within_graph == plain.classes_by_definition(states, edges, kind)
 
 
+@pytest.mark.parametrize("budget", [0, 1e9])
+def test_divergence_on_random_graphs_against_the_definition(spark, budget):
+    graphs = list(random_graphs(seed=8, count=300, labels=["a", "tau", "tau"], size=5))
+    states, edges = ([item for graph in graphs for item in graph[part]] for part in (0, 1))
+    rows = divergence_preserving_bisimulation(make_lts(spark, states, edges), budget=budget).collect()
+    assert {row.state: row[1:] for row in rows} == plain.divergence_classes(states, edges)
+
+
 def test_a_long_internal_chain_collapses_without_pairing_all_its_states(spark):
     edges = [(state, "tau", state + 1) for state in range(40)] + [(40, "a", 41), (42, "a", 41)]
     with task_size(spark, 100):

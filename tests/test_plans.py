@@ -11,17 +11,18 @@ from pyspark import StorageLevel
 from pyspark.sql import functions as F
 
 from statefold.functions.digests import digest, fraction_digits, nullable_digest
-from statefold.plans.checkpoints import materialize, temporary_snapshots
+from statefold.plans.checkpoints import materialize, store, temporary_snapshots
 from statefold.plans.concurrency import run_together
 from statefold.plans.folders import shared_folder
-from statefold.plans.frontier import follow, with_shortcuts
-from statefold.plans.joins import many_to_many_join, skew_join
+from statefold.plans.frontier import explore, follow, with_shortcuts
+from statefold.plans.joins import many_to_many_join, narrowed, skew_join
 from statefold.plans.ordering import number_rows, ordered_list, running_digest
-from statefold.plans.placement import Lookup, Placed
+from statefold.plans.placement import Frontier, Lookup, Placed
+from statefold.plans.sizing import partitions_for
 from tests.support import plain
 from tests.support.answers import assert_same_rows
 from tests.support.samples import frame
-from tests.support.sessions import plan_of, settings, task_size
+from tests.support.sessions import inspecting_snapshots, plan_of, settings, task_size
 
 
 def skewed(spark, rows):
@@ -94,7 +95,7 @@ def test_placement_spreads_a_hot_key_and_joins_every_row_once(spark):
 def test_lookup_equals_a_join(spark, rows_per_task):
     table, frontier = skewed(spark, 400), frame(spark, [(0, 1), (0, 2), (7, 3), (8, 4)], "key bigint, tag bigint")
     with task_size(spark, rows_per_task):
-        joined = Lookup(table, ["key"]).join(frontier, "left")
+        joined = Frontier(frontier, 4).join(Lookup(table, ["key"]), "left").frame
     assert_same_rows(joined.collect(), frontier.join(table, "key", "left").collect())
 
 
@@ -113,11 +114,40 @@ def test_running_digest_carries_over_between_stretches(spark):
     assert [row.total.lo for row in result] == list(accumulate((row.item.lo for row in result), xor))
 
 
-def test_long_lists_are_built_in_pieces_and_continue_in_further_rows(spark):
+def test_a_long_list_is_built_in_pieces_but_stays_one_row(spark):
     with task_size(spark, 7):
-        lists = ordered_list(skewed(spark, 100), ["key"], ["id"], F.col("id"), " ", max_items=30).collect()
-    hot = [(0, 0, 30, " ".join(map(str, range(0, 60, 2)))), (0, 1, 20, " ".join(map(str, range(60, 100, 2))))]
-    assert_same_rows(lists, hot + [(key, 0, 1, str(key)) for key in range(1, 100, 2)])
+        lists = ordered_list(skewed(spark, 100), ["key"], ["id"], F.col("id"), " ").collect()
+    hot = (0, 50, " ".join(map(str, range(0, 100, 2))))
+    assert_same_rows(lists, [hot, *((key, 1, str(key)) for key in range(1, 100, 2))])
+
+
+def test_a_list_too_long_for_one_value_is_named_in_an_error(spark, monkeypatch):
+    monkeypatch.setattr("statefold.plans.ordering.MAX_VALUE_BYTES", 100)
+    with task_size(spark, 7), pytest.raises(ValueError, match="'key': 0"):
+        ordered_list(skewed(spark, 100), ["key"], ["id"], F.col("id"), " ")
+
+
+def test_partitions_grow_with_the_rows(spark):
+    assert [partitions_for(spark, 10**power) for power in (0, 9, 12)] == [1, 10**3, 10**6]
+
+
+def test_a_search_writes_each_level_only_a_few_times(spark):
+    written = []
+    with inspecting_snapshots(lambda _, snapshot: written.append(snapshot.rows)):
+        found = explore(spark.range(1).toDF("n"), lambda rows: rows.select("(n + 1) % 20 AS n", "depth"))
+    assert sorted(found.frame.collect()) == [(n, n) for n in range(20)] and sum(written) <= 40
+
+
+def test_a_kept_snapshot_outlives_its_block(spark):
+    with temporary_snapshots() as scratch:
+        kept = scratch.keep(store(store(spark.range(4)).frame, total=F.sum("id")))
+    assert kept.frame.count() == kept.rows == 4 and kept.metrics == {"total": 6}
+
+
+@pytest.mark.parametrize("n_keys", [0, 3, 600])
+def test_the_keys_of_a_batch_reach_the_scan(spark, n_keys):
+    table = narrowed(store(spark.range(1000)).frame, spark.range(n_keys), "id")
+    assert table.count() == n_keys and "PushedFilters: []" not in plan_of(table)
 
 
 def test_follow_walks_a_long_chain_into_its_cycle(spark):
@@ -132,6 +162,11 @@ def test_shortcuts_keep_reachability_and_shorten_a_chain(spark):
     assert set(steps) == set(range(50, 201)) and max(steps.values()) <= 8
 
 
+def test_shortcuts_end_on_a_cycle(spark):
+    arcs = with_shortcuts(spark.range(64).selectExpr("id AS src", "if(id = 63, 61, id + 1) AS dst")).collect()
+    assert max(plain.distances([0], plain.grouped(arcs).__getitem__).values()) <= 6
+
+
 def test_fractions_compare_exactly_where_doubles_cannot(spark):
     big = 2**40
     assert (big - 1) / big == big / (big + 1)
