@@ -1,15 +1,18 @@
 """What a run had just done before each of its steps; the input of both learners.
 
 A *symbol* is a marked label, the padding before a run's start, or its end. A *history* is the array of
-the last ``memory`` symbols. A *context* is a suffix of a history, possibly the empty one.
+the last symbols. A *context* is a suffix of a history, possibly the empty one.
 """
 
 from __future__ import annotations
 
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statefold.operators.runs import Traces
+from statefold.plans.checkpoints import materialize, union_all
 from statefold.plans.joins import skew_join
 
 START, END = "^", "$"
@@ -38,6 +41,30 @@ def positions(traces: Traces, memory: int) -> DataFrame:
     )
 
 
+def grown_positions(traces: Traces, worth_extending: Callable[[DataFrame], DataFrame]) -> DataFrame:
+    """Like ``positions``, with no fixed memory: histories double in length for as long as that is worth it.
+
+    Args:
+        worth_extending: Gets all positions with some histories, and returns those ``history`` values that should grow.
+    """
+    position = ["run_id", "step_no"]
+    symbols = traces.steps.selectExpr("run_id", "step_no AS at", f"concat('{_LABEL_MARK}', label) AS earlier").union(
+        traces.runs.selectExpr("run_id", "0L", f"'{START}'")
+    )
+    steps, finished, length = materialize(positions(traces, 2)), [], 2
+    while steps.rows:
+        growing = worth_extending(steps.frame.where(F.col("history")[0] != START)).select("history")
+        growing = materialize(growing).frame
+        finished.append(skew_join(steps.frame, growing, ["history"], "left_anti"))
+        ages = f"explode(sequence(greatest(step_no - {2 * length}, 0), step_no - {length + 1})) AS at"
+        wanted = skew_join(steps.frame, growing, ["history"], "left_semi").selectExpr("*", ages)
+        older = F.sort_array(F.collect_list(F.struct("at", "earlier")))["earlier"]
+        longer = wanted.join(symbols, ["run_id", "at"]).groupBy(*position, "history", "symbol").agg(older.alias("older"))
+        steps = materialize(longer.select(*position, F.concat("older", "history").alias("history"), "symbol"))
+        length *= 2
+    return union_all([steps.frame, *finished])
+
+
 def history_counts(steps: DataFrame) -> DataFrame:
     """``history, symbol, n``: how often each symbol follows each history in the rows of ``positions``."""
     return steps.groupBy("history", "symbol").agg(F.count("*").alias("n"))

@@ -15,8 +15,8 @@ from statefold.plans.frontier import follow
 from statefold.plans.joins import skew_join
 from statefold.plans.ordering import number_rows
 
-# An action counts as likely after a context if it has at least this share there.
-_LIKELY_SHARE = 0.1
+# Very many long contexts are tried, so keeping one must also pay for naming it: as much as this many parameters.
+_NAMING_COST = 2
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,6 @@ class StochasticAutomaton:
 
     contexts: DataFrame
     counts: DataFrame
-    memory: int
 
     @property
     def transitions(self) -> DataFrame:
@@ -48,8 +47,7 @@ class StochasticAutomaton:
         """
         per_symbol = self.counts.groupBy("symbol").agg(F.sum("n").alias("n_overall"))
         overall = materialize(per_symbol, total=F.sum("n_overall"))
-        steps = materialize(histories.positions(traces, self.memory)).frame
-        steps = skew_join(steps, histories.longest_suffix(steps, "history", self.contexts), ["history"], "left")
+        steps = _in_contexts(traces, self.contexts)
         steps = skew_join(steps, self.counts, ["state", "symbol"], "left")
         steps = skew_join(steps, self._totals, ["state"], "left")
         steps = skew_join(steps, overall.frame, ["symbol"], "left")
@@ -71,22 +69,34 @@ class StochasticAutomaton:
         return self.counts.groupBy("state").agg(F.sum("n").alias("total"), F.count("*").alias("n_kinds"))
 
 
-def learn_stochastic_automaton(traces: Traces, memory: int = 2) -> StochasticAutomaton:
+def learn_stochastic_automaton(traces: Traces) -> StochasticAutomaton:
     """Merge the histories whose futures are statistically alike, in two passes.
 
-    First a history forgets older symbols that do not change what comes next. Then each remaining
-    context joins the best attested one that shares a likely action, if their next actions are alike.
-    Both passes decide by the Bayesian information criterion, and neither compares all pairs.
+    First a history forgets older symbols that do not change what comes next. It looks back as far as
+    the uncertainty left about its next action could still pay for a longer context, with no other limit.
+    Then each remaining context joins the best attested one that shares a likely action, if their next
+    actions are alike. Both passes decide by the Bayesian information criterion, and neither compares all pairs.
     """
-    steps = materialize(histories.history_counts(histories.positions(traces, memory)), n=F.sum("n"))
-    parameter_cost = math.log(steps.metrics["n"] or 1) / 2
+    parameter_cost = math.log(traces.runs.agg(F.sum(F.col("n_steps") + 1)).first()[0] or 1) / 2
 
-    kept = _telling_contexts(materialize(histories.context_counts(steps.frame)).frame, parameter_cost)
-    shortened = skew_join(steps.frame, histories.longest_suffix(steps.frame, "history", kept), ["history"])
-    shortened = materialize(shortened).frame
-    counts = materialize(shortened.groupBy("context", "symbol").agg(F.sum("n").alias("n"))).frame
-    merged = skew_join(shortened, _merge_contexts(counts, kept, parameter_cost), ["context"])
-    return _automaton(materialize(merged).frame, memory)
+    def uncertain(steps: DataFrame) -> DataFrame:
+        log_loss = F.expr("sum(n) * ln(sum(n)) - sum(n * ln(n)) AS log_loss")
+        losses = histories.history_counts(steps).groupBy("history").agg(log_loss)
+        return losses.where(F.col("log_loss") > (1 + _NAMING_COST) * parameter_cost)
+
+    seen = histories.context_counts(histories.history_counts(histories.grown_positions(traces, uncertain)))
+    kept = _telling_contexts(materialize(seen).frame, parameter_cost)
+    steps = materialize(_in_contexts(traces, kept).drop("history")).frame
+    counts = materialize(steps.groupBy("context", "symbol").agg(F.count("*").alias("n"))).frame
+    return _automaton(materialize(skew_join(steps, _merge_contexts(counts, kept, parameter_cost), ["context"])).frame)
+
+
+def _in_contexts(traces: Traces, contexts: DataFrame) -> DataFrame:
+    """Each position of the ``traces`` with the row of its longest context, if it has one."""
+    extended = contexts.where("size(context) > 0").selectExpr("slice(context, 2, size(context)) AS tail")
+    extended = materialize(extended.select(F.explode(histories.suffixes("tail")).alias("history")).distinct()).frame
+    steps = materialize(histories.grown_positions(traces, lambda _: extended)).frame
+    return skew_join(steps, histories.longest_suffix(steps, "history", contexts), ["history"], "left")
 
 
 def _telling_contexts(counts: DataFrame, parameter_cost: float) -> DataFrame:
@@ -94,7 +104,7 @@ def _telling_contexts(counts: DataFrame, parameter_cost: float) -> DataFrame:
     seen = counts.select("context").distinct()
     with_shorter = seen.where("size(context) > 0").selectExpr("context", "slice(context, 2, size(context)) AS other")
     return materialize(
-        seen.join(_alike(with_shorter, counts, parameter_cost), "context", "left_anti")
+        seen.join(_alike(with_shorter, counts, parameter_cost, _NAMING_COST), "context", "left_anti")
         .select(F.explode(histories.suffixes("context")).alias("suffix"))
         .select(F.explode(histories.prefixes("suffix")).alias("context"))
         .distinct()
@@ -106,14 +116,18 @@ def _merge_contexts(counts: DataFrame, kept: DataFrame, parameter_cost: float) -
 
     What a context carries forward is its longest suffix that begins a kept context. Only contexts that
     carry the same may merge: their later futures then agree too, and the automaton stays deterministic.
+    An action is likely if it has half the count of the context's likeliest, so every context has one. Candidates
+    share it at about the same probability.
     """
     stems = kept.selectExpr("slice(context, 1, greatest(size(context) - 1, 0)) AS context").distinct()
     carried = histories.longest_suffix(counts.selectExpr("context AS own"), "own", stems).toDF("context", "carried")
-    totals = counts.groupBy("context").agg(F.sum("n").alias("total")).join(carried, "context")
-    likely = materialize(skew_join(counts, totals, ["context"]).where(f"n >= total * {_LIKELY_SHARE}")).frame
+    totals = counts.groupBy("context").agg(F.sum("n").alias("total"), F.max("n").alias("most")).join(carried, "context")
+    scales = F.expr("explode(array(floor(log2(total / n)), floor(log2(total / n)) + 1)) AS scale")
+    likely = materialize(skew_join(counts, totals, ["context"]).where("2 * n >= most").select("*", scales)).frame
 
-    best_attested = likely.groupBy("carried", "symbol").agg(F.expr("max(struct(total, context)).context AS other"))
-    candidates = skew_join(likely, best_attested, ["carried", "symbol"]).select("context", "other").distinct()
+    shared = ["carried", "scale", "symbol"]
+    best_attested = likely.groupBy(*shared).agg(F.expr("max(struct(total, context)).context AS other"))
+    candidates = skew_join(likely, best_attested, shared).select("context", "other").distinct()
     pointers = (
         _alike(candidates.where("context != other"), counts, parameter_cost)
         .groupBy(F.col("context").alias("state"))
@@ -123,7 +137,7 @@ def _merge_contexts(counts: DataFrame, kept: DataFrame, parameter_cost: float) -
     return chains.groupBy("context").agg(F.max_by("state", "hops").alias("leader"))
 
 
-def _alike(pairs: DataFrame, counts: DataFrame, parameter_cost: float) -> DataFrame:
+def _alike(pairs: DataFrame, counts: DataFrame, parameter_cost: float, extra_parameters: int = 0) -> DataFrame:
     """The ``context, other`` pairs whose pooling loses less log-likelihood than the saved parameters cost."""
 
     def mixing(x: str, y: str) -> Column:
@@ -136,18 +150,16 @@ def _alike(pairs: DataFrame, counts: DataFrame, parameter_cost: float) -> DataFr
     return (
         skew_join(skew_join(weighed, pairs, ["context"]), others, ["other", "symbol"])
         .groupBy("context", "other", "total", "other_total")
-        .agg((loss <= F.count("*") * parameter_cost).alias("alike"))
+        .agg((loss <= (F.count("*") + extra_parameters) * parameter_cost).alias("alike"))
         .where("alike")
     )
 
 
-def _automaton(steps: DataFrame, memory: int) -> StochasticAutomaton:
-    """Make one state per ``leader`` out of the rows ``history, symbol, n, context, leader``."""
-    is_start = F.col("history") == F.array_repeat(F.lit(histories.START), memory)
-    leaders = steps.groupBy("leader").agg(F.bool_or(is_start).alias("starts"))
+def _automaton(steps: DataFrame) -> StochasticAutomaton:
+    """Make one state per ``leader`` out of the rows ``run_id, step_no, symbol, context, leader``."""
+    leaders = steps.groupBy("leader").agg(F.expr("min(step_no) = 1 AS starts"))
     steps = materialize(skew_join(steps, number_rows(leaders, [F.desc("starts"), "leader"], "state"), ["leader"])).frame
-
-    onward = steps.withColumn("history", F.array_append(F.slice("history", 2, memory), F.col("symbol")))
-    moved = skew_join(onward, steps.selectExpr("history", "state AS dst").distinct(), ["history"], "left")
-    counts = materialize(moved.groupBy("state", "symbol", "dst").agg(F.sum("n").alias("n"))).frame
-    return StochasticAutomaton(steps.select("context", "state").distinct(), counts, memory)
+    following = steps.selectExpr("run_id", "step_no - 1 AS step_no", "state AS dst")
+    moved = steps.join(following, ["run_id", "step_no"], "left")
+    counts = materialize(moved.groupBy("state", "symbol", "dst").agg(F.count("*").alias("n"))).frame
+    return StochasticAutomaton(steps.select("context", "state").distinct(), counts)

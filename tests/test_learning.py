@@ -69,6 +69,19 @@ def test_odd_runs_get_a_high_but_finite_perplexity(spark, automaton):
     assert all(3 * usual < perplexity < math.inf for perplexity in odd)
 
 
+@pytest.mark.parametrize("between", ["xy", "uvwxyz"])
+def test_the_deciding_action_is_remembered_however_far_back(spark, between):
+    automaton = learn_stochastic_automaton(traces_of(spark, [f"a{between}b", f"c{between}d"] * 500))
+    seen, crossed = automaton.score(traces_of(spark, [f"a{between}b", f"a{between}d"])).sort("run_id").collect()
+    assert seen.log_likelihood == pytest.approx(math.log(0.5), abs=0.05) and crossed.log_likelihood < -8
+
+
+def test_contexts_with_the_same_flat_spread_merge(spark):
+    runs = [[first, f"option {n}"] for first in "ab" for n in range(20)] * 30
+    starts = learn_stochastic_automaton(traces_of(spark, runs)).transitions.where("src = 0").collect()
+    assert len(starts) == 2 and starts[0].dst == starts[1].dst
+
+
 def test_prediction_uses_older_actions_where_they_matter(spark, training):
     testing = traces_of(spark, [["read", "wait", "error"], ["write", "wait", "error"], ["x", "unheard of", "error"]])
     predicted = predict_next_actions(training, testing).where("step_no = 3").select("run_id", "predicted")
