@@ -28,7 +28,7 @@ def start_batches(
 
     def write_and_tidy(batch: DataFrame, number: int) -> None:
         with temporary_snapshots():
-            write_batch(planned_by(stream.sparkSession, materialize(batch).frame), number)
+            write_batch(planned_by(stream.sparkSession, materialize(batch, bulk=True).frame), number)
 
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
     return (

@@ -48,6 +48,8 @@ class DeadlockTracker:
 class OfferTracker:
     """Keeps the set of labels that each of ``states`` offers, which is the first round of classification.
 
+    The state store remembers each offer, so a batch costs the same however many came before it.
+
     Attributes:
         offers: One row ``state, label`` per offered label. Offers only grow, so a batch appends the new ones.
     """
@@ -57,7 +59,8 @@ class OfferTracker:
         self.offers = AppendTable(states.sparkSession, f"{folder}/offers", "state bigint, label string")
 
     def start(self, transitions: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return start_batches(transitions, self._folder, self._write, interval)
+        offers = from_tables(transitions, self._states).transitions.selectExpr("src AS state", "label")
+        return start_batches(offers.dropDuplicates(), self._folder, self._write, interval)
 
     def classes(self) -> DataFrame:
         """``block, n_states, n_labels``: the states grouped by their current offer, the empty one included."""
@@ -74,7 +77,4 @@ class OfferTracker:
         )
 
     def _write(self, batch: DataFrame, version: int) -> None:
-        offer = ["state", "label"]
-        arrived = materialize(from_tables(batch, self._states).transitions.drop("dst").toDF(*offer).distinct()).frame
-        known = self.offers.read(range(version)).join(arrived, offer, "left_semi")
-        self.offers.append(version, arrived.join(known, offer, "left_anti"))
+        self.offers.append(version, batch)

@@ -18,7 +18,7 @@ from statefold.streaming.batches import start_batches
 class RunMonitor:
     """Finds consecutive actions of a run that the system can never perform in a row.
 
-    A stream-stream join pairs each step with the one before it, exactly once, whichever comes first.
+    The state store has one row per step, in which the step and the one before it meet, whichever comes first.
     Steps count however late they are, so there is no watermark.
 
     Attributes:
@@ -35,14 +35,21 @@ class RunMonitor:
         )
 
     def start(self, log: DataFrame, lts: Lts, interval: str | None = None) -> StreamingQuery:
-        steps = log.where("label IS NOT NULL").withColumn("step_no", F.col("step_no").cast("long"))
-        position = ["run_id", "step_no"]
-        firsts = steps.selectExpr("run_id", "step_no + 1 AS step_no", "label AS first").dropDuplicates(position)
         # Built from parts because date_trunc would pass through the session's time zone.
         hour = "make_timestamp_ntz(year(logged_at), month(logged_at), day(logged_at), hour(logged_at), 0, 0)"
-        seconds = steps.selectExpr(*position, "label AS second", f"{hour} AS hour_start").dropDuplicates(position)
+        roles = f"stack(2, step_no + 1L, label, NULL, NULL, bigint(step_no), NULL, label, {hour})"
+        halves = log.where("label IS NOT NULL").selectExpr("run_id", f"{roles} AS (step_no, first, second, hour_start)")
+        # In a stream this is the time of the batch, also when that is repeated. It tells a new half from a resent one.
+        now = F.current_timestamp()
+        arrivals = {f"{half}_at": F.when(F.isnotnull(half), now) for half in ("first", "second")}
+        pairs = (
+            halves.withColumns(arrivals)
+            .groupBy("run_id", "step_no")
+            .agg(*(F.min(name).alias(name) for name in ("first", "second", "hour_start", *arrivals)))
+            .withColumn("is_new", F.isnotnull("first") & F.isnotnull("second") & (F.greatest(*arrivals) == now))
+        )
         write = partial(self._write, SuccessionIndex(lts))
-        return start_batches(firsts.join(seconds, position), self._folder, write, interval)
+        return start_batches(pairs.drop(*arrivals), self._folder, write, interval, output_mode="update")
 
     def hourly(self) -> DataFrame:
         """``hour_start, n_pairs, n_violations, n_violating_runs`` for every hour with a pair."""
@@ -54,7 +61,8 @@ class RunMonitor:
         )
         return pairs.join(violations, "hour_start", "left").fillna(0)
 
-    def _write(self, index: SuccessionIndex, pairs: DataFrame, version: int) -> None:
+    def _write(self, index: SuccessionIndex, touched: DataFrame, version: int) -> None:
+        pairs = touched.where("is_new")
         run_together(
             pairs.sparkSession,
             partial(self.violations.append, version, index.impossible(pairs)),

@@ -11,7 +11,7 @@ from pyspark.sql.streaming import StreamingQuery
 from statefold.functions.aut_syntax import EDGE, MALFORMED
 from statefold.operators.reduction import minimize
 from statefold.plans.concurrency import run_together
-from statefold.plans.joins import skew_join
+from statefold.plans.joins import narrowed, skew_join
 from statefold.sources.aut import FILE, TALLY_SCHEMA, merge_tallies, parse_lines, read_aut, tally_files
 from statefold.sources.versioned import AppendTable, UpsertTable
 from statefold.streaming.batches import start_batches
@@ -69,7 +69,7 @@ class UploadReducer:
         return start_batches(uploads.select("file_id"), self._folder, partial(self._write, lines), interval)
 
     def _write(self, lines: DataFrame, files: DataFrame, version: int) -> None:
-        reduction = minimize(read_aut(skew_join(lines, files, FILE, "left_semi")).models)
+        reduction = minimize(read_aut(skew_join(narrowed(lines, files, *FILE), files, FILE, "left_semi")).models)
         outcomes = files.join(reduction.sizes(), "file_id", "left").withColumn("valid", F.isnotnull("n_blocks"))
         run_together(
             files.sparkSession,
