@@ -26,8 +26,11 @@ from statefold.llm.tasks import in_batches, map_partitions, rows_of, with_comput
 from statefold.llm.warc import PLACE, target_uri
 from statefold.plans.checkpoints import store
 
-_URL = re.compile(r"(?:[a-z][a-z0-9+.-]*://)?(?:[^/?#@]*@)?(?:www\d*\.)?([^/?#]*?)(?::(\d+))?(/[^?#]*)?(?:\?([^#]*))?(?:#.*)?",
-                  re.IGNORECASE)
+_URL = re.compile(
+    r"""(?:[a-z][a-z0-9+.-]*://)? (?:[^/?#@]*@)? (?:www\d*\.)?
+        (?P<host>[^/?#]*?) (?::(?P<port>\d+))? (?P<path>/[^?#]*)? (?:\?(?P<query>[^#]*))? (?:\#.*)?""",
+    re.IGNORECASE | re.VERBOSE,
+)
 
 
 def url_key(url: str) -> str:
@@ -74,7 +77,8 @@ def find_domains(domains: DataFrame, folder: str) -> DataFrame:
     hosts = _with_keys(domains.select("domain"), "domain").selectExpr("substring_index(key, ')', 1) AS host").distinct()
     # What may follow the domain in a key: its path, a subdomain or a port.
     marks = hosts.selectExpr("host", "explode(array(')', ',', ':')) AS mark")
-    return _find_ranges(marks.selectExpr("host || mark AS low", "host || char(ascii(mark) + 1) AS high"), folder).distinct()
+    ranges = marks.selectExpr("host || mark AS low", "host || char(ascii(mark) + 1) AS high")
+    return _find_ranges(ranges, folder).distinct()
 
 
 def _find_ranges(ranges: DataFrame, folder: str) -> DataFrame:
@@ -82,7 +86,8 @@ def _find_ranges(ranges: DataFrame, folder: str) -> DataFrame:
     spark = ranges.sparkSession
     uri = folder_uri(spark, f"{folder}/index")
     # One row for each task that wrote the index.
-    shards = sorted((first, last, tuple(place)) for first, last, place in spark.read.parquet(f"{folder}/shards").collect())
+    listed = spark.read.parquet(f"{folder}/shards").collect()
+    shards = sorted((first, last, tuple(place)) for first, last, place in listed)
 
     def blocks(requests: Iterator[dict], directory_at: Callable) -> Iterator[dict]:
         for request in requests:

@@ -29,7 +29,8 @@ def connected_components(links: DataFrame) -> Snapshot:
         leaders = store(offers.groupBy("node").agg(F.expr(f"min_by(best, {draw('best')}) AS leader")))
         contracted = edges.frame
         for _ in range(2):
-            contracted = skew_join(contracted, leaders.frame.toDF("a", "leader"), ["a"]).selectExpr("b AS a", "leader AS b")
+            renamed = skew_join(contracted, leaders.frame.toDF("a", "leader"), ["a"])
+            contracted = renamed.selectExpr("b AS a", "leader AS b")
         superseded, edges = edges, store(_simple(contracted))
         superseded.discard()
         rounds.append(leaders)

@@ -27,8 +27,7 @@ from statefold.llm.words import Ragged, Words
 from statefold.plans.checkpoints import store
 
 # Unicode scripts that get bands of their own. Texts with no letter of these are "Other".
-SCRIPTS = ("Latin", "Cyrillic", "Greek", "Arabic", "Hebrew", "Devanagari", "Bengali", "Tamil", "Thai", "Hangul",
-           "Hiragana", "Katakana", "Han")
+SCRIPTS = "Latin Cyrillic Greek Arabic Hebrew Devanagari Bengali Tamil Thai Hangul Hiragana Katakana Han".split()
 
 
 class Rule(NamedTuple):

@@ -26,8 +26,7 @@ SHIFTED_KEY_ROWS = ("!@#$%^&*()_+", "QWERTYUIOP{}", 'ASDFGHJKL:"', "ZXCVBNM<>?")
 _PLAIN_LETTERS = str.maketrans("ABCDEFGHIJKLMNOPQRSTUVWXYZ4@31!05$7", "abcdefghijklmnopqrstuvwxyzaaeiiosst")
 
 # Character classes and their sizes.
-_ALPHABETS = ((re.compile("[a-z]"), 26), (re.compile("[A-Z]"), 26), (re.compile("[0-9]"), 10),
-              (re.compile("[^a-zA-Z0-9]"), 33))
+_ALPHABETS = {"[a-z]": 26, "[A-Z]": 26, "[0-9]": 10, "[^a-zA-Z0-9]": 33}
 
 _DAY, _MONTH, _YEAR = "(?:0[1-9]|[12][0-9]|3[01])", "(?:0[1-9]|1[0-2])", "(?:19|20)?[0-9]{2}"
 # Date formats and how many dates each can write.
@@ -70,7 +69,7 @@ class GuessModel:
 
     def guess(self, value: str) -> Guess:
         """The cheapest way to spell ``value`` from words, dates, repeats, keyboard walks and brute force."""
-        per_character = log2(sum(size for pattern, size in _ALPHABETS if pattern.search(value)) or 1)
+        per_character = log2(sum(size for pattern, size in _ALPHABETS.items() if re.search(pattern, value)) or 1)
         plain, repeat_ends = value.translate(_PLAIN_LETTERS), [0] * (_LONGEST_PATTERN + 1)
         best: list[tuple[float, str, int]] = [(0.0, "", 0)] + [(inf, "", 0)] * len(value)
         # The cheapest way to get here that ends in a brute-force span, and where that span starts.

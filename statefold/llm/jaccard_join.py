@@ -56,18 +56,21 @@ def near_duplicate_groups(
         }
 
     texts = docs.select(F.col("doc_id").cast("long"), *named(fingerprint(text_of())), text_of().alias("text"))
+    of_any_copy = [F.first(name).alias(name) for name in ("n_shingles", "spare", "keys")]
     nodes = store(
         with_computed(texts, F.col("text"), sketch, "n_shingles long, spare int, keys array<long>")
         .groupBy(*_HASH)
-        .agg(F.min("doc_id").alias("first_id"), *(F.first(name).alias(name) for name in ("n_shingles", "spare", "keys")))
+        .agg(F.min("doc_id").alias("first_id"), *of_any_copy)
         .withColumn("node", F.monotonically_increasing_id())
     )
     members = _candidates(nodes.frame, texts)
     links = _verify(members.frame, similarity, slice_weight)
     components = connected_components(union_all([found.frame for found in links]))
 
-    labelled = nodes.frame.join(components.frame, "node", "left").withColumn("component", F.coalesce("component", "node"))
-    winners = labelled.groupBy("component").agg(F.expr("min(struct(first_id IS NULL, first_id, hash_a, node)) AS winner"))
+    labelled = nodes.frame.join(components.frame, "node", "left")
+    labelled = labelled.withColumn("component", F.coalesce("component", "node"))
+    winner = F.expr("min(struct(first_id IS NULL, first_id, hash_a, node)) AS winner")
+    winners = labelled.groupBy("component").agg(winner)
     per_text = store(
         skew_join(labelled, winners, ["component"]).selectExpr(
             *_HASH, "n_shingles", "winner.first_id AS smallest_id", "winner.node = node AS wins"
@@ -129,10 +132,8 @@ def _verify(members: DataFrame, similarity: Similarity, slice_weight: int) -> li
         edges = map_groups(rows, keys, lambda table: _connect(table, similarity), "node long, root long", partitions)
         return store(edges)
 
-    clusters = store(
-        members.groupBy("cluster").agg(F.max_by("node", "centrality").alias("centre"), n_slices(F.lit(True)).alias("n")),
-        most_slices=F.max("n"),
-    )
+    layout = F.max_by("node", "centrality").alias("centre"), n_slices(F.lit(True)).alias("n")
+    clusters = store(members.groupBy("cluster").agg(*layout), most_slices=F.max("n"))
     placed = skew_join(members, clusters.frame, ["cluster"])
     own = F.expr("explode(if(node = centre, sequence(0L, n - 1), array(pmod(xxhash64(node), n))))")
     links = [compared(placed.withColumn("slice", own).withColumns(dict.fromkeys(TILE, F.col("slice"))))]

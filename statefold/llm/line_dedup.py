@@ -38,8 +38,8 @@ class LineIndex:
 
     def news(self, lines: DataFrame) -> DataFrame:
         """The batch's entries, without those that a run already knows to be frequent and kept by a larger id."""
-        counts = lines.groupBy(*_HASH).agg(F.count_distinct("doc_key").alias("n_docs"), F.max("doc_key").alias("keeper"))
-        entries = self.runs.bucketed(counts)
+        counts = F.count_distinct("doc_key").alias("n_docs"), F.max("doc_key").alias("keeper")
+        entries = self.runs.bucketed(lines.groupBy(*_HASH).agg(*counts))
         for run in self.runs.levels:
             settled = run.where(self._is_frequent).select(*_HASH, "keeper").toDF("run_a", "run_b", "run_keeper")
             is_settled = F.expr("hash_a = run_a AND hash_b = run_b AND keeper <= run_keeper")

@@ -57,7 +57,7 @@ class Span(NamedTuple):
     kind: str
     start: int
     end: int
-    guess_bits: float
+    guess_bits: float | None
 
 
 def scan_secrets(
@@ -66,9 +66,9 @@ def scan_secrets(
     """Add ``secrets`` and ``redacted``. No shuffle is needed.
 
     ``secrets`` lists ``kind, start, end, guess_bits`` by start and then kind. Positions count code points from 0,
-    and the end is exclusive. An ``assign`` span includes its keyword; ``guess_bits`` is always the cost of the value
-    alone. ``redacted`` is the text with each run of overlapping spans replaced by ``mask``, and null if there is no
-    span, as for a null or empty text.
+    and the end is exclusive. An ``assign`` span includes its keyword. ``guess_bits`` is the cost of the value alone,
+    for the two kinds that stand in a credential context. ``redacted`` is the text with each run of overlapping spans
+    replaced by ``mask``, and null if there is no span, as for a null or empty text.
 
     Args:
         words: The attacker's dictionary, likeliest first. It is sent to every task.
@@ -94,7 +94,7 @@ def find_secrets(text: str, model: GuessModel, min_bits: float) -> list[Span]:
     for kind, (pattern, group, least) in _BASE_RULES.items():
         for match in pattern.finditer(text):
             if len(match[group]) >= least:
-                spans.append(Span(kind, *match.span(), model.guess(match[group]).bits))
+                spans.append(Span(kind, *match.span(), model.guess(match[group]).bits if kind == "assign" else None))
                 covered[match.start() : match.end()] = b"\1" * len(match[0])
     for start, end in set(_context_values(text)):
         if 0 in covered[start:end] and (bits := model.guess(text[start:end]).bits) >= min_bits:

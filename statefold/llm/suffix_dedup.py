@@ -50,7 +50,7 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, batches: int = 4, max
 
 def remove_matches(docs: DataFrame, matches: DataFrame, min_length: int = 400, max_contexts: int = 1000) -> DataFrame:
     """``remove_repeats`` for documents that are in a ``SuffixIndex``, given all that its ``add`` has returned."""
-    every_anchor = anchors(docs, min_length).select(*_DOCUMENT, "start", "windows", "copies", head_hash(), "context_hash")
+    every_anchor = anchors(docs, min_length).select("*", head_hash()).drop("head", "offset")
     matched = store(skew_join(every_anchor, matches, ["head_hash"], "left_semi"))
     contexts = store(
         matched.frame.groupBy(*_CONTEXT)
@@ -158,6 +158,6 @@ def _without_spans(docs: DataFrame, per_document: DataFrame) -> DataFrame:
 
     marked = with_joined(docs, address(), per_document, lambda _: {"removed": F.sort_array("spans")})
     # Texts that lose nothing stay in the JVM.
-    source = F.struct(F.when(F.col("removed").isNotNull(), text_bytes()).alias("bytes"), F.col("removed").alias("spans"))
+    source = F.struct(F.when(F.isnotnull("removed"), text_bytes()).alias("bytes"), F.col("removed").alias("spans"))
     cleaned = with_computed(marked, source, cut, "removed array<struct<start: int, end: int>>, kept_bytes binary")
     return cleaned.withColumn("kept_bytes", F.coalesce("kept_bytes", text_bytes()))

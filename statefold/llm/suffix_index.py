@@ -25,7 +25,9 @@ from statefold.plans.checkpoints import Snapshot, store, union_all
 
 # Scratch arrays of this many items stay in the processor's cache.
 _BLOCK = 1 << 15
-_ANCHORS = "doc_key long, text_hash long, offset int, head binary, start int, windows int, copies int, context_hash long"
+_ANCHORS = (
+    "doc_key long, text_hash long, offset int, head binary, start int, windows int, copies int, context_hash long"
+)
 _ENTRY = "head binary, n_suffixes long, doc_key long, offset int"
 
 
@@ -46,7 +48,7 @@ class SuffixIndex:
         self.runs = SortedRuns(spark, _ENTRY, ["head"], self._combine, buckets, folder)
 
     def add(self, docs: DataFrame) -> Snapshot:
-        """Index a batch, and return the ``head_hash`` of its suffixes that match another, in it or in an earlier one."""
+        """Index a batch, and return the ``head_hash`` of its suffixes that match another, new or earlier."""
         suffixes = anchors(docs, self._min_length).withColumnRenamed("copies", "n_suffixes")
         with self.runs.staged(suffixes.groupBy("head").agg(*self._combine)) as array:
             single = array.where("n_suffixes = 1")

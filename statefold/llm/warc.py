@@ -109,9 +109,9 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
     stretch = F.expr(f"place.offset DIV {_BYTES_READ_TOGETHER}")
     partitions = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     # The count is explicit because these rows are tiny next to what they fetch, and Spark would merge their tasks.
-    in_file_order = captures.select("place", "original").repartition(partitions, "place.file", stretch)
+    nearby = captures.select("place", "original").repartition(partitions, "place.file", stretch)
     schema = "page_id long, uri string, record_type string, refers_to long, payload binary"
-    return map_partitions(in_file_order.sortWithinPartitions("place"), lambda rows: in_batches(records(rows), 256), schema)
+    return map_partitions(nearby.sortWithinPartitions("place"), lambda rows: in_batches(records(rows), 256), schema)
 
 
 def target_uri(url: str) -> str:

@@ -61,7 +61,8 @@ def test_noise_goes_and_prose_stays_in_each_script(verdicts):
 def test_fertility_is_that_of_the_library(corpus, verdicts):
     library, (row,) = sentencepiece.SentencePieceProcessor(VOCABULARIES[0]), [r for r in verdicts if r.doc_id == 1]
     ids = library.encode(corpus[1][1])
-    assert (row.chars_per_piece, row.fallback_share) == (len(corpus[1][1]) / len(ids), sum(library.is_byte(ids)) / len(ids))
+    assert row.chars_per_piece == len(corpus[1][1]) / len(ids)
+    assert row.fallback_share == sum(library.is_byte(ids)) / len(ids)
 
 
 def test_no_documents(spark):
@@ -70,6 +71,7 @@ def test_no_documents(spark):
 
 def test_query(spark, given):
     rows = queries.quality_rule_verdicts(spark, given.folder).collect()
-    assert_same_rows([row[:7] for row in rows], [base_counts(*row) for row in given.sql("SELECT doc_id, text FROM documents")])
+    expected = [base_counts(*row) for row in given.sql("SELECT doc_id, text FROM documents")]
+    assert_same_rows([row[:7] for row in rows], expected)
     good = {doc_id for (doc_id,) in given.sql("SELECT doc_id FROM labels WHERE quality = 1")}
     assert all(row.kept or row.base_failed for row in rows if row.doc_id in good)

@@ -56,7 +56,7 @@ def test_odd_rows_over_several_merge_passes(spark, top_up):
     packed = pack(docs, TOKENIZER, 2, capacity=100, open_windows=8, top_up=top_up, fan_in=2)
     pieces = packed.collect()
 
-    placed = [(p.doc_id, at, id_) for p in pieces for at, id_ in enumerate(np.frombuffer(p.ids, "<u4").tolist(), p.start)]
+    placed = [(p.doc_id, *token) for p in pieces for token in enumerate(np.frombuffer(p.ids, "<u4").tolist(), p.start)]
     assert Counter(placed) == Counter((n, at, id_) for n, body in rows for at, id_ in enumerate(ids_of(body)))
     lengths = sequence_lengths(pieces, 100)
     if top_up:
@@ -64,7 +64,8 @@ def test_odd_rows_over_several_merge_passes(spark, top_up):
     else:
         assert all(p.length == p.doc_tokens for p in pieces if p.doc_tokens <= 100) and len(placed) > 95 * len(lengths)
     for row in sequences(packed, pad_id=9, capacity=100).collect():
-        content = b"".join(ids for _, ids in sorted((p.offset, p.ids) for p in pieces if p.sequence_id == row.sequence_id))
+        own = sorted((p.offset, p.ids) for p in pieces if p.sequence_id == row.sequence_id)
+        content = b"".join(ids for _, ids in own)
         assert row.ids == content + packed_ids([9] * (100 - row.n_tokens if row.n_tokens.bit_count() > 1 else 0))
 
 
@@ -101,4 +102,5 @@ def test_encoding_by_word_equals_encoding_whole(tokenizers, body):
 
 
 def test_query(spark, given):
-    assert_packs(queries.packed_pieces(spark, given.folder).collect(), dict(given.sql("SELECT doc_id, text FROM documents")))
+    texts = dict(given.sql("SELECT doc_id, text FROM documents"))
+    assert_packs(queries.packed_pieces(spark, given.folder).collect(), texts)

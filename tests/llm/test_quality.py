@@ -22,12 +22,14 @@ LABELS = "doc_id bigint, quality int"
 
 def test_held_out_accuracy(spark):
     data = Answers(Path(os.environ["TEST_DATA_DIR"], "sf0.01"))
-    rows, labels = queries.quality_scores(spark, data.folder).collect(), dict(data.sql("SELECT doc_id, quality FROM labels"))
+    rows = queries.quality_scores(spark, data.folder).collect()
+    labels = dict(data.sql("SELECT doc_id, quality FROM labels"))
     assert sorted(row[:1] for row in rows) == data.sql("SELECT doc_id FROM documents ORDER BY 1")
     assert all(row.held_out == (zlib.crc32(str(row.doc_id).encode()) % 4 == 2) for row in rows)
     assert all(0 <= row.score <= 1 and row.predicted == (row.score >= 0.7) for row in rows)
     for label in (0, 1):
-        assert np.mean([row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]) > 0.9
+        hits = [row.predicted == label for row in rows if row.held_out and labels.get(row.doc_id) == label]
+        assert np.mean(hits) > 0.9
 
 
 def test_odd_rows_and_labels(spark):
@@ -52,7 +54,8 @@ def test_nothing_to_learn_from(spark):
 def test_words_used_alike_get_alike_vectors_in_any_partitioning(spark):
     rng = random.Random(2)
     patterns = {"cat": "my {} sleeps", "dog": "my {} sleeps", "red": "very {} paint"}
-    docs = documents(spark, [(n, f"{prose(rng, 9)} {patterns[word].format(word)}") for n in range(50) for word in patterns])
+    rows = [(n, f"{prose(rng, 9)} {patterns[word].format(word)}") for n in range(50) for word in patterns]
+    docs = documents(spark, rows)
     vectors = learn_word_vectors(docs)
     cat, dog, red = vectors.pool(pa.array(list(patterns)))[:, :32]
     assert cat @ dog > 0.95 > 0.6 > cat @ red

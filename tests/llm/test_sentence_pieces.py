@@ -37,7 +37,8 @@ def test_decoding_any_ids(codec, ids):
 
 
 def test_odd_rows_there_and_back(spark):
-    rows = [*enumerate([*ODD_TEXTS, prose(random.Random(1), 30_000), "ab" * 20_000, " " * 999]), (None, "x"), (None, "x")]
+    texts = [*ODD_TEXTS, prose(random.Random(1), 30_000), "ab" * 20_000, " " * 999]
+    rows = [*enumerate(texts), (None, "x"), (None, "x")]
     encoded = sentence_pieces.encode(documents(spark, rows, ["ids", "decoded"]), MODEL)
     result = sentence_pieces.decode(encoded, MODEL).collect()
     assert_same_rows([row[:2] for row in result], rows)
