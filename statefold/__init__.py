@@ -4,9 +4,9 @@ from statefold.jobs.aut import bisimulate_aut, bisimulate_aut_file, reduce_to_au
 from statefold.model import Lts
 from statefold.operators.bisimulation import k_bisimulation, strong_bisimulation
 from statefold.operators.reduction import Reduction, minimize
-from statefold.operators.silent import branching_bisimulation, weak_bisimulation
+from statefold.operators.silent import branching_bisimulation, divergence_preserving_bisimulation, weak_bisimulation
 from statefold.plans.checkpoints import temporary_snapshots
-from statefold.sources.aut import AutLibrary, InvalidAutError, read_aut, read_aut_text
+from statefold.sources.aut import AutLibrary, InvalidAutError, read_aut, read_aut_file, read_aut_text
 from statefold.sources.tables import from_tables
 
 __all__ = [
@@ -17,10 +17,12 @@ __all__ = [
     "bisimulate_aut",
     "bisimulate_aut_file",
     "branching_bisimulation",
+    "divergence_preserving_bisimulation",
     "from_tables",
     "k_bisimulation",
     "minimize",
     "read_aut",
+    "read_aut_file",
     "read_aut_text",
     "reduce_to_aut",
     "strong_bisimulation",

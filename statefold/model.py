@@ -83,7 +83,8 @@ class Lts:
     def only(self, systems: DataFrame) -> Lts:
         """The members of a family whose scope values occur in ``systems``."""
         tables = {name: frame for name, frame in vars(self).items() if isinstance(frame, DataFrame)}
-        return replace(self, **{name: skew_join(rows, systems, self.scope, "left_semi") for name, rows in tables.items()})
+        chosen = {name: skew_join(rows, systems, self.scope, "left_semi") for name, rows in tables.items()}
+        return replace(self, **chosen)
 
     def require_single(self) -> None:
         """Guard an operator that would otherwise confuse the equal state ids of different systems."""

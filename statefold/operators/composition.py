@@ -34,8 +34,8 @@ def compose(models: Lts, requests: DataFrame, internal: str = TAU) -> Lts:
     )
 
     def steps(pairs: Frontier) -> Frontier:
-        movers = pairs.then(lambda rows: rows.selectExpr("*", "stack(2, true, left, false, right) AS (on_left, src)"), 2)
-        answered = movers.join(leads).join(answers, "left")
+        either_side = "stack(2, true, left, false, right) AS (on_left, src)"
+        answered = pairs.then(lambda rows: rows.selectExpr("*", either_side), 2).join(leads).join(answers, "left")
         return answered.select(
             *COUPLE,
             "depth",

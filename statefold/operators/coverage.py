@@ -43,7 +43,8 @@ def covering_suite(lts: Lts) -> Suite:
     distances = materialize(initial_distances(lts)).frame
     tree = shortest_path_tree(lts, distances)
     reachable = attach(lts.transitions, "src", distances, step_no="distance + 1")
-    passed_through = tree.join(reachable.selectExpr("src AS state").distinct(), "state").withColumnRenamed("state", "dst")
+    sources = reachable.selectExpr("src AS dst").distinct()
+    passed_through = tree.withColumnRenamed("state", "dst").join(sources, "dst")
     last_steps = number_rows(reachable.join(passed_through, _EDGE, "left_anti"), ["step_no", *_EDGE], "test_id")
 
     approaches = shortest_paths(last_steps.selectExpr("src AS goal", "src AS state"), tree)
@@ -75,7 +76,8 @@ def run_coverage(traces: Traces, lts: Lts) -> DataFrame:
     last_steps = skew_join(steps.frame, n_runs.selectExpr("trace", "trace AS longer"), ["longer"])
     used = union_all([level.frame for level in unfold(last_steps, one_step_back)])
     choices = used.groupBy("trace", "longer").agg(F.expr("count(*) = 1 AS is_certain"))
-    per_trace = skew_join(used, choices, ["trace", "longer"]).groupBy("trace", *_EDGE).agg(F.max("is_certain").alias("sure"))
+    judged = skew_join(used, choices, ["trace", "longer"])
+    per_trace = judged.groupBy("trace", *_EDGE).agg(F.max("is_certain").alias("sure"))
     counts = (
         skew_join(per_trace, n_runs, ["trace"])
         .groupBy(*_EDGE)

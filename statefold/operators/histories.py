@@ -58,8 +58,8 @@ def grown_positions(traces: Traces, worth_extending: Callable[[DataFrame], DataF
         finished.append(skew_join(steps.frame, growing, ["history"], "left_anti"))
         ages = f"explode(sequence(greatest(step_no - {2 * length}, 0), step_no - {length + 1})) AS at"
         wanted = skew_join(steps.frame, growing, ["history"], "left_semi").selectExpr("*", ages)
-        older = F.sort_array(F.collect_list(F.struct("at", "earlier")))["earlier"]
-        longer = wanted.join(symbols, ["run_id", "at"]).groupBy(*position, "history", "symbol").agg(older.alias("older"))
+        older = F.sort_array(F.collect_list(F.struct("at", "earlier")))["earlier"].alias("older")
+        longer = wanted.join(symbols, ["run_id", "at"]).groupBy(*position, "history", "symbol").agg(older)
         steps = materialize(longer.select(*position, F.concat("older", "history").alias("history"), "symbol"))
         length *= 2
     return union_all([steps.frame, *finished])

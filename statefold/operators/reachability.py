@@ -73,7 +73,7 @@ def initial_distances(lts: Lts) -> DataFrame:
 def reachable_part(lts: Lts) -> Lts:
     """The system without the states that no initial state leads to."""
     reached = materialize(lts.states.join(initial_distances(lts), lts.key("state"), "left_semi")).frame
-    return replace(lts, states=reached, stand_ins=None).with_rows(attach(lts.rows, "src", reached, lts.scope, "left_semi"))
+    return replace(lts, states=reached, rows=attach(lts.rows, "src", reached, lts.scope, "left_semi"), stand_ins=None)
 
 
 def deadlock_traces(lts: Lts) -> DataFrame:

@@ -40,7 +40,8 @@ def determinize(lts: Lts) -> Lts:
 
     initial = lts.states.where("is_initial").select(*lts.key("state", "is_initial"))
     start = skew_join(initial, _name_sets(initial, lts.key("is_initial")), lts.key("is_initial"))
-    members = explore(start.selectExpr(*lts.scope, "name AS subset", "state"), lambda rows: targets(rows).then(as_members))
+    seeds = start.selectExpr(*lts.scope, "name AS subset", "state")
+    members = explore(seeds, lambda rows: targets(rows).then(as_members))
     return Lts(
         members.frame.selectExpr(*lts.scope, "subset AS state", "depth = 0 AS is_initial").distinct(),
         _name_sets(targets(members).frame, step).selectExpr(*lts.scope, "subset AS src", "label", "name AS dst"),

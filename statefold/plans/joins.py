@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from statefold.plans.checkpoints import materialize
@@ -30,7 +30,7 @@ def skew_join(left: DataFrame, right: DataFrame, on: Sequence[str], how: str = "
 
 
 def narrowed(table: DataFrame, batch: DataFrame, key: str) -> DataFrame:
-    """``table`` with a filter that keeps at least the ``key`` values of ``batch``, and that a scan can skip files by."""
+    """``table`` filtered to at least the ``key`` values of ``batch``, in a form that lets a scan skip files."""
     values = [value for (value,) in batch.select(key).distinct().limit(_MOST_LISTED_KEYS + 1).collect()]
     if len(values) <= _MOST_LISTED_KEYS:
         return table.where(F.col(key).isin(values))

@@ -67,7 +67,9 @@ def running_digest(frame: DataFrame, keys: Sequence[str], position: str, item: C
     )
 
 
-def ordered_list(frame: DataFrame, keys: Sequence[str], order: Sequence[str], item: Column, separator: str) -> DataFrame:
+def ordered_list(
+    frame: DataFrame, keys: Sequence[str], order: Sequence[str], item: Column, separator: str
+) -> DataFrame:
     """``keys..., n_items, items``: each group's ``item`` texts, sorted by ``order`` and joined.
 
     A group too large for one task is sorted and printed in pieces by many; only the finished pieces
@@ -87,7 +89,8 @@ def ordered_list(frame: DataFrame, keys: Sequence[str], order: Sequence[str], it
     lists = joined(split.small(rows), keys, order)
     if split.large_groups is None:
         return lists
-    ranked = number_rows(split.large(rows), order, "_rank", within=keys).withColumn("_piece", F.expr(f"_rank DIV {limit}"))
+    ranked = number_rows(split.large(rows), order, "_rank", within=keys)
+    ranked = ranked.withColumn("_piece", F.expr(f"_rank DIV {limit}"))
     pieces = materialize(joined(ranked, [*keys, "_piece"], ["_rank"]), bulk=True).frame
     sizes = pieces.groupBy(*keys).agg(F.sum(F.octet_length("items") + len(separator.encode())).alias("n_bytes"))
     if too_long := sizes.where(F.col("n_bytes") > MAX_VALUE_BYTES).first():

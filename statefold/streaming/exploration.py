@@ -7,7 +7,6 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from statefold.functions.digests import digest, set_digest
-from statefold.plans.checkpoints import materialize
 from statefold.sources.tables import from_tables
 from statefold.sources.versioned import AppendTable, UpsertTable
 from statefold.streaming.batches import start_batches

@@ -8,6 +8,7 @@ import pytest
 from statefold.operators.successions import SuccessionIndex
 from statefold.queries import edits, streams
 from statefold.queries.inputs import SCHEMAS, system, table
+from statefold.sources.versioned import AppendTable
 from statefold.streaming.edits import ChangeFollower
 from statefold.streaming.exploration import DeadlockTracker, OfferTracker
 from statefold.streaming.monitor import RunMonitor
@@ -35,10 +36,12 @@ def feed(spark, odd, tmp_path):
         for number in range(3):
             pq.write_table(arrow_table(rows[number::3], SCHEMAS[name]), inbox / f"{number}.parquet")
             with settings(spark, {"spark.sql.shuffle.partitions": "2"}):
-                start(spark.readStream.schema(SCHEMAS[name]).parquet(str(inbox))).awaitTermination()
+                query = start(spark.readStream.schema(SCHEMAS[name]).parquet(str(inbox)))
+                query.awaitTermination()
             if number == 1:
                 for commit in ("1", ".1.crc"):
                     (tmp_path / "job/checkpoint/commits" / commit).unlink()
+        return query.lastProgress
 
     return deliver
 
@@ -69,9 +72,11 @@ def test_deadlocks(spark, odd, folder, feed):
     assert_same_rows(job.deadlocks().collect(), odd.sql(streams.STREAM_DEADLOCKS_SQL))
 
 
-def test_offers(spark, odd, folder, feed):
+def test_offers_need_no_earlier_output(spark, odd, folder, feed, monkeypatch):
     job = OfferTracker(table(spark, odd.folder, "states"), folder)
-    feed("transitions", job.start)
+    with monkeypatch.context() as patch:
+        patch.delattr(AppendTable, "read")
+        feed("transitions", job.start)
     assert_same_rows(job.classes().collect(), odd.sql(streams.STREAM_ONE_STEP_CLASSES_SQL))
     assert_same_rows(job.offers.read().drop("version").collect(), {edge[:2] for edge in odd.edges})
 
@@ -93,7 +98,9 @@ def test_pairs_through_a_busy_state_are_checked_on_demand(spark):
 
 def test_monitor(spark, odd, folder, feed):
     job = RunMonitor(spark, folder)
-    feed("run_steps", lambda log: job.start(log, system(spark, odd.folder)))
+    (state,) = feed("run_steps", lambda log: job.start(log, system(spark, odd.folder))).stateOperators
+    logged = odd.sql("SELECT run_id, step_no FROM run_steps WHERE label IS NOT NULL")
+    assert state.numRowsTotal == len({(run_id, step_no + ahead) for run_id, step_no in logged for ahead in (0, 1)})
     assert_same_rows(job.hourly().collect(), odd.sql(streams.STREAM_RUN_MONITOR_SQL))
     steps = job.violations.read().select("run_id", "step_no").collect()
     assert len(steps) == len(set(steps)) > 0
