@@ -8,6 +8,12 @@ RECOMMENDED_SETTINGS = {
     # Delete a checkpoint once no DataFrame refers to it any more.
     "spark.cleaner.referenceTracking.cleanCheckpoints": "true",
     "spark.checkpoint.compress": "true",
+    # One round of a loop can need more than the default of 100 classes, and every round would compile them anew.
+    "spark.sql.codegen.cache.maxEntries": "4000",
+    # Recording the Python call site of every column expression costs several calls to the JVM each.
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    # A plan is rendered for the listeners after each of its stages, whether or not anyone reads it.
+    "spark.sql.ui.explainMode": "simple",
     # Streams without a watermark keep more state than a heap should hold.
     "spark.sql.streaming.stateStore.providerClass": (
         "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
