@@ -84,7 +84,8 @@ def without_lines(docs: DataFrame, doomed: DataFrame) -> DataFrame:
             "kept_text": F.when(F.col("dropped").isNull(), text).otherwise(rest),
         }
 
-    return with_joined(docs, address(), per_document, results)
+    # The lists grow with the corpus and are far larger in memory than in Parquet, so they are never broadcast.
+    return with_joined(docs, address(), per_document.hint("merge"), results)
 
 
 def drop_repeated_lines(docs: DataFrame, min_chars: int = 40, min_docs: int = 5, batches: int = 4) -> DataFrame:
