@@ -59,3 +59,9 @@ def test_settled_lines_are_not_stored_again_and_runs_are_never_shuffled(spark, t
 
 def test_query(spark, given):
     assert_same_rows(queries.repeated_lines(spark, given.folder).collect(), given.sql(queries.REPEATED_LINES_SQL))
+
+
+def test_the_dropped_lines_are_not_broadcast_however_few(spark):
+    cleaned = drop_repeated_lines(documents(spark, [(n, FOOTER) for n in range(5)]), batches=1)
+    assert {row.doc_id: row.n_dropped for row in cleaned.collect()} == {0: 1, 1: 1, 2: 1, 3: 1, 4: 0}
+    assert "Broadcast" not in plan_of(cleaned)
