@@ -39,12 +39,17 @@ def hot_keys(table: Snapshot, keys: Sequence[str]) -> DataFrame | None:
 
 
 class Placed:
-    """A copy of ``table`` that is partitioned and sorted by ``keys``, with each hot key salted into lanes."""
+    """A copy of ``table`` that is partitioned and sorted by ``keys``, with each hot key salted into lanes.
 
-    def __init__(self, table: Snapshot, keys: Sequence[str]):
+    Args:
+        unique: No key has two rows, so none can be hot.
+    """
+
+    def __init__(self, table: Snapshot, keys: Sequence[str], unique: bool = False):
         self.partitions = partitions_for(table.frame.sparkSession, table.rows)
         self._keys = self._address = list(keys)
-        self._hot = hot_keys(table, keys)
+        self._columns = table.frame.columns
+        self._hot = None if unique else hot_keys(table, keys)
         rows = table.frame
         if self._hot is not None:
             # A row's position in its checkpoint is stable, and spreads even copies of one row.
@@ -55,11 +60,20 @@ class Placed:
         self.stored = materialize(arranged, self.partitions, bulk=True)
 
     def join(self, values: DataFrame) -> DataFrame:
-        """Join with at most one row of ``values`` per key. The row of a hot key is copied to each lane."""
+        """Join with ``values``, which are few or one per key. The rows of a hot key are copied to each lane."""
         if self._hot is not None:
             values = self._with_lane(values, "explode(sequence(0L, coalesce(lanes, 1) - 1))")
         return self.stored.frame.join(values.hint("merge"), self._address).drop("lane")
 
+    def look_up(self, rows: DataFrame, how: str) -> DataFrame:
+        """The inner or left join of a few ``rows`` with the table, which stays where it is."""
+        if self._hot is None:
+            return rows.join(self.stored.frame.hint("merge"), self._keys, how)
+        if how == "inner":
+            return self.join(rows).select(*dict.fromkeys([*self._keys, *rows.columns, *self._columns]))
+        # A lane that happens to be empty must not count as a missing match.
+        return rows.join(self.join(rows.select(*self._keys).distinct()).hint("merge"), self._keys, how)
+
     def _with_lane(self, rows: DataFrame, lane: str) -> DataFrame:
         return rows.join(F.broadcast(self._hot), self._keys, "left").withColumn("lane", F.expr(lane)).drop("lanes")
 
@@ -67,17 +81,29 @@ class Placed:
 class Lookup:
     """A table that each step of a search joins with its frontier, where either side may be skewed.
 
-    A large table is placed once. A step then shuffles only the rows that its frontier asks for.
+    A large table is placed once. A small frontier is then sent to it, and a large one shuffles only the rows
+    that it asks for.
+
+    Args:
+        unique: No key has two rows, which saves counting them.
 
     Attributes:
         fan_out: The most rows that one key has.
     """
 
-    def __init__(self, frame: DataFrame, keys: Sequence[str]):
+    def __init__(self, frame: DataFrame, keys: Sequence[str], unique: bool = False):
         table = materialize(frame)
         self.frame, self.rows, self.keys = table.frame, table.rows, list(keys)
-        self.fan_out = self.frame.groupBy(*keys).count().agg(F.max("count")).first()[0] or 1
-        self._placed = Placed(table, keys) if self.rows > rows_per_task(frame.sparkSession) else None
+        self.fan_out = 1 if unique else self.frame.groupBy(*keys).count().agg(F.max("count")).first()[0] or 1
+        self._placed = Placed(table, keys, unique) if self.rows > rows_per_task(frame.sparkSession) else None
+
+    @property
+    def is_placed(self) -> bool:
+        return self._placed is not None
+
+    def join_few(self, frontier: DataFrame, how: str) -> DataFrame:
+        """Join a ``frontier`` whose whole output fits one task, without a job of its own."""
+        return self._placed.look_up(frontier, how) if self._placed else skew_join(frontier, self.frame, self.keys, how)
 
     def matches(self, frontier: DataFrame) -> DataFrame:
         """At least the rows whose key occurs in ``frontier``."""
@@ -94,7 +120,7 @@ class Frontier:
     """The rows that a step of a search has made so far, with a proven bound on their number.
 
     Attributes:
-        read: The rows of the tables that were joined on the way.
+        read: The rows of other tables that were moved for the joins on the way.
     """
 
     frame: DataFrame
@@ -108,7 +134,9 @@ class Frontier:
     def join(self, table: Lookup, how: str = "inner") -> Frontier:
         """Join with ``table``. If the output might be too much for one task, it is counted and dealt out evenly."""
         bound, read = self.bound * table.fan_out, self.read + table.rows
-        if table.fan_out == 1 or bound <= rows_per_task(self.frame.sparkSession):
+        if bound <= rows_per_task(self.frame.sparkSession):
+            return Frontier(table.join_few(self.frame, how), bound, self.read + bound if table.is_placed else read)
+        if table.fan_out == 1:
             return Frontier(skew_join(self.frame, table.matches(self.frame), table.keys, how), bound, read)
         if self.read:
             return Frontier.of(self.save()).join(table, how)

@@ -2,6 +2,7 @@
 
 from contextlib import contextmanager
 
+import pytest
 from pyspark.sql import functions as F
 
 from statefold import read_aut, weak_bisimulation
@@ -10,9 +11,10 @@ from statefold.operators.runs import replay
 from statefold.operators.simulation import simulates
 from statefold.operators.subsets import shortest_missing_traces
 from statefold.plans import joins, placement
-from tests.support.answers import weak_classes
+from statefold.plans.checkpoints import materialize
+from tests.support.answers import assert_same_rows, weak_classes
 from tests.support.samples import aut_text, frame, make_lts, numbered_lines
-from tests.support.sessions import task_size
+from tests.support.sessions import inspecting_snapshots, plan_of, task_size
 from tests.test_learning import traces_of
 
 ROWS_PER_TASK = 2_000
@@ -22,33 +24,46 @@ HUBS = [edge for n in SPOKES for edge in ((0, "a", n), (n, "b", 2), (1, "a", 100
 
 
 @contextmanager
-def split_joins(spark, monkeypatch, at_least):
+def split_joins(spark, monkeypatch, at_least, rows_per_task=ROWS_PER_TASK):
     """Checks that a join makes ``at_least`` rows, and that no task of any makes more than three times its share."""
     sizes, counted_join = [], joins.counted_join
 
     def measured(*arguments):
         rows, count = counted_join(*arguments)
-        if count > ROWS_PER_TASK:
+        if count > rows_per_task:
             sizes.append([size for _, size in rows.groupBy(F.spark_partition_id()).count().collect()])
         return rows, count
 
     for module in (joins, placement):
         monkeypatch.setattr(module, "counted_join", measured)
-    with task_size(spark, ROWS_PER_TASK):
+    with task_size(spark, rows_per_task):
         yield
-    assert max(map(sum, sizes)) >= at_least and max(map(max, sizes)) <= 3 * ROWS_PER_TASK
+    assert max(map(sum, sizes)) >= at_least and max(map(max, sizes)) <= 3 * rows_per_task
 
 
 def system_of(spark, edges):
     return make_lts(spark, {state for src, _, dst in edges for state in (src, dst)}, edges)
 
 
+@pytest.mark.parametrize("key, is_unique", [("id", True), ("if(id < 150, 0, id)", False)])
+def test_a_small_frontier_is_sent_to_a_large_table(spark, key, is_unique):
+    table = spark.range(3_000).selectExpr("id AS value", f"{key} AS key")
+    asked = materialize(frame(spark, [(1, 0), (2, 0), (3, 700), (3, 700), (4, -1), (5, None)], "n bigint, key bigint"))
+    with task_size(spark, 1_000):
+        lookup = placement.Lookup(table, ["key"], unique=is_unique)
+        for how in ("inner", "left"):
+            with inspecting_snapshots(lambda plan, _: pytest.fail(plan)):
+                found = placement.Frontier.of(asked).join(lookup, how).frame
+            assert not is_unique or plan_of(found).count("Exchange") == 1
+            assert_same_rows(found.collect(), asked.frame.join(table, "key", how).collect())
+
+
 def test_composition(spark, monkeypatch):
-    star = aut_text(130, [(0, "a", n) for n in SPOKES])
+    star = aut_text(901, [(0, "a", n) for n in range(1, 901)])
     models = read_aut(frame(spark, numbered_lines([star, star]), "aut_lines")).models
-    with split_joins(spark, monkeypatch, len(SPOKES) ** 2):
+    with split_joins(spark, monkeypatch, 900**2, rows_per_task=100_000):
         product = compose(models, frame(spark, [(0, 1)], "left_file bigint, right_file bigint"))
-    assert product.transitions.count() == product.states.count() - 1 == len(SPOKES) ** 2
+    assert product.transitions.count() == product.states.count() - 1 == 900**2
 
 
 def test_simulation(spark, monkeypatch):
