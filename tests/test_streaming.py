@@ -81,6 +81,23 @@ def test_offers_need_no_earlier_output(spark, odd, folder, feed, monkeypatch):
     assert_same_rows(job.offers.read().drop("version").collect(), {edge[:2] for edge in odd.edges})
 
 
+def test_twenty_batches_store_each_offer_once_and_read_none_back(spark, odd, folder, tmp_path, monkeypatch):
+    rows, inbox = odd.sql("FROM transitions"), tmp_path / "inbox"
+    inbox.mkdir()
+    for number in range(20):
+        pq.write_table(arrow_table(rows[number::20], SCHEMAS["transitions"]), inbox / f"{number}.parquet")
+    stream = spark.readStream.schema(SCHEMAS["transitions"]).option("maxFilesPerTrigger", 1).parquet(str(inbox))
+    job = OfferTracker(table(spark, odd.folder, "states"), folder)
+    with monkeypatch.context() as patch, settings(spark, {"spark.sql.shuffle.partitions": "2"}):
+        patch.delattr(AppendTable, "read")
+        query = job.start(stream)
+        query.awaitTermination()
+    offers = {edge[:2] for edge in odd.edges}
+    assert query.lastProgress.batchId == 19
+    assert sum(batch.stateOperators[0].numRowsUpdated for batch in query.recentProgress) == len(offers)
+    assert_same_rows(job.offers.read().drop("version").collect(), offers)
+
+
 def test_changes(spark, odd, folder, feed):
     job = ChangeFollower(system(spark, odd.folder), folder)
     feed("transition_changes", job.start)
