@@ -2,11 +2,13 @@
 
 Ordinary prose of one language needs a steady number of characters per token, rarely falls back to raw bytes and
 uses varied tokens. Shouting, symbol noise, encoded data and repetition each leave the usual range of one of these
-measures. That range, the band, is taken from the corpus for each language and script.
+measures. That range, the band, is taken from the corpus for each language and script. So that junk cannot set
+its own standard, copies and near copies count as one text, and no band reaches beyond fixed limits for its script.
 """
 
 from __future__ import annotations
 
+from collections.abc import Mapping
 from functools import lru_cache
 from pathlib import Path
 from typing import NamedTuple
@@ -15,18 +17,19 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import regex
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statefold.llm.arrays import has_twin, to_list
+from statefold.llm.arrays import has_twin, hashes, mix, to_list
 from statefold.llm.documents import text_of, with_joined
 from statefold.llm.sentence_pieces import codec_for, read_model
 from statefold.llm.tasks import Columns, with_computed
 from statefold.llm.tokenizer import rank_tokenizer_for
 from statefold.llm.words import Ragged, Words
 from statefold.plans.checkpoints import store
+from statefold.plans.joins import skew_join
 
-# Unicode scripts that get bands of their own. Texts with no letter of these are "Other".
+# Unicode scripts that get bands of their own. Texts mostly in another one, or without letters, are "Other".
 SCRIPTS = "Latin Cyrillic Greek Arabic Hebrew Devanagari Bengali Tamil Thai Hangul Hiragana Katakana Han".split()
 
 
@@ -46,25 +49,54 @@ RULES = {
     "token_entropy": Rule(True, False, 0.15),
 }
 
+# For each script, the lowest and highest value that prose may have of each measure, in the order of ``RULES``.
+Limits = Mapping[str, tuple[tuple[float, float], ...]]
+
+# These suit a 32k SentencePiece model and a 50k multilingual byte vocabulary. Scripts that are written without
+# spaces have no limit on the pieces per word.
+LIMITS: Limits = {
+    "Latin": ((1.4, 6.5), (2.0, 6.5), (0, 5.5), (0, 0.2), (0.65, 1)),
+    "Cyrillic": ((1.1, 4.5), (1.0, 4.5), (0, 7), (0, 0.2), (0.65, 1)),
+    "Greek": ((0.7, 2.2), (0.9, 3.2), (0, 10), (0, 0.3), (0.45, 1)),
+    "Arabic": ((0.65, 2.2), (0.75, 3.2), (0, 13), (0, 0.4), (0.45, 1)),
+    "Hebrew": ((0.65, 2.2), (0.75, 3.2), (0, 13), (0, 0.4), (0.45, 1)),
+    "Devanagari": ((0.65, 2.2), (0.6, 2.2), (0, 13), (0, 0.35), (0.5, 1)),
+    "Bengali": ((0.55, 2.0), (0.35, 2.0), (0, 13), (0, 0.55), (0.5, 1)),
+    "Tamil": ((0.65, 2.2), (0.85, 3.0), (0, 16), (0, 0.4), (0.5, 1)),
+    "Thai": ((0.7, 2.2), (0.8, 3.0), (0, np.inf), (0, 0.25), (0.55, 1)),
+    "Hangul": ((0.5, 2.2), (1.0, 3.0), (0, 8), (0, 0.65), (0.7, 1)),
+    "Hiragana": ((0.45, 2.5), (0.5, 2.8), (0, np.inf), (0, 0.75), (0.65, 1)),
+    "Katakana": ((0.45, 2.5), (0.5, 2.8), (0, np.inf), (0, 0.75), (0.65, 1)),
+    "Han": ((0.45, 2.5), (0.5, 2.8), (0, np.inf), (0, 0.75), (0.65, 1)),
+    "Other": ((0.25, 2.2), (0.25, 2.2), (0, np.inf), (0, 1), (0.35, 1)),
+}
+
 _MEASURES = (
     "n_words long, word_chars long, n_symbols long, n_dup_lines long, n_repeat_words long, script string, "
     + ", ".join(f"{name} double" for name in RULES)
+    + ", sketch array<long>"
 )
 # Entropy is given as a share of that of so many different tokens, or of all of a shorter text's being different.
 _ENTROPY_TOKENS = 128
 # The measures of a shorter text vary more by chance, so its band is wider by the root of the ratio.
 _STEADY_WORDS = 400
 _CHECK_EVERY = 256
+# A sketch has four keys of two min-hashes each: near copies nearly always share one, texts with a common line rarely.
+_SKETCH_FACTORS = mix(np.arange(1, 9, dtype=np.uint64)).reshape(2, 4, 1) | np.uint64(1)
+# The weight of a text without near copies. Spark's percentile takes only whole weights.
+_FULL_WEIGHT = 1 << 24
 
 
-def apply_quality_rules(docs: DataFrame, piece_model_path: str, rank_file_path: str, spread: float = 3.0) -> DataFrame:
-    """``doc_id, lang``, the columns of ``measure``, ``reasons`` and ``kept``, with bands fitted to all of ``docs``.
+def apply_quality_rules(
+    docs: DataFrame, piece_model_path: str, rank_file_path: str, spread: float = 3.0, limits: Limits = LIMITS
+) -> DataFrame:
+    """``doc_id, lang``, the figures of ``measure``, ``reasons`` and ``kept``, with bands fitted to all of ``docs``.
 
     The texts are read once and never shuffled; other columns are dropped. A null ``lang`` is a language of its own.
     """
     measured = measure(docs.select("doc_id", "lang", "text"), piece_model_path, rank_file_path)
     stored = store(measured.drop("text")).frame
-    return judge(stored, fit_bands(stored, spread))
+    return judge(stored.drop("sketch"), fit_bands(stored, spread, limits), limits)
 
 
 def measure(
@@ -74,7 +106,8 @@ def measure(
 
     ``n_dup_lines`` counts lines that have a word and equal an earlier one. ``n_repeat_words`` counts the words in
     three-word windows that occur twice or more. A text fails the base rules if it has too few words, as a null or
-    empty one has, or too many repeated ones. The measures of a text without tokens are 0.
+    empty one has, or too many repeated ones. The measures of a text without tokens are 0. The added ``sketch``
+    lets ``fit_bands`` recognise copies and near copies without the text.
     """
     model, ranks = read_model(piece_model_path), Path(rank_file_path).read_bytes()
 
@@ -98,41 +131,92 @@ def measure(
             "pieces_per_word": pieces.lengths / np.maximum(words.codes.lengths, 1),
             "fallback_share": pieces.totals(is_fallback) / n_pieces,
             "token_entropy": _entropies(pieces),
+            "sketch": _sketches(words),
         }
 
     failed = F.expr(f"n_words < {min_words:d} OR 100 * n_repeat_words > {max_repeat_percent:d} * n_words")
     return with_computed(docs, text_of(), measured, _MEASURES).withColumn("base_failed", failed)
 
 
-def fit_bands(measured: DataFrame, spread: float = 3.0) -> DataFrame:
-    """``lang, script`` and a struct ``low, high, margin`` per measure, from all texts that pass the base rules.
+def fit_bands(measured: DataFrame, spread: float = 3.0, limits: Limits = LIMITS) -> DataFrame:
+    """``lang, script`` and a struct ``low, high, margin`` per measure, from all texts within base rules and ``limits``.
 
-    A band reaches a margin of ``spread`` interquartile ranges beyond the quartiles. These are exact for values
-    rounded to two decimals, so a task sends on a few hundred counts per language however many texts it has read.
+    A band reaches a margin of ``spread`` interquartile ranges beyond the quartiles, in which each distinct text counts
+    once and near copies share the weight of one. The quartiles are exact for values rounded to two decimals, so a
+    task sends on a few hundred counts per language however many texts it has read.
     """
 
     def band(name: str, rule: Rule):
-        quartiles = F.percentile(F.round(name, 2), [0.25, 0.75])
+        quartiles = F.percentile(name, [0.25, 0.75], F.col("weight"))
         margin = F.greatest(spread * (quartiles[1] - quartiles[0]), F.lit(rule.least_margin))
         low = quartiles[0] if rule.rejects_low else F.lit(-np.inf)
         high = quartiles[1] if rule.rejects_high else F.lit(np.inf)
         return F.struct(low.alias("low"), high.alias("high"), margin.alias("margin")).alias(name)
 
-    bands = measured.where("NOT base_failed").groupBy("lang", "script").agg(*map(band, RULES, RULES.values()))
-    return store(bands).frame
+    plausible = measured.where("NOT base_failed")
+    for name in RULES:
+        plausible = plausible.where(~_beyond_limits(measured, name, limits))
+    return store(_weighted(plausible).groupBy("lang", "script").agg(*map(band, RULES, RULES.values()))).frame
 
 
-def judge(measured: DataFrame, bands: DataFrame) -> DataFrame:
-    """Add ``reasons``, the measures outside their band, and ``kept``. Without a band only the base rules apply."""
-    group = F.xxhash64(F.struct(F.col("lang").cast("string"), "script"))
+def judge(measured: DataFrame, bands: DataFrame, limits: Limits = LIMITS) -> DataFrame:
+    """Add ``reasons``, the measures outside their band or ``limits``, and ``kept``. A text need not have a band."""
 
     def verdict(row):
-        slack = F.sqrt(_STEADY_WORDS / F.least(F.greatest(row["n_words"], F.lit(1)), F.lit(_STEADY_WORDS)))
-        excess = {name: F.greatest(F.col(name).low - row[name], row[name] - F.col(name).high) for name in RULES}
-        reasons = F.array_compact(F.array(*(F.when(excess[name] > slack * F.col(name).margin, name) for name in RULES)))
+        def is_outside(name: str) -> Column:
+            excess = F.greatest(F.col(name).low - row[name], row[name] - F.col(name).high)
+            return (excess > _slack(row) * F.col(name).margin) | _beyond_limits(row, name, limits)
+
+        reasons = F.array_compact(F.array(*(F.when(is_outside(name), name) for name in RULES)))
         return {"reasons": reasons, "kept": ~row["base_failed"] & (F.size(reasons) == 0)}
 
-    return with_joined(measured, {"group": group}, bands.select(group.alias("group"), *RULES), verdict)
+    return with_joined(measured, {"group": _group()}, bands.select(_group().alias("group"), *RULES), verdict)
+
+
+def _group() -> Column:
+    return F.xxhash64(F.struct(F.col("lang").cast("string"), "script"))
+
+
+def _slack(row: Column | DataFrame) -> Column:
+    return F.sqrt(_STEADY_WORDS / F.least(F.greatest(row["n_words"], F.lit(1)), F.lit(_STEADY_WORDS)))
+
+
+def _beyond_limits(row: Column | DataFrame, name: str, limits: Limits) -> Column:
+    """Whether a measure is outside its script's limits, if it has any. Short texts get what the narrowest band adds."""
+    position = list(RULES).index(name)
+    ranges = F.array(*(F.lit([float(end) for end in of_script[position]]) for of_script in limits.values()))
+    ends = F.try_element_at(F.map_from_arrays(F.lit(list(limits)), ranges.cast("array<array<double>>")), row["script"])
+    excess = F.greatest(ends[0] - row[name], row[name] - ends[1], F.lit(0.0))
+    return excess > (_slack(row) - 1) * RULES[name].least_margin
+
+
+def _weighted(measured: DataFrame) -> DataFrame:
+    """The rounded measures of each distinct text, and a ``weight`` divided by the most texts that share a key of it."""
+    texts = measured.select("lang", "script", "sketch", *RULES).distinct()
+    members = texts.select(
+        "lang",
+        "script",
+        F.xxhash64("sketch", *RULES).alias("text_key"),
+        *(F.round(name, 2).alias(name) for name in RULES),
+        F.explode(F.transform("sketch", lambda key: F.xxhash64(_group(), key))).alias("bucket"),
+    )
+    return (
+        skew_join(members, members.groupBy("bucket").count(), ["bucket"])
+        .groupBy("lang", "script", "text_key", *RULES)
+        .agg(F.ceil(_FULL_WEIGHT / F.max("count")).alias("weight"))
+    )
+
+
+def _sketches(words: Words) -> list[list[int]]:
+    """For each text, keys made of min-hashes of its three-word windows."""
+
+    def sketch(hashed: np.ndarray) -> list[int]:
+        windows = mix(hashed[:-2] + np.uint64(3) * hashed[1:-1] + np.uint64(9) * hashed[2:])
+        first, second = (_SKETCH_FACTORS * windows).min(axis=2, initial=np.iinfo(np.uint64).max)
+        return (first ^ second.byteswap()).view(np.int64).tolist()
+
+    word_hashes = hashes(words.vocabulary)
+    return [sketch(word_hashes[codes]) for codes in words.codes]
 
 
 def _duplicate_lines(text: bytes) -> int:
@@ -160,14 +244,16 @@ def _entropies(tokens: Ragged) -> list[float]:
 
 def _prevailing_script(text: str) -> str:
     counts = np.bincount(_script_numbers().take(np.frombuffer(text.encode("utf-32-le"), np.uint32)))[1:]
-    return SCRIPTS[counts.argmax()] if counts.any() else "Other"
+    return [*SCRIPTS, "Other"][counts.argmax()] if counts.any() else "Other"
 
 
 @lru_cache(maxsize=1)
 def _script_numbers() -> np.ndarray:
-    """For each code point, its position in ``SCRIPTS`` from 1, or 0."""
+    """For each code point, its position in ``SCRIPTS`` from 1, the next number for any other letter, or 0."""
     numbers = np.zeros(0x110000, np.uint8)
     everything = np.arange(len(numbers), dtype="<u4").tobytes().decode("utf-32-le", "surrogatepass")
+    for match in regex.finditer(r"[\p{L}\p{M}--\p{Script=Common}--\p{Script=Inherited}]+", everything, regex.V1):
+        numbers[match.start() : match.end()] = len(SCRIPTS) + 1
     for number, script in enumerate(SCRIPTS, start=1):
         for match in regex.finditer(rf"\p{{Script={script}}}+", everything):
             numbers[match.start() : match.end()] = number

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 
 from statefold.llm import queries
 from statefold.llm.fertility import apply_quality_rules
-from tests.llm.corpus import ODD_TEXTS, WORD, documents, prose
+from tests.llm.corpus import ODD_TEXTS, WORD, documents, edited, prose
 from tests.support.answers import assert_same_rows
 
 VOCABULARIES = [queries.vocabulary_path(name) for name in (queries.PIECE_MODEL, queries.MULTILINGUAL_RANKS)]
@@ -65,6 +65,43 @@ def test_fertility_is_that_of_the_library(corpus, verdicts):
     assert row.fallback_share == sum(library.is_byte(ids)) / len(ids)
 
 
+def symbol_noise(rng):
+    return " ".join(word + 3 * rng.choice("#$%&*") for word in prose(rng, 400).split())
+
+
+def kept_of(spark, texts, **options):
+    docs = documents(spark, list(enumerate(texts))).withColumn("lang", F.lit("xx"))
+    return {row.doc_id for row in apply_quality_rules(docs, *VOCABULARIES, **options).collect() if row.kept}
+
+
+@pytest.mark.parametrize("n_edits", [0, 3])
+@pytest.mark.parametrize("n_copies", [30, 600])
+def test_copies_and_near_copies_of_junk_do_not_move_the_band(spark, n_copies, n_edits):
+    rng = random.Random(2)
+    clean, original = [prose(rng, 400) for _ in range(60)], prose(rng, 400)
+    # Shouting stays within the limits of the script, so only the band can reject it.
+    shouted = [edited(rng, original, n_edits).upper() for _ in range(n_copies)]
+    assert kept_of(spark, clean + shouted) == set(range(60))
+
+
+@pytest.mark.parametrize("n_clean", [0, 60])
+def test_unrelated_junk_goes_even_if_it_is_a_third_or_all_of_a_group(spark, n_clean):
+    rng = random.Random(3)
+    texts = [prose(rng, 400) for _ in range(n_clean)] + [symbol_noise(rng) for _ in range(30)]
+    assert kept_of(spark, texts) == set(range(n_clean))
+
+
+def test_a_script_without_limits_has_only_its_band(spark):
+    rng = random.Random(4)
+    assert kept_of(spark, [symbol_noise(rng) for _ in range(9)], limits={}) == set(range(9))
+
+
+def test_a_latin_word_does_not_bring_an_unlisted_script_under_latin_limits(spark):
+    rng, georgian = random.Random(5), {ord("a") + n: 0x10D0 + n for n in range(26)}
+    docs = documents(spark, [(n, prose(rng, 400).translate(georgian) + " web") for n in range(9)], ["lang"])
+    assert {(row.script, row.kept) for row in apply_quality_rules(docs, *VOCABULARIES).collect()} == {("Other", True)}
+
+
 def test_no_documents(spark):
     assert apply_quality_rules(documents(spark, [], ["lang"]), *VOCABULARIES).isEmpty()
 
