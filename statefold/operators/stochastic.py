@@ -5,14 +5,14 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from statefold.operators import histories
 from statefold.operators.runs import Traces
-from statefold.plans.checkpoints import materialize
+from statefold.plans.checkpoints import materialize, temporary_snapshots, union_all
 from statefold.plans.frontier import follow
-from statefold.plans.joins import skew_join
+from statefold.plans.joins import many_to_many_join, skew_join
 from statefold.plans.ordering import number_rows
 
 # Very many long contexts are tried, so keeping one must also pay for naming it: as much as this many parameters.
@@ -74,8 +74,8 @@ def learn_stochastic_automaton(traces: Traces) -> StochasticAutomaton:
 
     First a history forgets older symbols that do not change what comes next. It looks back as far as
     the uncertainty left about its next action could still pay for a longer context, with no other limit.
-    Then each remaining context joins the best attested one that shares a likely action, if their next
-    actions are alike. Both passes decide by the Bayesian information criterion, and neither compares all pairs.
+    Then each remaining context tries the better attested ones that share a likely action, and joins the first
+    whose next actions are alike. Both passes decide by the Bayesian information criterion.
     """
     parameter_cost = math.log(traces.runs.agg(F.sum(F.col("n_steps") + 1)).first()[0] or 1) / 2
 
@@ -123,20 +123,41 @@ def _merge_contexts(counts: DataFrame, kept: DataFrame, parameter_cost: float) -
     carried = histories.longest_suffix(counts.selectExpr("context AS own"), "own", stems).toDF("context", "carried")
     totals = counts.groupBy("context").agg(F.sum("n").alias("total"), F.max("n").alias("most")).join(carried, "context")
     scales = F.expr("explode(array(floor(log2(total / n)), floor(log2(total / n)) + 1)) AS scale")
-    likely = materialize(skew_join(counts, totals, ["context"]).where("2 * n >= most").select("*", scales)).frame
-
-    shared = ["carried", "scale", "symbol"]
-    best_attested = likely.groupBy(*shared).agg(F.expr("max(struct(total, context)).context AS other"))
-    candidates = skew_join(likely, best_attested, shared).select("context", "other").distinct()
-    pointers = (
-        _alike(candidates.where("context != other"), counts, parameter_cost)
-        .groupBy(F.col("context").alias("state"))
-        .agg(F.expr("max(struct(other_total, other)).other AS next"))
-    )
-    chains = follow(counts.selectExpr("context", "context AS state"), pointers)
+    likely = skew_join(counts, totals, ["context"]).where("2 * n >= most").select("*", scales)
+    chains = follow(counts.selectExpr("context", "context AS state"), _pointers(likely, counts, parameter_cost))
     return chains.groupBy("context").agg(F.max_by("state", "hops").alias("leader"))
 
 
+def _pointers(likely: DataFrame, counts: DataFrame, parameter_cost: float) -> DataFrame:
+    """``state, next``: each context that is alike to a leader of one of its buckets, and that leader.
+
+    A pass compares a bucket's untried contexts with its heads, the best attested of them. A head that is alike to no
+    better one leads. Leaders and their followers leave, and the rest go on with twice as many heads, so n unlike
+    contexts in a bucket take about log n passes.
+    """
+    bucket = ["carried", "scale", "symbol"]
+    member = [*bucket, "context", "total"]
+    rank = F.row_number().over(Window.partitionBy(*bucket).orderBy(F.desc("total"), F.desc("context")))
+    best = F.expr("max(struct(other_total, other)).other AS next")
+    untried, pointers = materialize(likely.select(*member)), []
+    while untried.rows or not pointers:
+        with temporary_snapshots() as scratch:
+            ranked = untried.frame.withColumn("rank", rank)
+            heads = materialize(ranked.where(F.col("rank") <= min(2 ** len(pointers), untried.rows)).drop("rank")).frame
+            pairs = many_to_many_join(untried.frame, heads.toDF(*bucket, "other", "other_total"), bucket)
+            pairs = pairs.where("total < other_total OR (total = other_total AND context < other)")
+            alike = _alike(pairs.select("context", "other").distinct(), counts, parameter_cost)
+            matches = materialize(pairs.join(alike, ["context", "other"], "left_semi")).frame
+            leaders = heads.join(matches, member, "left_anti")
+            led = skew_join(matches, leaders.selectExpr(*bucket, "context AS other"), [*bucket, "other"], "left_semi")
+            pointers.append(scratch.keep(materialize(led.groupBy("context").agg(best))).frame)
+            rest = untried.frame.join(pointers[-1], "context", "left_anti").join(leaders, member, "left_anti")
+            tried, untried = untried, scratch.keep(materialize(rest.select(*member)))
+        tried.discard()
+    untried.discard()
+    return union_all(pointers).toDF("state", "next")
+
+
 def _alike(pairs: DataFrame, counts: DataFrame, parameter_cost: float, extra_parameters: int = 0) -> DataFrame:
     """The ``context, other`` pairs whose pooling loses less log-likelihood than the saved parameters cost."""
 

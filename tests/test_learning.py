@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from statefold.operators.prediction import predict_next_actions
 from statefold.operators.runs import Traces
-from statefold.operators.stochastic import learn_stochastic_automaton
+from statefold.operators.stochastic import _merge_contexts, learn_stochastic_automaton
+from statefold.plans.checkpoints import materialize
 from tests.support.samples import frame
 
 # Per state: label, probability and next state. What follows "wait" depends on the action before it.
@@ -82,6 +83,17 @@ def test_contexts_with_the_same_flat_spread_merge(spark):
     assert len(starts) == 2 and starts[0].dst == starts[1].dst
 
 
+def test_alike_contexts_merge_behind_better_attested_unlike_ones(spark):
+    # After each first action comes "a" three times in five, and else one of two rarer actions.
+    spreads = {"p": ("de", 90), "q": ("fg", 80), "r": ("hi", 70), "x": ("bc", 60), "y": ("bc", 50), "z": ("fg", 40)}
+    rows = [([first], "a", 3 * n) for first, (_, n) in spreads.items()]
+    rows += [([first], symbol, n) for first, (rarer, n) in spreads.items() for symbol in rarer]
+    counts = materialize(spark.createDataFrame(rows, "context array<string>, symbol string, n long").coalesce(1)).frame
+    found = _merge_contexts(counts, counts.select("context").distinct(), 4.0).collect()
+    merged = {"".join(sorted(other.context[0] for other in found if other.leader == row.leader)) for row in found}
+    assert merged == {"p", "qz", "r", "xy"}
+
+
 def test_prediction_uses_older_actions_where_they_matter(spark, training):
     testing = traces_of(spark, [["read", "wait", "error"], ["write", "wait", "error"], ["x", "unheard of", "error"]])
     predicted = predict_next_actions(training, testing).where("step_no = 3").select("run_id", "predicted")
