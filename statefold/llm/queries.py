@@ -11,9 +11,12 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statefold.llm import (
+    byte_pairs,
     capture_index,
+    collocations,
     embedding_dedup,
     fertility,
+    fill_in_middle,
     jaccard_join,
     line_dedup,
     packing,
@@ -139,6 +142,16 @@ def secret_spans(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = N
 def piece_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
     """Each document's number of SentencePiece ids, and digests of the ids and of the text decoded from them."""
     coded = sentence_pieces.round_trip(table(spark, sf_dir, "documents"), vocabulary_path(PIECE_MODEL, tokenizer_dir))
+    return _token_digests(coded)
+
+
+def byte_pair_round_trip(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
+    """Each document's number of byte-level BPE ids, and digests of the ids and of the text decoded from them."""
+    tokenizer = vocabulary_path(BYTE_TOKENIZER, tokenizer_dir)
+    return _token_digests(byte_pairs.round_trip(table(spark, sf_dir, "documents"), tokenizer))
+
+
+def _token_digests(coded: DataFrame) -> DataFrame:
     return coded.select(
         "doc_id",
         F.size("ids").cast("long").alias("n_tokens"),
@@ -160,3 +173,71 @@ def quality_rule_verdicts(spark: SparkSession, sf_dir: str, tokenizer_dir: str |
     judged = fertility.apply_quality_rules(table(spark, sf_dir, "documents"), *vocabularies)
     counts = ["n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words"]
     return judged.select("doc_id", *counts, "base_failed", "kept", "reasons", "script", *fertility.RULES)
+
+
+def top_collocations(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each language's 2000 most tightly bound phrases of two to five words, among those that occur 100 times.
+
+    ``a`` counts the phrase, ``l`` and ``r`` the parts at its weakest cut, and ``n`` the words of the language.
+    """
+    docs = table(spark, sf_dir, "documents")
+    best = collocations.collocations(docs, max_words=5, min_count=100, absorb_percent=100, top=2000)
+    counts = ["count AS a", "left_count AS l", "right_count AS r", "lang_words AS n"]
+    return best.selectExpr("lang", "bigint(rank) AS rank", "phrase", *counts, "score")
+
+
+TOP_COLLOCATIONS_SQL = r"""
+WITH pieces AS (
+    SELECT coalesce(lang, 'und') AS lang, unnest(regexp_split_to_array(
+        translate(text, 'ABCDEFGHIJKLMNOPQRSTUVWXYZ', 'abcdefghijklmnopqrstuvwxyz'), '[.,;:!?\n-\r]')) AS piece
+    FROM documents),
+split AS MATERIALIZED (SELECT lang, regexp_extract_all(piece, '[^ \t]+') AS words FROM pieces),
+totals AS (SELECT lang, sum(len(words))::BIGINT AS n FROM split GROUP BY lang),
+occurrences AS (
+    SELECT lang, unnest([words[i:i + size - 1] FOR i IN range(1, len(words) - size + 2)]) AS words
+    FROM split, range(1, 6) sizes(size)),
+frequent AS MATERIALIZED (SELECT lang, words, count(*) AS a FROM occurrences GROUP BY ALL HAVING a >= 100),
+cuts AS (SELECT *, unnest(range(1, len(words))) AS k FROM frequent),
+scored AS MATERIALIZED (
+    SELECT c.lang, array_to_string(c.words, ' ') AS phrase, c.a, x.a AS l, y.a AS r, n,
+        (1000::HUGEINT * c.a * n // (x.a::HUGEINT * y.a))::BIGINT AS score
+    FROM cuts c JOIN totals USING (lang)
+        JOIN frequent x ON x.lang = c.lang AND x.words = c.words[:k]
+        JOIN frequent y ON y.lang = c.lang AND y.words = c.words[k + 1:]
+    QUALIFY row_number() OVER (PARTITION BY c.lang, c.words ORDER BY score, k) = 1)
+SELECT lang, row_number() OVER (PARTITION BY lang ORDER BY score DESC, a DESC, phrase) AS rank,
+    phrase, a, l, r, n, score
+FROM scored s
+WHERE NOT EXISTS (
+    FROM scored longer
+    WHERE longer.lang = s.lang AND longer.a = s.a AND longer.phrase <> s.phrase
+        AND contains(' ' || longer.phrase || ' ', ' ' || s.phrase || ' '))
+QUALIFY rank <= 2000"""
+
+
+def infilling_round_trip(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How each document is rearranged for filling in its middle, with digests of that output and of its restoration."""
+    policy = fill_in_middle.Policy(seed=1, percent=90, spm_percent=20)
+    return fill_in_middle.round_trip(table(spark, sf_dir, "documents"), policy).withColumnRenamed("n_units", "n")
+
+
+INFILLING_ROUND_TRIP_SQL = """
+WITH drawn AS (
+    SELECT doc_id, coalesce(text, '') AS whole, regexp_extract_all(whole, '[A-Za-z]+|[^A-Za-z]') AS units,
+        len(units) AS n, [('0x' || substr(sha256('1:' || doc_id), i, 8))::BIGINT FOR i IN [1, 9, 17, 25]] AS h
+    FROM documents),
+cut AS (
+    SELECT *, least(h[1] % (n + 1), h[2] % (n + 1)) AS low, greatest(h[1] % (n + 1), h[2] % (n + 1)) AS high,
+        CASE WHEN n = 0 OR regexp_matches(whole, '<[PSM]>') OR h[3] % 100 >= 90 THEN 'plain'
+            WHEN h[4] % 100 < 20 THEN 'spm' ELSE 'psm' END AS form
+    FROM drawn),
+sections AS (
+    SELECT *, concat(array_to_string(units[:low], '')) AS p, concat(array_to_string(units[low + 1:high], '')) AS m,
+        concat(array_to_string(units[high + 1:], '')) AS s
+    FROM cut)
+SELECT doc_id, n, form,
+    if(form = 'plain', NULL, length(p)) AS prefix_chars, if(form = 'plain', NULL, length(m)) AS middle_chars,
+    sha256(CASE form WHEN 'psm' THEN '<P>' || p || '<S>' || s || '<M>' || m
+        WHEN 'spm' THEN '<S>' || s || '<P>' || p || '<M>' || m ELSE whole END) AS output_sha256,
+    sha256(whole) AS restored_sha256
+FROM sections"""

@@ -116,12 +116,12 @@ def _record_batch(columns: Columns, schema: pa.Schema) -> pa.RecordBatch:
 
 
 def _prepare(frame: DataFrame, schema: str) -> tuple[StructType, pa.Schema]:
-    _ship_package(frame.sparkSession)
+    ship_package(frame.sparkSession)
     struct = StructType.fromDDL(schema)
     return struct, to_arrow_schema(struct)
 
 
-def _ship_package(spark: SparkSession) -> None:
+def ship_package(spark: SparkSession) -> None:
     """Send the library to the executors once per application, so that it need not be installed there."""
     context = spark.sparkContext
     with _shipping:
