@@ -116,12 +116,18 @@ def with_shortcuts(arcs: DataFrame) -> DataFrame:
     What reaches what stays the same, but a chain of n arcs can now be crossed in about log n steps.
     """
     one_way_out = arcs.groupBy(F.col("src").alias("state")).agg(F.min("dst").alias("next"))
-    n_targets = F.approx_count_distinct("next")
-    levels = [materialize(one_way_out, n_targets=n_targets)]
-    # Jumps stop losing targets once all that are left end on cycles.
-    while levels[-1].rows and (len(levels) < 2 or levels[-1].metrics != levels[-2].metrics):
-        partitions = partitions_if_small(arcs.sparkSession, levels[-1].rows)
-        levels.append(materialize(_doubled(levels[-1].frame), partitions, n_targets=n_targets))
+    levels = [materialize(one_way_out)]
+
+    def n_targets(level: Snapshot) -> int:
+        return level.frame.select("next").distinct().count()
+
+    while levels[-1].rows:
+        shorter = levels[-1]
+        longer = materialize(_doubled(shorter.frame), partitions_if_small(arcs.sparkSession, shorter.rows))
+        levels.append(longer)
+        # Jumps stop ending and stop losing targets once all that are left lead to cycles.
+        if longer.rows == shorter.rows and n_targets(longer) == n_targets(shorter):
+            break
     levels[0].discard()
     return union_all([arcs, *(level.frame.toDF("src", "dst") for level in levels[1:])])
 
