@@ -2,13 +2,14 @@
 
 from __future__ import annotations
 
-from dataclasses import dataclass, replace
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statefold.plans.checkpoints import materialize
 from statefold.plans.joins import skew_join
+from statefold.plans.placement import Arranged
 
 # The conventional name of an internal action.
 TAU = "tau"
@@ -33,6 +34,8 @@ class Lts:
         starts: ``scope..., state``, if each system has one initial state that is known without reading ``states``.
         stand_ins: ``scope..., state, n_unlisted`` for isolated states that stand for so many more, which
             ``states`` leaves out.
+        by_target: The rows again, if they are stored arranged by ``dst``; a label may be any value that stands for it.
+            A system that is derived from this one does not inherit it.
     """
 
     states: DataFrame
@@ -41,6 +44,7 @@ class Lts:
     may_dangle: bool = False
     starts: DataFrame | None = None
     stand_ins: DataFrame | None = None
+    by_target: Arranged | None = field(default=None, init=False)
 
     def __post_init__(self) -> None:
         # Operators rely on these columns in this order.
@@ -76,6 +80,12 @@ class Lts:
         """The same states with other ``rows``, whose ends come from the present rows or states."""
         return replace(self, rows=rows)
 
+    def arranged_as(self, by_target: Arranged) -> Lts:
+        """The same system, known to be stored ``by_target``."""
+        arranged = replace(self)
+        object.__setattr__(arranged, "by_target", by_target)
+        return arranged
+
     def materialized(self) -> Lts:
         """The same system with its transitions computed once, for plans that read them repeatedly."""
         return replace(self, rows=materialize(self.transitions, bulk=True).frame, may_dangle=False)

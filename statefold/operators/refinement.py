@@ -84,23 +84,26 @@ def refine(
     """
     if stride is not None and stride < 1:
         raise ValueError(f"stride must be at least 1, got {stride}")
-    signatures = initial_signatures(lts) if start is None else start
-    with Routes(lts.states, _links(lts, by_share), lts.scope) as routes:
-        values = routes.prepare(signatures.select(*lts.key("state"), "signature.*"))
-        regroup = _regrouping(routes, by_share)
+    with move_routes(lts, by_share) as routes:
+        signatures = routes.prepare(initial_signatures(lts) if start is None else start)
         number, latest, stride = 0, None, stride or routes.stride
         while number != max_rounds and not (latest and stop_when_stable and latest.stable):
             rounds = stride if max_rounds is None else min(stride, max_rounds - number)
-            for _ in range(rounds):
-                values = regroup(routes.deliver(values))
-            number += rounds
-            superseded, latest = latest, Round(number, lts.scope, routes.save(values), routes.partitions)
+            superseded, latest = latest, full_rounds(routes, signatures, rounds, number, by_share)
             if superseded and not keep:
                 superseded.saved.discard()
-            values = latest.saved.frame
+            number, signatures = latest.number, latest.signatures
             yield latest
 
 
+def full_rounds(routes: Routes, signatures: DataFrame, n_rounds: int, done: int = 0, by_share: bool = False) -> Round:
+    """Refine the ``signatures`` of round ``done`` by ``n_rounds`` more over all of ``move_routes``, in one job."""
+    values, regroup = signatures.select(*routes.scope, "state", "signature.*"), _regrouping(routes, by_share)
+    for _ in range(n_rounds):
+        values = regroup(routes.deliver(values))
+    return Round(done + n_rounds, routes.scope, routes.save(values), routes.partitions)
+
+
 def refine_by(lts: Lts, moves_under: Callable[[DataFrame], DataFrame], rows: int | None) -> Iterator[Round]:
     """Like ``refine``, for moves that depend on more than the signature of each edge's target.
 
@@ -124,16 +127,20 @@ def refine_by(lts: Lts, moves_under: Callable[[DataFrame], DataFrame], rows: int
         yield latest
 
 
-def _links(lts: Lts, by_share: bool) -> DataFrame:
+def move_routes(lts: Lts, by_share: bool = False) -> Routes:
     """The edges, reversed so that signatures flow from target to source, with digests for labels."""
-    edges, payload = lts.rows, []
     if by_share:
         edges = materialize(lts.edges, bulk=True).frame
         degrees = edges.groupBy(*lts.scope, F.col("src").alias("state")).count()
-        edges, payload = attach(edges, "src", degrees, lts.scope, degree="count"), ["degree"]
-    return edges.withColumn("label", digest("label")).selectExpr(
-        *lts.scope, "dst AS sender", "src AS receiver", "label.hi AS label_hi", "label.lo AS label_lo", *payload
-    )
+        links = _links(attach(edges, "src", degrees, lts.scope, degree="count"))
+    else:
+        links = _links(lts.rows) if lts.by_target is None else lts.by_target.converted(_links, ["sender"])
+    return Routes(lts.states, links, lts.scope)
+
+
+def _links(edges: DataFrame) -> DataFrame:
+    halves = {f"label_{half}": digest("label")[half] for half in ("hi", "lo")}
+    return edges.withColumns(halves).drop("label").withColumnsRenamed({"dst": "sender", "src": "receiver"})
 
 
 def _regrouping(routes: Routes, by_share: bool) -> Callable[[DataFrame], DataFrame]:

@@ -25,6 +25,8 @@ _FIXED_PLAN_SETTINGS = _SHARED_CLASSES | {
     "spark.sql.adaptive.enabled": "false",
     # Loops group by state, and this first-level map only pays off for few distinct keys.
     "spark.sql.codegen.aggregate.map.twolevel.enabled": "false",
+    # A snapshot of a bucketed table keeps the buckets, although nothing in its own plan needs them.
+    "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
 }
 # Without this, shuffle files stay on the executors until the application happens to collect its garbage.
 _FINAL_WRITE_SETTINGS = _SHARED_CLASSES | {"spark.sql.classic.shuffleDependency.fileCleanup.enabled": "true"}

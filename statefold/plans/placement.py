@@ -2,8 +2,9 @@
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,6 +15,7 @@ from statefold.plans.sizing import partitions_for, partitions_if_small, rows_per
 
 _LANES_PER_TASK = 8
 _PROBES_PER_LANE = 500
+_ROWS_PER_PATCHED = 8
 
 
 def hot_keys(table: Snapshot, keys: Sequence[str]) -> DataFrame | None:
@@ -38,44 +40,146 @@ def hot_keys(table: Snapshot, keys: Sequence[str]) -> DataFrame | None:
     return hot.frame if hot.rows else None
 
 
+@dataclass(frozen=True)
+class Arranged:
+    """``rows`` that are hashed into ``partitions`` by ``keys`` and, if some keys are ``hot``, by their ``lane``."""
+
+    rows: DataFrame
+    keys: tuple[str, ...]
+    partitions: int
+    hot: DataFrame | None
+
+    @classmethod
+    def of(
+        cls, table: Snapshot, keys: Sequence[str], unique: bool = False, most_partitions: float = math.inf
+    ) -> Arranged:
+        """Shuffle ``table``. If it is ``unique``, no key has two rows, so none can be hot."""
+        partitions = min(partitions_for(table.frame.sparkSession, table.rows), most_partitions)
+        layout = cls(table.frame, tuple(keys), partitions, None if unique else hot_keys(table, keys))
+        # A row's position in its checkpoint is stable, and spreads even copies of one row.
+        return replace(layout, rows=layout._shuffled(table.frame, F.monotonically_increasing_id()))
+
+    @property
+    def address(self) -> list[str]:
+        return [*self.keys] if self.hot is None else [*self.keys, "lane"]
+
+    def converted(self, convert: Callable[[DataFrame], DataFrame], keys: Sequence[str]) -> Arranged:
+        """After a projection that keeps ``lane`` and renames the key columns to ``keys``."""
+        hot = None if self.hot is None else self.hot.toDF(*keys, "lanes")
+        return Arranged(convert(self.rows), tuple(keys), self.partitions, hot)
+
+    def plus(self, extra: DataFrame) -> Arranged:
+        """With ``extra`` rows, at most one per key. Only these are shuffled, into the partitions of the others."""
+        rows = self.rows.unionByName(self._shuffled(extra, F.lit(0)), allowMissingColumns=True)
+        return replace(self, rows=rows.coalesce(1) if self.partitions == 1 else rows)
+
+    def with_lane(self, rows: DataFrame, lane: str) -> DataFrame:
+        """Add ``lane``, an expression over the key's number of ``lanes``, which is null unless it is hot."""
+        return rows.join(F.broadcast(self.hot), list(self.keys), "left").withColumn("lane", F.expr(lane)).drop("lanes")
+
+    def _shuffled(self, rows: DataFrame, draw: Column) -> DataFrame:
+        if self.hot is not None:
+            rows = self.with_lane(rows.withColumn("lane", draw), "pmod(xxhash64(lane), coalesce(lanes, 1))")
+        return rows.repartition(self.partitions, *self.address)
+
+
 class Placed:
     """A copy of ``table`` that is partitioned and sorted by ``keys``, with each hot key salted into lanes.
 
+    A table that is ``Arranged`` by those keys already is not shuffled.
+
     Args:
         unique: No key has two rows, so none can be hot.
     """
 
-    def __init__(self, table: Snapshot, keys: Sequence[str], unique: bool = False):
-        self.partitions = partitions_for(table.frame.sparkSession, table.rows)
-        self._keys = self._address = list(keys)
-        self._columns = table.frame.columns
-        self._hot = None if unique else hot_keys(table, keys)
-        rows = table.frame
-        if self._hot is not None:
-            # A row's position in its checkpoint is stable, and spreads even copies of one row.
-            numbered = rows.withColumn("lane", F.monotonically_increasing_id())
-            rows = self._with_lane(numbered, "pmod(xxhash64(lane), coalesce(lanes, 1))")
-            self._address = [*keys, "lane"]
-        arranged = rows.repartition(self.partitions, *self._address).sortWithinPartitions(*self._address)
-        self.stored = materialize(arranged, self.partitions, bulk=True)
+    def __init__(self, table: Snapshot | Arranged, keys: Sequence[str], unique: bool = False):
+        self._layout = layout = table if isinstance(table, Arranged) else Arranged.of(table, keys, unique)
+        self._keys, self.partitions = list(keys), layout.partitions
+        self.stored = materialize(layout.rows.sortWithinPartitions(*layout.address), self.partitions, bulk=True)
+
+    def cached(self) -> Placed:
+        """Keep a large table in the executors' caches too, for a loop that scans it in every step."""
+        if self.stored.rows > rows_per_task(self.stored.frame.sparkSession):
+            self.stored.frame.persist()
+        return self
+
+    def discard(self) -> None:
+        self.stored.frame.unpersist()
+        self.stored.discard()
 
     def join(self, values: DataFrame) -> DataFrame:
         """Join with ``values``, which are few or one per key. The rows of a hot key are copied to each lane."""
-        if self._hot is not None:
-            values = self._with_lane(values, "explode(sequence(0L, coalesce(lanes, 1) - 1))")
-        return self.stored.frame.join(values.hint("merge"), self._address).drop("lane")
+        if self._layout.hot is not None:
+            values = self._layout.with_lane(values, "explode(sequence(0L, coalesce(lanes, 1) - 1))")
+        return self.stored.frame.join(values.hint("merge"), self._layout.address).drop("lane")
 
     def look_up(self, rows: DataFrame, how: str) -> DataFrame:
         """The inner or left join of a few ``rows`` with the table, which stays where it is."""
-        if self._hot is None:
+        if self._layout.hot is None:
             return rows.join(self.stored.frame.hint("merge"), self._keys, how)
         if how == "inner":
-            return self.join(rows).select(*dict.fromkeys([*self._keys, *rows.columns, *self._columns]))
+            joined = self.join(rows)
+            return joined.select(*dict.fromkeys([*self._keys, *rows.columns, *joined.columns]))
         # A lane that happens to be empty must not count as a missing match.
         return rows.join(self.join(rows.select(*self._keys).distinct()).hint("merge"), self._keys, how)
 
-    def _with_lane(self, rows: DataFrame, lane: str) -> DataFrame:
-        return rows.join(F.broadcast(self._hot), self._keys, "left").withColumn("lane", F.expr(lane)).drop("lanes")
+
+class Patched:
+    """A table with one row per key, of which each step of a loop replaces a few.
+
+    The table is placed once, and only a patch with the replaced rows is rewritten. It is folded in when it has grown.
+    """
+
+    def __init__(self, frame: DataFrame, keys: Sequence[str]):
+        self._keys, self._columns = list(keys), frame.columns
+        self._base, self._patch = self._placed(frame), None
+
+    @property
+    def partitions(self) -> int:
+        return self._base.partitions
+
+    @property
+    def frame(self) -> DataFrame:
+        """The current rows, valid until the next change."""
+        return self._overlaid(self._base.stored.frame, self._patch and self._patch.frame)
+
+    def look_up(self, keys: DataFrame) -> DataFrame:
+        """The current rows for the distinct ``keys``."""
+        return self._overlaid(self._base.join(keys), self._patch and self._patch.frame.join(keys, self._keys))
+
+    def update(self, rows: Snapshot) -> None:
+        """Replace the rows that have the keys of ``rows``."""
+        if not rows.rows:
+            return
+        earlier = self._patch
+        size = rows.rows + (earlier.rows if earlier else 0)
+        if size * _ROWS_PER_PATCHED > self._base.stored.rows:
+            self.replace(self._overlaid(self.frame, rows.frame))
+            return
+        patch = self._overlaid(earlier.frame, rows.frame) if earlier else rows.frame
+        self._patch = materialize(patch, partitions_for(patch.sparkSession, size))
+        if earlier:
+            earlier.discard()
+
+    def replace(self, frame: DataFrame) -> None:
+        """Replace all rows."""
+        base = self._placed(frame)
+        self.discard()
+        self._base, self._patch = base, None
+
+    def discard(self) -> None:
+        self._base.discard()
+        if self._patch:
+            self._patch.discard()
+
+    def _placed(self, frame: DataFrame) -> Placed:
+        loose = materialize(frame, bulk=True)
+        placed = Placed(loose, self._keys, unique=True).cached()
+        loose.discard()
+        return placed
+
+    def _overlaid(self, old: DataFrame, new: DataFrame | None) -> DataFrame:
+        return (old if new is None else old.join(new, self._keys, "left_anti").unionByName(new)).select(*self._columns)
 
 
 class Lookup:

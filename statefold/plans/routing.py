@@ -9,7 +9,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statefold.plans.checkpoints import Snapshot, materialize
-from statefold.plans.placement import Placed, hot_keys
+from statefold.plans.placement import Arranged, Placed, hot_keys
 from statefold.plans.sizing import rows_per_task
 
 # Steps per Spark job. A checkpoint and a convergence test cost about as much as one step, so this
@@ -23,38 +23,47 @@ class Routes:
     Every state also gets a link to itself, marked ``own`` and with a null payload. A step thus reads
     the previous values once, with no outer join, and several steps chain into one linear plan.
 
+    Links that are ``Arranged`` by sender already stay where they are.
     Use as a context manager; leaving it deletes the stored links.
     """
 
-    def __init__(self, states: DataFrame, links: DataFrame, scope: Sequence[str] = ()):
-        self.scope = tuple(scope)
+    def __init__(self, states: DataFrame, links: DataFrame | Arranged, scope: Sequence[str] = ()):
+        self.scope, self._spark = tuple(scope), states.sparkSession
         own = states.selectExpr(*scope, "state AS sender", "state AS receiver", "true AS own")
-        every_link = links.withColumn("own", F.lit(False)).unionByName(own, allowMissingColumns=True)
-        loose = materialize(every_link, bulk=True)
-        self._links = Placed(loose, [*scope, "sender"])
-        self.partitions = self._links.partitions
-        loose.discard()
-        self._is_large = loose.rows > rows_per_task(links.sparkSession)
-        if self._is_large:
-            self._links.stored.frame.persist()
+        sender = [*scope, "sender"]
+        if isinstance(links, Arranged):
+            self._links = Placed(links.converted(_not_own, sender).plus(own), sender).cached()
+        else:
+            loose = materialize(_not_own(links).unionByName(own, allowMissingColumns=True), bulk=True)
+            self._links = Placed(loose, sender).cached()
+            loose.discard()
+        self.links, self.partitions = self._links.stored, self._links.partitions
+        self._is_large = self.links.rows > rows_per_task(self._spark)
 
     def __enter__(self) -> Routes:
         return self
 
     def __exit__(self, *_) -> None:
-        self._links.stored.frame.unpersist()
-        self._links.stored.discard()
+        self._links.discard()
+
+    @property
+    def takes_several_waves(self) -> bool:
+        """Whether sending along every link takes more tasks than there are cores."""
+        return self.partitions > self._spark.sparkContext.defaultParallelism
 
     @property
     def stride(self) -> int:
-        """Steps per job for a loop that sends along every link. Once a step takes several waves of tasks, it is one."""
-        cores = self._links.stored.frame.sparkSession.sparkContext.defaultParallelism
-        return 1 if self.partitions > cores else STRIDE
+        """Steps per job for a loop that sends along every link."""
+        return 1 if self.takes_several_waves else STRIDE
+
+    def by_receiver(self) -> Placed:
+        """A second copy of the links, for finding those that lead to given states. The caller discards it."""
+        return Placed(self.links, [*self.scope, "receiver"]).cached()
 
     @cached_property
     def has_hot_receiver(self) -> bool:
         """Whether some state receives more than one task should combine."""
-        return hot_keys(self._links.stored, [*self.scope, "receiver"]) is not None
+        return hot_keys(self.links, [*self.scope, "receiver"]) is not None
 
     def prepare(self, values: DataFrame) -> DataFrame:
         """Compute a large system's starting values apart, since steps are planned without adaptive execution."""
@@ -84,3 +93,7 @@ class Routes:
             if not saved.metrics["fresh"]:
                 break
         return values.drop("fresh")
+
+
+def _not_own(links: DataFrame) -> DataFrame:
+    return links.withColumn("own", F.lit(False))

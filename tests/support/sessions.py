@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 import re
+import uuid
 from contextlib import contextmanager, redirect_stdout
 from io import StringIO
 from pathlib import Path
+from types import SimpleNamespace
 from unittest.mock import patch
 
 from statefold.plans import checkpoints
@@ -78,3 +80,27 @@ def part_files(folder):
 def text_in(folder):
     """The lines of a text folder, in the order of its part files."""
     return [line for part in part_files(folder) for line in part.read_bytes().decode().split("\n")[:-1]]
+
+
+@contextmanager
+def counting_shuffles(spark):
+    """Yields a function that tells the ``rows`` and ``n_bytes`` shuffled inside the block so far."""
+    context, group = spark.sparkContext, uuid.uuid4().hex
+
+    def totals():
+        context._jsc.sc().listenerBus().waitUntilEmpty()
+        tracker, store = context.statusTracker(), context._jsc.sc().statusStore()
+        ids = {stage for job in tracker.getJobIdsForGroup(group) for stage in tracker.getJobInfo(job).stageIds}
+        for stage in ids - written.keys():
+            if tracker.getStageInfo(stage):
+                attempt = store.lastStageAttempt(stage)
+                written[stage] = attempt.shuffleWriteRecords(), attempt.shuffleWriteBytes()
+        rows, n_bytes = map(sum, zip((0, 0), *written.values()))
+        return SimpleNamespace(rows=rows, n_bytes=n_bytes)
+
+    written = {}
+    context.setLocalProperty("spark.jobGroup.id", group)
+    try:
+        yield totals
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)

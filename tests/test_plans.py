@@ -17,7 +17,7 @@ from statefold.plans.folders import shared_folder
 from statefold.plans.frontier import explore, follow, with_shortcuts
 from statefold.plans.joins import many_to_many_join, narrowed, skew_join
 from statefold.plans.ordering import number_rows, ordered_list, running_digest
-from statefold.plans.placement import Frontier, Lookup, Placed
+from statefold.plans.placement import Frontier, Lookup, Patched, Placed
 from statefold.plans.sizing import partitions_for
 from tests.support import plain
 from tests.support.answers import assert_same_rows
@@ -91,6 +91,18 @@ def test_placement_spreads_a_hot_key_and_joins_every_row_once(spark):
     assert joined.agg(F.count("*"), F.count_distinct("id")).first() == (40_000, 40_000)
 
 
+def test_a_patched_table_is_rewritten_only_once_the_patch_has_grown(spark):
+    table, expected, written = Patched(spark.range(100).selectExpr("id", "0L AS value"), ["id"]), {}, []
+    for value, ids in enumerate([(1, 2), (2, 3), (), range(20), (7,)], start=1):
+        rows = materialize(frame(spark, [(n, value) for n in ids], "id bigint, value bigint"))
+        with inspecting_snapshots(lambda _, snapshot: written.append(snapshot.rows)):
+            table.update(rows)
+        expected |= dict.fromkeys(ids, value)
+        assert_same_rows(table.frame.collect(), [(n, expected.get(n, 0)) for n in range(100)])
+        assert_same_rows(table.look_up(spark.range(-2, 3)).collect(), [(n, expected.get(n, 0)) for n in range(3)])
+    assert written == [2, 3, 100, 100, 1]
+
+
 @pytest.mark.parametrize("rows_per_task", [50, 10_000])
 def test_lookup_equals_a_join(spark, rows_per_task):
     table, frontier = skewed(spark, 400), frame(spark, [(0, 1), (0, 2), (7, 3), (8, 4)], "key bigint, tag bigint")
@@ -156,10 +168,11 @@ def test_follow_walks_a_long_chain_into_its_cycle(spark):
     assert_same_rows(visits.collect(), [(state, state - 20) for state in range(20, 300)])
 
 
-def test_shortcuts_keep_reachability_and_shorten_a_chain(spark):
-    arcs = with_shortcuts(spark.range(200).selectExpr("id AS src", "id + 1 AS dst")).collect()
-    steps = plain.distances([50], plain.grouped(arcs).__getitem__)
-    assert set(steps) == set(range(50, 201)) and max(steps.values()) <= 8
+@pytest.mark.parametrize("n_arcs", [200, 100_000])
+def test_shortcuts_keep_reachability_and_shorten_a_chain(spark, n_arcs):
+    arcs = with_shortcuts(spark.range(n_arcs).selectExpr("id AS src", "id + 1 AS dst")).toArrow().to_pydict()
+    steps = plain.distances([50], plain.grouped(zip(arcs["src"], arcs["dst"])).__getitem__)
+    assert set(steps) == set(range(50, n_arcs + 1)) and max(steps.values()) <= n_arcs.bit_length()
 
 
 def test_shortcuts_end_on_a_cycle(spark):
