@@ -10,12 +10,13 @@ from pyspark.sql import functions as F
 from statefold.functions.aut_syntax import has_line_break
 from statefold.model import Lts
 from statefold.operators.bisimulation import strong_bisimulation
-from statefold.operators.blocks import block_members, merge_edges
+from statefold.operators.blocks import MEMBER_COLUMNS, member_lists, merge_edges
 from statefold.operators.labels import encode_labels, label_dictionary
 from statefold.operators.reduction import Reduction, renumber_states
 from statefold.plans.checkpoints import materialize
 from statefold.plans.concurrency import run_together
 from statefold.sources.sinks import OutputFolder, aut_lines
+from statefold.sources.stored import store_edges
 from statefold.sources.tables import OK, audit_transitions, standard_states
 
 
@@ -28,10 +29,14 @@ def store_system(
     label: str = "label",
     dst: str = "dst",
 ) -> DataFrame:
-    """Check raw tables, store ``states``, ``edges`` and ``quarantine``, and return the account of all rows."""
+    """Check raw tables, store ``states``, ``edges`` and ``quarantine``, and return the account of all rows.
+
+    The edges are bucketed by target, and ``open_system`` reads them back so that they need not be placed again.
+    """
     audit = materialize(audit_transitions(transitions, states, src=src, label=label, dst=dst), bulk=True).frame
     edges, quarantine = _sort_out(audit)
-    output.write_tables(states=standard_states(states), edges=edges, quarantine=quarantine)
+    others = partial(output.write_tables, states=standard_states(states), quarantine=quarantine)
+    run_together(audit.sparkSession, partial(store_edges, edges, output), others)
     return audit
 
 
@@ -68,17 +73,30 @@ def export_aut(lts: Lts, output: OutputFolder) -> DataFrame:
 
 
 def store_encoded(lts: Lts, output: OutputFolder) -> DataFrame:
-    """Store the transitions with label ids as ``edges``, and the dictionary as ``labels``. Returns the edges."""
+    """Store the transitions with label ids as ``edges``, and the dictionary as ``labels``. Returns the edges.
+
+    With the ``states`` beside them and bucketed by target, they are a system that ``open_system`` can read.
+    """
+    lts.require_single()
     rows = lts.materialized().transitions
     dictionary = label_dictionary(rows).drop("n_edges")
-    return output.write_tables(edges=encode_labels(rows, dictionary), labels=dictionary)["edges"]
+    others = partial(output.write_tables, states=lts.states, labels=dictionary)
+    return run_together(lts.spark, partial(store_edges, encode_labels(rows, dictionary), output), others)[0]
 
 
-def store_block_members(partition: DataFrame, output: OutputFolder, scope: tuple[str, ...] = ()) -> DataFrame:
-    """Write one line of member states per block to ``blocks``, after its ``scope``, and return the lists."""
-    members = materialize(block_members(partition, scope), bulk=True).frame
+def store_block_members(
+    partition: DataFrame, output: OutputFolder, scope: tuple[str, ...] = (), in_pieces: bool = False
+) -> DataFrame:
+    """Write one line of member states per block to ``blocks``, after its ``scope``, however large the block is.
+
+    Returns ``scope..., block, n_states, members``. Only reading ``members`` gathers a block in one value.
+
+    Args:
+        in_pieces: Instead return a large block in several rows, each with the number of its ``piece``.
+    """
+    members = member_lists(partition, scope).materialized()
     output.write_blocks(members, scope)
-    return members
+    return (members.in_pieces if in_pieces else members.in_rows).withColumnsRenamed(MEMBER_COLUMNS)
 
 
 def store_reduced_text(reduction: Reduction, output: OutputFolder) -> DataFrame:

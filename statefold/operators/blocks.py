@@ -10,8 +10,11 @@ from pyspark.sql import functions as F
 from statefold.functions.digests import digest, empty_digest, set_digest
 from statefold.model import Lts, attach, rename_ends
 from statefold.operators.labels import encode_labels
+from statefold.plans.checkpoints import materialize
 from statefold.plans.joins import skew_join
-from statefold.plans.ordering import number_rows, ordered_list
+from statefold.plans.ordering import OrderedLists, number_rows, ordered_list
+
+MEMBER_COLUMNS = {"n_items": "n_states", "items": "members"}
 
 
 def blocks_by(states: DataFrame, value: Column | str, scope: Sequence[str] = (), name: str = "block") -> DataFrame:
@@ -41,10 +44,14 @@ def block_count(partition: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
     return partition.groupBy(*scope).agg(F.expr("count_if(state = block) AS n_blocks"))
 
 
+def member_lists(partition: DataFrame, scope: Sequence[str] = ()) -> OrderedLists:
+    """The states of each block in ascending order, joined by commas."""
+    return OrderedLists.of(partition, [*scope, "block"], ["state"], F.col("state"), ", ")
+
+
 def block_members(partition: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
-    """``scope..., block, n_states, members``: the states in ascending order, joined by commas."""
-    lists = ordered_list(partition, [*scope, "block"], ["state"], F.col("state"), ", ")
-    return lists.withColumnsRenamed({"n_items": "n_states", "items": "members"})
+    """``scope..., block, n_states, members``: the ``member_lists`` with one row each."""
+    return member_lists(partition, scope).in_rows.withColumnsRenamed(MEMBER_COLUMNS)
 
 
 def number_blocks(partition: DataFrame, scope: Sequence[str] = ()) -> DataFrame:
@@ -107,9 +114,59 @@ def with_move_digest(states: DataFrame, moves: DataFrame, scope: Sequence[str] =
 
 
 def refine_step(lts: Lts, partition: DataFrame) -> DataFrame:
-    """``scope..., state, old_block, block``: regroup the states by their moves into the given blocks alone."""
-    moves = with_move_digest(partition.withColumnRenamed("block", "old_block"), _moves(lts, partition), lts.scope)
-    return blocks_by(moves, "moves", lts.scope).select(*lts.key("state", "old_block", "block"))
+    """``scope..., state, old_block, block``: regroup the states by their moves into the given blocks alone.
+
+    Digests propose the groups and the real moves confirm them, so the result is exact whatever the digests do.
+    """
+    moves = distinct_moves(lts, partition)
+    digests = with_move_digest(partition.withColumnRenamed("block", "old_block"), moves, lts.scope)
+    groups = materialize(blocks_by(digests, "moves", lts.scope).select(*lts.key("state", "old_block", "block"))).frame
+    while (finer := split_off_dissenters(groups, moves, lts.scope)) is not None:
+        groups = finer
+    return groups
+
+
+def distinct_moves(lts: Lts, partition: DataFrame) -> DataFrame:
+    """``scope..., src, label, dst_block`` without repeats, computed once. The sources are not checked."""
+    return materialize(_moves(lts, partition).distinct(), bulk=True).frame
+
+
+def dissenters(partition: DataFrame, moves: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame:
+    """The states whose ``distinct_moves`` are not those of the state that names their block. Nothing is hashed.
+
+    Returns ``scope..., state, block, n_extra, n_missing, label, dst_block``; the last two are the least extra move, or
+    null. No rows certify that each block's states move alike. Extra moves come from an anti-join. The missing ones
+    follow from the counts, because listing them would copy a hub's moves to every state of its block.
+    """
+    state, move = [*scope, "state"], ["label", "dst_block"]
+    own = attach(moves, "src", partition, scope, block="block").withColumnRenamed("src", "state")
+    leading = moves.withColumnRenamed("src", "block")
+    extra = (
+        skew_join(own.where("state != block"), leading, [*scope, "block", *move], "left_anti")
+        .groupBy(*state)
+        .agg(F.count("*").alias("n_extra"), F.min(F.struct(*move)).alias("least"))
+    )
+    counts = moves.groupBy(*scope, F.col("src").alias("state")).count()
+    counted = partition.select(*state, "block").where("state != block").join(counts, state, "left")
+    return (
+        attach(counted.join(extra, state, "left"), "block", counts, scope, "left", expected="count")
+        .fillna(0, ["count", "n_extra", "expected"])
+        .selectExpr(*state, "block", "n_extra", "expected - count + n_extra AS n_missing", "least.*")
+        .where("n_extra + n_missing > 0")
+    )
+
+
+def split_off_dissenters(partition: DataFrame, moves: DataFrame, scope: tuple[str, ...] = ()) -> DataFrame | None:
+    """``partition`` with its ``dissenters`` in new blocks, by how they differ; None if there are none.
+
+    States with the same moves stay together, but a new block may have dissenters again.
+    """
+    found = materialize(dissenters(partition, moves, scope))
+    if not found.rows:
+        return None
+    regrouped = blocks_by(found.frame, F.struct("block", "n_extra", "n_missing", "label", "dst_block"), scope, "part")
+    finer = attach(partition, "state", regrouped, scope, "left", _part="part")
+    return materialize(finer.withColumn("block", F.coalesce("_part", "block")).select(*partition.columns)).frame
 
 
 def check_stability(lts: Lts, partition: DataFrame) -> DataFrame:

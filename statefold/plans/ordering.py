@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass, replace
 from itertools import accumulate
 
 from pyspark.sql import Column, DataFrame, Window
@@ -19,6 +20,7 @@ _POSITION_BITS = 33
 
 # Spark's limit for one value, less some room for the row around it.
 MAX_VALUE_BYTES = 2**31 - 2**20
+_TOO_LONG = "This list does not fit one text value; keep one row per item instead: "
 
 
 def number_rows(frame: DataFrame, order: Sequence[Column | str], name: str, within: Sequence[str] = ()) -> DataFrame:
@@ -67,32 +69,71 @@ def running_digest(frame: DataFrame, keys: Sequence[str], position: str, item: C
     )
 
 
+@dataclass(frozen=True)
+class OrderedLists:
+    """Each group's items as sorted text. A group too large for one task is sorted and printed in pieces by many.
+
+    Attributes:
+        whole: ``keys..., n_items, items`` of the groups that fit a task.
+        pieces: The same with ``piece``, counted from 0, ``is_last`` and the whole list's ``n_bytes`` for the others;
+            None if there are none.
+    """
+
+    keys: tuple[str, ...]
+    separator: str
+    whole: DataFrame
+    pieces: DataFrame | None = None
+
+    @classmethod
+    def of(
+        cls, frame: DataFrame, keys: Sequence[str], order: Sequence[str], item: Column, separator: str
+    ) -> OrderedLists:
+        """The ``item`` texts of each group of ``keys``, sorted by ``order`` and joined by ``separator``."""
+        keys, limit = tuple(keys), rows_per_task(frame.sparkSession)
+        entries = materialize(frame.select(*keys, *order, item.cast("string").alias("items")), bulk=True)
+        rows = entries.frame.withColumn("n_items", F.lit(1))
+        split = SizeSplit.of(rows, keys) if entries.rows > limit else None
+        if split is None or split.large_groups is None:
+            return cls(keys, separator, _joined(rows, keys, order, separator))
+        ranked = number_rows(split.large(rows), order, "_rank", within=keys)
+        ranked = ranked.withColumn("piece", F.expr(f"_rank DIV {limit}"))
+        pieces = materialize(_joined(ranked, [*keys, "piece"], ["_rank"], separator), bulk=True).frame
+        n_bytes = F.sum(F.octet_length("items") + len(separator.encode())).alias("n_bytes")
+        totals = materialize(pieces.groupBy(*keys).agg(n_bytes, F.max("piece").alias("last"))).frame
+        pieces = skew_join(pieces, totals, keys).withColumn("is_last", F.expr("piece = last")).drop("last")
+        return cls(keys, separator, _joined(split.small(rows), keys, order, separator), pieces)
+
+    def materialized(self) -> OrderedLists:
+        """The same lists computed once, for a caller who reads them repeatedly."""
+        return replace(self, whole=materialize(self.whole, bulk=True).frame)
+
+    @property
+    def in_pieces(self) -> DataFrame:
+        """``keys..., piece, n_items, items`` of all groups. No row has more items than fit a task."""
+        whole = self.whole.selectExpr(*self.keys, "0L AS piece", "n_items", "items")
+        return whole if self.pieces is None else whole.union(self.pieces.select(*whole.columns))
+
+    @property
+    def in_rows(self) -> DataFrame:
+        """``keys..., n_items, items``. Pieces meet only if ``items`` is read, which fails if they are too long."""
+        if self.pieces is None:
+            return self.whole
+        failure = F.raise_error(F.concat(F.lit(_TOO_LONG), F.to_json(F.struct(*self.keys))))
+        items = F.when(F.col("n_bytes") > MAX_VALUE_BYTES, failure).otherwise(F.col("items"))
+        return self.whole.union(_joined(self.pieces.withColumn("items", items), self.keys, ["piece"], self.separator))
+
+
 def ordered_list(
     frame: DataFrame, keys: Sequence[str], order: Sequence[str], item: Column, separator: str
 ) -> DataFrame:
-    """``keys..., n_items, items``: each group's ``item`` texts, sorted by ``order`` and joined.
+    """``OrderedLists.in_rows``, but raises ValueError at once, naming the group, if a list is too long for a value."""
+    lists = OrderedLists.of(frame, keys, order, item, separator)
+    if lists.pieces is not None:
+        if too_long := lists.pieces.where(F.col("n_bytes") > MAX_VALUE_BYTES).select(*keys, "n_bytes").first():
+            raise ValueError(f"{_TOO_LONG}{too_long.asDict()}")
+    return lists.in_rows
 
-    A group too large for one task is sorted and printed in pieces by many; only the finished pieces
-    meet. Raises ValueError, naming the group, if they are more than Spark can hold in one value.
-    """
 
-    def joined(rows: DataFrame, by: Sequence[str], sort: Sequence[str]) -> DataFrame:
-        texts = F.sort_array(F.collect_list(F.struct(*sort, "items")))["items"]
-        return rows.groupBy(*by).agg(F.sum("n_items").alias("n_items"), F.array_join(texts, separator).alias("items"))
-
-    limit = rows_per_task(frame.sparkSession)
-    entries = materialize(frame.select(*keys, *order, item.cast("string").alias("items")), bulk=True)
-    rows = entries.frame.withColumn("n_items", F.lit(1))
-    if entries.rows <= limit:
-        return joined(rows, keys, order)
-    split = SizeSplit.of(rows, keys)
-    lists = joined(split.small(rows), keys, order)
-    if split.large_groups is None:
-        return lists
-    ranked = number_rows(split.large(rows), order, "_rank", within=keys)
-    ranked = ranked.withColumn("_piece", F.expr(f"_rank DIV {limit}"))
-    pieces = materialize(joined(ranked, [*keys, "_piece"], ["_rank"]), bulk=True).frame
-    sizes = pieces.groupBy(*keys).agg(F.sum(F.octet_length("items") + len(separator.encode())).alias("n_bytes"))
-    if too_long := sizes.where(F.col("n_bytes") > MAX_VALUE_BYTES).first():
-        raise ValueError(f"This list does not fit one text value; keep one row per item instead: {too_long.asDict()}")
-    return lists.union(joined(pieces, keys, ["_piece"]))
+def _joined(rows: DataFrame, by: Sequence[str], order: Sequence[str], separator: str) -> DataFrame:
+    texts = F.sort_array(F.collect_list(F.struct(*order, "items")))["items"]
+    return rows.groupBy(*by).agg(F.sum("n_items").alias("n_items"), F.array_join(texts, separator).alias("items"))

@@ -18,6 +18,7 @@ from statefold.plans.joins import skew_join
 from statefold.plans.ordering import number_rows
 from statefold.plans.sizing import partitions_for, rows_per_task
 from statefold.sources.tables import OK
+from statefold.sources.text import TextFiles
 
 FILE = ("file_id",)
 
@@ -60,7 +61,7 @@ class AutText:
 
 
 def read_aut_text(spark: SparkSession, path: str, folder_per_model: bool = False, numbered: bool = True) -> AutText:
-    """Read a file, a folder tree or a glob, with large files split between tasks.
+    """Read a file, a folder tree or a glob, with large files split between tasks, compressed ones too.
 
     Files are numbered from 0 in the order of their paths.
 
@@ -76,8 +77,8 @@ def read_aut_text(spark: SparkSession, path: str, folder_per_model: bool = False
     def listed(paths: list[str]) -> DataFrame:
         return spark.createDataFrame(pa.table({"file_name": pa.array(paths, pa.string())}))
 
-    text = spark.read.text(path, recursiveFileLookup=True)
-    files = text.inputFiles()
+    text = TextFiles(spark, path)
+    files = text.paths
     skipped = listed(hidden_files(spark, {path, *(parse.unquote(file.rpartition("/")[0]) for file in files)}, ".aut"))
     names = number_rows(listed(files).select(name_of("file_name")).distinct(), ["file_name"], "file_id")
     names = names.select("file_id", "file_name")
@@ -248,7 +249,7 @@ def read_aut_file(spark: SparkSession, path: str, every_state: bool = True) -> L
     Args:
         every_state: Otherwise a vast number of isolated states is cut short, as by ``AutLibrary.models``.
     """
-    lines = spark.read.text(path, recursiveFileLookup=True).toDF("line_text")
+    lines = TextFiles(spark, path).select(F.col("value").alias("line_text"))
     totals = {name: merge(F.expr(value)) for name, (value, merge) in _TALLIES.items()}
     parsed = materialize(parse_lines(lines).drop("line_text"), bulk=True, **totals)
     figures = [F.lit(value).cast("long").alias(name) for name, value in parsed.metrics.items()]

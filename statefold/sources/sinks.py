@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+from collections import defaultdict
 from collections.abc import Sequence
 from dataclasses import dataclass
 from functools import partial
+from itertools import chain
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,7 +16,9 @@ from statefold.model import Lts
 from statefold.plans.checkpoints import materialize
 from statefold.plans.concurrency import run_together
 from statefold.plans.joins import skew_join
+from statefold.plans.ordering import OrderedLists
 from statefold.plans.sizing import partitions_for, rows_per_task
+from statefold.sources.text import Part, TextFolder
 
 # Spark's save modes: refuse to touch an existing result, or replace it.
 KEEP, REPLACE = "errorifexists", "overwrite"
@@ -26,12 +30,18 @@ class OutputFolder:
 
     Attributes:
         mode: The save mode for those subfolders. Nothing else under ``path`` is ever touched.
-        single_file: Stream finished text through one task into one file. All work before stays parallel.
+        single_file: Give each text one file. Its parts are still written in parallel, and then concatenated.
+        compressed: Write text as gzip.
     """
 
     path: str
     mode: str = KEEP
     single_file: bool = False
+    compressed: bool = False
+
+    def __post_init__(self) -> None:
+        if self.mode not in (KEEP, REPLACE):
+            raise ValueError(f"The save mode must be {KEEP} or {REPLACE}, got {self.mode}")
 
     def write_table(self, name: str, frame: DataFrame) -> DataFrame:
         """Store ``frame`` as Parquet and return the stored table, so that later steps do not recompute it."""
@@ -44,44 +54,81 @@ class OutputFolder:
         writes = (partial(self.write_table, name, frame) for name, frame in frames.items())
         return dict(zip(frames, run_together(spark, *writes)))
 
-    def write_blocks(self, members: DataFrame, tags: Sequence[str] = ()) -> None:
-        """Write the result of ``block_members`` to ``blocks``, one line per block."""
-        self._write_lines("blocks", members, F.col("members"), tags)
+    def write_blocks(self, members: OrderedLists, tags: Sequence[str] = ()) -> None:
+        """Write one line of members per block to ``blocks``, after the block's ``tags`` columns and a tab each.
+
+        The pieces of a large block never meet in a task or a value. Each is written as a part that ends with the
+        separator, the last with a line break, and the parts are concatenated. So a line can have any length.
+        """
+        with self._text_folder("blocks", members.whole) as folder:
+            parts = self._write_lines(folder, members.whole.select(_tagged(F.col("items"), tags)))
+            long_lines = [] if members.pieces is None else _stage_pieces(folder, members, tags)
+            for file in [list(chain(parts, *long_lines))] if self.single_file else long_lines:
+                folder.publish(file)
 
     def write_reduced(self, edges: DataFrame, tags: Sequence[str] = ()) -> None:
-        """Write edges to ``reduced`` as ``(src,label,dst)`` lines, with no header and no quotes."""
-        self._write_lines("reduced", edges, _checked(edge_line(quoted=False)), tags)
+        """Write edges to ``reduced`` as ``(src,label,dst)`` lines after their ``tags``, with no header or quotes."""
+        with self._text_folder("reduced", edges) as folder:
+            parts = self._write_lines(folder, edges.select(_tagged(_checked(edge_line(quoted=False)), tags)))
+            if self.single_file:
+                folder.publish(parts)
 
     def write_aut(self, lines: DataFrame, scope: Sequence[str] = ()) -> None:
         """Write the result of ``aut_lines`` to ``aut``: one folder per system, with the header first.
 
-        A text too long for one task is cut into part files that read in name order.
+        A text too long for one task is written in parts, which read in name order or are made one file.
         """
-        if self.single_file and not scope:
-            ordered = lines.repartition(1).sortWithinPartitions(F.desc("is_header"))
-        else:
-            ordered = self._in_pieces(lines, scope).sortWithinPartitions(*scope, "piece", F.desc("is_header"))
-        (
-            ordered.select(*scope, "line_text")
-            .write.mode(self.mode)
-            .option("partitionOverwriteMode", "static")
-            .partitionBy(*scope)
-            .text(f"{self.path}/aut")
-        )
-
-    def _in_pieces(self, lines: DataFrame, scope: Sequence[str]) -> DataFrame:
-        spark = lines.sparkSession
-        sizes = materialize(lines.groupBy(*scope).count(), n_lines=F.sum("count"))
-        n_lines = sizes.metrics["n_lines"] or 0
-        sized = skew_join(lines, sizes.frame, scope) if scope else lines.withColumn("count", F.lit(n_lines))
-        n_pieces = F.lit(1) if self.single_file else F.ceil(F.col("count") / rows_per_task(spark))
-        piece = F.when(F.col("is_header"), 0).otherwise(F.pmod(F.xxhash64("line_text"), n_pieces))
-        return sized.withColumn("piece", piece).repartitionByRange(partitions_for(spark, n_lines), *scope, "piece")
-
-    def _write_lines(self, name: str, frame: DataFrame, text: Column, tags: Sequence[str]) -> None:
-        """One line of ``text`` per row, after the row's ``tags`` columns and a tab each."""
-        lines = frame.select(F.concat_ws("\t", *tags, text))
-        (lines.repartition(1) if self.single_file else lines).write.mode(self.mode).text(f"{self.path}/{name}")
+        with self._text_folder("aut", lines) as folder:
+            if self.single_file and not scope:
+                folder.claim()
+                kinds = (lines.where(kind).select("line_text") for kind in ("is_header", "NOT is_header"))
+                folder.publish([part for texts in kinds for part in folder.stage(texts)[()]])
+                return
+            sizes = materialize(lines.groupBy(*scope).count(), n_lines=F.sum("count"))
+            n_lines, limit = sizes.metrics["n_lines"] or 0, rows_per_task(lines.sparkSession)
+            sized = skew_join(lines, sizes.frame, scope) if scope else lines.withColumn("count", F.lit(n_lines))
+            if not self.single_file:
+                folder.write(_in_pieces(sized, scope, n_lines), scope)
+                return
+            folder.write(_in_pieces(sized.where(F.col("count") <= limit), scope, n_lines), scope)
+            large = _in_pieces(sized.where(F.col("count") > limit), scope, n_lines)
+            for subfolders, parts in folder.stage(large, scope).items():
+                folder.publish(parts, subfolders)
+
+    def _text_folder(self, name: str, frame: DataFrame) -> TextFolder:
+        return TextFolder(frame.sparkSession, f"{self.path}/{name}", self.mode, self.compressed)
+
+    def _write_lines(self, folder: TextFolder, lines: DataFrame) -> list[Part]:
+        """Write ``lines`` in any order. For a single file they are only staged, and their parts returned."""
+        if not self.single_file:
+            folder.write(lines)
+            return []
+        folder.claim()
+        return folder.stage(lines)[()]
+
+
+def _tagged(text: Column, tags: Sequence[str]) -> Column:
+    return F.concat_ws("\t", *tags, text)
+
+
+def _stage_pieces(folder: TextFolder, lists: OrderedLists, tags: Sequence[str]) -> list[list[Part]]:
+    """The parts of each long line, in order."""
+    text = F.when(F.col("piece") == 0, _tagged(F.col("items"), tags)).otherwise(F.col("items"))
+    by, lines = [*lists.keys, "piece"], defaultdict(list)
+    for which, ending in (("NOT is_last", lists.separator), ("is_last", "\n")):
+        staged = folder.stage(lists.pieces.where(which).select(*by, text), by, ending)
+        for subfolders in sorted(staged, key=lambda names: int(names[-1].removeprefix("piece="))):
+            lines[subfolders[:-1]] += staged[subfolders]
+    return list(lines.values())
+
+
+def _in_pieces(lines: DataFrame, scope: Sequence[str], n_lines: int) -> DataFrame:
+    """``scope..., line_text`` in tasks' worth of lines, given their system's ``count``. A header starts its system."""
+    spark = lines.sparkSession
+    n_pieces = F.ceil(F.col("count") / rows_per_task(spark))
+    piece = F.when(F.col("is_header"), 0).otherwise(F.pmod(F.xxhash64("line_text"), n_pieces))
+    ranged = lines.withColumn("piece", piece).repartitionByRange(partitions_for(spark, n_lines), *scope, "piece")
+    return ranged.sortWithinPartitions(*scope, "piece", F.desc("is_header")).select(*scope, "line_text")
 
 
 def aut_lines(lts: Lts) -> DataFrame:
