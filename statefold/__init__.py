@@ -2,11 +2,13 @@
 
 from statefold.jobs.aut import bisimulate_aut, bisimulate_aut_file, reduce_to_aut
 from statefold.model import Lts
-from statefold.operators.bisimulation import k_bisimulation, strong_bisimulation
+from statefold.operators.bisimulation import certified_bisimulation, k_bisimulation, strong_bisimulation
+from statefold.operators.questions import are_bisimilar
 from statefold.operators.reduction import Reduction, minimize
 from statefold.operators.silent import branching_bisimulation, divergence_preserving_bisimulation, weak_bisimulation
 from statefold.plans.checkpoints import temporary_snapshots
 from statefold.sources.aut import AutLibrary, InvalidAutError, read_aut, read_aut_file, read_aut_text
+from statefold.sources.stored import open_system
 from statefold.sources.tables import from_tables
 
 __all__ = [
@@ -14,13 +16,16 @@ __all__ = [
     "InvalidAutError",
     "Lts",
     "Reduction",
+    "are_bisimilar",
     "bisimulate_aut",
     "bisimulate_aut_file",
     "branching_bisimulation",
+    "certified_bisimulation",
     "divergence_preserving_bisimulation",
     "from_tables",
     "k_bisimulation",
     "minimize",
+    "open_system",
     "read_aut",
     "read_aut_file",
     "read_aut_text",

@@ -4,23 +4,44 @@ from __future__ import annotations
 
 from collections import deque
 from collections.abc import Iterable, Sequence
+from dataclasses import replace
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statefold.model import Lts
-from statefold.operators.blocks import blocks_by, initial_partition
+from statefold.operators.blocks import blocks_by, distinct_moves, initial_partition, split_off_dissenters
+from statefold.operators.fixpoint import Refinement
 from statefold.operators.refinement import Round, initial_signatures, refine
 from statefold.plans.checkpoints import materialize, union_all
 
 
-def strong_bisimulation(lts: Lts, observe: Sequence[Column | str] = ()) -> DataFrame:
+def strong_bisimulation(lts: Lts, observe: Sequence[Column | str] = (), *, worklist: bool | None = None) -> DataFrame:
     """Group the states whose edges match label for label, for ever. No label is special.
 
     Args:
         observe: State columns or expressions; states that differ in one never share a block.
+        worklist: As for ``Refinement``. It does not change the result.
     """
-    return final_partition(refine(lts, initial_signatures(lts, observe)))
+    with Refinement(lts, initial_signatures(lts, observe), worklist=worklist) as refinement:
+        return refinement.finish()
+
+
+def certified_bisimulation(lts: Lts) -> DataFrame:
+    """``strong_bisimulation``, proven by comparing the real moves, for input that may have been built to collide.
+
+    Colliding digests can only keep states together that ought to part. So blocks whose states all move alike are the
+    right ones. Otherwise the dissenters are split off, and refinement goes on from there.
+    """
+    partition = strong_bisimulation(lts)
+    while (finer := split_off_dissenters(partition, distinct_moves(lts, partition), lts.scope)) is not None:
+        proven = finer.withColumnRenamed("block", "proven")
+        proposed = strong_bisimulation(replace(lts, states=proven), observe=["proven"])
+        # Another collision must not undo the split.
+        both = proven.join(proposed.withColumnRenamed("block", "proposed"), lts.key("state"))
+        named = blocks_by(both, F.struct("proven", "proposed"), lts.scope)
+        partition = materialize(named.select(*lts.key("state", "block"))).frame
+    return partition
 
 
 def k_bisimulation(lts: Lts, k: int) -> DataFrame:
@@ -78,3 +99,15 @@ def refinement_trace(lts: Lts) -> DataFrame:
     ).frame
     two_rounds_earlier = trace.selectExpr(*lts.scope, "round + 2 AS round", "n_blocks")
     return trace.join(two_rounds_earlier, lts.key("round", "n_blocks"), "left_anti")
+
+
+def worklist_trace(lts: Lts) -> DataFrame:
+    """``round, n_touched, n_edges, n_moved``: what each round after the first has to look at, and what it changes.
+
+    See ``statefold.operators.worklist`` for the terms. The last row is the first round that moves nothing.
+    """
+    with Refinement(replace(lts, rows=lts.edges, may_dangle=False), worklist=True, patience=None) as refinement:
+        while not refinement.stable:
+            refinement.advance()
+    rows = [(number, *effort) for number, effort in enumerate(refinement.efforts, start=2)]
+    return lts.spark.createDataFrame(rows, "round bigint, n_touched bigint, n_edges bigint, n_moved bigint")

@@ -7,14 +7,15 @@ from pyspark.sql import DataFrame, SparkSession
 from statefold.jobs import tables as jobs
 from statefold.jobs.resumable import classify_resumably
 from statefold.model import attach
-from statefold.operators import bisimulation, blocks, distinction, silent, statistics
+from statefold.operators import bisimulation, blocks, distinction, questions, silent, statistics
 from statefold.operators.labels import label_dictionary, rewrite_labels
 from statefold.operators.reachability import reachable_part
 from statefold.operators.reduction import minimize
-from statefold.queries.inputs import SYSTEM_CTE, output_folder, output_path, protocol, system, table
+from statefold.plans.sizing import DEFAULT_ROWS_PER_TASK
+from statefold.queries.inputs import PROTOCOL_CTE, SYSTEM_CTE, output_folder, output_path, protocol, system, table
 
 # Every round of the refinement, comparing sets of moves directly, and the final classes.
-_CLASSES_CTE = f"""RECURSIVE {SYSTEM_CTE},
+_ROUNDS_CTE = f"""{SYSTEM_CTE},
 history(round, state, block, n_before, n_blocks) AS (
     SELECT 0::BIGINT, state, min(state) OVER (), 0::BIGINT, 1::BIGINT FROM states
     UNION ALL
@@ -29,6 +30,7 @@ classes AS MATERIALIZED (SELECT state, block FROM history WHERE n_before = n_blo
 merged AS (
     SELECT edges.*, s.block AS src_block, d.block AS dst_block
     FROM edges JOIN classes s ON s.state = src JOIN classes d ON d.state = dst)"""
+_CLASSES_CTE = f"RECURSIVE {_ROUNDS_CTE}"
 
 
 def initial_partition(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -47,6 +49,52 @@ def strong_bisimulation(spark: SparkSession, sf_dir: str) -> DataFrame:
 STRONG_BISIMULATION_SQL = f"WITH {_CLASSES_CTE} SELECT * FROM classes"
 
 
+def certified_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same classes, proven by comparing every state's real moves, so that they rest on no digest."""
+    return bisimulation.certified_bisimulation(system(spark, sf_dir))
+
+
+CERTIFIED_CLASSES_SQL = STRONG_BISIMULATION_SQL
+
+
+def worklist_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """The same classes, found after the first round by looking only at the predecessors of states that moved."""
+    return bisimulation.strong_bisimulation(system(spark, sf_dir), worklist=True)
+
+
+WORKLIST_CLASSES_SQL = STRONG_BISIMULATION_SQL
+
+
+def worklist_trace(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """How many states and edges each round after the first has to look at, and how many states it moves."""
+    return bisimulation.worklist_trace(system(spark, sf_dir))
+
+
+WORKLIST_TRACE_SQL = f"""
+WITH {_CLASSES_CTE},
+sized AS MATERIALIZED (SELECT round, state, block, count(*) OVER (PARTITION BY round, block) AS size FROM history),
+moved AS MATERIALIZED (
+    SELECT new.round, state FROM sized new JOIN sized old USING (state) WHERE old.round = new.round - 1
+    QUALIFY rank() OVER (PARTITION BY new.round, old.block ORDER BY new.size DESC, new.block) > 1),
+touched AS (
+    SELECT DISTINCT moved.round + 1 AS round, src
+    FROM moved JOIN edges ON dst = moved.state JOIN sized ON sized.state = src AND sized.round = moved.round
+    WHERE size > 1)
+SELECT round,
+    (SELECT count(*) FROM touched WHERE round = r.round) AS n_touched,
+    (SELECT count(*) FROM touched JOIN edges USING (src) WHERE round = r.round) AS n_edges,
+    (SELECT count(*) FROM moved WHERE round = r.round) AS n_moved
+FROM (SELECT DISTINCT round FROM history WHERE round > 1) r"""
+
+
+def protocol_classes(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each state's class in the protocol system, with ``tau`` an ordinary action, whose chains are very long."""
+    return bisimulation.strong_bisimulation(protocol(spark, sf_dir))
+
+
+PROTOCOL_CLASSES_SQL = f"WITH RECURSIVE {PROTOCOL_CTE}, {_ROUNDS_CTE} SELECT * FROM classes"
+
+
 def k_bisimulation(spark: SparkSession, sf_dir: str, k: int = 3) -> DataFrame:
     """Each state's block among the states that ``k`` steps cannot tell apart."""
     return bisimulation.k_bisimulation(system(spark, sf_dir), k)
@@ -83,8 +131,7 @@ FROM history GROUP BY state"""
 
 def are_bisimilar(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Whether the two states of each of ``state_pairs`` behave identically; null if one is unknown."""
-    pairs = table(spark, sf_dir, "state_pairs")
-    return blocks.are_in_same_block(strong_bisimulation(spark, sf_dir), pairs, "bisimilar")
+    return questions.are_bisimilar(system(spark, sf_dir), table(spark, sf_dir, "state_pairs"))
 
 
 ARE_BISIMILAR_SQL = f"""
@@ -138,9 +185,12 @@ WITH {_CLASSES_CTE} SELECT src_block AS src, label, dst_block AS dst, count(*) A
 
 
 def write_blocks(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:
-    """The members of each behaviour class, the sink included, also written as text."""
+    """The members of each behaviour class, the sink included, also written as one line of text each.
+
+    A class with more states than fit a task comes in several rows, numbered by ``piece``.
+    """
     partition = minimize(system(spark, sf_dir)).partition_with_sink()
-    return jobs.store_block_members(partition, output_folder(spark, output))
+    return jobs.store_block_members(partition, output_folder(spark, output), in_pieces=True)
 
 
 _WITH_SINK_CTE = f"""{_CLASSES_CTE},
@@ -149,7 +199,11 @@ with_sink AS (
 
 WRITE_BLOCKS_SQL = f"""
 WITH {_WITH_SINK_CTE}
-SELECT block, count(*) AS n_states, string_agg(state, ', ' ORDER BY state) AS members FROM with_sink GROUP BY block"""
+SELECT block, piece, count(*) AS n_states, string_agg(state, ', ' ORDER BY state) AS members
+FROM (
+    SELECT *, (row_number() OVER (PARTITION BY block ORDER BY state) - 1) // {DEFAULT_ROWS_PER_TASK} AS piece
+    FROM with_sink)
+GROUP BY block, piece"""
 
 
 def write_reduced(spark: SparkSession, sf_dir: str, output: str | None = None) -> DataFrame:

@@ -63,6 +63,28 @@ SELECT m.block, count(*) AS n_states, count(DISTINCT m.moves) AS n_move_sets, n_
 FROM move_sets m JOIN move_sets leader ON leader.state = m.block GROUP BY m.block"""
 
 
+def abstraction_differences(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Each state whose real moves are not those of its block's first: how many it adds and lacks, and one it adds."""
+    given = _given_blocks(spark, sf_dir)
+    return blocks.dissenters(given, blocks.distinct_moves(system(spark, sf_dir), given))
+
+
+ABSTRACTION_DIFFERENCES_SQL = f"""
+WITH {_GROUPING_CTE},
+sets AS (
+    SELECT s.state, s.block,
+        coalesce(list(DISTINCT {{'label': label, 'dst_block': d.block}}) FILTER (label IS NOT NULL), []) AS moves
+    FROM given s LEFT JOIN edges ON src = s.state LEFT JOIN given d ON d.state = dst GROUP BY ALL),
+compared AS (
+    SELECT own.state, own.block,
+        list_sort([move FOR move IN own.moves IF NOT list_contains(leader.moves, move)]) AS extra,
+        [move FOR move IN leader.moves IF NOT list_contains(own.moves, move)] AS missing
+    FROM sets own JOIN sets leader ON leader.state = own.block AND own.state <> own.block)
+SELECT state, block, len(extra) AS n_extra, len(missing) AS n_missing,
+    extra[1].label AS label, extra[1].dst_block AS dst_block
+FROM compared WHERE n_extra + n_missing > 0"""
+
+
 def block_members(spark: SparkSession, sf_dir: str, output: str | None = None, single_file: bool = False) -> DataFrame:
     """The states of each block, also written as text."""
     return store_block_members(_given_blocks(spark, sf_dir), output_folder(spark, output, single_file))

@@ -36,6 +36,10 @@ label_ids AS (
     SELECT label, row_number() OVER (ORDER BY label) - 1 AS label_id, count(*) AS n_edges
     FROM edges GROUP BY label)"""
 
+PROTOCOL_CTE = """
+states AS (SELECT * FROM protocol_states),
+transitions AS (SELECT * FROM protocol_transitions)"""
+
 LIBRARY_CTE = r"""
 matched AS (
     SELECT *,
