@@ -42,7 +42,10 @@ def vocabulary_path(name: str, tokenizer_dir: str | None = None) -> str:
 
 
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
-    """How many bytes each document loses with all 400-byte strings that occur twice, and a digest of the rest."""
+    """How many bytes each document loses with all 400-byte strings that occur twice, and the rest with its digest.
+
+    In ``cleaned_text``, what is left of a character that was cut through reads U+FFFD.
+    """
     cleaned = suffix_dedup.remove_repeats(table(spark, sf_dir, "documents").select("doc_id", "text"), min_length=400)
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return cleaned.select(
@@ -51,6 +54,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
+        (F.size("removed") > 0).alias("has_duplicates"),
+        F.make_valid_utf8(F.col("kept_bytes").cast("string")).alias("cleaned_text"),
     )
 
 

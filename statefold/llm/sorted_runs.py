@@ -2,13 +2,13 @@
 
 from __future__ import annotations
 
-import uuid
 from collections.abc import Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import Column, DataFrame, SparkSession
 
-from statefold.plans.checkpoints import for_final_write, union_all
+from statefold.plans.buckets import read_bucketed, write_bucketed
+from statefold.plans.checkpoints import union_all
 from statefold.plans.folders import finished_parts, fresh_folder, hadoop_path
 
 
@@ -37,8 +37,8 @@ class SortedRuns:
     ):
         self._spark, self._schema, self._buckets = spark, schema, buckets
         self._keys, self._combine = list(keys), list(combine)
-        self._is_temporary, self._folder = folder is None, folder or fresh_folder(spark, "runs")
-        self.batches = last = max(finished_parts(spark, self._folder, "run"), default=0)
+        self._is_temporary, self.folder = folder is None, folder or fresh_folder(spark, "runs")
+        self.batches = last = max(finished_parts(spark, self.folder, "run"), default=0)
         self._runs: dict[int, DataFrame] = {}
         while last:
             self._runs[last] = self._open(self._path(last))
@@ -80,7 +80,7 @@ class SortedRuns:
     def close(self) -> None:
         """Delete the index if it is temporary."""
         if self._is_temporary:
-            self._delete(self._folder)
+            self._delete(self.folder)
 
     def _merged(self, runs: list[DataFrame]) -> DataFrame:
         # Spark 4.1 plans a union of bare scans as bucket by bucket, but runs it so only if it reads rows and not
@@ -88,29 +88,13 @@ class SortedRuns:
         return union_all([run.dropna(subset=self._keys) for run in runs]).groupBy(*self._keys).agg(*self._combine)
 
     def _path(self, last_batch: int) -> str:
-        return f"{self._folder}/run={last_batch}"
+        return f"{self.folder}/run={last_batch}"
 
     def _write(self, rows: DataFrame, path: str) -> DataFrame:
-        with self._table_name() as name:
-            writer = for_final_write(rows).write.bucketBy(self._buckets, *self._keys).sortBy(*self._keys)
-            writer.saveAsTable(name, format="parquet", mode="overwrite", path=path, compression="zstd")
-            return self._spark.table(name)
+        return write_bucketed(rows, path, self._buckets, self._keys, "overwrite")
 
     def _open(self, path: str) -> DataFrame:
-        columns, keys = self._schema, ", ".join(self._keys)
-        with self._table_name() as name:
-            layout = f"CLUSTERED BY ({keys}) SORTED BY ({keys}) INTO {self._buckets} BUCKETS"
-            self._spark.sql(f"CREATE TABLE {name} ({columns}) USING parquet {layout} LOCATION {{path}}", path=path)
-            return self._spark.table(name)
-
-    @contextmanager
-    def _table_name(self) -> Iterator[str]:
-        """Spark learns about buckets only from a catalog, but needs the entry just until the table is resolved."""
-        name = f"sorted_run_{uuid.uuid4().hex}"
-        try:
-            yield name
-        finally:
-            self._spark.sql(f"DROP TABLE IF EXISTS {name}")
+        return read_bucketed(self._spark, path, self._schema, self._buckets, self._keys)
 
     def _delete(self, path: str) -> None:
         file_system, location = hadoop_path(self._spark, path)

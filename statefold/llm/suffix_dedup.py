@@ -1,7 +1,7 @@
 """Remove every byte that lies in a long string which also occurs somewhere else.
 
-The suffix index tells which anchors have a match; see there for the terms. Matches are then extended to whole
-windows in three steps, each for what the one before leaves open:
+The merge scans of the suffix index give the positions of the anchors that match; see there for the terms. From these
+positions the matches are extended to whole windows in three steps, each for what the one before leaves open:
 
 1. If a context occurs twice, so do all its windows. This settles copies and the inside of passages by counting.
 2. The distinct contexts of one head are compared window by window. Only their bytes leave the texts.
@@ -20,10 +20,11 @@ from pyspark.sql import functions as F
 
 from statefold.llm.arrays import bounds_of, buffers, has_twin, run_bounds, slices
 from statefold.llm.documents import address, named, partitions_for_input, with_joined
-from statefold.llm.suffix_index import SuffixIndex, anchors, head_hash, text_bytes, window_hashes
+from statefold.llm.suffix_index import SuffixIndex, text_bytes, window_hashes
 from statefold.llm.tasks import Columns, in_batches, map_groups, map_partitions, rows_of, with_computed
-from statefold.plans.checkpoints import store, union_all
+from statefold.plans.checkpoints import store, temporary_snapshots, union_all
 from statefold.plans.joins import skew_join
+from statefold.plans.sizing import partitions_for
 
 _DOCUMENT = ["doc_key", "text_hash"]
 _CONTEXT = ["head_hash", "context_hash"]
@@ -37,51 +38,53 @@ def remove_repeats(docs: DataFrame, min_length: int = 400, batches: int = 4, max
     All occurrences of a repeat go, also overlapping ones and those within one text, so a repeated row loses
     everything unless it is shorter than ``min_length``. A range may end inside a character. A null text counts as
     empty, and ids may be null or repeat. The result depends on neither ``batches`` nor ``max_contexts``.
+    A task holds each text whole, which must therefore stay below 2 GiB.
     """
     index = SuffixIndex(docs.sparkSession, partitions_for_input(docs), min_length)
     batch_of = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
-    matches = [index.add(docs.where(batch_of == batch)) for batch in range(batches)]
+    for batch in range(batches):
+        index.add(docs.where(batch_of == batch))
+    spans = repeated_spans(index.matches, docs, min_length, max_contexts)
     index.runs.close()
-    cleaned = remove_matches(docs, union_all([found.frame for found in matches]), min_length, max_contexts)
-    for found in matches:
-        found.discard()
-    return cleaned
-
-
-def remove_matches(docs: DataFrame, matches: DataFrame, min_length: int = 400, max_contexts: int = 1000) -> DataFrame:
-    """``remove_repeats`` for documents that are in a ``SuffixIndex``, given all that its ``add`` has returned."""
-    every_anchor = anchors(docs, min_length).select("*", head_hash()).drop("head", "offset")
-    matched = store(skew_join(every_anchor, matches, ["head_hash"], "left_semi"))
-    contexts = store(
-        matched.frame.groupBy(*_CONTEXT)
-        .agg(F.sum("copies").alias("copies"), F.min(F.struct(*_DOCUMENT, "start", "windows")).alias("one"))
-        .select(*_CONTEXT, "copies", "one.*")
-    )
-    whole = skew_join(matched.frame, contexts.frame.where("copies > 1"), _CONTEXT, "left_semi").selectExpr(
-        *_DOCUMENT, "start", f"start + windows * copies + {min_length - 1} AS end"
-    )
-    partitions = partitions_for_input(docs)
-    compared = store(
-        map_groups(
-            _with_bytes(_rivals(contexts.frame, max_contexts), docs, min_length),
-            ["head_hash", "slice"],
-            lambda rivals: _compare(rivals, min_length, partitions),
-            f"spans array<struct<{_SPANS}>>, lane int, open_windows binary",
-            partitions,
+    return without_spans(docs, spans)
+
+
+def repeated_spans(matches: DataFrame, docs: DataFrame, min_length: int = 400, max_contexts: int = 1000) -> DataFrame:
+    """``doc_key, text_hash, spans``: the repeated byte ranges around the ``matches`` of an index. They may overlap.
+
+    Given those of one batch, these are the batch's repeats and their earlier occurrences. ``docs`` are the indexed
+    documents; they are not searched, but only supply the bytes at the positions that step 2 asks for.
+    """
+    with temporary_snapshots() as scratch:
+        contexts = store(
+            matches.groupBy(*_CONTEXT)
+            .agg(F.sum("copies").alias("copies"), F.min(F.struct(*_DOCUMENT, "start", "windows")).alias("one"))
+            .select(*_CONTEXT, "copies", "one.*")
+        ).frame
+        whole = skew_join(matches, contexts.where("copies > 1"), _CONTEXT, "left_semi").selectExpr(
+            *_DOCUMENT, "start", f"start + windows * copies + {min_length - 1} AS end"
+        )
+        rivals = store(_rivals(contexts, max_contexts), n_sliced=F.expr("coalesce(sum(if(slice < 0, 0, windows)), 0)"))
+        partitions, lanes = partitions_for_input(docs), partitions_for(docs.sparkSession, rivals.metrics["n_sliced"])
+        compared = store(
+            map_groups(
+                _with_bytes(rivals.frame, docs, min_length),
+                ["head_hash", "slice"],
+                lambda group: _compare(group, min_length, lanes),
+                f"spans array<struct<{_SPANS}>>, lane int, open_windows binary",
+                partitions,
+            )
+        ).frame
+        across_slices = map_groups(
+            compared.where("lane IS NOT NULL").drop("spans"),
+            ["lane"],
+            lambda packs: _repeated(buffers(packs["open_windows"].chunk(0))[1].view(_WINDOW), min_length),
+            _SPANS,
+            lanes,
         )
-    )
-    across_slices = map_groups(
-        compared.frame.where("lane IS NOT NULL").drop("spans"),
-        ["lane"],
-        lambda packs: _repeated(buffers(packs["open_windows"].chunk(0))[1].view(_WINDOW), min_length),
-        _SPANS,
-        partitions,
-    )
-    spans = union_all([whole, compared.frame.select(F.inline("spans")), across_slices])
-    per_document = store(spans.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("spans")))
-    for snapshot in (matched, contexts, compared):
-        snapshot.discard()
-    return _without_spans(docs, per_document.frame)
+        spans = union_all([whole, compared.select(F.inline("spans")), across_slices])
+        per_document = spans.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        return scratch.keep(store(per_document)).frame
 
 
 def _rivals(contexts: DataFrame, max_contexts: int) -> DataFrame:
@@ -106,9 +109,10 @@ def _with_bytes(rivals: DataFrame, docs: DataFrame, min_length: int) -> DataFram
         return in_batches(contexts())
 
     wanted = F.collect_list(F.struct("head_hash", "slice", "start", "windows")).alias("wanted")
-    texts = docs.select(*named(address()), text_bytes().alias("bytes")).dropDuplicates(_DOCUMENT)
+    texts = docs.select(*named(address()), text_bytes().alias("bytes"))
+    asked = texts.join(rivals.groupBy(*_DOCUMENT).agg(wanted), _DOCUMENT).dropDuplicates(_DOCUMENT)
     schema = "doc_key long, text_hash long, head_hash long, slice long, start int, context binary"
-    return map_partitions(texts.join(rivals.groupBy(*_DOCUMENT).agg(wanted), _DOCUMENT), cut, schema)
+    return map_partitions(asked, cut, schema)
 
 
 def _compare(rivals: pa.Table, min_length: int, lanes: int) -> Columns:
@@ -144,7 +148,9 @@ def _repeated(windows: np.ndarray, min_length: int) -> Columns:
     return spans | {"end": windows["start"][bounds[1:] - 1] + min_length}
 
 
-def _without_spans(docs: DataFrame, per_document: DataFrame) -> DataFrame:
+def without_spans(docs: DataFrame, per_document: DataFrame) -> DataFrame:
+    """Add ``removed`` and ``kept_bytes`` as ``remove_repeats`` does, given the result of ``repeated_spans``."""
+
     def cut(rows: pa.Array) -> Columns:
         removed, kept = [[] for _ in range(len(rows))], [None] * len(rows)
         for row in np.flatnonzero(rows.field("spans").is_valid()).tolist():

@@ -21,45 +21,60 @@ from statefold.llm.arrays import buffers, chunks, run_bounds
 from statefold.llm.documents import address, named
 from statefold.llm.sorted_runs import SortedRuns
 from statefold.llm.tasks import CHUNK_BYTES, Columns, map_partitions
-from statefold.plans.checkpoints import Snapshot, store, union_all
+from statefold.plans.checkpoints import store, temporary_snapshots, union_all
+from statefold.plans.joins import skew_join
+from statefold.sources.versioned import AppendTable
 
 # Scratch arrays of this many items stay in the processor's cache.
 _BLOCK = 1 << 15
-_ANCHORS = (
-    "doc_key long, text_hash long, offset int, head binary, start int, windows int, copies int, context_hash long"
-)
-_ENTRY = "head binary, n_suffixes long, doc_key long, offset int"
+# Where a suffix and its context lie; see ``anchors``.
+_POSITION = "doc_key long, text_hash long, offset int, start int, windows int, copies int, context_hash long"
+_POSITION_COLUMNS = [column.split()[0] for column in _POSITION.split(",")]
 
 
 class SuffixIndex:
-    """Suffix arrays ``head, n_suffixes, doc_key, offset``, in the byte order of the heads within each bucket.
+    """Suffix arrays of ``head, n_suffixes`` and a position, in the byte order of the heads within each bucket.
 
-    Suffixes with equal heads share one entry, which points to one of them, so a passage that a third of all
-    documents hold takes no more room than any other. See ``SortedRuns`` for ``buckets`` and ``folder``.
+    Suffixes with equal heads share one entry, so a passage that a third of all documents hold fills no bucket. Their
+    positions are moved to the table ``matches``, which is not bucketed, by the scan that first finds them to be equal.
+    No text is ever anchored twice. See ``SortedRuns`` for ``buckets`` and ``folder``.
     """
 
     def __init__(self, spark: SparkSession, buckets: int, min_length: int = 400, folder: str | None = None):
         self._min_length = min_length
-        self._combine = [
-            F.sum("n_suffixes").alias("n_suffixes"),
-            F.min("doc_key").alias("doc_key"),
-            F.min_by("offset", "doc_key").alias("offset"),
-        ]
-        self.runs = SortedRuns(spark, _ENTRY, ["head"], self._combine, buckets, folder)
-
-    def add(self, docs: DataFrame) -> Snapshot:
-        """Index a batch, and return the ``head_hash`` of its suffixes that match another, new or earlier."""
-        suffixes = anchors(docs, self._min_length).withColumnRenamed("copies", "n_suffixes")
-        with self.runs.staged(suffixes.groupBy("head").agg(*self._combine)) as array:
-            single = array.where("n_suffixes = 1")
-            scans = [single.join(level.hint("merge"), "head", "left_semi") for level in self.runs.levels]
-            matches = store(union_all([array.where("n_suffixes > 1"), *scans]).select(head_hash()))
-            self.runs.add(array)
-        return matches
-
-
-def head_hash() -> Column:
-    return F.xxhash64("head").alias("head_hash")
+        of_one = (F.min_by(name, "doc_key").alias(name) for name in _POSITION_COLUMNS)
+        self._combine = [F.sum("n_suffixes").alias("n_suffixes"), *of_one]
+        entry = f"head binary, n_suffixes long, {_POSITION}"
+        self.runs = SortedRuns(spark, entry, ["head"], self._combine, buckets, folder)
+        self._matches = AppendTable(spark, f"{self.runs.folder}/matches", f"head_hash long, {_POSITION}")
+
+    @property
+    def matches(self) -> DataFrame:
+        """The ``head_hash`` and position of every suffix whose head is not unique, each once."""
+        return self._matches.read(range(1, self.runs.batches + 1)).drop("version")
+
+    def add(self, docs: DataFrame) -> DataFrame:
+        """Index a batch. Returns the ``matches`` of its suffixes, and of the earlier ones that they match."""
+        number = self.runs.batches + 1
+        with temporary_snapshots():
+            suffixes = store(anchors(docs, self._min_length)).frame
+            entries = suffixes.withColumn("n_suffixes", F.col("copies")).groupBy("head").agg(*self._combine)
+            with self.runs.staged(entries) as array:
+                shared = store(_by_head_hash(array.where("n_suffixes > 1").unionByName(self._scan(array)))).frame
+                new = skew_join(_by_head_hash(suffixes), shared, ["head_hash"], "left_semi")
+                self._matches.append(number, new.unionByName(shared.where("n_suffixes = 1").drop("n_suffixes")))
+                self.runs.add(array)
+        heads = self._matches.read([number]).select("head_hash").distinct()
+        return skew_join(self.matches, heads, ["head_hash"], "left_semi")
+
+    def _scan(self, array: DataFrame) -> DataFrame:
+        """Merge ``array`` with each level, bucket by bucket: one entry per head of it that they hold between them."""
+        met = [level.join(array.hint("merge"), "head", "left_semi") for level in self.runs.levels]
+        return union_all(met).groupBy("head").agg(*self._combine) if met else array.limit(0)
+
+
+def _by_head_hash(suffixes: DataFrame) -> DataFrame:
+    return suffixes.withColumn("head_hash", F.xxhash64("head")).drop("head")
 
 
 def text_bytes() -> Column:
@@ -67,7 +82,7 @@ def text_bytes() -> Column:
 
 
 def anchors(docs: DataFrame, min_length: int) -> DataFrame:
-    """The anchors of all texts: ``doc_key, text_hash, offset, head, start, windows, copies, context_hash``.
+    """The anchors of all texts: ``head, doc_key, text_hash, offset, start, windows, copies, context_hash``.
 
     An anchor serves ``windows`` windows from ``start`` on, and their bytes are its *context*. In periodic text the
     same context comes many times in a row; one row then stands for so many ``copies``.
@@ -96,7 +111,7 @@ def anchors(docs: DataFrame, min_length: int) -> DataFrame:
             }
 
     texts = docs.select(*named(address()), text_bytes().alias("bytes")).where(F.length("bytes") >= min_length)
-    return map_partitions(texts, find, _ANCHORS)
+    return map_partitions(texts, find, f"head binary, {_POSITION}")
 
 
 def window_hashes(data: np.ndarray, length: int, kind: type = np.uint64) -> np.ndarray:

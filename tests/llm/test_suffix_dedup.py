@@ -8,11 +8,12 @@ import numpy as np
 from hypothesis import given as for_all
 from hypothesis import settings, strategies
 
-from statefold.llm import queries
-from statefold.llm.suffix_dedup import remove_repeats
+from statefold.llm import queries, suffix_index
+from statefold.llm.suffix_dedup import remove_repeats, repeated_spans, without_spans
 from statefold.llm.suffix_index import SuffixIndex, anchors, window_hashes
 from tests.llm.corpus import ODD_TEXTS, documents, edited, prose, sha256
 from tests.support.answers import assert_same_rows
+from tests.support.sessions import task_size
 
 
 def by_counting(rows, length):
@@ -48,7 +49,8 @@ def test_passages_copies_and_odd_rows(spark):
 def test_heads_with_very_many_contexts_are_compared_across_slices(spark):
     rng = random.Random(2)
     rows = [(doc_id, "".join(rng.choices("ab", k=rng.randint(10, 90)))) for doc_id in range(300)]
-    cleaned = remove_repeats(documents(spark, rows), min_length=17, batches=3, max_contexts=20)
+    with task_size(spark, 1000):
+        cleaned = remove_repeats(documents(spark, rows), min_length=17, batches=3, max_contexts=20)
     assert_same_rows(results(cleaned), by_counting(rows, 17))
 
 
@@ -56,16 +58,25 @@ def test_no_documents(spark):
     assert remove_repeats(documents(spark, []), batches=1).isEmpty()
 
 
-def test_a_reopened_index_matches_new_batches_and_merges_equal_levels(spark, tmp_path):
-    rng = random.Random(3)
+def test_a_reopened_index_gives_the_spans_of_a_new_batch_and_merges_equal_levels(spark, tmp_path, monkeypatch):
+    def recorded(docs, min_length):
+        anchored.extend(row.doc_id for row in docs.collect())
+        return anchors(docs, min_length)
+
+    rng, anchored, levels = random.Random(3), [], []
+    monkeypatch.setattr(suffix_index, "anchors", recorded)
     texts = [prose(rng, 300), prose(rng, 300)]
-    texts.append(prose(rng, 50) + texts[0][300:700])
-    found, levels = [], []
-    for row in enumerate(texts):
+    texts += [prose(rng, 50) + texts[0][300:700], texts[0][350:650] + prose(rng, 60) + texts[1][:1000]]
+    rows = list(enumerate(texts))
+    for number, row in enumerate(rows):
         index = SuffixIndex(spark, buckets=1, folder=str(tmp_path))
-        found.append(index.add(documents(spark, [row])).rows > 0)
+        matches = index.add(documents(spark, [row]))
         levels.append(len(index.runs.levels))
-    assert (found, levels) == ([False, False, True], [1, 1, 2])
+        assert matches.isEmpty() == (number < 2)
+    cleaned = without_spans(documents(spark, rows[1::2]), repeated_spans(matches, documents(spark, rows)))
+    assert_same_rows(results(cleaned), list(by_counting(rows, 400))[1::2])
+    assert (anchored, levels) == ([0, 1, 2, 3], [1, 1, 2, 1])
+    assert index.matches.count() == index.matches.distinct().count()
     array = index.runs.levels[0].collect()
     suffixes = [texts[entry.doc_key][entry.offset :].encode() for entry in array]
     assert suffixes == sorted(suffixes) and [suffix[:100] for suffix in suffixes] == [entry.head for entry in array]
@@ -87,8 +98,8 @@ def test_windows_have_equal_hashes_exactly_if_they_are_equal(text, length):
 
 def test_query(spark, given):
     rows = given.sql("SELECT doc_id, text FROM documents")
-    expected = [
-        (doc_id, len(text.encode()), len(text.encode()) - len(kept), len(spans), sha256(kept))
-        for (doc_id, spans, kept), (_, text) in zip(by_counting(rows, 400), rows)
-    ]
+    expected = []
+    for (doc_id, spans, kept), (_, text) in zip(by_counting(rows, 400), rows):
+        size, cleaned = len(text.encode()), kept.decode(errors="replace")
+        expected.append((doc_id, size, size - len(kept), len(spans), sha256(kept), bool(spans), cleaned))
     assert_same_rows(queries.repeated_passages(spark, given.folder).collect(), expected)
