@@ -1,13 +1,18 @@
 """How hard a password is to guess: its cheapest segmentation into patterns that an attacker would try.
 
-Costs are in bits, the binary logarithm of a number of guesses, so they add up along a segmentation. Each position
-starts a bounded number of patterns, which keeps the dynamic programme linear in the length of the value.
+Costs are in bits, the binary logarithm of a number of guesses, so they add up along a segmentation. No pattern
+has a limit on its length. Words and dates are tried from each position. Repeats and walks are found once, as maximal
+stretches, of which the dynamic programme keeps only the starts that can still be the cheapest.
 """
 
 from __future__ import annotations
 
 import re
-from collections.abc import Iterable, Iterator
+from bisect import bisect_left
+from collections import defaultdict
+from collections.abc import Callable, Iterable, Iterator
+from dataclasses import dataclass, field
+from itertools import accumulate, groupby, pairwise
 from math import inf, log2
 from typing import NamedTuple
 
@@ -36,6 +41,7 @@ _DATES = (
     (re.compile(rf"{_DAY}([-./]?){_MONTH}\1{_YEAR}"), 200 * 366),
     (re.compile(rf"{_MONTH}([-./]?){_DAY}\1{_YEAR}"), 200 * 366),
 )
+_DATE_LENGTHS = (4, 6, 8, 10)
 
 _KEYS = {
     key: (row, 2 * column + row, is_shifted)
@@ -44,7 +50,6 @@ _KEYS = {
     for column, key in enumerate(keys)
 }
 _KEY_STEPS = {(0, -2), (0, 2), (-1, -1), (-1, 1), (1, -1), (1, 1)}
-_LONGEST_PATTERN = 24
 # The attacker also has to guess which of the five kinds comes next.
 _SEGMENT_BITS = log2(5)
 
@@ -60,17 +65,48 @@ class Guess(NamedTuple):
     segments: list[Segment]
 
 
+@dataclass
+class _Stretch:
+    """Every part of ``first:last`` with ``shortest`` or more characters is a pattern of this ``kind``.
+
+    A part costs the bits of its length, plus ``entry`` of its start and ``exit`` of its end.
+    """
+
+    kind: str
+    first: int
+    last: int
+    shortest: int
+    entry: Callable[[int], float] = lambda _: 0.0
+    exit: Callable[[int], float] = lambda _: 0.0
+    _starts: list[tuple[float, int]] = field(default_factory=list)
+
+    def cheapest(self, end: int, bits_before: float) -> tuple[float, str, int]:
+        """The best way to reach each ``end`` in turn, given the cost of reaching the latest possible start."""
+        latest = end - self.shortest
+        base = bits_before + self.entry(latest)
+        # A start is outdone for good by a later one with a lower base, or by an earlier one that is already cheaper.
+        rivals, self._starts, least = [*(own for own in self._starts if own[0] < base), (base, latest)], [], inf
+        for own_base, start in rivals:
+            if (bits := own_base + log2(end - start)) < least:
+                self._starts.append((own_base, start))
+                least = bits
+        return least + self.exit(end), self.kind, self._starts[-1][1]
+
+
 class GuessModel:
     """An attacker who knows ``COMMON_WORDS`` and then ``words``, likeliest first."""
 
     def __init__(self, words: Iterable[str] = ()):
         ranked = dict.fromkeys(word.lower() for word in (*COMMON_WORDS, *words))
         self._word_bits = {word: log2(rank) for rank, word in enumerate(ranked, start=1)}
+        self._longest_word = max(map(len, ranked))
 
     def guess(self, value: str) -> Guess:
         """The cheapest way to spell ``value`` from words, dates, repeats, keyboard walks and brute force."""
         per_character = log2(sum(size for pattern, size in _ALPHABETS.items() if re.search(pattern, value)) or 1)
-        plain, repeat_ends = value.translate(_PLAIN_LETTERS), [0] * (_LONGEST_PATTERN + 1)
+        plain, opening, stretches = value.translate(_PLAIN_LETTERS), defaultdict(list), []
+        for stretch in (*_walks(value), *_repeats(value)):
+            opening[stretch.first + stretch.shortest].append(stretch)
         best: list[tuple[float, str, int]] = [(0.0, "", 0)] + [(inf, "", 0)] * len(value)
         # The cheapest way to get here that ends in a brute-force span, and where that span starts.
         forced = (inf, 0)
@@ -79,9 +115,12 @@ class GuessModel:
             bits, origin = min(forced, (before, start))
             forced = (bits + per_character, origin)
             best[start + 1] = min(best[start + 1], (forced[0], "brute", origin))
-            patterns = (*self._words(value, plain, start), *_dates(value, start), *_walks(value, start))
-            for kind, end, bits in (*patterns, *_repeats(value, start, repeat_ends)):
+            for kind, end, bits in (*self._words(value, plain, start), *_dates(value, start)):
                 best[end] = min(best[end], (before + bits, kind, start))
+            end = start + 1
+            stretches = [stretch for stretch in (*stretches, *opening.pop(end, ())) if end <= stretch.last]
+            for stretch in stretches:
+                best[end] = min(best[end], stretch.cheapest(end, best[end - stretch.shortest][0] + _SEGMENT_BITS))
         segments, end = [], len(value)
         while end:
             _, kind, start = best[end]
@@ -90,7 +129,7 @@ class GuessModel:
         return Guess(best[-1][0], segments[::-1])
 
     def _words(self, value: str, plain: str, start: int) -> Iterator[tuple[str, int, float]]:
-        for end in range(start + 2, min(len(value), start + _LONGEST_PATTERN) + 1):
+        for end in range(start + 2, min(len(value), start + self._longest_word) + 1):
             if (bits := self._word_bits.get(word := plain[start:end])) is not None:
                 written = value[start:end]
                 changes = 1 if written == word.upper() else sum(a != b for a, b in zip(written, word, strict=True))
@@ -98,30 +137,67 @@ class GuessModel:
 
 
 def _dates(value: str, start: int) -> Iterator[tuple[str, int, float]]:
+    ends = [start + length for length in _DATE_LENGTHS if start + length <= len(value)]
     for pattern, count in _DATES:
-        if match := pattern.match(value, start):
-            yield "date", match.end(), log2(count)
-
-
-def _walks(value: str, start: int) -> Iterator[tuple[str, int, float]]:
-    """Three or more neighbouring keys. The first key, the length, each turn and each use of shift must be guessed."""
-    bits, heading = log2(len(_KEYS)), None
-    for end in range(start + 2, min(len(value), start + _LONGEST_PATTERN) + 1):
-        a, b = _KEYS.get(value[end - 2]), _KEYS.get(value[end - 1])
-        if not (a and b) or (step := (b[0] - a[0], b[1] - a[1])) not in _KEY_STEPS:
-            return
-        bits += (step != heading) * log2(len(_KEY_STEPS)) + (a[2] != b[2])
-        heading = step
-        if end - start >= 3:
-            yield "walk", end, bits + log2(end - start)
-
-
-def _repeats(value: str, start: int, ends: list[int]) -> Iterator[tuple[str, int, float]]:
-    """Stretches that go on repeating what lies just before them. ``ends`` remembers how far each period holds."""
-    for period in range(1, min(start, _LONGEST_PATTERN) + 1):
-        end = max(start, ends[period])
-        while end < len(value) and value[end] == value[end - period]:
-            end += 1
-        ends[period] = end
-        if end - start >= max(period, 2):
-            yield "repeat", end, log2(end - start)
+        if pattern.match(value, start):
+            yield from (("date", end, log2(count)) for end in ends if pattern.fullmatch(value, start, end))
+
+
+def _walks(value: str) -> Iterator[_Stretch]:
+    """Runs of neighbouring keys. The first key, the length, each turn and each use of shift must be guessed."""
+
+    def move(pair: tuple[str, str]) -> tuple[tuple[int, int], bool] | None:
+        a, b = map(_KEYS.get, pair)
+        return (step, a[2] != b[2]) if a and b and (step := (b[0] - a[0], b[1] - a[1])) in _KEY_STEPS else None
+
+    first = 0
+    for is_walk, run in groupby(map(move, pairwise(value)), bool):
+        moves = list(run)
+        if is_walk and len(moves) > 1:
+            yield _walk(first, moves)
+        first += len(moves)
+
+
+def _walk(first: int, moves: list[tuple[tuple[int, int], bool]]) -> _Stretch:
+    turn_bits = log2(len(_KEY_STEPS))
+    later_moves = ((step != heading) * turn_bits + shifts for (heading, _), (step, shifts) in pairwise(moves))
+    so_far = list(accumulate(later_moves, initial=0.0))
+
+    def entry(start: int) -> float:
+        return log2(len(_KEYS)) + turn_bits + moves[start - first][1] - so_far[start - first]
+
+    return _Stretch("walk", first, first + len(moves) + 1, 3, entry, lambda end: so_far[end - first - 2])
+
+
+def _repeats(value: str) -> Iterator[_Stretch]:
+    """Stretches that go on repeating what lies one period before them, for at least one period.
+
+    One probe per period's length meets each of them. The multiples of a period need not look at its stretch again.
+    """
+    backwards, size, explained = value[::-1], len(value), defaultdict(list)
+    for period in range(1, size // 2 + 1):
+        known, probe = sorted(explained.pop(period, ()), reverse=True), period
+        while probe < size:
+            if known and known[-1][0] + period <= probe:
+                probe = max(probe, known.pop()[1])
+                continue
+            if value[probe] == value[probe - period]:
+                first = probe - _agreement(backwards, size - probe, size - probe + period)
+                probe += _agreement(value, probe - period, probe)
+                if probe - first >= max(period, 2):
+                    yield _Stretch("repeat", first, probe, max(period, 2))
+                    for multiple in range(2 * period, (probe - first + period) // 2 + 1, period):
+                        explained[multiple].append((first - period, probe))
+            probe += period
+
+
+def _agreement(value: str, earlier: int, later: int) -> int:
+    """For how many characters ``value`` reads the same from both positions."""
+
+    def differs(length: int) -> bool:
+        return later + length > len(value) or value[earlier : earlier + length] != value[later : later + length]
+
+    beyond = 1
+    while not differs(beyond):
+        beyond *= 2
+    return bisect_left(range(beyond), True, beyond // 2 + 1, key=differs) - 1

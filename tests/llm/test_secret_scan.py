@@ -1,13 +1,16 @@
 """Finding and masking secrets. Every credential here is made up for the tests."""
 
 import math
+import random
 import re
+import string
+from itertools import pairwise
 
 import pytest
 from hypothesis import given as for_all
 from hypothesis import settings, strategies
 
-from statefold.llm import queries
+from statefold.llm import guess_cost, queries
 from statefold.llm.guess_cost import GuessModel
 from statefold.llm.secret_scan import find_secrets, scan_secrets, vocabulary_words
 from tests.llm.corpus import ODD_TEXTS, documents, sha256
@@ -96,6 +99,51 @@ def test_a_very_long_value_is_read_to_its_end(model):
     assert model.guess("ab" * 5000).bits < 40 < model.guess("ab" * 5000 + "qzjxkvwp").bits
 
 
+def pattern_costs(value, start, end, ranks):
+    """What ``value[start:end]`` costs as each kind of pattern that it is."""
+    part, size = value[start:end], end - start
+    yield size * math.log2(sum(n for pattern, n in guess_cost._ALPHABETS.items() if re.search(pattern, value)))
+    if size > 1 and (word := part.translate(guess_cost._PLAIN_LETTERS)) in ranks:
+        yield math.log2(ranks[word]) + (1 if part == word.upper() else sum(a != b for a, b in zip(part, word)))
+    yield from (math.log2(count) for pattern, count in guess_cost._DATES if pattern.fullmatch(part))
+    if size > 1 and any(part == value[start - period : end - period] for period in range(1, min(start, size) + 1)):
+        yield math.log2(size)
+    if size > 2 and all(keys := [guess_cost._KEYS.get(key) for key in part]):
+        steps = [(b[0] - a[0], b[1] - a[1]) for a, b in pairwise(keys)]
+        if set(steps) <= guess_cost._KEY_STEPS:
+            turns = sum(a != b for a, b in pairwise([None, *steps]))
+            shifts = sum(a[2] != b[2] for a, b in pairwise(keys))
+            yield math.log2(len(guess_cost._KEYS) * size) + turns * math.log2(6) + shifts
+
+
+FRAGMENTS = [*"aab1W", "ab", "aba", "admin", "P@ssw0rd", "19", "0112", "12-03-", "qwertrewqwertyuytrewqasdfdsa", "zaQ"]
+
+
+@settings(deadline=None, max_examples=150)
+@for_all(strategies.lists(strategies.tuples(strategies.sampled_from(FRAGMENTS), strategies.integers(1, 3)), max_size=5))
+def test_the_cost_is_the_least_over_all_segmentations(fragments):
+    value, words = "".join(text * times for text, times in fragments), ["abab", "admin" * 3 + "password" * 2]
+    ranks, best = {word: rank for rank, word in enumerate([*guess_cost.COMMON_WORDS, *words], 1)}, [0.0]
+    for end in range(1, len(value) + 1):
+        best.append(math.log2(5) + min(best[at] + min(pattern_costs(value, at, end, ranks)) for at in range(end)))
+    assert GuessModel(words).guess(value).bits == pytest.approx(best[-1])
+
+
+@pytest.mark.parametrize("size", [25, 40, 5000])
+def test_a_unit_of_any_length_is_seen_to_repeat(model, size):
+    unit = "".join(random.Random(size).choices(string.ascii_letters + string.digits, k=size))
+    guess = model.guess(4 * unit)
+    assert guess.segments[-1] == ("repeat", size, 4 * size)
+    assert guess.bits == pytest.approx(model.guess(unit).bits + math.log2(5 * 3 * size))
+
+
+def test_the_query_lists_the_spans_that_the_guess_cost_adds(spark, tmp_path):
+    rows = [(1, f"pwd = 'v8#Qm!x2&L' {HEX}"), (2, "pwd = 'qwertyuiop'"), (3, "pwd=" + "asdfghjkl" * 4)]
+    documents(spark, rows).write.parquet(str(tmp_path / "documents.parquet"))
+    found = queries.secret_spans(spark, str(tmp_path)).select("doc_id", "spans").collect()
+    assert dict(found) == {1: "credential:7:17,hex:19:43", 2: "", 3: ""}
+
+
 def test_query(spark, given):
     expected = []
     for doc_id, text in given.sql("SELECT doc_id, text FROM documents"):
