@@ -5,10 +5,11 @@ from __future__ import annotations
 import base64
 import json
 import string
-from functools import lru_cache
+from functools import cached_property, lru_cache
 
 import numpy as np
 import pyarrow as pa
+import regex
 import tiktoken
 from tokenizers import Tokenizer
 
@@ -19,8 +20,8 @@ from statefold.llm.words import Ragged, WordCache, Words, packed_ids
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 
 _WORDS_PER_CALL = 2048
-# The pattern matcher of tiktoken overflows its stack on much longer runs without a break, so those are halved.
-_LONGEST_RUN = 10_000
+# The pattern matcher of tiktoken overflows its stack on much longer runs, so another applies the same pattern to them.
+_LONGEST_FOR_TIKTOKEN = 10_000
 _PROBE = " It's  a\ttest, isn't it?\n\n(Of 12\r\x0b\x0cwords: e.g. these; no!) "
 
 # Texts are cut before white space, and between a letter and a sentence mark.
@@ -45,17 +46,26 @@ class RankTokenizer:
     """Encodes whole texts by a byte-level rank file, each distinct word once."""
 
     def __init__(self, rank_file: bytes):
-        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, rank_file.splitlines())}
-        self._library = tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+        self._rank_file = rank_file
+        self._library = self._encoding(SPLIT_PATTERN)
         self._cache = WordCache(lambda words: [packed_ids(self._encode_word(word)) for word in words])
 
     def encode(self, texts: pa.Array) -> Ragged:
         return self._cache.tokens(Words.cut(texts, _CUTS))
 
     def _encode_word(self, word: str) -> list[int]:
-        if len(word) <= _LONGEST_RUN:
+        if len(word) <= _LONGEST_FOR_TIKTOKEN:
             return self._library.encode_ordinary(word)
-        return self._encode_word(word[: len(word) // 2]) + self._encode_word(word[len(word) // 2 :])
+        return [token for piece in regex.findall(SPLIT_PATTERN, word) for token in self._merger.encode_ordinary(piece)]
+
+    @cached_property
+    def _merger(self) -> tiktoken.Encoding:
+        """Merges its input as one piece."""
+        return self._encoding("(?s).+")
+
+    def _encoding(self, pattern: str) -> tiktoken.Encoding:
+        ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, self._rank_file.splitlines())}
+        return tiktoken.Encoding("ranks", pat_str=pattern, mergeable_ranks=ranks, special_tokens={})
 
 
 class BatchTokenizer:

@@ -1,19 +1,25 @@
 """The counts equal plain Python, and the bands reject noise but not prose. The noise is made up."""
 
 import base64
+import math
 import random
 from collections import Counter
+from pathlib import Path
 
+import pyarrow as pa
 import pytest
 import sentencepiece
+import tiktoken
 from pyspark.sql import functions as F
 
 from statefold.llm import queries
-from statefold.llm.fertility import apply_quality_rules
+from statefold.llm.fertility import RULES, apply_quality_rules
+from statefold.llm.tokenizer import SPLIT_PATTERN, rank_tokenizer_for
 from tests.llm.corpus import ODD_TEXTS, WORD, documents, edited, prose
 from tests.support.answers import assert_same_rows
 
 VOCABULARIES = [queries.vocabulary_path(name) for name in (queries.PIECE_MODEL, queries.MULTILINGUAL_RANKS)]
+RANK_FILE = Path(VOCABULARIES[1])
 BASE = ["doc_id", "n_words", "word_chars", "n_symbols", "n_dup_lines", "n_repeat_words", "base_failed"]
 GREEK = str.maketrans("abcdefghijklmnopqrstuvw", "αβψδεφγηιξκλμνοπθρστυωχ")
 
@@ -65,6 +71,50 @@ def test_fertility_is_that_of_the_library(corpus, verdicts):
     assert row.fallback_share == sum(library.is_byte(ids)) / len(ids)
 
 
+@pytest.fixture(scope="module")
+def byte_library():
+    lines = RANK_FILE.read_bytes().splitlines()
+    ranks = {base64.b64decode(token): int(rank) for token, rank in map(bytes.split, lines)}
+    return tiktoken.Encoding("ranks", pat_str=SPLIT_PATTERN, mergeable_ranks=ranks, special_tokens={})
+
+
+@pytest.mark.parametrize("unit", ["information", " ", "7", "日本語 ", "ab'll1+/"])
+def test_byte_tokens_of_an_unbroken_run_are_those_of_the_library(byte_library, unit):
+    text = unit * (50_001 // len(unit) + 1) + "end"
+    (ids,) = rank_tokenizer_for(RANK_FILE.read_bytes()).encode(pa.array([text]))
+    assert ids.tolist() == byte_library.encode_ordinary(text)
+
+
+def test_measures_bands_and_verdicts_against_plain_python(spark, byte_library):
+    rng, library = random.Random(6), sentencepiece.SentencePieceProcessor(VOCABULARIES[0])
+    # With 4n + 1 texts of equal weight, each quartile is the value of one of them.
+    distinct = [prose(rng, rng.randint(60, 600)) for _ in range(37)]
+    distinct += [prose(rng, 400 - n) + " " + prose(rng, n).upper() for n in range(10, 390, 50)]
+    texts = distinct + distinct[-1:] * 30
+
+    def measures(text):
+        ids = library.encode(text)
+        entropy = -sum(n / len(ids) * math.log2(n / len(ids)) for n in Counter(ids).values())
+        per_token = len(text) / len(ids), len(text) / len(byte_library.encode_ordinary(text))
+        shares = sum(library.is_byte(ids)) / len(ids), min(1, entropy / math.log2(min(len(ids), 128)))
+        return dict(zip(RULES, (*per_token, len(ids) / len(text.split()), *shares)))
+
+    def is_outside(name, text):
+        ordered = sorted(round(measured[other][name], 2) for other in distinct)
+        low, high, rule = ordered[len(ordered) // 4], ordered[3 * len(ordered) // 4], RULES[name]
+        margin = max(3 * (high - low), rule.least_margin) * math.sqrt(400 / min(len(text.split()), 400))
+        value = measured[text][name]
+        return rule.rejects_low and value < low - margin or rule.rejects_high and value > high + margin
+
+    measured = {text: measures(text) for text in distinct}
+    rows = apply_quality_rules(documents(spark, list(enumerate(texts)), ["lang"]), *VOCABULARIES, limits={}).collect()
+    for row in rows:
+        assert {name: row[name] for name in RULES} == pytest.approx(measured[texts[row.doc_id]])
+        assert row.reasons == [name for name in RULES if is_outside(name, texts[row.doc_id])]
+        assert row.kept == (not row.reasons)
+    assert 37 < sum(row.kept for row in rows) < len(distinct)
+
+
 def symbol_noise(rng):
     return " ".join(word + 3 * rng.choice("#$%&*") for word in prose(rng, 400).split())
 
