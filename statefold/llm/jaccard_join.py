@@ -5,6 +5,8 @@
    boilerplate. Nodes that still share a key, directly or through others, form a cluster of candidates.
 3. A cluster's texts are sent once to where it is verified. A large cluster is cut into slices, each with a copy of
    its most central text; only what does not connect to that text is then compared across slices.
+4. If that is more than a few slices, the cluster is held together by a template. It is first taken apart again, by the
+   shingles that its texts do not all share.
 
 No link between components is missed, yet pairs are never listed: a task reports one spanning edge per text.
 """
@@ -23,12 +25,14 @@ from statefold.llm.parity_sketch import BAND_MASK, Similarity
 from statefold.llm.tasks import CHUNK_BYTES, Columns, groups_of, map_groups, with_computed
 from statefold.llm.tiles import TILE, tiled
 from statefold.llm.words import Ragged
-from statefold.plans.checkpoints import Snapshot, store, union_all
+from statefold.plans.checkpoints import Snapshot, store, temporary_snapshots, union_all
 from statefold.plans.joins import skew_join
 
 _HASH = ["hash_a", "hash_b"]
 # Each text weighs at least this many shingles, which bounds the number of texts in a slice too.
 _LEAST_WEIGHT = 1000
+# Comparing across slices copies a cluster once per loose slice.
+_MOST_LOOSE_SLICES = 2
 
 
 def near_duplicate_groups(
@@ -107,20 +111,54 @@ def _candidates(nodes: DataFrame, texts: DataFrame) -> Snapshot:
         .where("rank > spare")
         .select("node", "key", "count")
     )
-    hubs = needed.frame.groupBy("key").agg(F.min("node").alias("hub"))
-    clusters = connected_components(skew_join(needed.frame, hubs, ["key"]).select("node", "hub"))
-    members = (
-        clusters.frame.toDF("node", "cluster")
-        .join(needed.frame.groupBy("node").agg(F.sum("count").alias("centrality")), "node")
-        .join(nodes.select("node", *_HASH, F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight")), "node")
-    )
-    with_texts = store(skew_join(texts.drop("doc_id"), members, _HASH).drop(*_HASH).dropDuplicates(["node"]))
+    with temporary_snapshots() as scratch:
+        weights = nodes.select("node", *_HASH, F.greatest("n_shingles", F.lit(_LEAST_WEIGHT)).alias("weight"))
+        members = _clustered(needed.frame).join(weights, "node")
+        with_texts = skew_join(texts.drop("doc_id"), members, _HASH).drop(*_HASH).dropDuplicates(["node"])
+        stored = scratch.keep(store(with_texts))
     needed.discard()
-    clusters.discard()
-    return with_texts
+    return stored
+
+
+def _clustered(needed: DataFrame) -> DataFrame:
+    """``node, cluster, centrality`` for the nodes that share a key of ``node, key, count`` with another."""
+    hubs = needed.groupBy("key").agg(F.min("node").alias("hub"))
+    clusters = connected_components(skew_join(needed, hubs, ["key"]).select("node", "hub")).frame
+    return clusters.toDF("node", "cluster").join(needed.groupBy("node").agg(F.sum("count").alias("centrality")), "node")
+
 
+def _without_templates(members: DataFrame, similarity: Similarity) -> Snapshot:
+    """Those of ``members`` that may still have a link once their shingles are counted, in smaller clusters.
 
-def _verify(members: DataFrame, similarity: Similarity, slice_weight: int) -> list[Snapshot]:
+    Put the shingles in order of frequency. Two texts share nothing before their rarest common shingle, so they share
+    at most what either has from there on. A text needs a shingle as a key only if that ``rest`` is enough for a link
+    with the smallest text that has the shingle. A template's shingles come last, and a text with enough words of its
+    own needs none of them.
+    """
+
+    def shingled(texts: pa.Array) -> Columns:
+        sets = similarity.shingle_sets(texts)
+        return {"tokens": Ragged(np.concatenate(sets).view(np.int64), bounds_of([len(own) for own in sets])).to_arrow()}
+
+    def suffices(partner_size: Column) -> Column:
+        return F.col("rest") * (100 + similarity.percent) >= (F.col("size") + partner_size) * similarity.percent
+
+    with temporary_snapshots() as scratch:
+        sets = with_computed(members.select("node", "cluster", "text"), F.col("text"), shingled, "tokens array<long>")
+        entries = sets.selectExpr("node", "cluster", "bigint(size(tokens)) AS size", "explode(tokens) AS token")
+        entries = entries.select("node", "size", F.xxhash64("cluster", "token").alias("key"))
+        commonest_first = Window.partitionBy("node").orderBy(F.desc("count"), "key")
+        early = store(
+            skew_join(entries, entries.groupBy("key").count().where("count > 1"), ["key"])
+            .withColumn("rest", F.row_number().over(commonest_first).cast("long"))
+            .where(suffices(F.expr(f"size * {similarity.percent} DIV 100")))
+        ).frame
+        smallest = early.groupBy("key").agg(F.min("size").alias("smallest"))
+        needed = store(skew_join(early, smallest, ["key"]).where(suffices(F.col("smallest")))).frame
+        return scratch.keep(store(members.select("node", "weight", "text").join(_clustered(needed), "node")))
+
+
+def _verify(members: DataFrame, similarity: Similarity, slice_weight: int, may_split: bool = True) -> list[Snapshot]:
     """Tables of ``node, root`` edges that connect exactly what the links within each cluster do."""
 
     def n_slices(counts: Column) -> Column:
@@ -142,11 +180,19 @@ def _verify(members: DataFrame, similarity: Similarity, slice_weight: int) -> li
         is_loose &= ~F.col("root").eqNullSafe(F.col("centre"))
         large = placed.where("n > 1").join(links[0].frame.distinct(), "node", "left")
         counts = large.groupBy("cluster").agg(n_slices(is_loose).alias("n_loose"), n_slices(~is_loose).alias("n_tied"))
-        # The loose slices come first and meet all; those tied to the centre need not meet each other.
+        counts = store(counts, most_loose=F.max("n_loose"))
+        large = skew_join(large, counts.frame, ["cluster"])
         n_loose, n_tied, draw = F.col("n_loose"), F.col("n_tied"), F.xxhash64("node")
+        if may_split and counts.metrics["most_loose"] > _MOST_LOOSE_SLICES:
+            templated = skew_join(members, counts.frame.where(n_loose > _MOST_LOOSE_SLICES), ["cluster"], "left_semi")
+            finer = _without_templates(templated, similarity)
+            links += _verify(finer.frame, similarity, slice_weight, may_split=False)
+            finer.discard()
+            large = large.where(n_loose <= _MOST_LOOSE_SLICES)
+        # The loose slices come first and meet all; those tied to the centre need not meet each other.
         own = F.when(is_loose, F.pmod(draw, n_loose)).otherwise(n_loose + F.pmod(draw, n_tied))
-        n_partners = F.when(is_loose, n_loose + n_tied).otherwise(n_loose)
-        links.append(compared(tiled(skew_join(large, counts, ["cluster"]), own, n_partners)))
+        links.append(compared(tiled(large, own, F.when(is_loose, n_loose + n_tied).otherwise(n_loose))))
+        counts.discard()
     clusters.discard()
     return links
 

@@ -14,6 +14,7 @@ from statefold.llm.jaccard_join import drop_near_duplicates, near_duplicate_grou
 from statefold.llm.parity_sketch import BAND_MASK, Similarity, bit_sketch
 from tests.llm.corpus import ODD_TEXTS, WORD, ascii_lower, documents, edited, prose, smallest_connected
 from tests.support.answers import assert_same_rows
+from tests.support.sessions import counting_shuffles
 
 
 def by_all_pairs(rows, n_words, percent):
@@ -45,6 +46,28 @@ def test_copies_chains_and_near_misses(spark, n_words, percent, slice_weight):
     assert_same_rows(groups.drop("hash_a", "hash_b").collect(), by_all_pairs(rows, n_words, percent))
 
 
+def test_templated_pages_around_the_threshold(spark):
+    rng = random.Random(3)
+    header, footer, shared = prose(rng, 100), prose(rng, 60), [prose(rng, 12) for _ in range(6)]
+    texts = [f"{header} {prose(rng, rng.randint(9, 40))} {footer}" for _ in range(150)]
+    texts += [" ".join([header, *rng.sample(shared, 3), footer][: rng.randint(4, 5)]) for _ in range(100)]
+    texts += [edited(rng, text, 2) for text in texts[::9]]
+    rows = list(enumerate(texts))
+    groups = near_duplicate_groups(documents(spark, rows), 4, 85, slice_weight=20_000)
+    assert_same_rows(groups.drop("hash_a", "hash_b").collect(), by_all_pairs(rows, 4, 85))
+
+
+def test_the_shuffle_of_unlinked_templated_pages_grows_with_their_number(spark):
+    rng, n_bytes = random.Random(4), []
+    template = prose(rng, 160)
+    for n_pages in (500, 2000):
+        docs = documents(spark, [(n, f"{template} {prose(rng, 40)}") for n in range(n_pages)])
+        with counting_shuffles(spark) as shuffled:
+            assert near_duplicate_groups(docs, 4, 85, slice_weight=50_000).where("kept").count() == n_pages
+            n_bytes.append(shuffled().n_bytes)
+    assert n_bytes[1] < 4.6 * n_bytes[0]
+
+
 def test_one_row_stays_whatever_the_ids(spark):
     rng = random.Random(2)
     a, b, c, d = (prose(rng, 200) for _ in range(4))
