@@ -11,6 +11,7 @@ where they are streamed. To restore a text, the chunks are keyed anew by the mar
 from __future__ import annotations
 
 import hashlib
+import math
 import re
 import struct
 from collections.abc import Iterable, Iterator
@@ -40,6 +41,7 @@ _MARKER = re.compile(f"({'|'.join(MARKERS)})")
 _LAYOUT = "doc_id long, n_units long, form string, prefix_chars long, middle_chars long"
 # What is known about a document travels in one row that sorts before its chunks.
 _HEAD = (-1, 0)
+_BYTES_PER_PARTITION = 32 << 20
 
 
 class Layout(NamedTuple):
@@ -192,9 +194,12 @@ def _assembled(docs: DataFrame, policy: Policy) -> RDD:
         return (((lane, document, position), piece) for position, piece in policy.pieces(doc_id, text))
 
     ship_package(docs.sparkSession)
+    # Python sorts a partition, so it is sized by the true bytes and not by those of the compressed files.
+    n_bytes = docs.agg(F.sum(F.octet_length(text_of()))).first()[0] or 0
+    partitions = max(partitions_for_input(docs), math.ceil(n_bytes / _BYTES_PER_PARTITION))
     lane = F.hash("doc_id", "text", F.spark_partition_id())
     rows = docs.select(lane, _document(), F.col("doc_id").cast("long"), text_of())
-    return rows.rdd.flatMap(keyed).repartitionAndSortWithinPartitions(partitions_for_input(docs), itemgetter(0))
+    return rows.rdd.flatMap(keyed).repartitionAndSortWithinPartitions(partitions, itemgetter(0))
 
 
 def _documents(pieces: Iterable[tuple]) -> Iterator[tuple[int, Layout, Iterator[str]]]:
