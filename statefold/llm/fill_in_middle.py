@@ -1,9 +1,10 @@
 """Rearrange texts so that a left-to-right model learns to fill in their middle, and put them back.
 
 A text is cut at two places drawn from its id, into prefix, middle and suffix. Its form is ``psm`` or ``spm`` by the
-order in which these sections are then written, each after its marker, or ``plain`` if it stays as it is.
+order in which these sections are then written, each after its marker, or ``plain`` if it stays as it is. Cuts fall
+between *units*: runs of ASCII letters, and all other characters singly.
 
-Nothing is rearranged in memory. A text is read once from left to right and emitted in chunks of units, each keyed by
+Nothing is rearranged in memory. A text is emitted from left to right in chunks of units, each keyed by
 its document and its position in the output. A secondary sort brings a document's chunks to one task in that order,
 where they are streamed. To restore a text, the chunks are keyed anew by the markers that pass, and sorted again.
 """
@@ -14,12 +15,14 @@ import hashlib
 import math
 import re
 import struct
+from bisect import bisect_right
 from collections.abc import Iterable, Iterator
 from dataclasses import dataclass
-from itertools import groupby, islice
+from itertools import chain, groupby, pairwise
 from operator import itemgetter
 from typing import Any, NamedTuple
 
+import numpy as np
 import pyarrow as pa
 from pyspark import RDD
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -28,9 +31,6 @@ from pyspark.sql import functions as F
 from statefold.llm.documents import partitions_for_input, text_of
 from statefold.llm.tasks import Columns, in_batches, map_partitions, rows_of, ship_package
 
-# Texts are cut only between units: runs of ASCII letters, and all other characters singly.
-UNIT = re.compile("[A-Za-z]+|[^A-Za-z]")
-
 PREFIX, MIDDLE, SUFFIX = range(3)
 MARKERS = ("<P>", "<M>", "<S>")
 PLAIN = "plain"
@@ -42,6 +42,7 @@ _LAYOUT = "doc_id long, n_units long, form string, prefix_chars long, middle_cha
 # What is known about a document travels in one row that sorts before its chunks.
 _HEAD = (-1, 0)
 _BYTES_PER_PARTITION = 32 << 20
+_CHARS_PER_SCAN = 1 << 16
 
 
 class Layout(NamedTuple):
@@ -73,28 +74,27 @@ class Policy:
 
     def pieces(self, doc_id: int | None, text: str) -> Iterator[tuple[tuple[int, int], str | Layout]]:
         """The chunks of ``text`` and their markers, each with its position in the output, and last the layout."""
-        n_units = sum(1 for _ in UNIT.finditer(text))
-        form, sizes = self._draw(doc_id, text, n_units)
-        units, done, n_chars = UNIT.finditer(text), 0, []
-        for section, size in enumerate(sizes):
-            place, start = FORMS[form].index(section), done
+        n_units = sum(map(len, _unit_ends(text)))
+        form, cuts = self._draw(doc_id, text, n_units)
+        marks = [[*range(low, high, self.chunk_units), high] for low, high in pairwise(cuts)]
+        offsets, n_chars = _offsets(text, sorted(set(chain(*marks)))), []
+        for section, own in enumerate(marks):
+            place = FORMS[form].index(section)
             if form != PLAIN:
                 yield (place, -1), MARKERS[section]
-            for first in range(0, size, self.chunk_units):
-                end = next(islice(units, min(self.chunk_units, size - first) - 1, None)).end()
-                yield (place, first), text[done:end]
-                done = end
-            n_chars.append(done - start)
+            for first, last in pairwise(own):
+                yield (place, first), text[offsets[first] : offsets[last]]
+            n_chars.append(offsets[own[-1]] - offsets[own[0]])
         yield _HEAD, Layout(doc_id, n_units, form, *((None, None) if form == PLAIN else n_chars[:SUFFIX]))
 
     def _draw(self, doc_id: int | None, text: str, n_units: int) -> tuple[str, tuple[int, ...]]:
-        """The form, and the units of its sections in the order of the text."""
+        """The form, and the bounds of its sections in units."""
         entropy = hashlib.sha256(f"{self.seed}:{'' if doc_id is None else doc_id}".encode()).digest()
         one_cut, other_cut, whether, which = struct.unpack_from(">4I", entropy)
         if not text or whether % 100 >= self.percent or _MARKER.search(text):
-            return PLAIN, (n_units,)
+            return PLAIN, (0, n_units)
         low, high = sorted((one_cut % (n_units + 1), other_cut % (n_units + 1)))
-        return "spm" if which % 100 < self.spm_percent else "psm", (low, high - low, n_units - high)
+        return "spm" if which % 100 < self.spm_percent else "psm", (0, low, high, n_units)
 
 
 def transform(docs: DataFrame, policy: Policy = Policy()) -> DataFrame:
@@ -182,6 +182,25 @@ class _OutputReader:
         return {"document": self._document, "section": place[0], "position": place[1], "chunk": chunk, "head": head}
 
 
+def _unit_ends(text: str) -> Iterator[np.ndarray]:
+    """Where the units of ``text`` end, a bounded stretch of it at a time."""
+    for begin in range(0, len(text), _CHARS_PER_SCAN):
+        stretch = f"{text[begin : begin + _CHARS_PER_SCAN + 1]} "[: _CHARS_PER_SCAN + 1]
+        folded = np.frombuffer(stretch.encode("ascii", "replace"), np.uint8) | 0x20
+        is_letter = (folded >= ord("a")) & (folded <= ord("z"))
+        yield begin + 1 + np.flatnonzero(~(is_letter[:-1] & is_letter[1:]))
+
+
+def _offsets(text: str, counts: list[int]) -> dict[int, int]:
+    """For each of the ascending ``counts``, the characters in so many units."""
+    offsets, done = {0: 0}, 0
+    for ends in _unit_ends(text):
+        within = counts[bisect_right(counts, done) : bisect_right(counts, done + len(ends))]
+        offsets |= {count: int(ends[count - done - 1]) for count in within}
+        done += len(ends)
+    return offsets
+
+
 def _assembled(docs: DataFrame, policy: Policy) -> RDD:
     """``((lane, document, position), piece)``, with each document's pieces together and in the order of its output.
 
