@@ -3,12 +3,18 @@
 Each of several tables hashes a vector to the sides on which it lies of some random hyperplanes. Vectors that share a
 bucket are compared exactly, by one matrix product. A link counts only in the first table that finds it, so tasks
 report a number of links and one spanning edge per vector, and the pairs themselves never leave them.
+
+A large group of near copies is not compared at all. Vectors within half the threshold angle of one pivot are all linked
+with each other, so such a *clique* is only counted, and its members meet only the other vectors of their buckets.
 """
 
 from __future__ import annotations
 
 import math
+from collections import defaultdict
+from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
@@ -18,9 +24,9 @@ from pyspark.sql import functions as F
 
 from statefold.llm.components import connected_components, smallest_reachable
 from statefold.llm.documents import fingerprint, named
-from statefold.llm.tasks import Columns, groups_of, map_groups, with_computed
+from statefold.llm.tasks import Columns, groups_of, map_groups, map_partitions, with_computed
 from statefold.llm.tiles import TILE, tiled
-from statefold.plans.checkpoints import store
+from statefold.plans.checkpoints import Snapshot, store, union_all
 from statefold.plans.joins import skew_join
 
 _HASH = ["hash_a", "hash_b"]
@@ -28,6 +34,10 @@ _BUCKET = ["table", "bucket"]
 _VECTORS_PER_BUCKET = 64
 _LEAST_BITS, _MOST_BITS = 8, 40
 _NUMBERS_PER_TASK = 32_000_000
+# Each table is a shuffled copy of the vectors, and only so many exist at a time.
+_TABLES_PER_PASS = 3
+# Every vector is measured against every pivot. Further groups are compared in tiles, like any crowded bucket.
+_MOST_PIVOTS = 256
 
 
 @dataclass(frozen=True)
@@ -50,22 +60,25 @@ class SignHash:
         lengths = pc.list_value_length(vectors).to_numpy()
         buckets = np.empty((len(vectors), self.tables), np.int64)
         for length in np.unique(lengths).tolist():
-            planes = np.random.default_rng(self.seed).standard_normal((length, self.tables * self.bits))
-            sides = _unit_rows(vectors.filter(lengths == length)) @ planes >= 0
-            codes = sides.reshape(-1, self.tables, self.bits) @ (1 << np.arange(self.bits))
+            codes = self.codes(_scaled_rows(vectors.filter(lengths == length)))
             buckets[lengths == length] = codes | length << _MOST_BITS
         return {"buckets": pa.FixedSizeListArray.from_arrays(buckets.ravel(), self.tables)}
 
+    def codes(self, rows: np.ndarray) -> np.ndarray:
+        """For each row and table, the sides as one number."""
+        sides = rows @ _hyperplanes(self.seed, rows.shape[1], self.tables * self.bits) >= 0
+        return sides.reshape(-1, self.tables, self.bits) @ (1 << np.arange(self.bits))
+
 
 def near_duplicate_vectors(
-    embeddings: DataFrame, min_cosine: float = 0.95, recall: float = 0.9999, slice_rows: int = 1000
+    embeddings: DataFrame, min_cosine: float = 0.95, recall: float = 0.999, slice_rows: int = 1000
 ) -> DataFrame:
     """``vec_id, n_links, component_id, kept`` for each row of ``vec_id, embedding``. Other columns are dropped.
 
     ``component_id`` is the smallest id that links lead to, and the row with that id is ``kept``. Null, empty and
     zero vectors, and those with a null or non-finite number, link with nothing; nor do vectors of different
-    lengths link with each other. Repeated rows are linked like any other copies. A null id names a component only
-    if there is no other.
+    lengths link with each other. A cosine of exactly ``min_cosine`` links. Repeated rows are linked like any other
+    copies. A null id names a component only if there is no other.
 
     Args:
         recall: The chance of finding a link at exactly ``min_cosine``; it is higher for closer pairs.
@@ -86,19 +99,20 @@ def near_duplicate_vectors(
         .withColumn("node", F.monotonically_increasing_id())
     )
     hashed = with_computed(distinct, F.col("vector"), signs, "buckets array<long>")
-    nodes = store(hashed, numbers=F.sum(F.size("vector")))
+    stored = store(hashed, numbers=F.sum(F.size("vector")))
 
-    partitions = math.ceil((nodes.metrics["numbers"] or 0) * signs.tables / _NUMBERS_PER_TASK)
+    partitions = math.ceil((stored.metrics["numbers"] or 0) * _TABLES_PER_PASS / _NUMBERS_PER_TASK)
     partitions = max(partitions, int(embeddings.sparkSession.conf.get("spark.sql.shuffle.partitions")))
-    found = store(_verified(nodes.frame, min_cosine, slice_rows, partitions))
-    components = connected_components(found.frame.select("node", "root")).frame
+    nodes = _with_cliques(stored, min_cosine, slice_rows)
+    found = union_all([_within_cliques(nodes), *_verified(_tiles(nodes, slice_rows), signs, min_cosine, partitions)])
+    components = connected_components(found.select("node", "root")).frame
     labelled = (
-        nodes.frame.drop("vector", "buckets")
+        nodes.drop("vector", "buckets")
         .join(components, "node", "left")
         .withColumn("component", F.coalesce("component", "node"))
     )
     names = labelled.groupBy("component").agg(F.min("first_id").alias("component_id"))
-    degrees = found.frame.groupBy("node").agg(F.sum("links").alias("links"))
+    degrees = found.groupBy("node").agg(F.sum("links").alias("links"))
     per_vector = skew_join(labelled.join(degrees, "node", "left"), names, ["component"])
     return skew_join(vectors.drop("vector"), per_vector, _HASH, "left").selectExpr(
         "vec_id",
@@ -108,42 +122,122 @@ def near_duplicate_vectors(
     )
 
 
-def _verified(nodes: DataFrame, min_cosine: float, slice_rows: int, partitions: int) -> DataFrame:
+def _with_cliques(nodes: Snapshot, min_cosine: float, slice_rows: int) -> DataFrame:
+    """Add ``clique``: the first pivot that lies within half the threshold angle, or -1."""
+    if not (pivots := _pivots(nodes.frame, min_cosine, slice_rows)):
+        return nodes.frame.withColumn("clique", F.lit(-1))
+
+    def assigned(vectors: pa.Array) -> Columns:
+        lengths, cliques = pc.list_value_length(vectors).to_numpy(), np.full(len(vectors), -1)
+        for length in {len(pivot) for pivot in pivots} & set(lengths.tolist()):
+            numbers = np.flatnonzero([len(pivot) == length for pivot in pivots])
+            cosines = _cosines(_scaled_rows(vectors.filter(lengths == length)), np.array([pivots[n] for n in numbers]))
+            is_near = cosines >= _half_angle_cosine(min_cosine)
+            cliques[lengths == length] = np.where(is_near.any(axis=1), numbers[is_near.argmax(axis=1)], -1)
+        return {"clique": cliques}
+
+    marked = store(with_computed(nodes.frame, F.col("vector"), assigned, "clique int"))
+    nodes.discard()
+    return marked.frame
+
+
+def _pivots(nodes: DataFrame, min_cosine: float, slice_rows: int) -> list[np.ndarray]:
+    """The mean directions of the first table's most crowded buckets. Those of one group are pooled."""
+
+    def summed(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
+        for batch in batches:
+            for bucket in pc.unique(batch["bucket"]).to_pylist():
+                rows = _scaled_rows(batch["vector"].filter(pc.equal(batch["bucket"], bucket)))
+                total = (rows / np.linalg.norm(rows, axis=1, keepdims=True)).sum(axis=0)
+                yield {"bucket": np.full(len(total), bucket), "axis": np.arange(len(total)), "total": total}
+
+    placed = nodes.select(F.col("buckets")[0].alias("bucket"), "vector")
+    crowded = placed.groupBy("bucket").count().where(F.col("count") > slice_rows // 4)
+    chosen = [row.bucket for row in crowded.orderBy(F.desc("count"), "bucket").limit(_MOST_PIVOTS).collect()]
+    if not chosen:
+        return []
+    sums = map_partitions(placed.where(F.col("bucket").isin(chosen)), summed, "bucket long, axis int, total double")
+    directions = defaultdict(list)
+    for bucket, _, total in sorted(sums.groupBy("bucket", "axis").sum("total").collect()):
+        directions[bucket].append(total)
+    pivots, least = [], _half_angle_cosine(min_cosine)
+    for direction in filter(np.any, (np.array([directions[bucket]]) for bucket in chosen)):
+        near = [pivot for pivot in pivots if pivot.size == direction.size and _cosines(pivot, direction) >= least]
+        if near:
+            near[0] += direction
+        else:
+            pivots.append(direction)
+    return [pivot[0] for pivot in pivots]
+
+
+def _within_cliques(nodes: DataFrame) -> DataFrame:
+    """``node, links, root`` for the members of cliques, by counting."""
+    members = nodes.where("clique >= 0")
+    cliques = members.groupBy("clique").agg(F.sum("copies").alias("size"), F.min("node").alias("root"))
+    return skew_join(members, cliques, ["clique"]).selectExpr("node", "size - copies AS links", "root")
+
+
+def _verified(tiles: DataFrame, signs: SignHash, min_cosine: float, partitions: int) -> Iterator[DataFrame]:
     """``node, links, root`` for each tile in which a node has new links; ``root`` is a node that they lead to."""
-    entries = nodes.select("node", "copies", "vector", "buckets", F.posexplode("buckets").alias(*_BUCKET))
-    crowded = store(entries.groupBy(*_BUCKET).count().where(F.col("count") > slice_rows)).frame
-    n_slices = F.coalesce(F.ceil(F.col("count") / slice_rows), F.lit(1))
-    tiles = tiled(skew_join(entries, crowded, _BUCKET, "left"), F.pmod(F.xxhash64("node"), n_slices), n_slices)
 
     def compare(rows: pa.Table) -> Columns:
-        column = {name: rows[name].to_numpy() for name in ("node", "copies", "table", "slice", *TILE)}
-        vectors, buckets = rows["vector"].chunk(0), _matrix(rows["buckets"].chunk(0))
+        column = {name: rows[name].to_numpy() for name in ("node", "copies", "clique", "table", "slice", *TILE)}
         links, roots = np.zeros(len(rows), np.int64), np.arange(len(rows))
         for tile in groups_of(rows, [*_BUCKET, *TILE]):
-            units = _unit_rows(vectors[tile])
+            vectors, clique = _scaled_rows(rows["vector"].chunk(0)[tile]), column["clique"][tile]
             low, high = (np.flatnonzero(column["slice"][tile] == column[side][tile]) for side in TILE)
-            is_close = units[low] @ units[high].T >= min_cosine
+            is_close = _cosines(vectors[low], vectors[high]) >= min_cosine
             if column["low_slice"][tile.start] == column["high_slice"][tile.start]:
                 is_close = np.triu(is_close, 1)
             a, b = (side[found] for side, found in zip((low, high), np.nonzero(is_close), strict=True))
             if len(a):
-                for earlier in buckets[tile, : column["table"][tile.start]].T:
-                    is_new = earlier[a] != earlier[b]
+                alone_or_clique = np.where(clique < 0, -1 - np.arange(len(clique)), clique)
+                for counted in (alone_or_clique, *signs.codes(vectors)[:, : column["table"][tile.start]].T):
+                    is_new = counted[a] != counted[b]
                     a, b = a[is_new], b[is_new]
                 np.add.at(links[tile], np.concatenate([a, b]), column["copies"][tile][np.concatenate([b, a])])
-                roots[tile] = tile.start + smallest_reachable(a, b, len(units))
+                roots[tile] = tile.start + smallest_reachable(a, b, len(vectors))
         linked = np.flatnonzero(links)
         return {"node": column["node"][linked], "links": links[linked], "root": column["node"][roots[linked]]}
 
-    return map_groups(tiles.drop("count"), [*_BUCKET, *TILE], compare, "node long, links long, root long", partitions)
+    for first in range(0, signs.tables, _TABLES_PER_PASS):
+        some = tiles.where(F.col("table").between(first, first + _TABLES_PER_PASS - 1))
+        yield store(map_groups(some, [*_BUCKET, *TILE], compare, "node long, links long, root long", partitions)).frame
+
+
+def _tiles(nodes: DataFrame, slice_rows: int) -> DataFrame:
+    """Each vector in each table, in slices. Those of a crowded bucket's largest clique do not meet each other."""
+    entries = nodes.select("node", "copies", "clique", "vector", F.posexplode("buckets").alias(*_BUCKET))
+    crowded = store(
+        entries.groupBy(*_BUCKET, "clique")
+        .count()
+        .groupBy(*_BUCKET)
+        .agg(F.sum("count").alias("size"), F.expr("max(struct(if(clique < 0, 0, count) AS size, clique)) AS largest"))
+        .where(F.col("size") > slice_rows)
+    ).frame
+    n_loose = F.coalesce(F.ceil(F.expr("size - largest.size") / slice_rows), F.lit(1))
+    n_tied = F.coalesce(F.ceil(F.col("largest.size") / slice_rows), F.lit(0))
+    is_tied, draw = F.expr("clique >= 0 AND clique <=> largest.clique"), F.xxhash64("node")
+    own = F.when(is_tied, n_loose + F.pmod(draw, n_tied)).otherwise(F.pmod(draw, n_loose))
+    n_partners = F.when(is_tied, n_loose).otherwise(n_loose + n_tied)
+    return tiled(skew_join(entries, crowded, _BUCKET, "left"), own, n_partners).drop("size", "largest")
+
+
+def _half_angle_cosine(min_cosine: float) -> float:
+    """With a margin for rounding."""
+    return math.sqrt((1 + min_cosine) / 2) + 1e-9
+
+
+def _cosines(a: np.ndarray, b: np.ndarray) -> np.ndarray:
+    return a @ b.T / np.outer(np.linalg.norm(a, axis=1), np.linalg.norm(b, axis=1))
 
 
-def _matrix(lists: pa.Array) -> np.ndarray:
-    return lists.flatten().to_numpy(zero_copy_only=False).reshape(len(lists), -1)
+def _scaled_rows(vectors: pa.Array) -> np.ndarray:
+    """Scaled by powers of two, which rounds nothing and keeps the squares of huge and tiny numbers in range."""
+    rows = vectors.flatten().to_numpy(zero_copy_only=False).reshape(len(vectors), -1).astype(np.float64)
+    return np.ldexp(rows, -np.frexp(np.abs(rows).max(axis=1, keepdims=True))[1])
 
 
-def _unit_rows(vectors: pa.Array) -> np.ndarray:
-    rows = _matrix(vectors).astype(np.float64)
-    # Scaling first keeps the squares of very large and very small numbers in range.
-    rows /= np.abs(rows).max(axis=1, keepdims=True)
-    return rows / np.linalg.norm(rows, axis=1, keepdims=True)
+@lru_cache(maxsize=4)
+def _hyperplanes(seed: int, length: int, count: int) -> np.ndarray:
+    return np.random.default_rng(seed).standard_normal((length, count))

@@ -14,7 +14,7 @@ from statefold.llm.embedding_dedup import SignHash, near_duplicate_vectors
 from tests.llm.corpus import smallest_connected
 from tests.support.answers import assert_same_rows
 from tests.support.samples import frame
-from tests.support.sessions import task_size
+from tests.support.sessions import counting_shuffles, task_size
 
 
 def embeddings(spark, rows):
@@ -27,7 +27,10 @@ def by_all_pairs(rows):
     ids, vectors = [row[0] for row in rows], np.array([row[1] for row in rows], np.float64)
     units = vectors / np.linalg.norm(vectors, axis=1, keepdims=True)
     is_linked = units @ units.T >= 0.95
-    names = smallest_connected(ids, [(ids[a], ids[b]) for a, b in np.argwhere(is_linked)])
+    smallest = np.array(ids)
+    while (smallest != (reached := np.where(is_linked, smallest, max(ids)).min(axis=1))).any():
+        smallest = reached
+    names = dict(zip(ids, smallest.tolist()))
     return [(i, int(links.sum()) - 1, names[i], names[i] == i) for i, links in zip(ids, is_linked)]
 
 
@@ -42,11 +45,25 @@ def test_a_crowd_near_the_threshold(spark, slice_rows):
     assert_same_rows(found.collect(), by_all_pairs(rows))
 
 
+def test_the_shuffle_of_near_copies_grows_with_their_number(spark):
+    rng, n_rows = np.random.default_rng(4), []
+    for n_copies in (400, 1600):
+        copies, around = np.ones(32) + rng.normal(0, 0.05, (n_copies, 32)), np.ones(32) + rng.normal(0, 0.3, (20, 32))
+        rows = list(enumerate(np.vstack([copies, copies[:3], around, -copies[:200]]).tolist()))
+        with counting_shuffles(spark) as shuffled:
+            found = near_duplicate_vectors(embeddings(spark, rows), recall=0.99999, slice_rows=100).collect()
+            n_rows.append(shuffled().rows)
+        assert_same_rows(found, by_all_pairs(rows))
+    assert n_rows[1] < 3.5 * n_rows[0]
+
+
 def test_odd_vectors_and_ids(spark):
     unusable = list(enumerate([None, [], [0.0, 0.0], [1.0, None], [1.0, math.nan], [1.0, -math.inf]] * 2))
     usable = [(20, [1e300, 1e300]), (21, [1e-300, 1e-300]), (22, [1.0]), (23, [1.0, 1.0, 0.0]), (None, [2.0, 2.0])]
-    found = near_duplicate_vectors(embeddings(spark, [*unusable, *usable, (24, [1.0, -1.0]), (24, [1.0, -1.0])]))
+    at_the_threshold = [(30, [1.0, 0.0, 0.0, 0.0, 0.0]), (31, [19.0, 5.0, 3.0, 2.0, 1.0])]
+    found = near_duplicate_vectors(embeddings(spark, [*unusable, *usable, *[(24, [1.0, -1.0])] * 2, *at_the_threshold]))
     expected = [(20, 2, 20, True), (21, 2, 20, False), (None, 2, 20, False), *[(24, 1, 24, True)] * 2]
+    expected += [(30, 1, 30, True), (31, 1, 30, False)]
     assert_same_rows(found.collect(), expected + [(vec_id, 0, vec_id, True) for vec_id in [*range(12), 22, 23]])
 
 
