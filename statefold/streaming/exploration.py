@@ -7,6 +7,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from statefold.functions.digests import digest, set_digest
+from statefold.plans.checkpoints import materialize
+from statefold.plans.placement import Placed
 from statefold.sources.tables import from_tables
 from statefold.sources.versioned import AppendTable, UpsertTable
 from statefold.streaming.batches import start_batches
@@ -49,18 +51,35 @@ class OfferTracker:
 
     The state store remembers each offer, so a batch costs the same however many came before it.
 
+    Args:
+        lanes: Spark cannot split a hot key within a stateful stream. So the states are placed once in so many copies,
+            and the edges of one state are checked by as many tasks.
+
     Attributes:
         offers: One row ``state, label`` per offered label. Offers only grow, so a batch appends the new ones.
     """
 
-    def __init__(self, states: DataFrame, folder: str):
-        self._states, self._folder = states, folder
+    def __init__(self, states: DataFrame, folder: str, lanes: int = 8):
+        self._states, self._folder, self._lanes = states, folder, lanes
         self.offers = AppendTable(states.sparkSession, f"{folder}/offers", "state bigint, label string")
 
     def start(self, transitions: DataFrame, interval: str | None = None) -> StreamingQuery:
-        offers = from_tables(transitions, self._states).transitions.selectExpr("src AS state", "label")
+        offers = self.usable(transitions).selectExpr("src AS state", "label")
         return start_batches(offers.dropDuplicates(), self._folder, self._write, interval)
 
+    def usable(self, transitions: DataFrame) -> DataFrame:
+        """The rows without a null whose ends are both states."""
+        address = ["state", "copy"]
+        copy = F.explode(F.lit(list(range(self._lanes)))).alias("copy")
+        copies = materialize(self._states.select("state", copy), bulk=True)
+        placed = Placed(copies, address, unique=True)
+        copies.discard()
+        rows = from_tables(transitions, self._states).rows
+        rows = rows.withColumn("copy", F.pmod(F.hash("src", "label", "dst"), F.lit(self._lanes)))
+        for end in ("src", "dst"):
+            rows = placed.look_up(rows.withColumn("state", F.col(end)), "inner")
+        return rows.drop(*address)
+
     def classes(self) -> DataFrame:
         """``block, n_states, n_labels``: the states grouped by their current offer, the empty one included."""
         offers = (

@@ -18,8 +18,9 @@ from statefold.streaming.batches import start_batches
 class RunMonitor:
     """Finds consecutive actions of a run that the system can never perform in a row.
 
-    The state store has one row per step, in which the step and the one before it meet, whichever comes first.
-    Steps count however late they are, so there is no watermark.
+    One state store drops resent steps. Another has one row per step, in which the step and the one before it meet,
+    whichever comes first. That row thus changes for the last time when it becomes complete, and no clock is needed to
+    report a pair once. Steps count however late they are, so there is no watermark.
 
     Attributes:
         violations: Each impossible pair, under the run and number of its second step.
@@ -38,18 +39,14 @@ class RunMonitor:
         # Built from parts because date_trunc would pass through the session's time zone.
         hour = "make_timestamp_ntz(year(logged_at), month(logged_at), day(logged_at), hour(logged_at), 0, 0)"
         roles = f"stack(2, step_no + 1L, label, NULL, NULL, bigint(step_no), NULL, label, {hour})"
-        halves = log.where("label IS NOT NULL").selectExpr("run_id", f"{roles} AS (step_no, first, second, hour_start)")
-        # In a stream this is the time of the batch, also when that is repeated. It tells a new half from a resent one.
-        now = F.current_timestamp()
-        arrivals = {f"{half}_at": F.when(F.isnotnull(half), now) for half in ("first", "second")}
+        steps = log.where("label IS NOT NULL").dropDuplicates(["run_id", "step_no"])
         pairs = (
-            halves.withColumns(arrivals)
+            steps.selectExpr("run_id", f"{roles} AS (step_no, first, second, hour_start)")
             .groupBy("run_id", "step_no")
-            .agg(*(F.min(name).alias(name) for name in ("first", "second", "hour_start", *arrivals)))
-            .withColumn("is_new", F.isnotnull("first") & F.isnotnull("second") & (F.greatest(*arrivals) == now))
+            .agg(*(F.min(name).alias(name) for name in ("first", "second", "hour_start")))
         )
         write = partial(self._write, SuccessionIndex(lts))
-        return start_batches(pairs.drop(*arrivals), self._folder, write, interval, output_mode="update")
+        return start_batches(pairs, self._folder, write, interval, output_mode="update")
 
     def hourly(self) -> DataFrame:
         """``hour_start, n_pairs, n_violations, n_violating_runs`` for every hour with a pair."""
@@ -62,7 +59,7 @@ class RunMonitor:
         return pairs.join(violations, "hour_start", "left").fillna(0)
 
     def _write(self, index: SuccessionIndex, touched: DataFrame, version: int) -> None:
-        pairs = touched.where("is_new")
+        pairs = touched.dropna(subset=["first", "second"])
         run_together(
             pairs.sparkSession,
             partial(self.violations.append, version, index.impossible(pairs)),

@@ -4,6 +4,7 @@ import random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.sql import functions as F
 
 from statefold.operators.successions import SuccessionIndex
 from statefold.queries import edits, streams
@@ -16,7 +17,7 @@ from statefold.streaming.uploads import AutIngest, UploadReducer
 from tests.support import plain
 from tests.support.answers import assert_same_rows
 from tests.support.samples import arrow_table, frame, make_lts
-from tests.support.sessions import settings
+from tests.support.sessions import plan_of, settings, task_size
 
 
 @pytest.fixture
@@ -98,6 +99,15 @@ def test_twenty_batches_store_each_offer_once_and_read_none_back(spark, odd, fol
     assert_same_rows(job.offers.read().drop("version").collect(), offers)
 
 
+def test_the_edges_into_a_hot_target_are_checked_by_many_tasks(spark, folder):
+    transitions = spark.range(4000).selectExpr("id AS src", "'a' AS label", "id DIV 4000 AS dst")
+    as_in_a_stream = {"spark.sql.adaptive.enabled": "false", "spark.sql.autoBroadcastJoinThreshold": "-1"}
+    with task_size(spark, 2000), settings(spark, as_in_a_stream):
+        usable = OfferTracker(spark.range(4000).toDF("state"), folder).usable(transitions)
+        sizes = [size for _, size in usable.groupBy(F.spark_partition_id()).count().collect()]
+        assert sum(sizes) == 4000 and max(sizes) < 1700 and plan_of(usable).count("Exchange") == 2
+
+
 def test_changes(spark, odd, folder, feed):
     job = ChangeFollower(system(spark, odd.folder), folder)
     feed("transition_changes", job.start)
@@ -113,11 +123,15 @@ def test_pairs_through_a_busy_state_are_checked_on_demand(spark):
     assert_same_rows(SuccessionIndex(make_lts(spark, range(4), edges)).impossible(asked).collect(), impossible)
 
 
-def test_monitor(spark, odd, folder, feed):
+def test_monitor_needs_no_clock(spark, odd, folder, feed, monkeypatch):
+    # Each restart would see an earlier time than the one before.
+    times = (F.timestamp_seconds(F.lit(seconds)) for seconds in range(1000, 0, -1))
+    monkeypatch.setattr(F, "current_timestamp", lambda: next(times))
     job = RunMonitor(spark, folder)
-    (state,) = feed("run_steps", lambda log: job.start(log, system(spark, odd.folder))).stateOperators
-    logged = odd.sql("SELECT run_id, step_no FROM run_steps WHERE label IS NOT NULL")
-    assert state.numRowsTotal == len({(run_id, step_no + ahead) for run_id, step_no in logged for ahead in (0, 1)})
+    stores = feed("run_steps", lambda log: job.start(log, system(spark, odd.folder))).stateOperators
+    logged = set(odd.sql("SELECT run_id, step_no FROM run_steps WHERE label IS NOT NULL"))
+    meetings = {(run_id, step_no + ahead) for run_id, step_no in logged for ahead in (0, 1)}
+    assert sorted(store.numRowsTotal for store in stores) == [len(logged), len(meetings)]
     assert_same_rows(job.hourly().collect(), odd.sql(streams.STREAM_RUN_MONITOR_SQL))
     steps = job.violations.read().select("run_id", "step_no").collect()
     assert len(steps) == len(set(steps)) > 0
