@@ -5,18 +5,20 @@ from __future__ import annotations
 import math
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statefold.operators import histories
 from statefold.operators.runs import Traces
-from statefold.plans.checkpoints import materialize, temporary_snapshots, union_all
+from statefold.plans.checkpoints import materialize
 from statefold.plans.frontier import follow
-from statefold.plans.joins import many_to_many_join, skew_join
+from statefold.plans.joins import skew_join
 from statefold.plans.ordering import number_rows
 
 # Very many long contexts are tried, so keeping one must also pay for naming it: as much as this many parameters.
 _NAMING_COST = 2
+# Short keys bring roughly alike contexts together, and long ones keep them clear of better attested unlike ones.
+_DRAWS_PER_KEY = (2, 2, 4, 4, 8, 8)
 
 
 @dataclass(frozen=True)
@@ -74,7 +76,7 @@ def learn_stochastic_automaton(traces: Traces) -> StochasticAutomaton:
 
     First a history forgets older symbols that do not change what comes next. It looks back as far as
     the uncertainty left about its next action could still pay for a longer context, with no other limit.
-    Then each remaining context tries the better attested ones that share a likely action, and joins the first
+    Then each remaining context tries a few better attested ones that resemble it, and joins the first
     whose next actions are alike. Both passes decide by the Bayesian information criterion.
     """
     parameter_cost = math.log(traces.runs.agg(F.sum(F.col("n_steps") + 1)).first()[0] or 1) / 2
@@ -117,45 +119,48 @@ def _merge_contexts(counts: DataFrame, kept: DataFrame, parameter_cost: float) -
     What a context carries forward is its longest suffix that begins a kept context. Only contexts that
     carry the same may merge: their later futures then agree too, and the automaton stays deterministic.
     An action is likely if it has half the count of the context's likeliest, so every context has one. Candidates
-    share it at about the same probability.
+    share it at about the same probability, or share a sketch of all their next actions.
     """
     stems = kept.selectExpr("slice(context, 1, greatest(size(context) - 1, 0)) AS context").distinct()
     carried = histories.longest_suffix(counts.selectExpr("context AS own"), "own", stems).toDF("context", "carried")
     totals = counts.groupBy("context").agg(F.sum("n").alias("total"), F.max("n").alias("most")).join(carried, "context")
+    totals = materialize(totals).frame
     scales = F.expr("explode(array(floor(log2(total / n)), floor(log2(total / n)) + 1)) AS scale")
     likely = skew_join(counts, totals, ["context"]).where("2 * n >= most").select("*", scales)
-    chains = follow(counts.selectExpr("context", "context AS state"), _pointers(likely, counts, parameter_cost))
+    keys = likely.select("context", F.xxhash64("scale", "symbol").alias("key")).union(_sketches(counts))
+    members = materialize(skew_join(keys, totals, ["context"])).frame
+    chains = follow(counts.selectExpr("context", "context AS state"), _pointers(members, counts, parameter_cost))
     return chains.groupBy("context").agg(F.max_by("state", "hops").alias("leader"))
 
 
-def _pointers(likely: DataFrame, counts: DataFrame, parameter_cost: float) -> DataFrame:
-    """``state, next``: each context that is alike to a leader of one of its buckets, and that leader.
+def _sketches(counts: DataFrame) -> DataFrame:
+    """``context, key``: hashes of several draws of the next action.
 
-    A pass compares a bucket's untried contexts with its heads, the best attested of them. A head that is alike to no
-    better one leads. Leaders and their followers leave, and the rest go on with twice as many heads, so n unlike
-    contexts in a bucket take about log n passes.
+    In a draw, all actions race at speeds in proportion to their counts, over random distances that are the same for
+    every context. The more alike two distributions are, the more often they have the same winner.
     """
-    bucket = ["carried", "scale", "symbol"]
-    member = [*bucket, "context", "total"]
-    rank = F.row_number().over(Window.partitionBy(*bucket).orderBy(F.desc("total"), F.desc("context")))
+    bands = [band for band, n_draws in enumerate(_DRAWS_PER_KEY) for _ in range(n_draws)]
+    distance = -F.log((F.pmod(F.xxhash64("draw", "symbol"), F.lit(2**40)) + 0.5) / 2**40)
+    return (
+        counts.select("*", F.posexplode(F.lit(bands)).alias("draw", "band"))
+        .groupBy("context", "band", "draw")
+        .agg(F.min_by(F.xxhash64("symbol", "draw"), distance / F.col("n")).alias("winner"))
+        .groupBy("context", "band")
+        .agg(F.bit_xor("winner").alias("key"))
+        .drop("band")
+    )
+
+
+def _pointers(members: DataFrame, counts: DataFrame, parameter_cost: float) -> DataFrame:
+    """``state, next``: each context that is alike to the head of one of its buckets, and the best such head.
+
+    A bucket's head is its best attested context, so a context is compared once per key, however many others there are.
+    """
+    bucket = ["carried", "key"]
+    heads = members.groupBy(*bucket).agg(F.expr("max(struct(total, context)).context AS other"))
+    pairs = skew_join(members, heads, bucket).where("context != other").select("context", "other").distinct()
     best = F.expr("max(struct(other_total, other)).other AS next")
-    untried, pointers = materialize(likely.select(*member)), []
-    while untried.rows or not pointers:
-        with temporary_snapshots() as scratch:
-            ranked = untried.frame.withColumn("rank", rank)
-            heads = materialize(ranked.where(F.col("rank") <= min(2 ** len(pointers), untried.rows)).drop("rank")).frame
-            pairs = many_to_many_join(untried.frame, heads.toDF(*bucket, "other", "other_total"), bucket)
-            pairs = pairs.where("total < other_total OR (total = other_total AND context < other)")
-            alike = _alike(pairs.select("context", "other").distinct(), counts, parameter_cost)
-            matches = materialize(pairs.join(alike, ["context", "other"], "left_semi")).frame
-            leaders = heads.join(matches, member, "left_anti")
-            led = skew_join(matches, leaders.selectExpr(*bucket, "context AS other"), [*bucket, "other"], "left_semi")
-            pointers.append(scratch.keep(materialize(led.groupBy("context").agg(best))).frame)
-            rest = untried.frame.join(pointers[-1], "context", "left_anti").join(leaders, member, "left_anti")
-            tried, untried = untried, scratch.keep(materialize(rest.select(*member)))
-        tried.discard()
-    untried.discard()
-    return union_all(pointers).toDF("state", "next")
+    return _alike(pairs, counts, parameter_cost).groupBy(F.col("context").alias("state")).agg(best)
 
 
 def _alike(pairs: DataFrame, counts: DataFrame, parameter_cost: float, extra_parameters: int = 0) -> DataFrame:

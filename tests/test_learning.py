@@ -7,6 +7,7 @@ from datetime import datetime
 import pytest
 from pyspark.sql import functions as F
 
+from statefold.operators import stochastic
 from statefold.operators.prediction import predict_next_actions
 from statefold.operators.runs import Traces
 from statefold.operators.stochastic import _merge_contexts, learn_stochastic_automaton
@@ -94,6 +95,19 @@ def test_alike_contexts_merge_behind_better_attested_unlike_ones(spark):
     assert merged == {"p", "qz", "r", "xy"}
 
 
+def test_unlike_contexts_are_compared_a_few_times_each(spark, monkeypatch):
+    def counted(pairs, *arguments):
+        n_pairs.append(pairs.count())
+        return alike(pairs, *arguments)
+
+    alike, n_pairs = stochastic._alike, []
+    monkeypatch.setattr(stochastic, "_alike", counted)
+    spread = "stack(2, 'common', 600L, concat('own ', id), 400L) AS (symbol, n)"
+    counts = materialize(spark.range(2000).selectExpr("array(string(id)) AS context", spread)).frame
+    found = _merge_contexts(counts, counts.select("context").distinct(), 4.0)
+    assert found.where("context = leader").count() == 2000 and sum(n_pairs) < 8 * 2000
+
+
 def test_prediction_uses_older_actions_where_they_matter(spark, training):
     testing = traces_of(spark, [["read", "wait", "error"], ["write", "wait", "error"], ["x", "unheard of", "error"]])
     predicted = predict_next_actions(training, testing).where("step_no = 3").select("run_id", "predicted")
