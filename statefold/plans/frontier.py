@@ -115,7 +115,10 @@ def with_shortcuts(arcs: DataFrame) -> DataFrame:
 
     What reaches what stays the same, but a chain of n arcs can now be crossed in about log n steps.
     """
-    one_way_out = arcs.groupBy(F.col("src").alias("state")).agg(F.min("dst").alias("next"))
+    sources = arcs.selectExpr("src AS dst", "true AS goes_on").distinct()
+    # A side exit into a dead end would break the chain.
+    best = F.expr("min(struct(goes_on IS NULL, dst)).dst AS next")
+    one_way_out = skew_join(arcs, sources, ["dst"], "left").groupBy(F.col("src").alias("state")).agg(best)
     levels = [materialize(one_way_out)]
 
     def n_targets(level: Snapshot) -> int:
