@@ -6,7 +6,10 @@ covers the next 2^k states of the chain, as in the prefix doubling that sorts su
 
 This never parts bisimilar states, even if one of them reaches its future by a single edge and the other by several:
 every choice is made for a whole block, and jumps are compared as sets. It may well miss differences, so ordinary rounds
-have the last word. A block whose jumps begin to branch out stops, which keeps them within a few per state.
+have the last word.
+
+Where chains fork, jumps multiply, so they are counted before they are made. If there would be more than a few times the
+size of the system, only the blocks with few per state get longer ones, and the others go on at their present length.
 """
 
 from __future__ import annotations
@@ -20,8 +23,11 @@ from statefold.plans.checkpoints import Snapshot, materialize, temporary_snapsho
 from statefold.plans.joins import many_to_many_join, skew_join
 from statefold.plans.sizing import partitions_if_small
 
-# A block goes on doubling while its states have at most so many jumps on average.
+# The jumps that one step may make, per state and edge of the system; and beyond that, per state of a block.
+_JUMPS_PER_ROW = 8
 _JUMPS_PER_STATE = 4
+# Jumps that have been doubled less often than this gain nothing over rounds, unless they get longer.
+_LEAST_DOUBLINGS = 2
 
 
 def double_along_chains(
@@ -34,6 +40,10 @@ def double_along_chains(
         n_rows: The number of states and edges.
     """
     spark, block = edges.sparkSession, [*scope, "signature"]
+    can_grow = F.expr("size > 1 AND n_longer > 0")
+    is_thin = can_grow & (F.col("n_longer") <= _JUMPS_PER_STATE * F.col("size"))
+    totals = {name: F.sum(F.when(of, F.col("n_longer"))) for name, of in (("all", can_grow), ("thin", is_thin))}
+
     partitions = partitions_if_small(spark, n_rows)
     blocks = materialize(signatures.groupBy(*block).agg(F.count("*").alias("size")), partitions)
     jumps, latest, n_steps = _first_jumps(edges, signatures, blocks.frame, scope, partitions), None, 0
@@ -45,14 +55,15 @@ def double_along_chains(
         signatures, n_steps = latest.frame.drop("n_longer"), n_steps + 1
 
         sizes = latest.frame.groupBy(*block).agg(F.count("*").alias("size"), F.sum("n_longer").alias("n_longer"))
-        goes_on = (F.col("size") > 1) & F.col("n_longer").between(1, _JUMPS_PER_STATE * F.col("size"))
-        coarser, blocks = blocks, materialize(sizes, partitions, n_longer=F.sum(F.when(goes_on, F.col("n_longer"))))
+        coarser, blocks = blocks, materialize(sizes, partitions, **totals)
         coarser.discard()
-        if blocks.rows == coarser.rows or not blocks.metrics["n_longer"]:
+        if blocks.rows == coarser.rows or not blocks.metrics["all"]:
             break
-        going_on = skew_join(signatures, blocks.frame.where(goes_on), block, "left_semi")
-        bound = max(n_rows, jumps.rows, blocks.metrics["n_longer"])
-        shorter, jumps = jumps, _twice(jumps.frame, going_on, scope, partitions_if_small(spark, bound))
+        affords_all = blocks.metrics["all"] <= _JUMPS_PER_ROW * n_rows
+        going_on = blocks.frame.where(can_grow if affords_all or n_steps > _LEAST_DOUBLINGS else is_thin)
+        sources = skew_join(signatures, going_on.select(*block, (is_thin | affords_all).alias("grows")), block)
+        bound = max(n_rows, jumps.rows, blocks.metrics["all" if affords_all else "thin"] or 0)
+        shorter, jumps = jumps, _longer(jumps.frame, sources, scope, partitions_if_small(spark, bound))
         shorter.discard()
     jumps.discard()
     blocks.discard()
@@ -98,10 +109,13 @@ def _looking_ahead(signatures: DataFrame, jumps: DataFrame, scope: tuple[str, ..
     return signatures.join(ahead, state, "left").select(*state, refined, "n_longer")
 
 
-def _twice(jumps: DataFrame, sources: DataFrame, scope: tuple[str, ...], partitions: int | None) -> Snapshot:
-    """Two ``jumps`` in a row, from each of ``sources``."""
-    first = attach(jumps, "src", sources, scope, "left_semi").withColumnRenamed("dst", "via")
+def _longer(jumps: DataFrame, sources: DataFrame, scope: tuple[str, ...], partitions: int | None) -> Snapshot:
+    """For each of ``sources``, two ``jumps`` in a row if it ``grows``, and else those that it has."""
+    own = attach(jumps, "src", sources, scope, grows="grows")
     join = skew_join if partitions else many_to_many_join
     with temporary_snapshots() as scratch:
-        both = join(first, jumps.withColumnRenamed("src", "via"), [*scope, "via"])
-        return scratch.keep(materialize(both.select(*scope, "src", "dst").distinct(), partitions))
+        if not partitions:
+            own = materialize(own).frame
+        first = own.where("grows").selectExpr(*scope, "src", "dst AS via")
+        both = join(first, jumps.withColumnRenamed("src", "via"), [*scope, "via"]).drop("via").distinct()
+        return scratch.keep(materialize(both.unionByName(own.where("NOT grows").drop("grows")), partitions))

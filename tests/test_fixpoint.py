@@ -123,14 +123,22 @@ def test_chains_of_awkward_shapes_are_all_crossed_by_doubling(spark):
     assert blocks == plain.strong_classes(blocks, edges) and sum(refinement.steps.values()) < 30
 
 
-@pytest.mark.parametrize(("seed", "options"), [(1, {"patience": 0}), (2, {"patience": 4})])
-def test_doubling_never_parts_a_single_edge_from_several_equivalent_ones(spark, seed, options):
-    edges = woven_chains(seed)
-    blocks, refinement = refined(make_lts(spark, states_of(edges), edges), **options)
+def test_doubling_never_parts_a_single_edge_from_several_equivalent_ones(spark):
+    edges = woven_chains(seed=1)
+    blocks, refinement = refined(make_lts(spark, states_of(edges), edges), patience=0)
     assert blocks == plain.strong_classes(blocks, edges) and refinement.steps[DOUBLING] > 2
     assert len(set(blocks.values())) < len(blocks)
 
 
+def test_a_ladder_does_not_hold_up_the_chain_in_its_block_and_its_jumps_stay_bounded(spark):
+    edges = [(n, "a", n + rungs) for n in range(160) for rungs in (1, 2)] + chain(1000, "a" * 100)
+    written = []
+    with inspecting_snapshots(lambda _, made: written.append(made.rows)):
+        blocks, refinement = refined(make_lts(spark, states_of(edges), edges), patience=4)
+    assert blocks == plain.strong_classes(blocks, edges) and sum(refinement.steps.values()) <= 24
+    assert max(written) < 8 * (len(blocks) + len(edges))
+
+
 def test_jumps_that_branch_out_are_not_doubled(spark):
     layers = [(12 * layer + a, "a", 12 * layer + 12 + b) for layer in range(10) for a in range(12) for b in range(12)]
     written = []
