@@ -87,8 +87,7 @@ def store(frame: DataFrame, **metrics: Column) -> Snapshot:
 
 def for_final_write(frame: DataFrame) -> DataFrame:
     """The same query, planned so that its shuffle files are freed as soon as it has been written."""
-    spark = frame.sparkSession
-    return planned_by(_sibling(spark, frozenset((spark.conf.getAll | _FINAL_WRITE_SETTINGS).items())), frame)
+    return planned_by(_sibling(frame.sparkSession, _FINAL_WRITE_SETTINGS), frame)
 
 
 def _observed(frame: DataFrame, metrics: dict[str, Column]) -> tuple[DataFrame, Observation]:
@@ -144,15 +143,19 @@ def planned_by(session: SparkSession, frame: DataFrame) -> DataFrame:
 
 
 def _session_for(spark: SparkSession, partitions: int | None) -> SparkSession:
-    """A sibling of ``spark`` with its current settings and ours, so that the caller's are never touched."""
     fixed = _FIXED_PLAN_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
-    settings = spark.conf.getAll | (_ADAPTIVE_PLAN_SETTINGS if partitions is None else fixed)
-    return _sibling(spark, frozenset(settings.items()))
+    return _sibling(spark, _ADAPTIVE_PLAN_SETTINGS if partitions is None else fixed)
+
+
+def _sibling(spark: SparkSession, ours: dict[str, str]) -> SparkSession:
+    """A sibling of ``spark`` with its current settings and ``ours``, so that the caller's are never touched."""
+    # As one text the settings take two calls to the JVM, and as a dictionary several each.
+    return _cached_sibling(spark, spark.conf._jconf.getAll().toString(), frozenset(ours.items()))
 
 
 @lru_cache(maxsize=32)
-def _sibling(spark: SparkSession, settings: frozenset[tuple[str, str]]) -> SparkSession:
+def _cached_sibling(spark: SparkSession, _current: str, ours: frozenset[tuple[str, str]]) -> SparkSession:
     sibling = spark.newSession()
-    for key, value in settings - sibling.conf.getAll.items():
+    for key, value in (spark.conf.getAll | dict(ours)).items() - sibling.conf.getAll.items():
         sibling.conf.set(key, value)
     return sibling
