@@ -22,8 +22,8 @@ from statefold.plans.frontier import Visited, explore
 from statefold.plans.joins import skew_join
 from statefold.plans.placement import Frontier, Lookup
 
-_QUESTION = ["left_start", "right_start"]
-_POSITION = [*_QUESTION, "left", "subset"]
+QUESTION = ["left_start", "right_start"]
+POSITION = [*QUESTION, "left", "subset"]
 
 
 def determinize(lts: Lts) -> Lts:
@@ -72,25 +72,37 @@ def trace_inclusion(models: Lts, requests: DataFrame) -> DataFrame:
     ``n_steps`` labels.
     """
     behaviours = Behaviours.of(models)
-    asked = materialize(behaviours.with_starts(requests).dropna(subset=_QUESTION)).frame
+    asked = materialize(behaviours.with_starts(requests).dropna(subset=QUESTION)).frame
     failures = shortest_missing_traces(behaviours.merged(), asked)
-    return skew_join(asked, failures, _QUESTION, "left").select(
+    return skew_join(asked, failures, QUESTION, "left").select(
         *requests.columns, F.isnull("n_steps").alias("included"), "n_steps", "counterexample"
     )
 
 
 def shortest_missing_traces(lts: Lts, questions: DataFrame) -> DataFrame:
-    """``left_start, right_start, n_steps, counterexample`` where the left state has a trace that the right lacks.
+    """``left_start, right_start, n_steps, counterexample`` where the left state has a trace that the right lacks."""
+    return (
+        paired_positions(lts, questions)
+        .where("state IS NULL")
+        .groupBy(*QUESTION)
+        .agg(F.min("trace").alias("trace"))
+        .selectExpr(*QUESTION, "bigint(size(trace)) AS n_steps", r"array_join(trace, '\n') AS counterexample")
+    )
+
+
+def paired_positions(lts: Lts, questions: DataFrame, universal: int | None = None) -> DataFrame:
+    """``POSITION..., state, trace``: one row per member of each position's set, and a shortest trace to the position.
 
     A breadth-first search pairs each state that a trace leads to on the left with the set of states
-    that it leads to on the right. A branch ends when that set holds the left state itself, and a
-    question ends as soon as one set is empty, so most sets are never built.
+    that it leads to on the right. A branch ends when that set holds the left state itself or the state
+    ``universal``, and a question ends as soon as one set is empty, so most sets are never built.
     """
+    allowing_all = [] if universal is None else [universal]
     leads = Lookup(lts.edges.toDF("left", "label", "next_left"), ["left"])
     answers = Lookup(lts.edges.toDF("state", "label", "dst"), ["label", "state"])
-    asked = questions.select(*_QUESTION).where("left_start != right_start").distinct()
-    start = asked.withColumn("subset", digest("right_start")).selectExpr(
-        *_QUESTION,
+    asked = questions.select(*QUESTION).where(~F.col("right_start").isin(F.col("left_start"), *allowing_all))
+    start = asked.distinct().withColumn("subset", digest("right_start")).selectExpr(
+        *QUESTION,
         "left_start AS left",
         "subset",
         "right_start AS state",
@@ -98,36 +110,32 @@ def shortest_missing_traces(lts: Lts, questions: DataFrame) -> DataFrame:
     )
 
     def undecided(rows: DataFrame) -> DataFrame:
-        return skew_join(rows, rows.where("state IS NULL").select(*_QUESTION), _QUESTION, "left_anti")
+        return skew_join(rows, rows.where("state IS NULL").select(*QUESTION), QUESTION, "left_anti")
 
     def step(positions: Frontier) -> Frontier:
-        return positions.then(undecided).join(leads).join(answers, "left").then(_next_positions)
+        moved = positions.then(undecided).join(leads).join(answers, "left")
+        return moved.then(lambda rows: _next_positions(rows, allowing_all))
 
     level = materialize(start)
-    visited = Visited(level, [*_POSITION, "state"])
+    visited = Visited(level, [*POSITION, "state"])
     while level.rows:
         level = visited.advance(level, step)
-    return (
-        visited.everything.frame.where("state IS NULL")
-        .groupBy(*_QUESTION)
-        .agg(F.min("trace").alias("trace"))
-        .selectExpr(*_QUESTION, "bigint(size(trace)) AS n_steps", r"array_join(trace, '\n') AS counterexample")
-    )
+    return visited.everything.frame
 
 
-def _next_positions(moved: DataFrame) -> DataFrame:
+def _next_positions(moved: DataFrame, allowing_all: Sequence[int]) -> DataFrame:
     """The member rows after each step of the left state. An empty set is one row with a null ``state``."""
-    step = [*_POSITION, "label", "next_left"]
+    step = [*POSITION, "label", "next_left"]
     targets = moved.selectExpr(*step, "trace", "dst AS state").distinct()
     sets = targets.groupBy(*step).agg(
         set_digest(F.when(F.isnotnull("state"), digest("state"))).alias("name"),
         F.expr("count(state) = 0 AS is_empty"),
-        F.expr("bool_or(state <=> next_left) AS holds_left"),
+        F.bool_or(F.col("state").isin(F.col("next_left"), *allowing_all).eqNullSafe(True)).alias("holds_left"),
     )
     return (
         skew_join(targets, sets.where("NOT holds_left"), step)
         .where("state IS NOT NULL OR is_empty")
-        .groupBy(*_QUESTION, F.col("next_left").alias("left"), F.col("name").alias("subset"), "state")
+        .groupBy(*QUESTION, F.col("next_left").alias("left"), F.col("name").alias("subset"), "state")
         .agg(F.expr("min(array_append(trace, label)) AS trace"))
     )
 

@@ -8,7 +8,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from statefold.model import Lts
-from statefold.operators import comparison, similarity, simulation, subsets
+from statefold.operators import comparison, failures, similarity, simulation, subsets
 from statefold.operators.composition import COUPLE, compose, compose_reduced
 from statefold.operators.deadlocks import deadlocks
 from statefold.plans.concurrency import run_together
@@ -44,6 +44,11 @@ def trace_inclusion(spark: SparkSession, sf_dir: str) -> DataFrame:
     return subsets.trace_inclusion(*_requested(spark, sf_dir, "compare")).drop(*COUPLE)
 
 
+def failures_refinement(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Whether the left file of each ``compare`` request adds no trace, livelock or refusal, or a shortest it adds."""
+    return failures.failures_refinement(*_requested(spark, sf_dir, "compare")).drop(*COUPLE)
+
+
 def equivalent_model_groups(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Each valid file with the smallest file of the same behaviour, and the number of such files."""
     return comparison.equivalent_model_groups(library(spark, sf_dir).models)
