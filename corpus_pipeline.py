@@ -2,6 +2,8 @@
 
 Each stage takes ``(spark, docs, sf_dir)``. All but the last return the columns of ``documents``; any others are
 dropped. A null text stays null until it is packed as an empty one, and nulls in other columns are passed on.
+Every stage gives an empty table for an empty one, and reads each text whole. It needs up to thirty times the size of
+its longest text in a task's memory.
 """
 
 from __future__ import annotations
@@ -17,13 +19,19 @@ COLUMNS = ["doc_id", "text", "lang", "source", "n_chars"]
 
 
 def keep_good_documents(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop what the quality classifier rejects. It is learnt from the labelled documents of ``sf_dir``."""
+    """Drop what the quality classifier rejects. It is learnt from the labelled documents of ``sf_dir``.
+
+    A score at the threshold stays. Repeated rows stay or go together, as do all texts without words.
+    """
     scored = queries.quality_model(spark, sf_dir).score(docs.select(*COLUMNS))
     return scored.where(F.col("score") >= queries.QUALITY_THRESHOLD).select(*COLUMNS)
 
 
 def drop_boilerplate(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Remove long lines that five or more documents share from all but one of them. No document is dropped."""
+    """Remove long lines that five or more documents share from all but the one with the largest id.
+
+    No document is dropped, even if it loses every line. Rows with one id count as one document.
+    """
     cleaned = line_dedup.drop_repeated_lines(docs.select(*COLUMNS))
     return _rewritten(cleaned, F.when(F.col("n_dropped") > 0, F.col("kept_text")))
 
@@ -34,13 +42,16 @@ def drop_near_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataF
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Mask every secret. No document is dropped."""
+    """Mask every secret, overlapping ones together. No row is dropped, and each is treated alone."""
     words = secret_scan.vocabulary_words(queries.vocabulary_path(queries.BYTE_TOKENIZER))
     return _rewritten(secret_scan.scan_secrets(docs.select(*COLUMNS), words), F.col("redacted"))
 
 
 def pack_sequences(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """The pieces of sequences of 4096 tokens, with their ids and a checksum of them."""
+    """The pieces of sequences of 4096 tokens, with their ids and a checksum of them.
+
+    A longer text is cut into several pieces, an empty one is its end id alone, and a repeated row is packed again.
+    """
     pieces = packing.pack(docs, queries.vocabulary_path(queries.WORD_TOKENIZER), queries.END_OF_DOCUMENT, capacity=4096)
     return pieces.withColumn("ids_crc32", F.crc32("ids"))
 
