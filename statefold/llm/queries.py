@@ -44,9 +44,18 @@ def vocabulary_path(name: str, tokenizer_dir: str | None = None) -> str:
 def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
     """How many bytes each document loses with all 400-byte strings that occur twice, and the rest with its digest.
 
+    A copied passage of fifty words is often shorter than that and stays. ``n_passages`` therefore counts the runs of
+    over fifty words that repeated 256-byte strings cover, and ``has_duplicates`` tells of either kind of repeat.
     In ``cleaned_text``, what is left of a character that was cut through reads U+FFFD.
     """
-    cleaned = suffix_dedup.remove_repeats(table(spark, sf_dir, "documents").select("doc_id", "text"), min_length=400)
+
+    def is_passage(run: Column) -> Column:
+        text = F.col("text").cast("binary").substr(run.start + 1, run.end - run.start).cast("string")
+        return F.regexp_count(text, F.lit(r"\S+")) > 50
+
+    docs = table(spark, sf_dir, "documents").select("doc_id", "text")
+    cleaned = suffix_dedup.remove_repeats(docs, min_length=400, report_length=256)
+    cleaned = cleaned.withColumn("n_passages", F.size(F.filter("repeated", is_passage)).cast("long"))
     n_bytes = F.coalesce(F.octet_length("text"), F.lit(0)).cast("long")
     return cleaned.select(
         "doc_id",
@@ -54,7 +63,8 @@ def repeated_passages(spark: SparkSession, sf_dir: str) -> DataFrame:
         (n_bytes - F.length("kept_bytes")).alias("n_removed"),
         F.size("removed").cast("long").alias("n_spans"),
         F.sha2("kept_bytes", 256).alias("kept_sha256"),
-        (F.size("removed") > 0).alias("has_duplicates"),
+        "n_passages",
+        F.expr("size(removed) + n_passages > 0 AS has_duplicates"),
         F.make_valid_utf8(F.col("kept_bytes").cast("string")).alias("cleaned_text"),
     )
 

@@ -11,7 +11,8 @@ positions the matches are extended to whole windows in three steps, each for wha
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Iterator, Sequence
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -28,28 +29,40 @@ from statefold.plans.sizing import partitions_for
 
 _DOCUMENT = ["doc_key", "text_hash"]
 _CONTEXT = ["head_hash", "context_hash"]
-_SPANS = "doc_key long, text_hash long, start int, end int"
-_WINDOW = np.dtype([("hash", "<u8"), ("head_hash", "<i8"), ("doc_key", "<i8"), ("text_hash", "<i8"), ("start", "<i4")])
+_EXTENT = ["start", "windows", "size"]
+# Each window of this length that lies in the span occurs twice.
+_SPANS = "doc_key long, text_hash long, start int, end int, length int"
+_ORIGIN = [("head_hash", "<i8"), ("doc_key", "<i8"), ("text_hash", "<i8"), ("start", "<i4")]
+_WINDOW = np.dtype([("hash", "<u8"), ("length", "<i4"), *_ORIGIN])
+_RANGES = "array<struct<start: int, end: int>>"
 
 
-def remove_repeats(docs: DataFrame, min_length: int = 400, batches: int = 4, max_contexts: int = 1000) -> DataFrame:
+def remove_repeats(
+    docs: DataFrame, min_length: int = 400, batches: int = 4, max_contexts: int = 1000, report_length: int | None = None
+) -> DataFrame:
     """Add ``removed``, the maximal ``start, end`` byte ranges that go, and ``kept_bytes``, the rest of the UTF-8 text.
 
     All occurrences of a repeat go, also overlapping ones and those within one text, so a repeated row loses
     everything unless it is shorter than ``min_length``. A range may end inside a character. A null text counts as
     empty, and ids may be null or repeat. The result depends on neither ``batches`` nor ``max_contexts``.
     A task holds each text whole, which must therefore stay below 2 GiB.
+
+    Args:
+        report_length: Repeats from this length on are not removed, but listed with the others in ``repeated``.
     """
-    index = SuffixIndex(docs.sparkSession, partitions_for_input(docs), min_length)
+    lengths = sorted({min_length, report_length or min_length})
+    index = SuffixIndex(docs.sparkSession, partitions_for_input(docs), lengths)
     batch_of = F.pmod(F.xxhash64("doc_id"), F.lit(batches))
     for batch in range(batches):
         index.add(docs.where(batch_of == batch))
-    spans = repeated_spans(index.matches, docs, min_length, max_contexts)
+    spans = repeated_spans(index.matches, docs, lengths, max_contexts)
     index.runs.close()
-    return without_spans(docs, spans)
+    return without_spans(docs, spans, min_length)
 
 
-def repeated_spans(matches: DataFrame, docs: DataFrame, min_length: int = 400, max_contexts: int = 1000) -> DataFrame:
+def repeated_spans(
+    matches: DataFrame, docs: DataFrame, lengths: Sequence[int] = (400,), max_contexts: int = 1000
+) -> DataFrame:
     """``doc_key, text_hash, spans``: the repeated byte ranges around the ``matches`` of an index. They may overlap.
 
     Given those of one batch, these are the batch's repeats and their earlier occurrences. ``docs`` are the indexed
@@ -58,19 +71,24 @@ def repeated_spans(matches: DataFrame, docs: DataFrame, min_length: int = 400, m
     with temporary_snapshots() as scratch:
         contexts = store(
             matches.groupBy(*_CONTEXT)
-            .agg(F.sum("copies").alias("copies"), F.min(F.struct(*_DOCUMENT, "start", "windows")).alias("one"))
+            .agg(F.sum("copies").alias("copies"), F.min(F.struct(*_DOCUMENT, *_EXTENT)).alias("one"))
             .select(*_CONTEXT, "copies", "one.*")
         ).frame
-        whole = skew_join(matches, contexts.where("copies > 1"), _CONTEXT, "left_semi").selectExpr(
-            *_DOCUMENT, "start", f"start + windows * copies + {min_length - 1} AS end"
+        whole = (
+            skew_join(matches, contexts.where("copies > 1"), _CONTEXT, "left_semi")
+            .withColumn("length", F.explode(F.lit(list(lengths))))
+            .where("length <= size")
+            .withColumn("end", F.expr("start + windows * (copies - 1) + least(size, windows + length - 1)"))
+            .select(*_DOCUMENT, "start", "end", "length")
         )
-        rivals = store(_rivals(contexts, max_contexts), n_sliced=F.expr("coalesce(sum(if(slice < 0, 0, windows)), 0)"))
+        n_sliced = F.expr(f"coalesce(sum(if(slice < 0, 0, windows)), 0) * {len(lengths)}")
+        rivals = store(_rivals(contexts, max_contexts), n_sliced=n_sliced)
         partitions, lanes = partitions_for_input(docs), partitions_for(docs.sparkSession, rivals.metrics["n_sliced"])
         compared = store(
             map_groups(
-                _with_bytes(rivals.frame, docs, min_length),
+                _with_bytes(rivals.frame, docs),
                 ["head_hash", "slice"],
-                lambda group: _compare(group, min_length, lanes),
+                lambda group: _compare(group, lengths, lanes),
                 f"spans array<struct<{_SPANS}>>, lane int, open_windows binary",
                 partitions,
             )
@@ -78,12 +96,12 @@ def repeated_spans(matches: DataFrame, docs: DataFrame, min_length: int = 400, m
         across_slices = map_groups(
             compared.where("lane IS NOT NULL").drop("spans"),
             ["lane"],
-            lambda packs: _repeated(buffers(packs["open_windows"].chunk(0))[1].view(_WINDOW), min_length),
+            lambda packs: _repeated(buffers(packs["open_windows"].chunk(0))[1].view(_WINDOW)),
             _SPANS,
             lanes,
         )
         spans = union_all([whole, compared.select(F.inline("spans")), across_slices])
-        per_document = spans.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("start", "end")).alias("spans"))
+        per_document = spans.groupBy(*_DOCUMENT).agg(F.collect_set(F.struct("start", "end", "length")).alias("spans"))
         return scratch.keep(store(per_document)).frame
 
 
@@ -95,7 +113,7 @@ def _rivals(contexts: DataFrame, max_contexts: int) -> DataFrame:
     return skew_join(contexts, sizes, ["head_hash"]).withColumn("slice", which)
 
 
-def _with_bytes(rivals: DataFrame, docs: DataFrame, min_length: int) -> DataFrame:
+def _with_bytes(rivals: DataFrame, docs: DataFrame) -> DataFrame:
     """Cut each context out of its text."""
 
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
@@ -103,30 +121,21 @@ def _with_bytes(rivals: DataFrame, docs: DataFrame, min_length: int) -> DataFram
             for row in rows_of(batches):
                 text = row.pop("bytes")
                 for wanted in row.pop("wanted"):
-                    end = wanted["start"] + wanted["windows"] + min_length - 1
-                    yield row | wanted | {"context": text[wanted["start"] : end]}
+                    yield row | wanted | {"context": text[wanted["start"] : wanted["start"] + wanted["size"]]}
 
         return in_batches(contexts())
 
-    wanted = F.collect_list(F.struct("head_hash", "slice", "start", "windows")).alias("wanted")
+    wanted = F.collect_list(F.struct("head_hash", "slice", *_EXTENT)).alias("wanted")
     texts = docs.select(*named(address()), text_bytes().alias("bytes"))
     asked = texts.join(rivals.groupBy(*_DOCUMENT).agg(wanted), _DOCUMENT).dropDuplicates(_DOCUMENT)
-    schema = "doc_key long, text_hash long, head_hash long, slice long, start int, context binary"
+    schema = "doc_key long, text_hash long, head_hash long, slice long, start int, windows int, context binary"
     return map_partitions(asked, cut, schema)
 
 
-def _compare(rivals: pa.Table, min_length: int, lanes: int) -> Columns:
+def _compare(rivals: pa.Table, lengths: Sequence[int], lanes: int) -> Columns:
     """One row with the spans that repeat among ``rivals``, and one per lane with the distinct windows of slices."""
-    offsets, data = buffers(rivals["context"].chunk(0))
-    counts = np.diff(offsets) - min_length + 1
-    owner = np.repeat(np.arange(len(counts)), counts)
-    shift = np.arange(len(owner)) - bounds_of(counts)[owner]
-    windows = np.empty(len(owner), _WINDOW)
-    windows["hash"] = window_hashes(data, min_length)[offsets[owner] + shift]
-    for name in _WINDOW.names[1:]:
-        windows[name] = rivals[name].to_numpy()[owner]
-    windows["start"] += shift
-    spans = pa.table(_repeated(windows, min_length)).to_pylist()
+    windows, owner = map(np.concatenate, zip(*(_windows(rivals, length) for length in lengths), strict=True))
+    spans = pa.table(_repeated(windows)).to_pylist()
 
     sliced = windows[(rivals["slice"].to_numpy() >= 0)[owner]]
     sliced = sliced[np.unique(sliced["hash"], return_index=True)[1]]
@@ -140,30 +149,53 @@ def _compare(rivals: pa.Table, min_length: int, lanes: int) -> Columns:
     }
 
 
-def _repeated(windows: np.ndarray, min_length: int) -> Columns:
+def _windows(rivals: pa.Table, length: int) -> tuple[np.ndarray, np.ndarray]:
+    """The windows of one ``length`` that fit into the contexts, and the row that each comes from."""
+    offsets, data = buffers(rivals["context"].chunk(0))
+    counts = np.clip(np.diff(offsets) - length + 1, 0, rivals["windows"].to_numpy())
+    owner = np.repeat(np.arange(len(counts)), counts)
+    shift = np.arange(len(owner)) - bounds_of(counts)[owner]
+    windows = np.empty(len(owner), _WINDOW)
+    if len(owner):
+        windows["hash"], windows["length"] = window_hashes(data, length)[offsets[owner] + shift], length
+        for name, _ in _ORIGIN:
+            windows[name] = rivals[name].to_numpy()[owner]
+        windows["start"] += shift
+    return windows, owner
+
+
+def _repeated(windows: np.ndarray) -> Columns:
     """The spans of the windows that occur twice; consecutive ones give one span."""
     windows = windows[has_twin(windows["hash"], windows["head_hash"])]
-    bounds = run_bounds(windows["doc_key"], windows["text_hash"], windows["start"] - np.arange(len(windows)))
-    spans = {name: windows[name][bounds[:-1]] for name in (*_DOCUMENT, "start")}
-    return spans | {"end": windows["start"][bounds[1:] - 1] + min_length}
+    kept_apart = (windows[name] for name in (*_DOCUMENT, "length"))
+    bounds = run_bounds(*kept_apart, windows["start"] - np.arange(len(windows)))
+    spans = {name: windows[name][bounds[:-1]] for name in (*_DOCUMENT, "start", "length")}
+    return spans | {"end": windows["start"][bounds[1:] - 1] + spans["length"]}
 
 
-def without_spans(docs: DataFrame, per_document: DataFrame) -> DataFrame:
-    """Add ``removed`` and ``kept_bytes`` as ``remove_repeats`` does, given the result of ``repeated_spans``."""
+def without_spans(docs: DataFrame, per_document: DataFrame, min_length: int = 400) -> DataFrame:
+    """Add the columns of ``remove_repeats``, given the result of ``repeated_spans``."""
 
     def cut(rows: pa.Array) -> Columns:
-        removed, kept = [[] for _ in range(len(rows))], [None] * len(rows)
+        repeated, removed, kept = [[]] * len(rows), [[]] * len(rows), [None] * len(rows)
         for row in np.flatnonzero(rows.field("spans").is_valid()).tolist():
             text, spans = rows.field("bytes")[row].as_py(), rows.field("spans")[row].values
-            starts, reach = spans.field("start").to_numpy(), np.maximum.accumulate(spans.field("end").to_numpy())
-            is_gap = starts[1:] > reach[:-1]
-            starts, ends = starts[np.append(True, is_gap)].tolist(), reach[np.append(is_gap, True)].tolist()
-            removed[row] = list(zip(starts, ends, strict=True))
-            kept[row] = b"".join(text[a:b] for a, b in zip([0, *ends], [*starts, len(text)], strict=True))
-        return {"removed": removed, "kept_bytes": kept}
+            starts, ends, lengths = (field.to_numpy() for field in spans.flatten())
+            is_long = lengths >= min_length
+            repeated[row], removed[row] = _united(starts, ends), _united(starts[is_long], ends[is_long])
+            bounds = [0, *chain(*removed[row]), len(text)]
+            kept[row] = b"".join(text[a:b] for a, b in zip(bounds[::2], bounds[1::2], strict=True))
+        return {"repeated": repeated, "removed": removed, "kept_bytes": kept}
 
     marked = with_joined(docs, address(), per_document, lambda _: {"removed": F.sort_array("spans")})
-    # Texts that lose nothing stay in the JVM.
+    # Texts without a repeat stay in the JVM.
     source = F.struct(F.when(F.isnotnull("removed"), text_bytes()).alias("bytes"), F.col("removed").alias("spans"))
-    cleaned = with_computed(marked, source, cut, "removed array<struct<start: int, end: int>>, kept_bytes binary")
+    cleaned = with_computed(marked, source, cut, f"repeated {_RANGES}, removed {_RANGES}, kept_bytes binary")
     return cleaned.withColumn("kept_bytes", F.coalesce("kept_bytes", text_bytes()))
+
+
+def _united(starts: np.ndarray, ends: np.ndarray) -> list[tuple[int, int]]:
+    """The maximal ranges that spans with ascending ``starts`` cover."""
+    reach, opens = np.maximum.accumulate(ends), np.ones(len(starts), bool)
+    opens[1:] = starts[1:] > reach[:-1]
+    return list(zip(starts[opens].tolist(), reach[np.roll(opens, -1)].tolist(), strict=True))

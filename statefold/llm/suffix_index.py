@@ -1,14 +1,16 @@
 """A logarithmic family of sparse suffix arrays, which finds where long repeats can be.
 
-A *window* is ``min_length`` consecutive bytes of a text. Of the suffixes that start in a window, the one whose
+A *window* is a given number of consecutive bytes of a text. Of the suffixes that start in a window, the one whose
 *head* (its first quarter of a window) has the smallest hash is the window's *anchor*. Equal windows thus have
 anchors with equal heads, wherever they stand, and neighbouring windows mostly share one anchor. Sorting only the
-anchors, about one suffix in ``0.4 * min_length``, to the depth of their heads therefore misses no repeat.
+anchors, two or three per window's length, to the depth of their heads therefore misses no repeat.
+
+One index can serve several window ``lengths``. A longer window takes the anchor of the shortest that starts with it.
 """
 
 from __future__ import annotations
 
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 
 import numpy as np
 import pyarrow as pa
@@ -28,7 +30,7 @@ from statefold.sources.versioned import AppendTable
 # Scratch arrays of this many items stay in the processor's cache.
 _BLOCK = 1 << 15
 # Where a suffix and its context lie; see ``anchors``.
-_POSITION = "doc_key long, text_hash long, offset int, start int, windows int, copies int, context_hash long"
+_POSITION = "doc_key long, text_hash long, offset int, start int, windows int, size int, copies int, context_hash long"
 _POSITION_COLUMNS = [column.split()[0] for column in _POSITION.split(",")]
 
 
@@ -40,8 +42,8 @@ class SuffixIndex:
     No text is ever anchored twice. See ``SortedRuns`` for ``buckets`` and ``folder``.
     """
 
-    def __init__(self, spark: SparkSession, buckets: int, min_length: int = 400, folder: str | None = None):
-        self._min_length = min_length
+    def __init__(self, spark: SparkSession, buckets: int, lengths: Sequence[int] = (400,), folder: str | None = None):
+        self._lengths = lengths
         of_one = (F.min_by(name, "doc_key").alias(name) for name in _POSITION_COLUMNS)
         self._combine = [F.sum("n_suffixes").alias("n_suffixes"), *of_one]
         entry = f"head binary, n_suffixes long, {_POSITION}"
@@ -57,7 +59,7 @@ class SuffixIndex:
         """Index a batch. Returns the ``matches`` of its suffixes, and of the earlier ones that they match."""
         number = self.runs.batches + 1
         with temporary_snapshots():
-            suffixes = store(anchors(docs, self._min_length)).frame
+            suffixes = store(anchors(docs, self._lengths)).frame
             entries = suffixes.withColumn("n_suffixes", F.col("copies")).groupBy("head").agg(*self._combine)
             with self.runs.staged(entries) as array:
                 shared = store(_by_head_hash(array.where("n_suffixes > 1").unionByName(self._scan(array)))).frame
@@ -81,19 +83,20 @@ def text_bytes() -> Column:
     return F.coalesce(F.col("text").cast("binary"), F.lit(b""))
 
 
-def anchors(docs: DataFrame, min_length: int) -> DataFrame:
-    """The anchors of all texts: ``head, doc_key, text_hash, offset, start, windows, copies, context_hash``.
+def anchors(docs: DataFrame, lengths: Sequence[int]) -> DataFrame:
+    """The anchors of all texts: ``head, doc_key, text_hash, offset, start, windows, size, copies, context_hash``.
 
-    An anchor serves ``windows`` windows from ``start`` on, and their bytes are its *context*. In periodic text the
-    same context comes many times in a row; one row then stands for so many ``copies``.
+    An anchor serves the windows that begin at ``windows`` places from ``start`` on, and their ``size`` bytes are its
+    *context*. In periodic text the same context comes many times in a row; one row then stands for so many ``copies``.
     """
+    min_length, max_length = min(lengths), max(lengths)
     depth = max(1, min_length // 4)
 
     def find(batches: Iterator[pa.RecordBatch]) -> Iterator[Columns]:
         for rows in (batch[chunk] for batch in batches for chunk in chunks(batch["bytes"], CHUNK_BYTES)):
             offsets, data = buffers(rows["bytes"])
             text, start, windows, anchor = _anchor_runs(data, offsets, min_length, depth)
-            view, ends = memoryview(data), start + windows + min_length - 1
+            view, ends = memoryview(data), np.minimum(start + windows + max_length - 1, offsets[text + 1])
             contexts = (view[a:b] for a, b in zip(start.tolist(), ends.tolist(), strict=True))
             context_hash = np.fromiter(map(xxhash.xxh3_64_intdigest, contexts), np.uint64).view(np.int64)
             bounds = run_bounds(text, context_hash)
@@ -106,6 +109,7 @@ def anchors(docs: DataFrame, min_length: int) -> DataFrame:
                 "head": pa.FixedSizeBinaryArray.from_buffers(pa.binary(depth), len(first), [None, heads]),
                 "start": (start - offsets[text])[first],
                 "windows": windows[first],
+                "size": (ends - start)[first],
                 "copies": np.diff(bounds),
                 "context_hash": context_hash[first],
             }

@@ -33,6 +33,11 @@ def results(cleaned):
     return [(row.doc_id, tuple(map(tuple, row.removed)), bytes(row.kept_bytes)) for row in cleaned.collect()]
 
 
+def assert_reports(cleaned, rows, length):
+    reported = [(row.doc_id, tuple(map(tuple, row.repeated))) for row in cleaned.collect()]
+    assert_same_rows(reported, [row[:2] for row in by_counting(rows, length)])
+
+
 def test_passages_copies_and_odd_rows(spark):
     rng = random.Random(1)
     passage, original, long = prose(rng, 200), prose(rng, 900), prose(rng, 15_000)
@@ -41,8 +46,10 @@ def test_passages_copies_and_odd_rows(spark):
     texts += [f"{prose(rng, 70)}{mark}{passage[:size]}{mark}" for size, mark in ((399, "1"), (400, "2"), (401, "3"))]
     twice = (-1, prose(rng, 100))
     rows = [*enumerate(texts), twice, twice, (-1, prose(rng, 100)), (None, prose(rng, 90) + original[:500])]
-    cleaned = remove_repeats(documents(spark, rows, ["spans", "removed", "doc_key", "_row", "_result", "a.b"]))
+    docs = documents(spark, rows, ["spans", "removed", "repeated", "doc_key", "_row", "_result", "a.b"])
+    cleaned = remove_repeats(docs, report_length=256)
     assert_same_rows(results(cleaned), by_counting(rows, 400))
+    assert_reports(cleaned, rows, 256)
     assert cleaned.select("spans", "doc_key", "_row", "_result").first() == ("spans", "doc_key", "_row", "_result")
 
 
@@ -50,8 +57,9 @@ def test_heads_with_very_many_contexts_are_compared_across_slices(spark):
     rng = random.Random(2)
     rows = [(doc_id, "".join(rng.choices("ab", k=rng.randint(10, 90)))) for doc_id in range(300)]
     with task_size(spark, 1000):
-        cleaned = remove_repeats(documents(spark, rows), min_length=17, batches=3, max_contexts=20)
+        cleaned = remove_repeats(documents(spark, rows), min_length=17, batches=3, max_contexts=20, report_length=14)
     assert_same_rows(results(cleaned), by_counting(rows, 17))
+    assert_reports(cleaned, rows, 14)
 
 
 def test_no_documents(spark):
@@ -59,9 +67,9 @@ def test_no_documents(spark):
 
 
 def test_a_reopened_index_gives_the_spans_of_a_new_batch_and_merges_equal_levels(spark, tmp_path, monkeypatch):
-    def recorded(docs, min_length):
+    def recorded(docs, lengths):
         anchored.extend(row.doc_id for row in docs.collect())
-        return anchors(docs, min_length)
+        return anchors(docs, lengths)
 
     rng, anchored, levels = random.Random(3), [], []
     monkeypatch.setattr(suffix_index, "anchors", recorded)
@@ -84,7 +92,7 @@ def test_a_reopened_index_gives_the_spans_of_a_new_batch_and_merges_equal_levels
 
 def test_anchors_are_sparse_also_in_periodic_text(spark):
     rows = [(0, prose(random.Random(4), 20_000)[:100_000]), (1, "z" * 100_000), (2, "tick " * 20_000)]
-    counts = dict(anchors(documents(spark, rows), 400).groupBy("doc_key").count().collect())
+    counts = dict(anchors(documents(spark, rows), [400]).groupBy("doc_key").count().collect())
     assert counts[0] < 800 and counts[1] == 1 and counts[2] <= 3
 
 
@@ -99,7 +107,9 @@ def test_windows_have_equal_hashes_exactly_if_they_are_equal(text, length):
 def test_query(spark, given):
     rows = given.sql("SELECT doc_id, text FROM documents")
     expected = []
-    for (doc_id, spans, kept), (_, text) in zip(by_counting(rows, 400), rows):
-        size, cleaned = len(text.encode()), kept.decode(errors="replace")
-        expected.append((doc_id, size, size - len(kept), len(spans), sha256(kept), bool(spans), cleaned))
+    for (doc_id, spans, kept), (_, runs, _), (_, text) in zip(by_counting(rows, 400), by_counting(rows, 256), rows):
+        data = text.encode()
+        n_passages = sum(len(data[start:end].split()) > 50 for start, end in runs)
+        outcome = n_passages, bool(spans or n_passages), kept.decode(errors="replace")
+        expected.append((doc_id, len(data), len(data) - len(kept), len(spans), sha256(kept), *outcome))
     assert_same_rows(queries.repeated_passages(spark, given.folder).collect(), expected)
