@@ -67,7 +67,7 @@ def write_index(captures: DataFrame, folder: str, block_lines: int = 256) -> Non
 
 
 def find_urls(urls: DataFrame, folder: str) -> DataFrame:
-    """The captures whose key is that of some ``url``, each once."""
+    """The captures whose key is that of some ``url``, each once. A null URL is empty; other columns are ignored."""
     keys = _with_keys(urls.select("url"), "url").select("key").distinct()
     return _find_ranges(keys.selectExpr("key AS low", "key || '!' AS high"), folder)
 

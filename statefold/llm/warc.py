@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statefold.llm.documents import fingerprint, named, text_of
+from statefold.llm.documents import fingerprint, named, partitions_for_input, text_of
 from statefold.llm.shared_files import MemberReader, MemberWriter, folder_uri
 from statefold.llm.tasks import in_batches, map_partitions, rows_of
 from statefold.plans.checkpoints import store
@@ -28,6 +28,7 @@ _REVISIT_PROFILE = "http://netpreserve.org/warc/1.1/revisit/identical-payload-di
 _HTTP_HEAD = b"HTTP/1.1 200 OK\r\nContent-Type: text/html; charset=utf-8\r\nContent-Length: %d\r\n\r\n"
 _BLANK_LINE = b"\r\n\r\n"
 _BYTES_READ_TOGETHER = 1 << 16
+_BYTES_PER_TASK = 64 << 20
 
 
 class DamagedArchiveError(ValueError):
@@ -85,7 +86,8 @@ def write_archives(
 def read_records(captures: DataFrame, folder: str) -> DataFrame:
     """``page_id, uri, record_type, refers_to, payload`` for each capture, from range reads of ``folder/warc``.
 
-    A revisit gets the payload of the response that it refers to. A wrong digest fails the job.
+    Only ``place`` and ``original`` are read, and other columns dropped. A revisit gets the payload of the response that
+    it refers to. A wrong digest fails the job.
     """
     uri = folder_uri(captures.sparkSession, f"{folder}/warc")
 
@@ -107,9 +109,10 @@ def read_records(captures: DataFrame, folder: str) -> DataFrame:
                 }
 
     stretch = F.expr(f"place.offset DIV {_BYTES_READ_TOGETHER}")
-    partitions = int(captures.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    places = store(captures.select("place", "original"), n_bytes=F.expr("sum(coalesce(original, place).length)"))
+    partitions = max(partitions_for_input(places.frame), (places.metrics["n_bytes"] or 0) // _BYTES_PER_TASK + 1)
     # The count is explicit because these rows are tiny next to what they fetch, and Spark would merge their tasks.
-    nearby = captures.select("place", "original").repartition(partitions, "place.file", stretch)
+    nearby = places.frame.repartition(partitions, "place.file", stretch)
     schema = "page_id long, uri string, record_type string, refers_to long, payload binary"
     return map_partitions(nearby.sortWithinPartitions("place"), lambda rows: in_batches(records(rows), 256), schema)
 
