@@ -2,17 +2,19 @@
 
 import os
 import random
+import shutil
 import zlib
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
 import pytest
+from pyspark.sql import functions as F
 
 from statefold.llm import queries
 from statefold.llm.network import best_temperature, fit_network
 from statefold.llm.quality import train_quality_model
-from statefold.llm.word_vectors import learn_word_vectors
+from statefold.llm.word_vectors import WordVectors, learn_word_vectors
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 from tests.support.answers import Answers
 from tests.support.samples import frame
@@ -32,6 +34,30 @@ def test_held_out_accuracy(spark):
         assert np.mean(hits) > 0.9
 
 
+def test_held_out_labels_have_no_bearing_on_the_scores(spark, given, tmp_path):
+    flipped = F.when(queries.is_held_out(), 1 - F.col("quality")).otherwise(F.col("quality"))
+    labels = spark.read.parquet(f"{given.folder}/labels.parquet")
+    labels.withColumn("quality", flipped).write.parquet(str(tmp_path / "labels.parquet"))
+    shutil.copy(f"{given.folder}/documents.parquet", tmp_path)
+    before, after = (queries.quality_scores(spark, str(folder)).collect() for folder in (given.folder, tmp_path))
+    assert {row.doc_id: row.score for row in after} == pytest.approx({row.doc_id: row.score for row in before})
+
+
+def test_pooling_equals_averaging_word_by_word():
+    rng, vectors = random.Random(5), WordVectors(np.random.default_rng(5).normal(size=(64, 4)).astype(np.float32))
+    texts = ["", "one", "Two words!!", prose(rng, 4096), prose(rng, 9000)]
+    for text, pooled in zip(texts, vectors.pool(pa.array(texts))):
+        if not text:
+            assert not pooled.any()
+            continue
+        each = vectors.pool(pa.array(text.split()))[:, :8].astype(float)
+        assert {tuple(half) for half in each.reshape(-1, 4)} <= set(map(tuple, vectors.table.astype(float)))
+        neighbours = (each[1:] * each[:-1]).sum(axis=0).reshape(2, 4).sum(axis=1) / len(each)
+        # Variances are compared, because the root of one near zero magnifies single-precision rounding.
+        pooled[8:16] **= 2
+        assert pooled == pytest.approx([*each.mean(axis=0), *each.var(axis=0), *neighbours], abs=2e-3)
+
+
 def test_odd_rows_and_labels(spark):
     rng = random.Random(1)
     texts = [prose(rng, 80) if n % 2 else prose(rng, 80).upper().replace(" ", "!! ") for n in range(60)]
