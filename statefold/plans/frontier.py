@@ -110,6 +110,24 @@ def follow(starts: DataFrame, pointers: DataFrame) -> DataFrame:
         span *= 2
 
 
+def chain_ends(pointers: Snapshot) -> DataFrame:
+    """``state, end``: where the chain of ``(state, next)`` pointers from each state stops, or null if it never does.
+
+    A chain of n states takes about log n passes.
+    """
+    partitions = partitions_if_small(pointers.frame.sparkSession, pointers.rows)
+    jumps, n_open, saved = pointers.frame.selectExpr("state", "next", "true AS is_open"), pointers.rows, None
+    while n_open:
+        longer = skew_join(jumps, jumps.toDF("next", "further", "goes_on"), ["next"], "left")
+        longer = longer.selectExpr("state", "coalesce(further, next) AS next", "coalesce(goes_on, false) AS is_open")
+        superseded, saved = saved, materialize(longer, partitions, n_open=F.count_if("is_open"))
+        if superseded:
+            superseded.discard()
+        # Once a pass ends no chain, the open ones lead to cycles.
+        jumps, n_open = saved.frame, 0 if saved.metrics["n_open"] == n_open else saved.metrics["n_open"]
+    return jumps.selectExpr("state", "if(is_open, NULL, next) AS end")
+
+
 def with_shortcuts(arcs: DataFrame) -> DataFrame:
     """``src, dst`` arcs, plus jumps of 2, 4, 8 and more of them along one way out of each state.
 

@@ -65,8 +65,10 @@ def test_divergence_on_random_graphs_against_the_definition(spark, budget):
     assert {row.state: row[1:] for row in rows} == plain.divergence_classes(states, edges)
 
 
-def test_a_long_internal_chain_collapses_without_pairing_all_its_states(spark):
+@pytest.mark.parametrize("has_exits", [False, True])
+def test_a_long_internal_chain_collapses_without_pairing_all_its_states(spark, has_exits):
     edges = [(state, "tau", state + 1) for state in range(40)] + [(40, "a", 41), (42, "a", 41)]
+    edges += [(state, "a", 41) for state in range(40) if has_exits]
     with task_size(spark, 100):
         blocks = dict(branching_bisimulation(make_lts(spark, range(43), edges)).collect())
     assert blocks == dict.fromkeys(range(43), 0) | {41: 41}

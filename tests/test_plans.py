@@ -14,7 +14,7 @@ from statefold.functions.digests import digest, fraction_digits, nullable_digest
 from statefold.plans.checkpoints import materialize, store, temporary_snapshots
 from statefold.plans.concurrency import run_together
 from statefold.plans.folders import shared_folder
-from statefold.plans.frontier import explore, follow, with_shortcuts
+from statefold.plans.frontier import chain_ends, explore, follow, with_shortcuts
 from statefold.plans.joins import many_to_many_join, narrowed, skew_join
 from statefold.plans.ordering import number_rows, ordered_list, running_digest
 from statefold.plans.placement import Frontier, Lookup, Patched, Placed
@@ -168,6 +168,12 @@ def test_follow_walks_a_long_chain_into_its_cycle(spark):
     assert_same_rows(visits.collect(), [(state, state - 20) for state in range(20, 300)])
 
 
+def test_chain_ends_tell_long_chains_from_endless_ones(spark):
+    pointers = spark.range(600).where("id != 300").selectExpr("id AS state", "if(id = 599, 597, id + 1) AS next")
+    expected = [(state, 300 if state < 300 else None) for state in range(600) if state != 300]
+    assert_same_rows(chain_ends(materialize(pointers)).collect(), expected)
+
+
 @pytest.mark.parametrize("n_arcs", [200, 100_000])
 def test_shortcuts_keep_reachability_and_shorten_a_chain(spark, n_arcs):
     arcs = with_shortcuts(spark.range(n_arcs).selectExpr("id AS src", "id + 1 AS dst")).toArrow().to_pydict()
