@@ -23,6 +23,7 @@ from statefold.operators.chains import double_along_chains
 from statefold.operators.refinement import full_rounds, initial_signatures, move_routes
 from statefold.operators.worklist import Effort, Worklist, find_splits
 from statefold.plans.checkpoints import Snapshot, materialize
+from statefold.plans.routing import STATES_PER_CHANGE
 
 FULL, WORKLIST, DOUBLING = "full", "worklist", "doubling"
 
@@ -30,8 +31,6 @@ FULL, WORKLIST, DOUBLING = "full", "worklist", "doubling"
 DEFAULT_PATIENCE = 20
 # After doubling has paid off, the next chain tends to be this close.
 _LEAST_PATIENCE = 4
-# A moved state touches several others, whose edges a worklist round then shuffles twice.
-_STATES_PER_MOVE = 16
 
 
 class Refinement:
@@ -109,7 +108,7 @@ class Refinement:
             return
         splits = find_splits(latest.history, self._scope, routes.partitions)
         self._count(FULL, n_rounds, splits.rows == 0)
-        if splits.rows and (self._must_change or splits.metrics["n_moved"] * _STATES_PER_MOVE <= latest.saved.rows):
+        if splits.rows and (self._must_change or splits.metrics["n_moved"] * STATES_PER_CHANGE <= latest.saved.rows):
             self._worklist = Worklist(routes, latest.history, splits)
             self._hold(None)
         splits.discard()

@@ -9,12 +9,14 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from statefold.plans.checkpoints import Snapshot, materialize
-from statefold.plans.placement import Arranged, Placed, hot_keys
-from statefold.plans.sizing import rows_per_task
+from statefold.plans.placement import Arranged, Patched, Placed, hot_keys
+from statefold.plans.sizing import partitions_for, rows_per_task
 
 # Steps per Spark job. A checkpoint and a convergence test cost about as much as one step, so this
 # balances them against the steps that run needlessly after the fixpoint.
 STRIDE = 4
+# Looking only at the surroundings of changed states pays once at most one in so many has changed.
+STATES_PER_CHANGE = 16
 
 
 class Routes:
@@ -80,7 +82,11 @@ class Routes:
     def iterate(
         self, values: DataFrame, combine: Callable[[DataFrame], DataFrame], max_steps: int | None = None
     ) -> DataFrame:
-        """Deliver and ``combine`` until no row is marked ``fresh``, or for ``max_steps`` steps."""
+        """Deliver and ``combine`` until no row is marked ``fresh``, or for ``max_steps`` steps.
+
+        Without ``max_steps``, ``combine`` must heed only a state's own row and those of fresh senders. Once these are
+        few, a large system then keeps the settled values aside.
+        """
         values, done, saved = self.prepare(values), 0, None
         while done != max_steps:
             stride = STRIDE if max_steps is None else min(STRIDE, max_steps - done)
@@ -89,11 +95,30 @@ class Routes:
             superseded, saved = saved, self.save(values, fresh=F.count_if("fresh"))
             if superseded:
                 superseded.discard()
-            values, done = saved.frame, done + stride
-            if not saved.metrics["fresh"]:
+            values, done, n_fresh = saved.frame, done + stride, saved.metrics["fresh"]
+            if not n_fresh:
                 break
+            if max_steps is None and self.takes_several_waves and n_fresh * STATES_PER_CHANGE <= saved.rows:
+                return self._iterate_sparsely(saved, combine)
         return values.drop("fresh")
 
+    def _iterate_sparsely(self, changed: Snapshot, combine: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """Go on with steps that shuffle and write only what the fresh states send, and their receivers' values."""
+        state = [*self.scope, "state"]
+        values = Patched(changed.frame, state)
+        while changed.metrics["fresh"]:
+            sent = self.save(self.deliver(changed.frame.where("fresh")).where("NOT own"))
+            own = values.look_up(sent.frame.select(*state).distinct()).withColumn("own", F.lit(True))
+            combined = combine(sent.frame.unionByName(own, allowMissingColumns=True))
+            changed.discard()
+            changed = materialize(combined, partitions_for(self._spark, sent.rows), fresh=F.count_if("fresh"))
+            sent.discard()
+            values.update(changed)
+        settled = materialize(values.frame.drop("fresh"), bulk=True)
+        values.discard()
+        changed.discard()
+        return settled.frame
+
 
 def _not_own(links: DataFrame) -> DataFrame:
     return links.withColumn("own", F.lit(False))

@@ -7,11 +7,13 @@ from pyspark.sql import functions as F
 
 from statefold import read_aut, weak_bisimulation
 from statefold.operators.composition import compose
+from statefold.operators.reachability import attractor, distances_from, forward_routes
 from statefold.operators.runs import replay
 from statefold.operators.simulation import simulates
 from statefold.operators.subsets import shortest_missing_traces
 from statefold.plans import joins, placement
 from statefold.plans.checkpoints import materialize
+from tests.support import plain
 from tests.support.answers import assert_same_rows, weak_classes
 from tests.support.samples import aut_text, frame, make_lts, numbered_lines
 from tests.support.sessions import inspecting_snapshots, plan_of, task_size
@@ -58,6 +60,19 @@ def test_a_small_frontier_is_sent_to_a_large_table(spark, key, is_unique):
             assert_same_rows(found.collect(), asked.frame.join(table, "key", how).collect())
 
 
+def test_the_long_tail_of_a_search_leaves_the_settled_values_alone(spark):
+    edges = [(0, "a", n) for n in range(100, 1000)] + [(n, "a", n + hop) for n in range(8) for hop in (1, 1, 500)]
+    lts, written = system_of(spark, edges), []
+    needs = lts.states.selectExpr("state", "CASE WHEN state = 0 THEN 0 WHEN state = 506 THEN 3 ELSE 2 END AS need")
+    with task_size(spark, 1800 // (spark.sparkContext.defaultParallelism + 1)):
+        with forward_routes(lts.states, lts.rows) as routes:
+            with inspecting_snapshots(lambda _, made: written.append(made.rows)):
+                distances = distances_from(routes, lts.initial_states)
+            assert dict(distances.collect()) == plain.forward_distances([0], edges)
+            assert_same_rows(attractor(routes, needs).collect(), zip([*range(9), *range(500, 506), 507]))
+    assert sum(rows > 20 for rows in written) == 4 < len(written) / 4
+
+
 def test_composition(spark, monkeypatch):
     star = aut_text(901, [(0, "a", n) for n in range(1, 901)])
     models = read_aut(frame(spark, numbered_lines([star, star]), "aut_lines")).models
