@@ -117,5 +117,5 @@ def _longer(jumps: DataFrame, sources: DataFrame, scope: tuple[str, ...], partit
         if not partitions:
             own = materialize(own).frame
         first = own.where("grows").selectExpr(*scope, "src", "dst AS via")
-        both = join(first, jumps.withColumnRenamed("src", "via"), [*scope, "via"]).drop("via").distinct()
-        return scratch.keep(materialize(both.unionByName(own.where("NOT grows").drop("grows")), partitions))
+        both = join(first, jumps.withColumnRenamed("src", "via"), [*scope, "via"]).drop("via")
+        return scratch.keep(materialize(both.unionByName(own.where("NOT grows").drop("grows")).distinct(), partitions))

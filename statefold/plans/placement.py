@@ -157,7 +157,9 @@ class Patched:
             self.replace(self._overlaid(self.frame, rows.frame))
             return
         patch = self._overlaid(earlier.frame, rows.frame) if earlier else rows.frame
-        self._patch = materialize(patch, partitions_for(patch.sparkSession, size))
+        # A union keeps the partitions of both sides, which would add up from step to step.
+        partitions = partitions_for(patch.sparkSession, size)
+        self._patch = materialize(patch.repartition(partitions, *self._keys), partitions)
         if earlier:
             earlier.discard()
 

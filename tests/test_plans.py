@@ -98,6 +98,7 @@ def test_a_patched_table_is_rewritten_only_once_the_patch_has_grown(spark):
         with inspecting_snapshots(lambda _, snapshot: written.append(snapshot.rows)):
             table.update(rows)
         expected |= dict.fromkeys(ids, value)
+        assert table.frame.rdd.getNumPartitions() <= 2
         assert_same_rows(table.frame.collect(), [(n, expected.get(n, 0)) for n in range(100)])
         assert_same_rows(table.look_up(spark.range(-2, 3)).collect(), [(n, expected.get(n, 0)) for n in range(3)])
     assert written == [2, 3, 100, 100, 1]
