@@ -7,10 +7,13 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statefold.model import TAU, Lts, attach
+from statefold.model import TAU, Lts, attach, ends_of
 from statefold.operators.reachability import backward_routes, distances_from, initial_distances
-from statefold.plans.checkpoints import materialize, temporary_snapshots
+from statefold.plans.checkpoints import Snapshot, materialize, store, temporary_snapshots
 from statefold.plans.joins import skew_join
+from statefold.plans.routing import Routes
+
+_CHOICE = ["src", "label"]
 
 
 @dataclass(frozen=True)
@@ -35,29 +38,101 @@ def most_permissive_controller(lts: Lts, forbidden: Column, goal: Column, uncont
     state uncontrolled, and those that can no longer reach a goal. A null condition counts as false.
     """
     lts.require_single()
-    edges = materialize(lts.edges).frame
-    lost, allowed = materialize(lts.states.where(forbidden).select("state")), None
-    with backward_routes(lts.states, edges.where(F.col("label") == uncontrollable)) as slips:
-        while allowed is None or lost.metrics["n_stranded"]:
-            superseded = [lost] if allowed is None else [lost, allowed]
-            with temporary_snapshots() as scratch:
-                doomed = materialize(distances_from(slips, lost.frame).select("state")).frame
-                hopeful = lts.states.join(doomed, "state", "left_anti")
-                risky = attach(edges, "dst", doomed, how="left_semi").select("src", "label").distinct()
-                leaving = attach(edges, "src", doomed, how="left_anti")
-                allowed = scratch.keep(materialize(skew_join(leaving, risky, ["src", "label"], "left_anti")))
-                with backward_routes(hopeful, allowed.frame) as routes:
-                    stranded = hopeful.join(distances_from(routes, hopeful.where(goal)), "state", "left_anti")
-                both = doomed.selectExpr("state", "false AS stranded").union(stranded.selectExpr("state", "true"))
-                lost = scratch.keep(materialize(both, n_stranded=F.count_if("stranded")))
-            for snapshot in superseded:
-                snapshot.discard()
-
-    controlled = Lts(lts.states.join(lost.frame, "state", "left_anti"), allowed.frame)
-    offers = (
-        attach(attach(edges, "src", lost.frame, how="left_anti"), "dst", lost.frame, how="left", loses="true")
-        .groupBy(F.col("src").alias("state"), "label")
-        .agg(F.expr("count(loses) = 0 AS allowed"))
-    )
+    edges = store(lts.edges)
+    with temporary_snapshots() as scratch:
+        slipping = materialize(edges.frame.where(F.col("label") == uncontrollable).drop("label")).frame
+        with backward_routes(ends_of(slipping), slipping) as slips:
+            losses = _Losses(edges.frame, slips, lts.states.where(forbidden).select("state"))
+            losses.give_up_stranded(lts.states, goal)
+        lost = scratch.keep(losses.states).frame
+        leaving = attach(edges.frame, "src", lost, how="left_anti")
+        judged = skew_join(leaving, losses.refused.frame.withColumn("allowed", F.lit(False)), _CHOICE, "left")
+        judged = scratch.keep(store(judged.fillna({"allowed": True}))).frame
+    edges.discard()
+
+    controlled = Lts(lts.states.join(lost, "state", "left_anti"), judged.where("allowed"))
+    offers = judged.selectExpr("src AS state", "label", "allowed").distinct()
     decisions = attach(offers, "state", initial_distances(controlled), how="left", in_use="true")
     return Controller(controlled, decisions.fillna({"in_use": False}))
+
+
+class _Losses:
+    """The ``states`` given up so far, and the choices ``src, label`` that must be ``refused`` in the others."""
+
+    def __init__(self, edges: DataFrame, slips: Routes, forbidden: DataFrame):
+        self._edges, self._slips = edges, slips
+        self.states: Snapshot | None = None
+        self.refused: Snapshot | None = None
+        self._give_up(forbidden)
+
+    def give_up_stranded(self, states: DataFrame, goal: Column) -> None:
+        """Give up ``states`` until all that are left can reach a ``goal``.
+
+        The whole system is searched once, and each state remembers its way to a goal. After that, only the states
+        whose way has been cut are *unsure*, and look for another that leads back to the rest.
+        """
+        hopeful = states.join(self.states.frame, "state", "left_anti")
+        allowed = self._allowed(attach(self._edges, "src", self.states.frame, how="left_anti"))
+        ways = _ways_to(hopeful.where(goal), hopeful, allowed)
+        stranded, unsure = materialize(hopeful.select("state").join(ways, "state", "left_anti")), None
+        if not stranded.rows:
+            return
+        with backward_routes(ways, ways.selectExpr("state AS src", "next AS dst").dropna()) as followers:
+            while stranded.rows:
+                self._give_up(stranded.frame)
+                stranded.discard()
+                refused = self.refused.frame.selectExpr("src AS state", "xxhash64(label) AS choice")
+                cut = ways.join(refused, ["state", "choice"], "left_semi").select("state")
+                with temporary_snapshots() as scratch:
+                    cut = materialize(cut.join(unsure.frame, "state", "left_anti") if unsure else cut)
+                    behind = distances_from(followers, cut.frame).select("state") if cut.rows else cut.frame
+                    still = _united(unsure, behind).join(self.states.frame, "state", "left_anti")
+                    unsure = scratch.keep(_replacing(unsure, still))
+                    stranded = scratch.keep(self._stranded_among(unsure.frame))
+
+    def _stranded_among(self, unsure: DataFrame) -> Snapshot:
+        options = self._allowed(attach(self._edges, "src", unsure, how="left_semi")).drop("label")
+        options = materialize(attach(options, "dst", unsure, how="left", stays="true")).frame
+        exits = options.where("stays IS NULL").selectExpr("src AS state").distinct()
+        with backward_routes(unsure, options.where("stays")) as routes:
+            return materialize(unsure.join(distances_from(routes, exits), "state", "left_anti"))
+
+    def _give_up(self, states: DataFrame) -> None:
+        with temporary_snapshots() as scratch:
+            doomed = materialize(states.union(distances_from(self._slips, states).select("state")).distinct()).frame
+            self.states = scratch.keep(_replacing(self.states, _united(self.states, doomed)))
+            risky = _united(self.refused, attach(self._edges, "dst", doomed, how="left_semi").select(*_CHOICE))
+            risky = attach(risky, "src", self.states.frame, how="left_anti")
+            self.refused = scratch.keep(_replacing(self.refused, risky))
+
+    def _allowed(self, edges: DataFrame) -> DataFrame:
+        return skew_join(edges, self.refused.frame, _CHOICE, "left_anti")
+
+
+def _ways_to(goals: DataFrame, states: DataFrame, edges: DataFrame) -> DataFrame:
+    """``state, next, choice``: the target and label hash of a first edge towards ``goals``, null in a goal itself.
+
+    If two labels share a hash, that only makes a state look for a new way needlessly.
+    """
+    links = edges.selectExpr("dst AS sender", "src AS receiver", "xxhash64(label) AS label_hash")
+    merged = [
+        F.expr(f"if(max(own), max(if(own, {kept}, NULL)), min_by({offered}, xxhash64(sender, label_hash))) AS {kept}")
+        for kept, offered in (("next", "sender"), ("choice", "label_hash"))
+    ]
+    fresh = F.expr("NOT max(own) AS fresh")
+    with Routes(states, links) as routes:
+        return routes.iterate(
+            goals.selectExpr("state", "if(false, state, NULL) AS next", "bigint(NULL) AS choice", "true AS fresh"),
+            lambda delivered: delivered.where("own OR fresh").groupBy("state").agg(*merged, fresh),
+        )
+
+
+def _united(earlier: Snapshot | None, rows: DataFrame) -> DataFrame:
+    return (earlier.frame.unionByName(rows) if earlier else rows).distinct()
+
+
+def _replacing(earlier: Snapshot | None, rows: DataFrame) -> Snapshot:
+    saved = materialize(rows)
+    if earlier:
+        earlier.discard()
+    return saved
