@@ -172,3 +172,8 @@ def _business_tables(rng):
         "lineitem": [(rng.randrange(22), maybe(rng.randrange(5)), maybe(rng.choice("NNR"))) for _ in range(30)],
         "part": [(key,) for key in range(4)],
     }
+
+
+def settled_bulk(n_states=400, n_labels=10):
+    """The edges of many states from 1000 on, which the first round leaves in one block for good."""
+    return [(1000 + n, f"x{k}", 1000 + (7 * n + k) % n_states) for n in range(n_states) for k in range(n_labels)]

@@ -34,6 +34,11 @@ def task_size(spark, rows):
     return settings(spark, {ROWS_PER_TASK_SETTING: str(rows)})
 
 
+def several_waves(spark, n_rows):
+    """Pretend that ``n_rows`` rows take more tasks than there are cores."""
+    return task_size(spark, n_rows // (spark.sparkContext.defaultParallelism + 1))
+
+
 def plan_of(frame):
     with redirect_stdout(StringIO()) as printed:
         frame.explain()
