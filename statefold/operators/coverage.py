@@ -47,15 +47,19 @@ def covering_suite(lts: Lts) -> Suite:
     passed_through = tree.withColumnRenamed("state", "dst").join(sources, "dst")
     last_steps = number_rows(reachable.join(passed_through, _EDGE, "left_anti"), ["step_no", *_EDGE], "test_id")
 
-    approaches = shortest_paths(last_steps.selectExpr("src AS goal", "src AS state"), tree)
+    # The tests that end with an edge of one state share the way there, so it is spelt out and ranked once for all.
+    goals = materialize(last_steps.groupBy(F.col("src").alias("goal")).agg(F.min("test_id").alias("test_id"))).frame
+    approaches = materialize(shortest_paths(goals.selectExpr("goal", "goal AS state"), tree)).frame
     earlier = skew_join(last_steps.selectExpr("src AS goal", "test_id"), approaches, ["goal"]).drop("goal")
-    steps = materialize(last_steps.unionByName(earlier).select("test_id", "step_no", *_EDGE)).frame
-
-    coded = encode_labels(steps, label_dictionary(lts.transitions))
-    item = F.expr("concat_ws(',', if(step_no = 1, src, NULL), label_id, dst)")
-    texts = ordered_list(coded, ["test_id"], ["step_no"], item, ",")
-    chosen = steps.groupBy(*_EDGE, "step_no").agg(F.min("test_id").alias("test_id"))
-    return Suite(steps, chosen.join(texts, "test_id").selectExpr(*_EDGE, "step_no", "items AS test"))
+    steps = last_steps.unionByName(earlier).select("test_id", "step_no", *_EDGE)
+
+    dictionary = label_dictionary(lts.transitions)
+    item = F.expr("concat_ws(',', src, label_id)")
+    ways = ordered_list(encode_labels(approaches, dictionary), ["goal"], ["step_no"], item, ",")
+    spelt = skew_join(encode_labels(last_steps, dictionary), ways.selectExpr("goal AS src", "items"), ["src"], "left")
+    texts = spelt.selectExpr("test_id", "concat_ws(',', items, src, label_id, dst) AS test")
+    passed = approaches.join(goals, "goal").groupBy(*_EDGE, "step_no").agg(F.min("test_id").alias("test_id"))
+    return Suite(steps, last_steps.unionByName(passed).join(texts, "test_id").select(*_EDGE, "step_no", "test"))
 
 
 def run_coverage(traces: Traces, lts: Lts) -> DataFrame:
