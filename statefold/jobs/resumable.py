@@ -10,7 +10,8 @@ from pyspark.sql import functions as F
 from statefold.functions.digests import digest, set_digest
 from statefold.model import Lts
 from statefold.operators.blocks import blocks_by
-from statefold.operators.refinement import initial_signatures, refine
+from statefold.operators.fixpoint import Refinement
+from statefold.operators.refinement import initial_signatures
 from statefold.sources.sinks import REPLACE, OutputFolder
 from statefold.sources.versioned import AppendTable
 
@@ -37,6 +38,8 @@ def classify_resumably(lts: Lts, output: str, *, stop_after: int | None = None,
         stop_after: Return once this round is saved, even if the blocks have not settled.
         save_every: Save only every so many rounds, which is faster and risks that many.
     """
+    if save_every < 1:
+        raise ValueError(f"save_every must be at least 1, got {save_every}")
     _claim(lts, output)
     rounds = AppendTable(lts.spark, f"{output}/rounds", f"state bigint, signature {_DIGEST}")
 
@@ -44,12 +47,15 @@ def classify_resumably(lts: Lts, output: str, *, stop_after: int | None = None,
         return rounds.read([number]).drop("version") if number else initial_signatures(lts)
 
     resumed_from = last = max(rounds.versions(), default=0)
-    remaining = None if stop_after is None else max(0, stop_after - resumed_from)
     finished = False
-    for latest in refine(lts, saved(resumed_from), stride=save_every, max_rounds=remaining):
-        last = resumed_from + latest.number
-        rounds.append(last, latest.signatures)
-        finished = latest.stable
+    if stop_after is None or stop_after > resumed_from:
+        with Refinement(lts, saved(resumed_from)) as refinement:
+            for last, _ in enumerate(refinement.single_rounds(), start=resumed_from + 1):
+                finished = refinement.stable
+                if finished or last == stop_after or (last - resumed_from) % save_every == 0:
+                    rounds.append(last, refinement.signatures)
+                if last == stop_after:
+                    break
     partition = blocks_by(saved(last), "signature").drop("signature")
     if finished:
         partition = OutputFolder(output, REPLACE).write_table("blocks", partition)

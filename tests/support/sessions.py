@@ -64,6 +64,14 @@ def inspecting_snapshots(inspect):
         yield
 
 
+@contextmanager
+def counting_full_rounds():
+    """Yields a list of the saved refinement rounds that have read every edge inside the block."""
+    rounds = []
+    with inspecting_snapshots(lambda _, made: "old_hi" in made.frame.columns and rounds.append(made)):
+        yield rounds
+
+
 def assert_scalable(plan, _=None):
     assert not re.search("CartesianProduct|NestedLoopJoin|BatchEvalPython", plan), plan
 
