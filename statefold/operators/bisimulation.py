@@ -61,7 +61,8 @@ def two_way_bisimulation(lts: Lts) -> DataFrame:
 
 def markov_lumping(lts: Lts) -> DataFrame:
     """Group the states that send exactly equal shares of their edges, label by label, into each block."""
-    return final_partition(refine(lts, by_share=True))
+    with Refinement(lts, by_share=True) as refinement:
+        return refinement.finish()
 
 
 def final_partition(rounds: Iterable[Round]) -> DataFrame:

@@ -42,6 +42,7 @@ class Refinement:
     Args:
         worklist: Whether to change to worklist rounds: at once, never, or by default when they pay.
         patience: The rounds before doubling is first tried; None never tries it.
+        by_share: Make the share of a state's edges that give a move part of the move.
 
     Attributes:
         stable: Whether the blocks are final.
@@ -56,8 +57,9 @@ class Refinement:
         *,
         worklist: bool | None = None,
         patience: int | None = DEFAULT_PATIENCE,
+        by_share: bool = False,
     ):
-        self._scope, self._routes = lts.scope, move_routes(lts)
+        self._scope, self._routes, self._by_share = lts.scope, move_routes(lts, by_share), by_share
         self._signatures = self._routes.prepare(initial_signatures(lts) if start is None else start)
         self._saved: Snapshot | None = None
         self._worklist: Worklist | None = None
@@ -110,7 +112,7 @@ class Refinement:
 
     def _run_full_rounds(self, n_rounds: int) -> None:
         routes = self._routes
-        latest = full_rounds(routes, self._signatures, n_rounds)
+        latest = full_rounds(routes, self._signatures, n_rounds, by_share=self._by_share)
         self._signatures = latest.signatures
         self._hold(latest.saved)
         if not self._may_change:
@@ -119,7 +121,7 @@ class Refinement:
         splits = find_splits(latest.history, self._scope, routes.partitions)
         self._count(FULL, n_rounds, splits.rows == 0)
         if splits.rows and (self._must_change or splits.metrics["n_moved"] * STATES_PER_CHANGE <= latest.saved.rows):
-            self._worklist = Worklist(routes, latest.history, splits)
+            self._worklist = Worklist(routes, latest.history, splits, self._by_share)
             self._hold(None)
         splits.discard()
 

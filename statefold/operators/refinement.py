@@ -71,7 +71,6 @@ def refine(
     stride: int | None = None,
     max_rounds: int | None = None,
     stop_when_stable: bool = True,
-    by_share: bool = False,
     keep: bool = False,
 ) -> Iterator[Round]:
     """Yield every ``stride``-th round, until one is stable or is round ``max_rounds``.
@@ -79,17 +78,16 @@ def refine(
     Args:
         start: The signatures to refine, by default one block.
         stride: By default as ``Routes`` advises for a system of this size.
-        by_share: Make the share of a state's edges that give a move part of the move.
         keep: Keep every yielded round readable. Otherwise each is deleted when the next is ready.
     """
     if stride is not None and stride < 1:
         raise ValueError(f"stride must be at least 1, got {stride}")
-    with move_routes(lts, by_share) as routes:
+    with move_routes(lts) as routes:
         signatures = routes.prepare(initial_signatures(lts) if start is None else start)
         number, latest, stride = 0, None, stride or routes.stride
         while number != max_rounds and not (latest and stop_when_stable and latest.stable):
             rounds = stride if max_rounds is None else min(stride, max_rounds - number)
-            superseded, latest = latest, full_rounds(routes, signatures, rounds, number, by_share)
+            superseded, latest = latest, full_rounds(routes, signatures, rounds, number)
             if superseded and not keep:
                 superseded.saved.discard()
             number, signatures = latest.number, latest.signatures

@@ -17,7 +17,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from statefold.functions.digests import digest
+from statefold.functions.digests import digest, fraction_digits
 from statefold.model import attach
 from statefold.operators.blocks import with_move_digest
 from statefold.plans.checkpoints import Snapshot, materialize, temporary_snapshots
@@ -38,7 +38,8 @@ class Effort(NamedTuple):
 class Worklist:
     """Goes on from a round with this ``history`` and these ``splits``, over its ``routes``. ``close`` it at the end."""
 
-    def __init__(self, routes: Routes, history: DataFrame, splits: Snapshot):
+    def __init__(self, routes: Routes, history: DataFrame, splits: Snapshot, by_share: bool = False):
+        self._by_share = by_share
         self._routes, self._scope, self._spark = routes, routes.scope, history.sparkSession
         self._state, self._block = [*self._scope, "state"], [*self._scope, "previous"]
         self._outgoing = routes.by_receiver()
@@ -111,13 +112,17 @@ class Worklist:
 
     def _edges_of(self, states: DataFrame, bound: int) -> Snapshot:
         links = self._outgoing.join(states.selectExpr(*self._scope, "state AS receiver")).where("NOT own")
-        edges = links.selectExpr(*self._scope, "receiver AS src", "label_hi", "label_lo", "sender AS dst")
+        payload = ["label_hi", "label_lo", *(["degree"] if self._by_share else [])]
+        edges = links.selectExpr(*self._scope, "receiver AS src", *payload, "sender AS dst")
         return materialize(edges, partitions_if_small(self._spark, bound))
 
     def _regrouped(self, states: DataFrame, edges: Snapshot, bound: int) -> Snapshot:
         """``scope..., state, previous, signature``: the id that each of ``states`` gets if it has to move."""
         targets = self._members.look_up(edges.frame.selectExpr(*self._scope, "dst AS state").distinct())
         moves = attach(edges.frame, "dst", targets, self._scope, target="signature").drop("dst")
+        if self._by_share:
+            share = F.struct(*fraction_digits("count", "degree"))
+            moves = moves.groupBy(*moves.columns).count().withColumn("share", share).drop("count", "degree")
         history = with_move_digest(states, moves, self._scope).select(*self._state, "previous", self._new_id("moves"))
         return materialize(history, partitions_if_small(self._spark, bound + edges.rows))
 
