@@ -3,11 +3,11 @@
 import time
 from pathlib import Path
 
-from statefold.operators.distinction import distinguishing_formulas
+from statefold.operators.distinction import distinguishing_depth, distinguishing_formulas
 from statefold.operators.labels import label_dictionary
 from statefold.plans.checkpoints import materialize
 from tests.support.samples import frame, make_lts, settled_bulk
-from tests.support.sessions import inspecting_snapshots, several_waves
+from tests.support.sessions import counting_full_rounds, inspecting_snapshots, several_waves
 from tests.test_fixpoint import chain, states_of
 
 EDGES = settled_bulk() + chain(0, "aaab") + chain(10, "aaac")
@@ -37,3 +37,11 @@ def test_a_snapshot_frees_its_shuffle_files(spark):
     while shuffle_files() - before:
         assert time.monotonic() < deadline
         time.sleep(0.1)
+
+
+def test_depths_do_not_shuffle_the_settled_edges_in_every_round(spark):
+    lts, pairs = make_lts(spark, states_of(EDGES), EDGES), frame(spark, PAIRS, "a bigint, b bigint")
+    with several_waves(spark, len(EDGES)), counting_full_rounds() as rounds:
+        found = {row[:2]: row[2:] for row in distinguishing_depth(lts, pairs).collect()}
+    verdicts = [("different", 4), ("different", 2), *[("bisimilar", None)] * 2, *[("unknown", None)] * 2]
+    assert found == dict(zip(PAIRS, verdicts)) and len(rounds) == 1
