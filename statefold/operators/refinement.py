@@ -7,7 +7,7 @@ the coarsest bisimulation inside the starting partition.
 
 The edges are placed by target once. A round then costs one shuffle of fixed-width moves. A state with
 too many incoming edges for one task adds a shuffle of the signatures, and one with too many outgoing
-edges adds a second, pre-aggregated shuffle of the moves.
+edges adds another.
 """
 
 from __future__ import annotations
@@ -167,17 +167,26 @@ def regrouping(routes: Routes, by_share: bool = False) -> Callable[[DataFrame],
     state = [F.col(name) for name in (*routes.scope, "state")]
     own = F.col("own")
     as_moves = [*move_columns(), *([F.col("degree")] if by_share else [])]
-    totals = []
+    totals, across_lanes = [], []
     for half in ("hi", "lo"):
         move = F.xxhash64(half, *fraction_digits("count", "degree")) if by_share else F.col(half)
         totals.append(F.max(F.when(own, F.col(half))).alias(f"old_{half}"))
         totals.append(F.bit_xor(signature_part(half, move)).alias(half))
+        across_lanes += [F.max(f"old_{half}").alias(f"old_{half}"), F.bit_xor(half).alias(half)]
 
     def regroup(delivered: DataFrame) -> DataFrame:
         moves = delivered.select(*state, own, *as_moves)
-        if not routes.has_hot_receiver:
-            moves = moves.repartition(routes.partitions, *state)
+        hot, share = routes.hot_receivers, state
+        if hot is not None:
+            # Equal moves take the same lane, so the lanes of a state hold disjoint sets.
+            moves = moves.join(F.broadcast(hot), [*routes.scope, "state"], "left")
+            moves = moves.withColumn("lane", F.expr("pmod(hi, coalesce(lanes, 1))")).drop("lanes")
+            share = [*state, F.col("lane")]
+        moves = moves.repartition(routes.partitions, *share)
         distinct = moves.groupBy(*moves.columns).count() if by_share else moves.distinct()
-        return distinct.groupBy(*state).agg(*totals).where("old_hi IS NOT NULL")
+        signatures = distinct.groupBy(*share).agg(*totals)
+        if hot is not None:
+            signatures = signatures.groupBy(*state).agg(*across_lanes)
+        return signatures.where("old_hi IS NOT NULL")
 
     return regroup

@@ -63,9 +63,10 @@ class Routes:
         return Placed(self.links, [*self.scope, "receiver"]).cached()
 
     @cached_property
-    def has_hot_receiver(self) -> bool:
-        """Whether some state receives more than one task should combine."""
-        return hot_keys(self.links, [*self.scope, "receiver"]) is not None
+    def hot_receivers(self) -> DataFrame | None:
+        """``scope..., state, lanes`` for the states that receive more than one task should combine, if any do."""
+        hot = hot_keys(self.links, [*self.scope, "receiver"])
+        return None if hot is None else hot.withColumnRenamed("receiver", "state")
 
     def prepare(self, values: DataFrame) -> DataFrame:
         """Compute a large system's starting values apart, since steps are planned without adaptive execution."""
