@@ -6,12 +6,14 @@ can have new moves. A round therefore sends the moved states along their incomin
 the states that this *touches*, and splits their blocks. It gives the same partition as a round over all edges.
 
 The edges are placed once by target and once by source, and the states once by id. A round scans these tables where
-they lie, and shuffles and writes only the rows that it asks for.
+they lie, and shuffles and writes only the rows that it asks for. Of those, the driver sees just one number per touched
+block, and only while these fit a task.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import replace
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
@@ -20,11 +22,11 @@ from pyspark.sql import functions as F
 from statefold.functions.digests import digest, fraction_digits
 from statefold.model import attach
 from statefold.operators.blocks import with_move_digest
-from statefold.plans.checkpoints import Snapshot, materialize, temporary_snapshots
+from statefold.plans.checkpoints import Snapshot, materialize, temporary_snapshots, without_broadcasts
 from statefold.plans.joins import skew_join
 from statefold.plans.placement import Patched
 from statefold.plans.routing import Routes
-from statefold.plans.sizing import partitions_if_small
+from statefold.plans.sizing import partitions_if_small, rows_per_task
 
 
 class Effort(NamedTuple):
@@ -43,14 +45,14 @@ class Worklist:
         self._routes, self._scope, self._spark = routes, routes.scope, history.sparkSession
         self._state, self._block = [*self._scope, "state"], [*self._scope, "previous"]
         self._outgoing = routes.by_receiver()
-        self._members = Patched(history.drop("previous"), self._state)
+        self._members = Patched(self._flat(history), self._state, complete=True)
         self._moved = materialize(_leavers(history, splits, self._scope).select(*self._state))
         self._n_rounds = 0
 
     @property
     def signatures(self) -> DataFrame:
         """``scope..., state, signature``, with the block's id for a signature. Valid until the next change."""
-        return self._members.frame
+        return self._nested(self._members.frame)
 
     @property
     def moved(self) -> DataFrame:
@@ -61,22 +63,23 @@ class Worklist:
     def stable(self) -> bool:
         return self._moved.rows == 0
 
+    @without_broadcasts()
     def advance(self) -> Effort:
         """Run one round."""
         self._n_rounds += 1
         with temporary_snapshots() as scratch:
             touched = self._touched()
             blocks = self._shared_blocks(touched)
-            sharing = skew_join(touched.frame, blocks.frame, self._block, "left_semi").select(*touched.frame.columns)
-            edges = self._edges_of(sharing, touched.rows)
-            history = self._regrouped(sharing, edges, touched.rows)
+            sharing = self._save(skew_join(touched.frame, blocks.frame, self._block, "left_semi"), touched.rows)
+            edges = self._edges_of(sharing.frame)
+            history = self._regrouped(sharing.frame, edges, sharing.rows)
 
             # The untouched states of a block stay together, and differ from all the touched ones.
             rests = blocks.frame.where("size > 0").select(*self._block, self._new_id(), "size", "smallest", "is_rest")
             parts = _parts(history.frame, self._scope).unionByName(rests)
             splits = _largest(parts, self._scope, partitions_if_small(self._spark, touched.rows))
             moved = scratch.keep(self._movers(history, splits))
-        self._members.update(moved)
+        self._members.update(replace(moved, frame=self._flat(moved.frame)))
         self._replace_moved(moved)
         return Effort(history.rows, edges.rows, moved.rows)
 
@@ -87,7 +90,7 @@ class Worklist:
             history = materialize(history, bulk=True).frame
             leavers = _leavers(history, find_splits(history, self._scope), self._scope).select(*self._state)
             moved = scratch.keep(materialize(leavers.union(self._moved.frame.select(*self._state)).distinct()))
-        self._members.replace(finer)
+        self._members.replace(self._flat(finer))
         self._replace_moved(moved)
 
     def close(self) -> None:
@@ -98,43 +101,60 @@ class Worklist:
         """``scope..., state, previous`` of the predecessors of the moved states."""
         predecessors = self._routes.deliver(self._moved.frame.select(*self._state)).where("NOT own")
         touched = self._members.look_up(predecessors.select(*self._state).distinct())
-        return materialize(touched.withColumnRenamed("signature", "previous"), self._members.partitions)
+        return materialize(self._nested(touched, "previous"), self._members.partitions, bulk=True)
 
     def _shared_blocks(self, touched: Snapshot) -> Snapshot:
         """The touched blocks that can still split, with the ``size`` and ``smallest`` state of their untouched rest."""
-        members = self.signatures.withColumnRenamed("signature", "previous")
-        members = skew_join(members, touched.frame.select(*self._block).distinct(), self._block, "left_semi")
-        marked = attach(members, "state", touched.frame, self._scope, "left", is_touched="true")
+        marks = touched.frame.select(*self._state, F.lit(True).alias("is_touched"))
+        marked = self._members_of(touched.frame, touched.rows).join(marks, self._state, "left")
         untouched = F.when(F.isnull("is_touched"), F.col("state"))
         sizes = F.count("*").alias("n_members"), F.count(untouched).alias("size"), F.min(untouched).alias("smallest")
-        blocks = marked.groupBy(*self._block).agg(*sizes)
-        return materialize(blocks.where("n_members > 1").withColumn("is_rest", F.lit(True)))
-
-    def _edges_of(self, states: DataFrame, bound: int) -> Snapshot:
+        blocks = marked.groupBy(*self._block).agg(*sizes).where("n_members > greatest(size, 1)")
+        return materialize(blocks.withColumn("is_rest", F.lit(True)), self._members.partitions, bulk=True)
+
+    def _members_of(self, blocks: DataFrame, bound: int) -> DataFrame:
+        """``scope..., state, previous`` of at least the members of ``blocks``, of which there are up to ``bound``."""
+        members = self._members.frame
+        if bound <= rows_per_task(self._spark):
+            wanted = blocks.select(F.xxhash64(*self._scope, "previous.hi").alias("wanted")).distinct()
+            members = members.join(F.broadcast(wanted), F.xxhash64(*self._scope, "hi") == F.col("wanted"), "left_semi")
+        return self._nested(members, "previous")
+
+    def _edges_of(self, states: DataFrame) -> Snapshot:
         links = self._outgoing.join(states.selectExpr(*self._scope, "state AS receiver")).where("NOT own")
         payload = ["label_hi", "label_lo", *(["degree"] if self._by_share else [])]
         edges = links.selectExpr(*self._scope, "receiver AS src", *payload, "sender AS dst")
-        return materialize(edges, partitions_if_small(self._spark, bound))
+        return self._routes.save_few(edges, self._members.partitions)
 
     def _regrouped(self, states: DataFrame, edges: Snapshot, bound: int) -> Snapshot:
         """``scope..., state, previous, signature``: the id that each of ``states`` gets if it has to move."""
         targets = self._members.look_up(edges.frame.selectExpr(*self._scope, "dst AS state").distinct())
-        moves = attach(edges.frame, "dst", targets, self._scope, target="signature").drop("dst")
+        moves = attach(edges.frame, "dst", targets, self._scope, target="struct(hi, lo)").drop("dst")
         if self._by_share:
             share = F.struct(*fraction_digits("count", "degree"))
             moves = moves.groupBy(*moves.columns).count().withColumn("share", share).drop("count", "degree")
         history = with_move_digest(states, moves, self._scope).select(*self._state, "previous", self._new_id("moves"))
-        return materialize(history, partitions_if_small(self._spark, bound + edges.rows))
+        return self._save(history, bound + edges.rows)
 
     def _movers(self, history: Snapshot, splits: Snapshot) -> Snapshot:
         """``scope..., state, signature`` of the touched states that move, and of the rests that are outnumbered."""
         movers = _leavers(history.frame, splits, self._scope)
-        if not splits.metrics["n_outnumbered"]:
-            return materialize(movers, partitions_if_small(self._spark, history.rows))
-        members = self.signatures.withColumnRenamed("signature", "previous")
-        members = skew_join(members, splits.frame.where("rest_moves"), self._block, "left_semi")
-        rests = members.join(history.frame, self._state, "left_anti").select(*self._state, self._new_id())
-        return materialize(movers.unionByName(rests))
+        if n_outnumbered := splits.metrics["n_outnumbered"]:
+            outnumbered = splits.frame.where("rest_moves")
+            members = skew_join(self._members_of(outnumbered, n_outnumbered), outnumbered, self._block, "left_semi")
+            rests = members.join(history.frame, self._state, "left_anti").select(*self._state, self._new_id())
+            movers = movers.unionByName(rests)
+        return materialize(movers, partitions_if_small(self._spark, history.rows))
+
+    def _save(self, rows: DataFrame, bound: int) -> Snapshot:
+        return materialize(rows, partitions_if_small(self._spark, bound), bulk=True)
+
+    def _flat(self, signatures: DataFrame) -> DataFrame:
+        """The cache scans plain columns much faster than a struct."""
+        return signatures.select(*self._state, "signature.*")
+
+    def _nested(self, members: DataFrame, name: str = "signature") -> DataFrame:
+        return members.select(*self._state, F.struct("hi", "lo").alias(name))
 
     def _new_id(self, *traits: str) -> Column:
         return digest(F.lit(self._n_rounds), "previous", *traits).alias("signature")

@@ -30,8 +30,10 @@ _FIXED_PLAN_SETTINGS = _FINAL_WRITE_SETTINGS | {
     # A snapshot of a bucketed table keeps the buckets, although nothing in its own plan needs them.
     "spark.sql.sources.bucketing.autoBucketedScan.enabled": "false",
 }
+_NO_BROADCASTS = {"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.autoBroadcastJoinThreshold": "-1"}
 
 _temporary: ContextVar[list[Snapshot]] = ContextVar("temporary_snapshots")
+_may_broadcast: ContextVar[bool] = ContextVar("may_broadcast", default=True)
 
 
 @dataclass(frozen=True, eq=False)
@@ -130,6 +132,16 @@ def temporary_snapshots() -> Iterator[Scratch]:
             snapshot.discard()
 
 
+@contextmanager
+def without_broadcasts() -> Iterator[None]:
+    """Let ``materialize`` broadcast only what is marked for it: a loop's many small tables add up on the driver."""
+    token = _may_broadcast.set(False)
+    try:
+        yield
+    finally:
+        _may_broadcast.reset(token)
+
+
 def union_all(frames: Sequence[DataFrame]) -> DataFrame:
     """The rows of the snapshots that a loop left. A balanced tree keeps a long union cheap to analyse."""
     middle = len(frames) // 2
@@ -144,7 +156,8 @@ def planned_by(session: SparkSession, frame: DataFrame) -> DataFrame:
 
 def _session_for(spark: SparkSession, partitions: int | None) -> SparkSession:
     fixed = _FIXED_PLAN_SETTINGS | {"spark.sql.shuffle.partitions": str(partitions)}
-    return _sibling(spark, _ADAPTIVE_PLAN_SETTINGS if partitions is None else fixed)
+    settings = _ADAPTIVE_PLAN_SETTINGS if partitions is None else fixed
+    return _sibling(spark, settings if _may_broadcast.get() else settings | _NO_BROADCASTS)
 
 
 def _sibling(spark: SparkSession, ours: dict[str, str]) -> SparkSession:

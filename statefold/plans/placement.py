@@ -128,10 +128,14 @@ class Patched:
     """A table with one row per key, of which each step of a loop replaces a few.
 
     The table is placed once, and only a patch with the replaced rows is rewritten. It is folded in when it has grown.
+    The patch is partitioned and sorted like the table, so reading the two together shuffles neither.
+
+    Args:
+        complete: No update brings a new key. ``frame`` then stays partitioned by the keys.
     """
 
-    def __init__(self, frame: DataFrame, keys: Sequence[str]):
-        self._keys, self._columns = list(keys), frame.columns
+    def __init__(self, frame: DataFrame, keys: Sequence[str], complete: bool = False):
+        self._keys, self._columns, self._complete = list(keys), frame.columns, complete
         self._base, self._patch = self._placed(frame), None
 
     @property
@@ -141,14 +145,18 @@ class Patched:
     @property
     def frame(self) -> DataFrame:
         """The current rows, valid until the next change."""
-        return self._overlaid(self._base.stored.frame, self._patch and self._patch.frame)
+        return self._patched(self._base.stored.frame, "left" if self._complete else "full").select(*self._columns)
 
     def look_up(self, keys: DataFrame) -> DataFrame:
         """The current rows for the distinct ``keys``."""
-        return self._overlaid(self._base.join(keys), self._patch and self._patch.frame.join(keys, self._keys))
+        # If the keys came in more partitions than the table has, Spark would move the table to them.
+        asked = keys.repartition(self.partitions, *self._keys)
+        stored = asked.join(self._base.stored.frame.withColumn("_found", F.lit(True)).hint("merge"), self._keys, "left")
+        is_known = "_found OR _new IS NOT NULL" if self._patch else "_found"
+        return self._patched(stored, "left").where(is_known).select(*self._columns)
 
     def update(self, rows: Snapshot) -> None:
-        """Replace the rows that have the keys of ``rows``."""
+        """Replace or add the rows that have the keys of ``rows``."""
         if not rows.rows:
             return
         earlier = self._patch
@@ -157,9 +165,8 @@ class Patched:
             self.replace(self._overlaid(self.frame, rows.frame))
             return
         patch = self._overlaid(earlier.frame, rows.frame) if earlier else rows.frame
-        # A union keeps the partitions of both sides, which would add up from step to step.
-        partitions = partitions_for(patch.sparkSession, size)
-        self._patch = materialize(patch.repartition(partitions, *self._keys), partitions)
+        patch = patch.repartition(self.partitions, *self._keys).sortWithinPartitions(*self._keys)
+        self._patch = materialize(patch, self.partitions, bulk=True)
         if earlier:
             earlier.discard()
 
@@ -180,8 +187,16 @@ class Patched:
         loose.discard()
         return placed
 
-    def _overlaid(self, old: DataFrame, new: DataFrame | None) -> DataFrame:
-        return (old if new is None else old.join(new, self._keys, "left_anti").unionByName(new)).select(*self._columns)
+    def _patched(self, rows: DataFrame, how: str) -> DataFrame:
+        if not self._patch:
+            return rows
+        values = [name for name in self._columns if name not in self._keys]
+        patch = self._patch.frame.select(*self._keys, F.struct(*values).alias("_new"))
+        current = {name: F.expr(f"if(_new IS NULL, `{name}`, _new.`{name}`)") for name in values}
+        return rows.join(patch.hint("merge"), self._keys, how).withColumns(current)
+
+    def _overlaid(self, old: DataFrame, new: DataFrame) -> DataFrame:
+        return old.join(new, self._keys, "left_anti").unionByName(new).select(*self._columns)
 
 
 class Lookup:

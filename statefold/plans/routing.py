@@ -80,6 +80,11 @@ class Routes:
         """Checkpoint the result of some steps, partitioned like the links."""
         return materialize(values, self.partitions, bulk=True, **metrics)
 
+    def save_few(self, links: DataFrame, least_partitions: int) -> Snapshot:
+        """Checkpoint a small share of the links. Left where they are found, they would take as many tasks as all."""
+        partitions = max(least_partitions, min(self.partitions, self._spark.sparkContext.defaultParallelism))
+        return materialize(links.repartition(partitions, *links.columns), partitions, bulk=True)
+
     def iterate(
         self, values: DataFrame, combine: Callable[[DataFrame], DataFrame], max_steps: int | None = None
     ) -> DataFrame:
