@@ -58,8 +58,12 @@ def grown_positions(traces: Traces, worth_extending: Callable[[DataFrame], DataF
         finished.append(skew_join(steps.frame, growing, ["history"], "left_anti"))
         ages = f"explode(sequence(greatest(step_no - {2 * length}, 0), step_no - {length + 1})) AS at"
         wanted = skew_join(steps.frame, growing, ["history"], "left_semi").selectExpr("*", ages)
+        # One copy of the history is enough; one per wanted symbol would be quadratic in its length.
+        known = F.when(F.col("at") == F.col("step_no") - length - 1, F.struct("history", "symbol")).alias("known")
+        found = wanted.select(*position, "at", known).join(symbols, ["run_id", "at"])
         older = F.sort_array(F.collect_list(F.struct("at", "earlier")))["earlier"].alias("older")
-        longer = wanted.join(symbols, ["run_id", "at"]).groupBy(*position, "history", "symbol").agg(older)
+        longer = found.groupBy(*position).agg(older, F.first("known", ignorenulls=True).alias("known"))
+        longer = longer.select(*position, "older", "known.*")
         steps = materialize(longer.select(*position, F.concat("older", "history").alias("history"), "symbol"))
         length *= 2
     return union_all([steps.frame, *finished])

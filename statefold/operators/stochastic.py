@@ -8,9 +8,10 @@ from dataclasses import dataclass
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from statefold.functions.digests import digest
 from statefold.operators import histories
 from statefold.operators.runs import Traces
-from statefold.plans.checkpoints import materialize
+from statefold.plans.checkpoints import materialize, temporary_snapshots
 from statefold.plans.frontier import follow
 from statefold.plans.joins import skew_join
 from statefold.plans.ordering import number_rows
@@ -102,15 +103,25 @@ def _in_contexts(traces: Traces, contexts: DataFrame) -> DataFrame:
 
 
 def _telling_contexts(counts: DataFrame, parameter_cost: float) -> DataFrame:
-    """The contexts that predict better than without their oldest symbol, and all their contiguous parts."""
-    seen = counts.select("context").distinct()
-    with_shorter = seen.where("size(context) > 0").selectExpr("context", "slice(context, 2, size(context)) AS other")
-    return materialize(
-        seen.join(_alike(with_shorter, counts, parameter_cost, _NAMING_COST), "context", "left_anti")
-        .select(F.explode(histories.suffixes("context")).alias("suffix"))
-        .select(F.explode(histories.prefixes("suffix")).alias("context"))
-        .distinct()
-    ).frame
+    """The contexts that predict better than without their oldest symbol, and all their contiguous parts.
+
+    Nearly all contexts are long and rejected, so they are judged under their digests and only the others are read.
+    """
+    name = digest("context")
+    shorter = F.when(F.size("context") > 0, digest(F.expr("slice(context, 2, size(context))")))
+    with temporary_snapshots() as scratch:
+        named = materialize(counts.select(name.alias("context"), shorter.alias("other"), "symbol", "n")).frame
+        with_shorter = named.where("other IS NOT NULL").select("context", "other").distinct()
+        alike = _alike(with_shorter, named.drop("other"), parameter_cost, _NAMING_COST)
+        telling = materialize(named.select("context").distinct().join(alike, "context", "left_anti").toDF("name")).frame
+        parts = (
+            skew_join(counts.select("context", name.alias("name")), telling, ["name"], "left_semi")
+            .distinct()
+            .select(F.explode(histories.suffixes("context")).alias("suffix"))
+            .distinct()
+            .select(F.explode(histories.prefixes("suffix")).alias("context"))
+        )
+        return scratch.keep(materialize(parts.distinct())).frame
 
 
 def _merge_contexts(counts: DataFrame, kept: DataFrame, parameter_cost: float) -> DataFrame:
