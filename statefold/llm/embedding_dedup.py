@@ -198,6 +198,11 @@ def _verified(tiles: DataFrame, signs: SignHash, min_cosine: float, partitions:
                 np.add.at(links[tile], np.concatenate([a, b]), column["copies"][tile][np.concatenate([b, a])])
                 roots[tile] = tile.start + smallest_reachable(a, b, len(vectors))
         linked = np.flatnonzero(links)
+        # A clique is connected already, so one of its members is enough to tie it to a root.
+        members = linked[column["clique"][linked] >= 0]
+        _, needed = np.unique(roots[members] * _MOST_PIVOTS + column["clique"][members], return_index=True)
+        spare = np.delete(members, needed)
+        roots[spare] = spare
         return {"node": column["node"][linked], "links": links[linked], "root": column["node"][roots[linked]]}
 
     for first in range(0, signs.tables, _TABLES_PER_PASS):
