@@ -16,7 +16,7 @@ def test_a_hub_does_not_make_a_round_shuffle_the_moves_of_all_states_twice(spark
         first = full_rounds(routes, initial_signatures(lts), 1).signatures
         with counting_shuffles(spark) as shuffled:
             full_rounds(routes, first, 1)
-            assert shuffled().rows < len(edges) + 4 * 200
+            assert shuffled().rows < len(edges) + 3 * 200
     assert sorted(first.collect()) == expected
 
 
