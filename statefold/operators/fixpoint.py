@@ -1,9 +1,11 @@
 """Refine a partition until it is a bisimulation, by whichever kind of step is cheapest at the time.
 
-- *Full* rounds read every edge. They are best while many states move, and for a system that the cluster reads in one
-  wave of tasks, where they cost little more than starting a job.
-- *Worklist* rounds read only the surroundings of the states that moved. A larger system changes to them for good once
-  those are few.
+- *Full* rounds read every edge. They are best while most blocks split, and for a system that fits a task, where they
+  cost little more than starting a job.
+- *Narrow* rounds read only the edges into the blocks that have just split. A larger system changes to them once a good
+  share of its states lies in other blocks.
+- *Worklist* rounds read only the surroundings of the states that moved, at the price of a second copy of the edges. A
+  system of several waves of tasks changes to them for good if its large blocks shed only a few states each.
 - *Doubling* steps cross long chains. They are tried whenever the rounds have gone on for long, and less and less often
   if they find nothing.
 
@@ -21,17 +23,20 @@ from pyspark.sql import DataFrame
 from statefold.model import Lts
 from statefold.operators.blocks import blocks_by
 from statefold.operators.chains import double_along_chains
-from statefold.operators.refinement import full_rounds, initial_signatures, move_routes
+from statefold.operators.narrowing import NarrowRounds, numbered_history, split_blocks
+from statefold.operators.refinement import Round, full_rounds, initial_signatures, move_routes
 from statefold.operators.worklist import Effort, Worklist, find_splits
 from statefold.plans.checkpoints import Snapshot, materialize
 from statefold.plans.routing import STATES_PER_CHANGE
 
-FULL, WORKLIST, DOUBLING = "full", "worklist", "doubling"
+FULL, NARROW, WORKLIST, DOUBLING = "full", "narrow", "worklist", "doubling"
 
 # Systems without long chains mostly settle within so many rounds.
 DEFAULT_PATIENCE = 20
 # After doubling has paid off, the next chain tends to be this close.
 _LEAST_PATIENCE = 4
+# A narrow round costs less than a full one if the split blocks hold at most this share of the states.
+_NARROW_SHARE = 2 / 3
 
 
 class Refinement:
@@ -40,7 +45,8 @@ class Refinement:
     Use as a context manager; leaving it deletes everything but the result of ``finish``.
 
     Args:
-        worklist: Whether to change to worklist rounds: at once, never, or by default when they pay.
+        worklist: Whether to change to worklist rounds: at once, or never. By default, narrow rounds or worklist
+            rounds are taken when they pay.
         patience: The rounds before doubling is first tried; None never tries it.
         by_share: Make the share of a state's edges that give a move part of the move.
 
@@ -62,7 +68,8 @@ class Refinement:
         self._scope, self._routes, self._by_share = lts.scope, move_routes(lts, by_share), by_share
         self._signatures = self._routes.prepare(initial_signatures(lts) if start is None else start)
         self._saved: Snapshot | None = None
-        self._worklist: Worklist | None = None
+        self._late: NarrowRounds | Worklist | None = None
+        self._may_narrow = worklist is None and self._routes.is_large
         self._may_change = self._routes.takes_several_waves if worklist is None else worklist
         self._must_change = bool(worklist)
         self._patience, self._waited = patience, 0
@@ -75,14 +82,14 @@ class Refinement:
 
     def __exit__(self, *failure) -> None:
         self._hold(None)
-        if self._worklist:
-            self._worklist.close()
+        if self._late:
+            self._late.close()
         self._routes.__exit__(*failure)
 
     @property
     def signatures(self) -> DataFrame:
         """``scope..., state, signature``. States that differ here are not bisimilar. Valid until the next step."""
-        return self._worklist.signatures if self._worklist else self._signatures
+        return self._late.signatures if self._late else self._signatures
 
     def advance(self) -> None:
         """Take the next few steps."""
@@ -93,9 +100,9 @@ class Refinement:
     def single_rounds(self) -> Iterator[DataFrame]:
         """Take the remaining rounds one by one, never doubling, and yield the ``signatures`` that each has changed."""
         while not self.stable:
-            worklist = self._worklist
+            n_full = self.steps[FULL]
             self._run_rounds(1)
-            yield worklist.moved if worklist else self.signatures
+            yield self._late.moved if self.steps[FULL] == n_full else self.signatures
 
     def finish(self) -> DataFrame:
         """Take all remaining steps and return the partition ``scope..., state, block``."""
@@ -104,33 +111,58 @@ class Refinement:
         return materialize(blocks_by(self.signatures, "signature", self._scope).drop("signature")).frame
 
     def _run_rounds(self, stride: int) -> None:
-        if self._worklist:
-            self.efforts.append(self._worklist.advance())
-            self._count(WORKLIST, 1, self._worklist.stable)
+        if isinstance(self._late, NarrowRounds) and self._late.is_wasteful:
+            self._stop_narrowing()
+        if isinstance(self._late, NarrowRounds):
+            self._late.advance()
+            self._count(NARROW, 1, self._late.stable)
+        elif self._late:
+            self.efforts.append(self._late.advance())
+            self._count(WORKLIST, 1, self._late.stable)
         else:
-            self._run_full_rounds(1 if self._may_change else stride)
+            self._run_full_rounds(1 if self._may_narrow or self._may_change else stride)
 
     def _run_full_rounds(self, n_rounds: int) -> None:
         routes = self._routes
         latest = full_rounds(routes, self._signatures, n_rounds, by_share=self._by_share)
         self._signatures = latest.signatures
         self._hold(latest.saved)
-        if not self._may_change:
+        if not (self._may_narrow or self._may_change):
             self._count(FULL, n_rounds, latest.stable)
             return
-        splits = find_splits(latest.history, self._scope, routes.partitions)
+        history = numbered_history(latest)
+        splits = split_blocks(history, latest.saved.rows)
         self._count(FULL, n_rounds, splits.rows == 0)
-        if splits.rows and (self._must_change or splits.metrics["n_moved"] * STATES_PER_CHANGE <= latest.saved.rows):
-            self._worklist = Worklist(routes, latest.history, splits, self._by_share)
+        if splits.rows and self._may_narrow and splits.metrics["n_members"] <= _NARROW_SHARE * latest.saved.rows:
+            self._late = NarrowRounds(routes, history, splits, self._by_share)
+        elif splits.rows and self._may_change:
+            self._late = self._worklist_after(latest, splits.metrics["least_moved"])
+        if self._late:
             self._hold(None)
         splits.discard()
 
+    def _worklist_after(self, latest: Round, least_moved: int) -> Worklist | None:
+        """A worklist, if few enough states have moved. They are counted only if ``least_moved`` leaves that open."""
+        most_moved = latest.saved.rows // (1 if self._must_change else STATES_PER_CHANGE)
+        if least_moved > most_moved:
+            return None
+        splits = find_splits(latest.history, self._scope, self._routes.partitions)
+        pays = splits.metrics["n_moved"] <= most_moved
+        worklist = Worklist(self._routes, latest.history, splits, self._by_share) if pays else None
+        splits.discard()
+        return worklist
+
+    def _stop_narrowing(self) -> None:
+        self._hold(materialize(self._late.signatures, bulk=True))
+        self._late.close()
+        self._signatures, self._late, self._may_narrow = self._saved.frame, None, False
+
     def _double(self) -> None:
         scope, links = self._scope, self._routes.links
         edges = links.frame.where("NOT own").selectExpr(*scope, "receiver AS src", "label_hi AS label", "sender AS dst")
         finest, n_steps = double_along_chains(edges, self.signatures, scope, links.rows)
-        if finest and self._worklist:
-            self._worklist.adopt(finest.frame.select(*scope, "state", "signature"))
+        if finest and self._late:
+            self._late.adopt(finest.frame.select(*scope, "state", "signature"))
             finest.discard()
         elif finest:
             self._signatures = finest.frame.select(*scope, "state", "signature")

@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 
 from statefold.model import Lts, attach, between, ends_of
 from statefold.operators.bisimulation import k_bisimulation
-from statefold.operators.fixpoint import WORKLIST, Refinement
+from statefold.operators.fixpoint import NARROW, WORKLIST, Refinement
 from statefold.operators.refinement import initial_signatures
 from statefold.plans.checkpoints import Snapshot, materialize, temporary_snapshots, union_all
 from statefold.plans.joins import narrowed, skew_join
@@ -83,13 +83,13 @@ def _among(table: DataFrame, column: str, states: Snapshot) -> DataFrame:
 def _staying_together(lts: Lts, pairs: Snapshot, start: DataFrame | None = None) -> DataFrame:
     """The ``pairs`` that refining ``lts`` never parts. It ends early if none is left.
 
-    Comparing the pairs reads every state, unlike a worklist round, so it follows only rounds 1, 2, 4, 8... of those.
+    Comparing the pairs reads every state, unlike a late round, so it follows only rounds 1, 2, 4, 8... of those.
     """
     if pairs.rows:
         with Refinement(lts, start) as refinement:
             while pairs.rows and not refinement.stable:
                 refinement.advance()
-                if refinement.stable or refinement.steps[WORKLIST].bit_count() <= 1:
+                if refinement.stable or (refinement.steps[NARROW] + refinement.steps[WORKLIST]).bit_count() <= 1:
                     pairs = _with_equal(pairs, refinement.signatures, "signature")
     return pairs.frame
 

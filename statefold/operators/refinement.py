@@ -164,6 +164,12 @@ def regrouping(routes: Routes, by_share: bool = False) -> Callable[[DataFrame],
     marked ``own`` carries the state's previous signature instead of a move. An unknown end of an edge
     has no such row, so it neither gets a signature nor sends one.
     """
+    total = move_totals(routes, routes.partitions, by_share)
+    return lambda delivered: total(delivered).where("old_hi IS NOT NULL")
+
+
+def move_totals(routes: Routes, partitions: int, by_share: bool = False) -> Callable[[DataFrame], DataFrame]:
+    """From delivered rows to each receiver's digest ``hi, lo`` of them, and ``old_hi, old_lo`` if one is its own."""
     state = [F.col(name) for name in (*routes.scope, "state")]
     own = F.col("own")
     as_moves = [*move_columns(), *([F.col("degree")] if by_share else [])]
@@ -174,7 +180,7 @@ def regrouping(routes: Routes, by_share: bool = False) -> Callable[[DataFrame],
         totals.append(F.bit_xor(signature_part(half, move)).alias(half))
         across_lanes += [F.max(f"old_{half}").alias(f"old_{half}"), F.bit_xor(half).alias(half)]
 
-    def regroup(delivered: DataFrame) -> DataFrame:
+    def total(delivered: DataFrame) -> DataFrame:
         moves = delivered.select(*state, own, *as_moves)
         hot, share = routes.hot_receivers, state
         if hot is not None:
@@ -182,11 +188,9 @@ def regrouping(routes: Routes, by_share: bool = False) -> Callable[[DataFrame],
             moves = moves.join(F.broadcast(hot), [*routes.scope, "state"], "left")
             moves = moves.withColumn("lane", F.expr("pmod(hi, coalesce(lanes, 1))")).drop("lanes")
             share = [*state, F.col("lane")]
-        moves = moves.repartition(routes.partitions, *share)
+        moves = moves.repartition(partitions, *share)
         distinct = moves.groupBy(*moves.columns).count() if by_share else moves.distinct()
         signatures = distinct.groupBy(*share).agg(*totals)
-        if hot is not None:
-            signatures = signatures.groupBy(*state).agg(*across_lanes)
-        return signatures.where("old_hi IS NOT NULL")
+        return signatures if hot is None else signatures.groupBy(*state).agg(*across_lanes)
 
-    return regroup
+    return total

@@ -142,18 +142,23 @@ class Patched:
     def partitions(self) -> int:
         return self._base.partitions
 
+    @property
+    def placed_rows(self) -> int:
+        """The number of rows, without the new keys of the patch."""
+        return self._base.stored.rows
+
     @property
     def frame(self) -> DataFrame:
         """The current rows, valid until the next change."""
         return self._patched(self._base.stored.frame, "left" if self._complete else "full").select(*self._columns)
 
     def look_up(self, keys: DataFrame) -> DataFrame:
-        """The current rows for the distinct ``keys``."""
+        """The current rows for the distinct ``keys``, followed by any other columns of those."""
         # If the keys came in more partitions than the table has, Spark would move the table to them.
         asked = keys.repartition(self.partitions, *self._keys)
         stored = asked.join(self._base.stored.frame.withColumn("_found", F.lit(True)).hint("merge"), self._keys, "left")
         is_known = "_found OR _new IS NOT NULL" if self._patch else "_found"
-        return self._patched(stored, "left").where(is_known).select(*self._columns)
+        return self._patched(stored, "left").where(is_known).select(*dict.fromkeys([*self._columns, *keys.columns]))
 
     def update(self, rows: Snapshot) -> None:
         """Replace or add the rows that have the keys of ``rows``."""

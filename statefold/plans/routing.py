@@ -40,7 +40,7 @@ class Routes:
             self._links = Placed(loose, sender).cached()
             loose.discard()
         self.links, self.partitions = self._links.stored, self._links.partitions
-        self._is_large = self.links.rows > rows_per_task(self._spark)
+        self.is_large = self.links.rows > rows_per_task(self._spark)
 
     def __enter__(self) -> Routes:
         return self
@@ -70,7 +70,7 @@ class Routes:
 
     def prepare(self, values: DataFrame) -> DataFrame:
         """Compute a large system's starting values apart, since steps are planned without adaptive execution."""
-        return materialize(values, bulk=True).frame if self._is_large else values
+        return materialize(values, bulk=True).frame if self.is_large else values
 
     def deliver(self, values: DataFrame) -> DataFrame:
         """One row per link whose sender is in ``values``; ``state`` now names the receiver."""
