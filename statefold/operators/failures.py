@@ -21,7 +21,7 @@ from statefold.operators.blocks import with_move_digest
 from statefold.operators.comparison import Behaviours
 from statefold.operators.deadlocks import deadlocks
 from statefold.operators.reachability import attractor, backward_routes, out_degrees
-from statefold.operators.subsets import POSITION, QUESTION, paired_positions
+from statefold.operators.subsets import POSITION, QUESTION, paired_positions, unanswered
 from statefold.plans.checkpoints import materialize, union_all
 from statefold.plans.frontier import explore
 from statefold.plans.joins import many_to_many_join, skew_join
@@ -51,8 +51,9 @@ def failures_refinement(models: Lts, requests: DataFrame, internal: str = TAU) -
     edges = materialize(rename_ends(system.rows, names, "name").where(F.col("src") != _CHAOS).distinct()).frame
     calm = Lts(names.where(F.col("name") != _CHAOS).select("state"), edges)
     view = _Observed.of(calm, asked.select(F.explode(F.array(*QUESTION))), internal)
-    positions = materialize(paired_positions(view.system, asked, universal=_CHAOS)).frame
-    found = positions.where("state IS NULL"), positions.where(F.col("left") == _CHAOS), view.refusals(positions)
+    pairing = paired_positions(view.system, asked, universal=_CHAOS)
+    positions = materialize(pairing.positions).frame
+    found = unanswered(positions), positions.where(F.col("left") == _CHAOS), view.refusals(positions, pairing.members)
     reports = (f"struct(size(trace) AS n_steps, {rank}, '{kind}' AS kind, trace)" for rank, kind in enumerate(KINDS))
     violations = [rows.selectExpr(*QUESTION, f"{text} AS report") for rows, text in zip(found, reports, strict=True)]
     shortest = union_all(violations).groupBy(*QUESTION).agg(F.min("report").alias("best"))
@@ -104,17 +105,21 @@ class _Observed:
         steps, offers, offered = (materialize(rows.distinct()).frame for rows in (steps.drop("via"), offers, offered))
         return cls(lts.with_rows(steps), offers, offered)
 
-    def refusals(self, positions: DataFrame) -> DataFrame:
-        """The ``positions`` whose left state can make an offer that holds none of the right set's."""
+    def refusals(self, positions: DataFrame, members: DataFrame) -> DataFrame:
+        """The ``positions`` whose left state can make an offer that holds none of those of the set's ``members``.
+
+        Only an offer that no member makes itself is compared with each of theirs.
+        """
 
         def joined(left: DataFrame, right: DataFrame, on: str, *kept: str) -> DataFrame:
             return materialize(many_to_many_join(left.distinct(), right, [on]).select(*kept).distinct()).frame
 
-        members, pair = positions.select("subset", "state").dropna(), ["offer", "required"]
+        pair = ["offer", "required"]
         required = joined(members, self.offers.toDF("state", "required"), "state", "subset", "required")
         made = joined(positions.select(*POSITION, "trace"), self.offers.toDF("left", "offer"), "left", "*")
+        made = materialize(skew_join(made, required.toDF("subset", "offer"), ["subset", "offer"], "left_anti")).frame
         rivals = joined(made.select("subset", "offer"), required, "subset", "*")
-        unequal = rivals.where("offer != required").select(*pair).distinct()
+        unequal = rivals.select(*pair).distinct()
         wanted = many_to_many_join(unequal, self.offered.toDF("required", "label"), ["required"])
         lacking = skew_join(wanted, self.offered, ["offer", "label"], "left_anti").select(*pair).distinct()
         excused = skew_join(rivals, lacking, pair, "left_anti").select("subset", "offer").distinct()

@@ -8,22 +8,25 @@ exponential in the number of states; that is inherent in the questions.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from statefold.functions.digests import digest, set_digest
+from statefold.functions.digests import digest, empty_digest, set_digest
 from statefold.model import Lts
 from statefold.operators.comparison import Behaviours
 from statefold.operators.reachability import reachable_part
 from statefold.operators.reduction import Reduction, minimize, renumber_states
-from statefold.plans.checkpoints import materialize
+from statefold.plans.checkpoints import Snapshot, materialize, temporary_snapshots
 from statefold.plans.frontier import Visited, explore
 from statefold.plans.joins import skew_join
 from statefold.plans.placement import Frontier, Lookup
 
 QUESTION = ["left_start", "right_start"]
 POSITION = [*QUESTION, "left", "subset"]
+_ANSWER = ["subset", "label"]
 
 
 def determinize(lts: Lts) -> Lts:
@@ -82,62 +85,78 @@ def trace_inclusion(models: Lts, requests: DataFrame) -> DataFrame:
 def shortest_missing_traces(lts: Lts, questions: DataFrame) -> DataFrame:
     """``left_start, right_start, n_steps, counterexample`` where the left state has a trace that the right lacks."""
     return (
-        paired_positions(lts, questions)
-        .where("state IS NULL")
+        unanswered(paired_positions(lts, questions).positions)
         .groupBy(*QUESTION)
         .agg(F.min("trace").alias("trace"))
         .selectExpr(*QUESTION, "bigint(size(trace)) AS n_steps", r"array_join(trace, '\n') AS counterexample")
     )
 
 
-def paired_positions(lts: Lts, questions: DataFrame, universal: int | None = None) -> DataFrame:
-    """``POSITION..., state, trace``: one row per member of each position's set, and a shortest trace to the position.
+@dataclass(frozen=True)
+class Pairing:
+    """What a search for missing traces has visited.
 
-    A breadth-first search pairs each state that a trace leads to on the left with the set of states
-    that it leads to on the right. A branch ends when that set holds the left state itself or the state
-    ``universal``, and a question ends as soon as one set is empty, so most sets are never built.
+    Attributes:
+        positions: ``POSITION..., trace``: each position with a shortest trace to it.
+        members: ``subset, state`` for the sets of the positions. Rows may repeat.
     """
-    allowing_all = [] if universal is None else [universal]
-    leads = Lookup(lts.edges.toDF("left", "label", "next_left"), ["left"])
-    answers = Lookup(lts.edges.toDF("state", "label", "dst"), ["label", "state"])
-    asked = questions.select(*QUESTION).where(~F.col("right_start").isin(F.col("left_start"), *allowing_all))
-    start = asked.distinct().withColumn("subset", digest("right_start")).selectExpr(
-        *QUESTION,
-        "left_start AS left",
-        "subset",
-        "right_start AS state",
-        "array()::array<string> AS trace",
-    )
 
-    def undecided(rows: DataFrame) -> DataFrame:
-        return skew_join(rows, rows.where("state IS NULL").select(*QUESTION), QUESTION, "left_anti")
+    positions: DataFrame
+    members: DataFrame
+
 
-    def step(positions: Frontier) -> Frontier:
-        moved = positions.then(undecided).join(leads).join(answers, "left")
-        return moved.then(lambda rows: _next_positions(rows, allowing_all))
+def paired_positions(lts: Lts, questions: DataFrame, universal: int | None = None) -> Pairing:
+    """Pair each state that a trace leads to on the left with the set of states that it leads to on the right.
 
-    level = materialize(start)
-    visited = Visited(level, [*POSITION, "state"])
+    The search is breadth-first. A branch ends when the set holds the left state itself or the state ``universal``,
+    and a question ends as soon as one set is empty, so most sets are never built. Positions only name their set.
+    A level follows the edges of each set once, however many left states and questions share it.
+    """
+    edges = Lookup(lts.transitions.withColumnRenamed("src", "state"), ["state"])
+    is_open = (F.col("right_start") != F.col("left_start")) & ~F.col("right_start").eqNullSafe(universal)
+    asked = questions.select(*QUESTION).where(is_open).distinct().withColumn("subset", digest("right_start"))
+    level = materialize(asked.selectExpr(*QUESTION, "left_start AS left", "subset", "array()::array<string> AS trace"))
+    members = materialize(level.frame.selectExpr("subset", "right_start AS state").distinct())
+    visited, sets = Visited(level, POSITION), Visited(members, ["subset", "state"])
     while level.rows:
-        level = visited.advance(level, step)
-    return visited.everything.frame
-
-
-def _next_positions(moved: DataFrame, allowing_all: Sequence[int]) -> DataFrame:
-    """The member rows after each step of the left state. An empty set is one row with a null ``state``."""
-    step = [*POSITION, "label", "next_left"]
-    targets = moved.selectExpr(*step, "trace", "dst AS state").distinct()
-    sets = targets.groupBy(*step).agg(
-        set_digest(F.when(F.isnotnull("state"), digest("state"))).alias("name"),
-        F.expr("count(state) = 0 AS is_empty"),
-        F.bool_or(F.col("state").isin(F.col("next_left"), *allowing_all).eqNullSafe(True)).alias("holds_left"),
+        with temporary_snapshots() as scratch:
+            answers = Frontier.of(members).join(edges).select(*_ANSWER, "dst AS state")
+            targets = scratch.keep(answers.then(lambda rows: rows.distinct()).save())
+        level = visited.advance(level, partial(_next_positions, edges, targets, universal))
+        members = _members_of(level, targets)
+        sets.add(members)
+        targets.discard()
+    return Pairing(visited.everything.frame, sets.everything.frame)
+
+
+def unanswered(positions: DataFrame) -> DataFrame:
+    """The ``positions`` with an empty set, whose trace the right state lacks."""
+    return positions.where(F.col("subset") == empty_digest())
+
+
+def _next_positions(edges: Lookup, targets: Snapshot, universal: int | None, positions: Frontier) -> Frontier:
+    """The positions after each step of the left state, given the ``targets`` of each set under each label."""
+    sets = targets.frame.groupBy(*_ANSWER).agg(
+        set_digest(digest("state")).alias("name"), F.bool_or(F.col("state").eqNullSafe(universal)).alias("allows_all")
     )
-    return (
-        skew_join(targets, sets.where("NOT holds_left"), step)
-        .where("state IS NOT NULL OR is_empty")
-        .groupBy(*QUESTION, F.col("next_left").alias("left"), F.col("name").alias("subset"), "state")
+    undecided = positions.then(lambda rows: skew_join(rows, unanswered(rows).select(*QUESTION), QUESTION, "left_anti"))
+    moved = undecided.select(*QUESTION, "subset", "trace", "left AS state").join(edges)
+    leads = moved.frame.selectExpr(*QUESTION, *_ANSWER, "trace", "dst AS state")
+    found = (
+        skew_join(skew_join(leads, targets.frame, [*_ANSWER, "state"], "left_anti"), sets, _ANSWER, "left")
+        .where("allows_all IS NOT TRUE")
+        .groupBy(*QUESTION, F.col("state").alias("left"), F.coalesce("name", empty_digest()).alias("subset"))
         .agg(F.expr("min(array_append(trace, label)) AS trace"))
     )
+    return Frontier(found, moved.bound, moved.read + targets.rows)
+
+
+def _members_of(positions: Snapshot, targets: Snapshot) -> Snapshot:
+    """``subset, state`` for the sets of ``positions``, each from one of the groups of ``targets`` that form it."""
+    names = _name_sets(targets.frame, _ANSWER).groupBy("name").agg(F.min(F.struct(*_ANSWER)).alias("answer"))
+    wanted = names.join(positions.frame.selectExpr("subset AS name").distinct(), "name", "left_semi")
+    members = skew_join(targets.frame, wanted.select("name", "answer.*"), _ANSWER)
+    return Frontier(members.selectExpr("name AS subset", "state"), targets.rows, positions.rows).save()
 
 
 def _name_sets(members: DataFrame, keys: Sequence[str]) -> DataFrame:

@@ -43,10 +43,14 @@ class Visited:
                 old = old.join(found.frame, self._keys, "left_semi")
             new = Frontier(found.frame.join(old, self._keys, "left_anti"), found.bound, found.read + known.bound)
             saved = scratch.keep(new.save(**metrics))
-        self._merge_full_tiers()
-        self._tiers[0].append(saved)
+        self.add(saved)
         return saved
 
+    def add(self, level: Snapshot) -> None:
+        """Keep the rows of ``level``, new or not. Earlier levels may then be gone."""
+        self._merge_full_tiers()
+        self._tiers[0].append(level)
+
     def _merge_full_tiers(self) -> None:
         for number, tier in enumerate(self._tiers):
             if len(tier) == _RUNS_PER_TIER:

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 
 from statefold import read_aut, weak_bisimulation
 from statefold.operators.composition import compose
+from statefold.operators.failures import failures_refinement
 from statefold.operators.reachability import attractor, distances_from, forward_routes
 from statefold.operators.runs import replay
 from statefold.operators.simulation import simulates
@@ -16,7 +17,7 @@ from statefold.plans.checkpoints import materialize
 from tests.support import plain
 from tests.support.answers import assert_same_rows, weak_classes
 from tests.support.samples import aut_text, frame, make_lts, numbered_lines
-from tests.support.sessions import inspecting_snapshots, plan_of, task_size
+from tests.support.sessions import counting_shuffles, inspecting_snapshots, plan_of, task_size
 from tests.test_learning import traces_of
 
 ROWS_PER_TASK = 2_000
@@ -87,10 +88,31 @@ def test_simulation(spark, monkeypatch):
     assert sorted(verdicts.collect()) == [(0, 1, False), (1, 0, True)]
 
 
-def test_trace_inclusion(spark, monkeypatch):
+def test_trace_inclusion(spark):
     questions = frame(spark, [(0, 1), (1, 0)], "left_start bigint, right_start bigint")
-    with split_joins(spark, monkeypatch, len(SPOKES) ** 2):
+    with task_size(spark, ROWS_PER_TASK), counting_shuffles(spark) as shuffled:
         assert shortest_missing_traces(system_of(spark, HUBS), questions).collect() == [(0, 1, 2, "a\nb")]
+        assert shuffled().rows <= 3 * ROWS_PER_TASK
+
+
+def test_trace_inclusion_of_one_hub_in_many_states(spark, monkeypatch):
+    questions = frame(spark, [(0, n) for n in SPOKES], "left_start bigint, right_start bigint")
+    with split_joins(spark, monkeypatch, len(SPOKES) ** 2):
+        found = shortest_missing_traces(system_of(spark, HUBS), questions).collect()
+    assert sorted(found) == [(0, n, 1, "a") for n in SPOKES]
+
+
+def test_failures_refinement_does_not_pair_each_choice_with_each_answer(spark):
+    choices = [edge for n in range(2, 302) for edge in ((0, "a", n), (n, f"own {n}", 1))]
+    files = [aut_text(302, choices), aut_text(302, [*choices, (1, "more", 1)])]
+    models = read_aut(frame(spark, numbered_lines(files), "aut_lines")).models
+    with counting_shuffles(spark) as shuffled:
+        found = failures_refinement(models, frame(spark, [(0, 1), (1, 0)], "left_file bigint, right_file bigint"))
+        assert sorted(found.collect()) == [
+            (0, 1, False, "refusal", 2, "a\nown 10"),
+            (1, 0, False, "trace", 3, "a\nown 10\nmore"),
+        ]
+        assert shuffled().rows < 300**2
 
 
 def test_replay(spark, monkeypatch):
