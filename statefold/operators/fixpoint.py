@@ -19,14 +19,15 @@ from collections import Counter
 from collections.abc import Iterator
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from statefold.model import Lts
-from statefold.operators.blocks import blocks_by
 from statefold.operators.chains import double_along_chains
 from statefold.operators.narrowing import NarrowRounds, numbered_history, split_blocks
 from statefold.operators.refinement import Round, full_rounds, initial_signatures, move_routes
 from statefold.operators.worklist import Effort, Worklist, find_splits
 from statefold.plans.checkpoints import Snapshot, materialize
+from statefold.plans.joins import skew_join
 from statefold.plans.routing import STATES_PER_CHANGE
 
 FULL, NARROW, WORKLIST, DOUBLING = "full", "narrow", "worklist", "doubling"
@@ -108,7 +109,10 @@ class Refinement:
         """Take all remaining steps and return the partition ``scope..., state, block``."""
         while not self.stable:
             self.advance()
-        return materialize(blocks_by(self.signatures, "signature", self._scope).drop("signature")).frame
+        # As plain columns, digests are grouped, shuffled and sorted much faster than as a struct.
+        members, block = self.signatures.select(*self._scope, "state", "signature.*"), ["hi", "lo", *self._scope]
+        names = members.groupBy(*block).agg(F.min("state").alias("block"))
+        return materialize(skew_join(members, names, block).select(*self._scope, "state", "block")).frame
 
     def _run_rounds(self, stride: int) -> None:
         if isinstance(self._late, NarrowRounds) and self._late.is_wasteful:

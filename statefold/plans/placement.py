@@ -166,7 +166,7 @@ class Patched:
             return
         earlier = self._patch
         size = rows.rows + (earlier.rows if earlier else 0)
-        if size * _ROWS_PER_PATCHED > self._base.stored.rows:
+        if not self._complete and size * _ROWS_PER_PATCHED > self.placed_rows:
             self.replace(self._overlaid(self.frame, rows.frame))
             return
         patch = self._overlaid(earlier.frame, rows.frame) if earlier else rows.frame
@@ -174,18 +174,22 @@ class Patched:
         self._patch = materialize(patch, self.partitions, bulk=True)
         if earlier:
             earlier.discard()
+        if self._patch.rows * _ROWS_PER_PATCHED > self.placed_rows:
+            self._rebase(Placed(Arranged(self.frame, tuple(self._keys), self.partitions, None), self._keys).cached())
 
     def replace(self, frame: DataFrame) -> None:
         """Replace all rows."""
-        base = self._placed(frame)
-        self.discard()
-        self._base, self._patch = base, None
+        self._rebase(self._placed(frame))
 
     def discard(self) -> None:
         self._base.discard()
         if self._patch:
             self._patch.discard()
 
+    def _rebase(self, base: Placed) -> None:
+        self.discard()
+        self._base, self._patch = base, None
+
     def _placed(self, frame: DataFrame) -> Placed:
         loose = materialize(frame, bulk=True)
         placed = Placed(loose, self._keys, unique=True).cached()

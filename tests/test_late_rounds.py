@@ -31,3 +31,15 @@ def test_keys_in_more_partitions_do_not_move_a_patched_table(spark):
             assert shuffled().rows < 50
     assert sorted(found.frame.collect()) == [(-1, 7), (0, 0), (1, 5), (2, None)] and table.frame.count() == 4001
     table.discard()
+
+
+def test_a_grown_patch_is_folded_in_where_the_table_lies(spark):
+    with task_size(spark, 2000):
+        table = Patched(spark.range(4000).selectExpr("id", "0L AS value"), ["id"], complete=True)
+        with counting_shuffles(spark) as shuffled:
+            table.update(materialize(spark.range(600).selectExpr("id", "id AS value")))
+            found = materialize(table.look_up(spark.range(598, 602)), table.partitions)
+            assert shuffled().rows == 604
+    assert sorted(found.frame.collect()) == [(598, 598), (599, 599), (600, 0), (601, 0)]
+    assert dict(table.frame.collect()) == {n: n if n < 600 else 0 for n in range(4000)}
+    table.discard()
