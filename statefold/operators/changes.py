@@ -41,9 +41,12 @@ def compare_versions(old: Lts, new: Lts) -> DataFrame:
     One refinement of both side by side, with the new states mirrored below zero, gives the classes
     of each version and tells whether a state still behaves as it did.
     """
+    # Refinement ignores unknown ends by itself, but a negative one would pass for a state of the other version.
+    before, after = (version.rows.where("src >= 0 AND dst >= 0") for version in (old, new))
     both = Lts(
         old.states.selectExpr("explode(array(state, ~state)) AS state", "is_initial"),
-        old.transitions.union(new.transitions.selectExpr("~src", "label", "~dst")),
+        before.union(after.selectExpr("~src", "label", "~dst")),
+        may_dangle=old.may_dangle or new.may_dangle,
     )
     classes = materialize(
         strong_bisimulation(both)
