@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from statefold.model import TAU, Lts, attach
 from statefold.operators.bisimulation import strong_bisimulation
-from statefold.operators.reduction import minimize, reduce_by
+from statefold.operators.reduction import minimize, reduce_by, with_small_systems_reduced
 from statefold.operators.silent import SilentSteps
 from statefold.plans.checkpoints import materialize
 from statefold.plans.joins import skew_join
@@ -21,7 +21,7 @@ class Behaviours:
     """The states of all models, classified together, so that any number of comparisons are lookups.
 
     Attributes:
-        pooled: The reduced models side by side.
+        pooled: The models side by side, each reduced first if it fits a task.
         partition: The bisimilarity classes of ``pooled``.
     """
 
@@ -30,7 +30,7 @@ class Behaviours:
 
     @classmethod
     def of(cls, models: Lts) -> Behaviours:
-        pooled = minimize(models).system.side_by_side()
+        pooled = with_small_systems_reduced(models).side_by_side()
         return cls(pooled, strong_bisimulation(pooled))
 
     @property

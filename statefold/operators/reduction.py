@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
@@ -100,14 +100,26 @@ def minimize(lts: Lts, observe: Sequence[Column | str] = ()) -> Reduction:
     """
     if observe or not lts.scope:
         return reduce_by(lts, strong_bisimulation(lts, observe))
+    return _reduce_family(lts, lambda large: reduce_by(large, strong_bisimulation(large)))
+
+
+def with_small_systems_reduced(family: Lts) -> Lts:
+    """An equivalent family, for a caller whose own distributed loop will reduce the large systems anyway."""
+
+    def unmerged(large: Lts) -> Reduction:
+        return Reduction(large, large.states.selectExpr(*large.key("state"), "state AS block"), large.edges)
+
+    return _reduce_family(family, unmerged).system
+
+
+def _reduce_family(lts: Lts, reduce_large: Callable[[Lts], Reduction]) -> Reduction:
     rows = lts.states.selectExpr(*lts.scope, "state AS src").unionByName(lts.transitions, allowMissingColumns=True)
     split = SizeSplit.of(rows, lts.scope)
     solved = materialize(split.solve_small(rows, partial(minimize_pack, scope=lts.scope), rows.schema)).frame
     partition = solved.where("label IS NULL").selectExpr(*lts.scope, "src AS state", "dst AS block")
     edges = solved.where("label IS NOT NULL").select(*lts.key("src", "label", "dst"))
     if split.large_groups is not None:
-        large = lts.only(split.large_groups)
-        reduced = reduce_by(large, strong_bisimulation(large))
+        reduced = reduce_large(lts.only(split.large_groups))
         partition, edges = partition.unionByName(reduced.partition), edges.unionByName(reduced.edges)
     return Reduction(lts, partition, edges)
 
