@@ -1,6 +1,7 @@
 """Every task of every saved step reports to Spark's driver, so the late rounds of a large system save few steps."""
 
 from statefold import minimize
+from statefold.operators.bisimulation import certified_bisimulation
 from statefold.operators.labels import rewrite_labels
 from tests.support import plain
 from tests.support.answers import assert_same_rows
@@ -16,3 +17,10 @@ def test_reducing_a_relabelled_system(spark):
     hidden = [(src, label.replace("idle", "tau"), dst) for src, label, dst in EDGES]
     assert_same_rows(found, plain.quotient(hidden, plain.strong_classes(STATES, hidden)))
     assert len(plans) < 30
+
+
+def test_certifying_the_classes(spark):
+    plans = []
+    with several_waves(spark, len(EDGES)), inspecting_snapshots(lambda plan, _: plans.append(plan)):
+        blocks = dict(certified_bisimulation(make_lts(spark, STATES, EDGES)).collect())
+    assert blocks == plain.strong_classes(STATES, EDGES) and len(plans) < 30
