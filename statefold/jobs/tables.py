@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from dataclasses import replace
 from functools import partial
 
 from pyspark.sql import DataFrame
@@ -16,7 +17,7 @@ from statefold.operators.reduction import Reduction, renumber_states
 from statefold.plans.checkpoints import materialize
 from statefold.plans.concurrency import run_together
 from statefold.sources.sinks import OutputFolder, aut_lines
-from statefold.sources.stored import store_edges
+from statefold.sources.stored import store_edges, store_saved_edges
 from statefold.sources.tables import OK, audit_transitions, standard_states
 
 
@@ -33,11 +34,13 @@ def store_system(
 
     The edges are bucketed by target, and ``open_system`` reads them back so that they need not be placed again.
     """
-    audit = materialize(audit_transitions(transitions, states, src=src, label=label, dst=dst), bulk=True).frame
-    edges, quarantine = _sort_out(audit)
+    checked = audit_transitions(transitions, states, src=src, label=label, dst=dst)
+    audit = materialize(checked, bulk=True, n_edges=F.count_if(F.col("status") == OK))
+    edges, quarantine = _sort_out(audit.frame)
+    saved = replace(audit, frame=edges, rows=audit.metrics["n_edges"])
     others = partial(output.write_tables, states=standard_states(states), quarantine=quarantine)
-    run_together(audit.sparkSession, partial(store_edges, edges, output), others)
-    return audit
+    run_together(checked.sparkSession, partial(store_saved_edges, saved, output), others)
+    return audit.frame
 
 
 def reduce_tables(transitions: DataFrame, states: DataFrame, output: OutputFolder) -> DataFrame:

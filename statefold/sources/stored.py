@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from statefold.model import Lts
 from statefold.plans.buckets import most_buckets, read_bucketed, write_bucketed
-from statefold.plans.checkpoints import materialize
+from statefold.plans.checkpoints import Snapshot, materialize
 from statefold.plans.joins import skew_join
 from statefold.plans.placement import Arranged
 from statefold.sources.sinks import OutputFolder
@@ -22,17 +22,24 @@ _LANE = "dst_lane"
 
 def store_edges(edges: DataFrame, output: OutputFolder) -> DataFrame:
     """Write ``edges`` and ``layout``, and return the stored rows."""
-    spark, loose = edges.sparkSession, materialize(edges, bulk=True)
-    arranged = Arranged.of(loose, ["dst"], most_partitions=most_buckets(spark))
+    loose = materialize(edges, bulk=True)
+    stored = store_saved_edges(loose, output)
+    loose.discard()
+    return stored
+
+
+def store_saved_edges(edges: Snapshot, output: OutputFolder) -> DataFrame:
+    """``store_edges`` for rows that are saved and counted already."""
+    spark = edges.frame.sparkSession
+    arranged = Arranged.of(edges, ["dst"], most_partitions=most_buckets(spark))
     rows, keys = arranged.rows.withColumnRenamed("lane", _LANE), _bucket_keys(arranged.hot is not None)
     stored = write_bucketed(rows, f"{output.path}/edges", arranged.partitions, keys, output.mode)
-    loose.discard()
     facts = {"buckets": arranged.partitions, "columns": stored.schema.toDDL(), "first_file": _first_file(stored)}
     layout = spark.range(1, numPartitions=1).select(*(F.lit(value).alias(name) for name, value in facts.items()))
     if arranged.hot is not None:
         layout = layout.unionByName(arranged.hot, allowMissingColumns=True)
     output.write_table("layout", layout)
-    return stored.select(*edges.columns)
+    return stored.select(*edges.frame.columns)
 
 
 def open_system(spark: SparkSession, folder: str) -> Lts:

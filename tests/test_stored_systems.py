@@ -64,3 +64,11 @@ def test_edges_are_replaced_only_on_request_and_never_read_by_an_older_layout(sp
     shutil.copytree(folder / "edges", tmp_path / "interrupted/edges")
     with pytest.raises(ValueError, match="other edges"):
         open_system(spark, str(tmp_path / "interrupted"))
+
+
+def test_checked_edges_are_saved_once_on_their_way_into_the_buckets(spark, tmp_path):
+    written = []
+    with task_size(spark, 600), inspecting_snapshots(lambda _, made: written.append(made.rows)):
+        store_checked(make_lts(spark, STATES, [*WITH_HUB, (0, "lost", 999)]), OutputFolder(str(tmp_path)))
+    assert_same_rows(open_system(spark, str(tmp_path)).rows.collect(), WITH_HUB)
+    assert sum(rows >= len(WITH_HUB) for rows in written) == 1
