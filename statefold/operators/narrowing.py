@@ -4,7 +4,7 @@ The states of a block have the same moves into the blocks of the round before. S
 block that has split since can tell them apart, and if one of them has such a move, all have. A round therefore sends
 the members of the split blocks along their incoming edges, and regroups the receivers by these moves alone. It gives
 the same partition as a round over all edges, and needs no second copy of the edges. A block keeps its signature until
-it splits.
+it splits. The tasks of a round follow the rows that it finds, rather than the size of the tables that it scans.
 
 A round's *history* is ``scope..., state, block, hi, lo``: a 64-bit number for the old block, and the new signature.
 Should two blocks get one number, they merely count as split and are sent once more.
@@ -23,7 +23,7 @@ from statefold.plans.checkpoints import Snapshot, materialize, temporary_snapsho
 from statefold.plans.joins import skew_join
 from statefold.plans.placement import Patched
 from statefold.plans.routing import Routes
-from statefold.plans.sizing import partitions_for, rows_per_task
+from statefold.plans.sizing import in_few_tasks, partitions_for, partitions_if_small, rows_per_task
 
 # Splits are lopsided if their blocks have more than so many states for each that is known to leave the largest part.
 _MEMBERS_PER_LEAVER = 32
@@ -94,11 +94,13 @@ class NarrowRounds:
         routes, changed = self._routes, self._changed
         n_moves = routes.links.rows * changed.rows // self._members.placed_rows
         partitions = max(self._members.partitions, partitions_for(changed.frame.sparkSession, n_moves))
-        totals = move_totals(routes, partitions, self._by_share)(routes.deliver(changed.frame).where("NOT own"))
+        moves = in_few_tasks(routes.deliver(changed.frame).where("NOT own"), routes.partitions, n_moves)
+        totals = move_totals(routes, partitions, self._by_share)(moves)
         receivers = self._members.look_up(totals.selectExpr(*self._state, "hi AS moves_hi", "lo AS moves_lo"))
         halves = (F.xxhash64(F.lit(half), "hi", "lo", f"moves_{half}").alias(half) for half in ("hi", "lo"))
         history = receivers.select(*self._state, _block_number(routes.scope, "hi"), *halves)
-        return materialize(history, self._partitions, bulk=True)
+        history = in_few_tasks(history, self._members.partitions, n_moves)
+        return _compact(materialize(history, self._partitions, bulk=True))
 
     def _members_of(self, history: DataFrame, splits: Snapshot) -> Snapshot:
         """``scope..., state, hi, lo`` in the split blocks, whose numbers are broadcast while they fit a task."""
@@ -137,6 +139,12 @@ def split_blocks(history: DataFrame, n_rows: int) -> Snapshot:
     return materialize(blocks.where("was_split"), partitions_for(history.sparkSession, n_rows), bulk=True, **metrics)
 
 
+def _compact(history: Snapshot) -> Snapshot:
+    """Let a small ``history`` be read in as few tasks as its rows call for, and so all that is made from it."""
+    partitions = partitions_if_small(history.frame.sparkSession, history.rows)
+    return replace(history, frame=history.frame.coalesce(partitions)) if partitions else history
+
+
 def _block_number(scope: Sequence[str], half: str) -> Column:
     return F.xxhash64(*scope, half).alias("block")
 

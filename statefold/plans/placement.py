@@ -170,7 +170,8 @@ class Patched:
         if not self._complete and size * _ROWS_PER_PATCHED > self.placed_rows:
             self.replace(self._overlaid(self.frame, rows.frame))
             return
-        patch = self._overlaid(earlier.frame, rows.frame) if earlier else rows.frame
+        new = rows.frame.repartition(self.partitions, *self._keys)
+        patch = self._overlaid(earlier.frame, new) if earlier else new
         patch = patch.repartition(self.partitions, *self._keys).sortWithinPartitions(*self._keys)
         self._patch = materialize(patch, self.partitions, bulk=True)
         if earlier:

@@ -4,13 +4,15 @@ from __future__ import annotations
 
 import math
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 ROWS_PER_TASK_SETTING = "spark.statefold.rowsPerTask"
 DEFAULT_ROWS_PER_TASK = 1_000_000
 
 # Below this many rows, starting a task costs more than the task saves.
 _ROWS_WORTH_A_TASK = 10_000
+# A task that finds few rows in each partition may go through so many in turn.
+_PARTITIONS_PER_TASK = 32
 
 
 def rows_per_task(spark: SparkSession) -> int:
@@ -27,3 +29,14 @@ def partitions_for(spark: SparkSession, rows: int) -> int:
 def partitions_if_small(spark: SparkSession, rows: int) -> int | None:
     """A fixed partition count for a step too small to be skewed; None leaves it to adaptive execution."""
     return partitions_for(spark, rows) if rows <= rows_per_task(spark) else None
+
+
+def in_few_tasks(frame: DataFrame, partitions: int, rows: int) -> DataFrame:
+    """Compute about ``rows`` rows that lie scattered over ``partitions`` in as few tasks as keep the cores busy.
+
+    Every task reports to the driver, however little it finds. The partitions are still worked on one at a time.
+    """
+    spark = frame.sparkSession
+    least = max(spark.sparkContext.defaultParallelism, math.ceil(partitions / _PARTITIONS_PER_TASK))
+    tasks = max(least, partitions_for(spark, rows))
+    return frame.coalesce(tasks) if tasks < partitions else frame

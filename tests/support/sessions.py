@@ -97,7 +97,7 @@ def text_in(folder):
 
 @contextmanager
 def counting_shuffles(spark):
-    """Yields a function that tells the ``rows`` and ``n_bytes`` shuffled inside the block so far."""
+    """Yields a function that tells the block's ``tasks`` so far, and the ``rows`` and ``n_bytes`` they shuffled."""
     context, group = spark.sparkContext, uuid.uuid4().hex
 
     def totals():
@@ -107,9 +107,9 @@ def counting_shuffles(spark):
         for stage in ids - written.keys():
             if tracker.getStageInfo(stage):
                 attempt = store.lastStageAttempt(stage)
-                written[stage] = attempt.shuffleWriteRecords(), attempt.shuffleWriteBytes()
-        rows, n_bytes = map(sum, zip((0, 0), *written.values()))
-        return SimpleNamespace(rows=rows, n_bytes=n_bytes)
+                written[stage] = attempt.shuffleWriteRecords(), attempt.shuffleWriteBytes(), attempt.numCompleteTasks()
+        rows, n_bytes, tasks = map(sum, zip((0, 0, 0), *written.values()))
+        return SimpleNamespace(rows=rows, n_bytes=n_bytes, tasks=tasks)
 
     written = {}
     context.setLocalProperty("spark.jobGroup.id", group)

@@ -2,11 +2,12 @@
 
 from statefold import minimize
 from statefold.operators.bisimulation import certified_bisimulation
+from statefold.operators.fixpoint import NARROW, Refinement
 from statefold.operators.labels import rewrite_labels
 from tests.support import plain
 from tests.support.answers import assert_same_rows
 from tests.support.samples import frame, make_lts
-from tests.support.sessions import inspecting_snapshots, several_waves
+from tests.support.sessions import counting_shuffles, inspecting_snapshots, several_waves, task_size
 from tests.test_narrowing import EDGES, STATES
 
 
@@ -24,3 +25,15 @@ def test_certifying_the_classes(spark):
     with several_waves(spark, len(EDGES)), inspecting_snapshots(lambda plan, _: plans.append(plan)):
         blocks = dict(certified_bisimulation(make_lts(spark, STATES, EDGES)).collect())
     assert blocks == plain.strong_classes(STATES, EDGES) and len(plans) < 30
+
+
+def test_a_late_round_takes_fewer_tasks_than_the_edges_have_partitions(spark):
+    lts = rewrite_labels(make_lts(spark, STATES, EDGES), frame(spark, [(1, "idle", "tau")], "action_rules"))
+    partitions = 2 * spark.sparkContext.defaultParallelism + 16
+    with task_size(spark, len(EDGES) // partitions), Refinement(lts) as refinement:
+        while not refinement.steps[NARROW]:
+            refinement.advance()
+        with counting_shuffles(spark) as work:
+            refinement.advance()
+            assert work().tasks < partitions
+        assert dict(refinement.finish().collect()) == plain.strong_classes(STATES, EDGES)
