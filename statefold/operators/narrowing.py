@@ -66,10 +66,9 @@ class NarrowRounds:
         """Run one round."""
         with temporary_snapshots() as scratch:
             history = self._regrouped()
-            splits = split_blocks(history.frame, history.rows)
-            changed = scratch.keep(self._members_of(history.frame, splits))
+            changed = scratch.keep(self._split_members(history))
         self._n_wasted += history.rows if self._is_lopsided else 0
-        self._is_lopsided = _is_lopsided(splits)
+        self._is_lopsided = _is_lopsided(changed)
         self._members.update(changed)
         self._replace_changed(changed)
 
@@ -79,7 +78,7 @@ class NarrowRounds:
         with temporary_snapshots() as scratch:
             blocks = self._members.frame.select(*self._state, _block_number(self._routes.scope, "hi"))
             history = materialize(blocks.join(finer, self._state), bulk=True)
-            split = self._members_of(history.frame, split_blocks(history.frame, history.rows))
+            split = self._split_members(history)
             due = split.frame.unionByName(self._changed.frame).select(*self._state)
             changed = scratch.keep(materialize(finer.join(due, self._state, "left_semi"), bulk=True))
         self._members.replace(finer)
@@ -102,6 +101,22 @@ class NarrowRounds:
         history = in_few_tasks(history, self._members.partitions, n_moves)
         return _compact(materialize(history, self._partitions, bulk=True))
 
+    def _split_members(self, history: Snapshot) -> Snapshot:
+        """``scope..., state, hi, lo`` in the blocks that ``history`` splits, with the metrics of ``split_blocks``.
+
+        If the history fits a task, so does each block. A window then judges them, and nothing passes the driver.
+        """
+        partitions = partitions_if_small(history.frame.sparkSession, history.rows)
+        if partitions is None:
+            splits = split_blocks(history.frame, history.rows)
+            return replace(self._members_of(history.frame, splits), metrics=splits.metrics)
+        judged = history.frame.selectExpr(*self._state, "hi", "lo", *_verdicts("OVER (PARTITION BY block)"))
+        has_rarer_sign = "(hi < 0) = (2 * n_negative < size) AS has_rarer_sign"
+        members = judged.where("was_split").selectExpr(*self._state, "hi", "lo", has_rarer_sign)
+        metrics = {"n_members": F.count("*"), "least_moved": F.count_if("has_rarer_sign")}
+        saved = materialize(members, partitions, bulk=True, **metrics)
+        return replace(saved, frame=saved.frame.drop("has_rarer_sign"))
+
     def _members_of(self, history: DataFrame, splits: Snapshot) -> Snapshot:
         """``scope..., state, hi, lo`` in the split blocks, whose numbers are broadcast while they fit a task."""
         blocks = splits.frame.select("block")
@@ -129,16 +144,21 @@ def split_blocks(history: DataFrame, n_rows: int) -> Snapshot:
     The metric ``n_members`` counts their states, and ``least_moved`` is a lower bound on those outside their block's
     largest part: the states of a part all have the same sign.
     """
-    blocks = history.groupBy("block").agg(
-        F.expr("min(hi) < max(hi) OR min(lo) < max(lo) AS was_split"),
-        F.count("*").alias("size"),
-        F.expr("count_if(hi < 0) AS n_negative"),
-    )
+    blocks = history.groupBy("block").agg(*map(F.expr, _verdicts()))
     totals = {"n_members": "size", "least_moved": "least(n_negative, size - n_negative)"}
     metrics = {name: F.expr(f"coalesce(sum({term}), 0)") for name, term in totals.items()}
     return materialize(blocks.where("was_split"), partitions_for(history.sparkSession, n_rows), bulk=True, **metrics)
 
 
+def _verdicts(over: str = "") -> list[str]:
+    """SQL for the aggregates ``was_split, size, n_negative`` of a block's history, or of the window ``over`` it."""
+    return [
+        f"min(hi) {over} < max(hi) {over} OR min(lo) {over} < max(lo) {over} AS was_split",
+        f"count(*) {over} AS size",
+        f"count_if(hi < 0) {over} AS n_negative",
+    ]
+
+
 def _compact(history: Snapshot) -> Snapshot:
     """Let a small ``history`` be read in as few tasks as its rows call for, and so all that is made from it."""
     partitions = partitions_if_small(history.frame.sparkSession, history.rows)

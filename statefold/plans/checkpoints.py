@@ -114,7 +114,7 @@ class Scratch:
 
     def keep(self, snapshot: Snapshot) -> Snapshot:
         """Let ``snapshot`` outlive the block, as if it had been made outside."""
-        self.made.remove(snapshot)
+        self.made[:] = [other for other in self.made if other._files != snapshot._files]
         self.outer.append(snapshot)
         return snapshot
 

@@ -37,3 +37,12 @@ def test_a_late_round_takes_fewer_tasks_than_the_edges_have_partitions(spark):
             refinement.advance()
             assert work().tasks < partitions
         assert dict(refinement.finish().collect()) == plain.strong_classes(STATES, EDGES)
+
+
+def test_small_rounds_find_their_split_blocks_without_a_broadcast(spark):
+    lines = []
+    with several_waves(spark, len(EDGES)), inspecting_snapshots(lambda plan, _: lines.extend(plan.splitlines())):
+        blocks = dict(certified_bisimulation(make_lts(spark, STATES, EDGES)).collect())
+    broadcasts = [line for line in lines if "BroadcastHashJoin [block#" in line and "LeftSemi" in line]
+    # The one that remains follows the last full round.
+    assert blocks == plain.strong_classes(STATES, EDGES) and len(broadcasts) == 1
